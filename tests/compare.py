@@ -27,6 +27,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, np.ndarray):
+        v = v.tolist() if v.ndim else v.item()
     if v is None:
         return None
     if isinstance(v, float):
@@ -56,10 +58,19 @@ def _norm(v):
     return v
 
 
+def _nullify(x):
+    if isinstance(x, (list, tuple, np.ndarray, bytes, bytearray, dict)):
+        return x
+    try:
+        return None if pd.isna(x) else x
+    except (TypeError, ValueError):
+        return x
+
+
 def rows(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for r in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple, np.ndarray, bytes, bytearray)) and pd.isna(x)) else x) for x in r))
+        out.append(tuple(_norm(_nullify(x)) for x in r))
     return out
 
 
@@ -82,4 +93,11 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
 
 
 def spark_pdf(df) -> pd.DataFrame:
-    return df.toPandas()
+    """Collected rows as an object frame, so integers stay exact."""
+    return pd.DataFrame.from_records([tuple(r) for r in df.collect()], columns=df.columns)
+
+
+def duck_pdf(con, sql: str) -> pd.DataFrame:
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return pd.DataFrame.from_records(cur.fetchall(), columns=cols)

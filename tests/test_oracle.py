@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from riverbed.plans import text
-from tests.compare import assert_same_rows, duck, spark_pdf
+from riverbed.plans import keyed, text
+from tests.compare import assert_same_rows, duck, duck_pdf, spark_pdf
 
 CASES = {
     "word_count": (text.word_count_query, text.WORD_COUNT_SQL),
@@ -21,6 +21,16 @@ CASES = {
     "labelled_lines": (text.labelled_lines_query, text.LABELLED_LINES_SQL),
     "log_error_count": (text.log_error_count_query, text.LOG_ERROR_COUNT_SQL),
     "log_errors_per_minute": (text.log_errors_per_minute_query, text.LOG_ERRORS_PER_MINUTE_SQL),
+    "double_values": (keyed.double_values_query, keyed.DOUBLE_VALUES_SQL),
+    "square_values": (keyed.square_values_query, keyed.SQUARE_VALUES_SQL),
+    "parity_sums": (keyed.parity_sums_query, keyed.PARITY_SUMS_SQL),
+    "group_order_amounts": (keyed.group_order_amounts_query, keyed.GROUP_ORDER_AMOUNTS_SQL),
+    "cogroup_user_values_orders": (keyed.cogroup_user_values_orders_query, keyed.COGROUP_USER_VALUES_ORDERS_SQL),
+    "user_value_totals": (keyed.user_value_totals_query, keyed.USER_VALUE_TOTALS_SQL),
+    "count_per_event_type": (keyed.count_per_event_type_query, keyed.COUNT_PER_EVENT_TYPE_SQL),
+    "latest_event_per_user": (keyed.latest_event_per_user_query, keyed.LATEST_EVENT_PER_USER_SQL),
+    "running_count_per_user": (keyed.running_count_per_user_query, keyed.RUNNING_COUNT_PER_USER_SQL),
+    "first_delivery_per_click": (keyed.first_delivery_per_click_query, keyed.FIRST_DELIVERY_PER_CLICK_SQL),
 }
 
 
@@ -38,5 +48,5 @@ def con(root):
 def test_query_matches_reference_sql(spark, root, con, name):
     query, sql = CASES[name]
     actual = spark_pdf(query(spark, root))
-    expected = con.execute(sql).df()
+    expected = duck_pdf(con, sql)
     assert_same_rows(actual, expected)
