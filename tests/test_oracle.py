@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from riverbed.plans import keyed, text
+from riverbed.plans import keyed, records, text, windows
 from tests.compare import assert_same_rows, duck, duck_pdf, spark_pdf
 
 CASES = {
@@ -31,6 +31,21 @@ CASES = {
     "latest_event_per_user": (keyed.latest_event_per_user_query, keyed.LATEST_EVENT_PER_USER_SQL),
     "running_count_per_user": (keyed.running_count_per_user_query, keyed.RUNNING_COUNT_PER_USER_SQL),
     "first_delivery_per_click": (keyed.first_delivery_per_click_query, keyed.FIRST_DELIVERY_PER_CLICK_SQL),
+    "completed_order_totals": (records.completed_order_totals_query, records.COMPLETED_ORDER_TOTALS_SQL),
+    "category_revenue_per_hour": (records.category_revenue_per_hour_query, records.CATEGORY_REVENUE_PER_HOUR_SQL),
+    "latest_product_versions": (records.latest_product_versions_query, records.LATEST_PRODUCT_VERSIONS_SQL),
+    "order_category_enrich": (records.order_category_enrich_query, records.ORDER_CATEGORY_ENRICH_SQL),
+    "batched_address_check": (records.batched_address_check_query, records.BATCHED_ADDRESS_CHECK_SQL),
+    "order_counters": (records.order_counters_query, records.ORDER_COUNTERS_SQL),
+    "sensor_alert_counts": (records.sensor_alert_counts_query, records.SENSOR_ALERT_COUNTS_SQL),
+    "assign_event_time": (windows.assign_event_time_query, windows.ASSIGN_EVENT_TIME_SQL),
+    "user_tumbling_counts": (windows.user_tumbling_counts_query, windows.USER_TUMBLING_COUNTS_SQL),
+    "user_sliding_counts": (windows.user_sliding_counts_query, windows.USER_SLIDING_COUNTS_SQL),
+    "user_session_counts": (windows.user_session_counts_query, windows.USER_SESSION_COUNTS_SQL),
+    "user_window_counts_fan_out": (windows.user_window_counts_fan_out_query, windows.USER_WINDOW_COUNTS_FAN_OUT_SQL),
+    "click_sessions": (windows.click_sessions_query, windows.CLICK_SESSIONS_SQL),
+    "inactivity_counts": (windows.inactivity_counts_query, windows.INACTIVITY_COUNTS_SQL),
+    "windowed_word_count": (windows.windowed_word_count_query, windows.WINDOWED_WORD_COUNT_SQL),
 }
 
 
