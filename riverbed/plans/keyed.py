@@ -207,8 +207,13 @@ FROM user_events WHERE user_id IS NOT NULL
 
 
 def first_delivery_per_click(clicks: DataFrame) -> DataFrame:
-    """One row per click_id: the delivery with the smallest ingest_time."""
-    first = earliest_per_key(clicks, "click_id", ["ingest_time"], ["user_id", "url", "event_time", "ingest_time"])
+    """One row per click_id: the delivery with the smallest ingest_time.
+
+    Copies delivered at the same instant should be identical; if they are
+    not, the remaining columns (NULLs first) decide, so the choice is stable.
+    """
+    first = earliest_per_key(clicks, "click_id", ["ingest_time", "user_id", "url", "event_time"],
+                             ["user_id", "url", "event_time", "ingest_time"])
     return first.select("click_id", "user_id", "url", "event_time", "ingest_time")
 
 
@@ -220,6 +225,8 @@ def first_delivery_per_click_query(spark: SparkSession, root: str) -> DataFrame:
 
 FIRST_DELIVERY_PER_CLICK_SQL = """
 SELECT click_id, user_id, url, event_time, ingest_time FROM (
-  SELECT *, row_number() OVER (PARTITION BY click_id ORDER BY ingest_time) AS rn FROM clickstream
+  SELECT *, row_number() OVER (PARTITION BY click_id
+                               ORDER BY ingest_time, user_id NULLS FIRST, url NULLS FIRST, event_time NULLS FIRST) AS rn
+  FROM clickstream
 ) WHERE rn = 1
 """

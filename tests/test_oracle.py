@@ -49,19 +49,24 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def root(data_root):
-    return os.path.join(data_root, "sf0.01")
+# sf0.01 is the main check; "odd" (when present) holds nulls, repeated rows and repeated keys.
+DATA_SETS = ["sf0.01", "odd"]
+_connections: dict = {}
 
 
-@pytest.fixture(scope="module")
-def con(root):
-    return duck(root)
+def _con(root: str):
+    if root not in _connections:
+        _connections[root] = duck(root)
+    return _connections[root]
 
 
+@pytest.mark.parametrize("data_set", DATA_SETS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, root, con, name):
+def test_query_matches_reference_sql(spark, data_root, data_set, name):
+    root = os.path.join(data_root, data_set)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {data_set} tables")
     query, sql = CASES[name]
     actual = spark_pdf(query(spark, root))
-    expected = duck_pdf(con, sql)
+    expected = duck_pdf(_con(root), sql)
     assert_same_rows(actual, expected)
