@@ -58,9 +58,17 @@ def split_routes(df: DataFrame, route: Column, n: int) -> list[DataFrame]:
     return [routed.where(F.col("__route") == i).drop("__route") for i in range(n)]
 
 
+def route_names(route: Column, names: Sequence[str]) -> Column:
+    """The name of each route index; NULL for a NULL route or one without a name."""
+    label = None
+    for i, n in enumerate(names):
+        label = F.when(route == i, F.lit(n)) if label is None else label.when(route == i, F.lit(n))
+    return label
+
+
 def write_routes(df: DataFrame, route: Column, names: Sequence[str], path: str, fmt: str = "parquet") -> None:
     """Write every output to its own folder ``<path>/route=<name>`` in one pass."""
-    labels = F.element_at(F.array(*[F.lit(n) for n in names]), route.cast("int") + 1)
+    labels = route_names(route, names)
     (
         df.withColumn("route", labels)
         .where(F.col("route").isNotNull())

@@ -21,7 +21,7 @@ from riverbed.operators.aggregate import (
     sum_per_key,
 )
 from riverbed.operators.joins import cogroup
-from riverbed.operators.routing import map_column, route_by_modulo, split_routes, write_routes
+from riverbed.operators.routing import map_column, route_by_modulo, route_names, split_routes, write_routes
 from riverbed.sources.tables import read_table
 
 MILLIS_PER_HOUR = 3_600_000
@@ -76,7 +76,7 @@ def parity_sums(events: DataFrame) -> DataFrame:
 def parity_sums_single_pass(events: DataFrame) -> DataFrame:
     """The same result as ``parity_sums`` from one aggregation keyed by route."""
     routed = events.where(F.col("value").isNotNull()).select(
-        F.element_at(F.array(*[F.lit(n) for n in PARITY_NAMES]), (route_by_modulo("value", 2) + 1).cast("int")).alias("parity"),
+        route_names(route_by_modulo("value", 2), PARITY_NAMES).alias("parity"),
         "value",
     )
     return routed.groupBy("parity").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
