@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from riverbed.plans import keyed, records, text, windows
+from riverbed.plans import keyed, records, streams, text, windows
 from tests.compare import assert_same_rows, duck, duck_pdf, spark_pdf
 
 CASES = {
@@ -46,6 +46,24 @@ CASES = {
     "click_sessions": (windows.click_sessions_query, windows.CLICK_SESSIONS_SQL),
     "inactivity_counts": (windows.inactivity_counts_query, windows.INACTIVITY_COUNTS_SQL),
     "windowed_word_count": (windows.windowed_word_count_query, windows.WINDOWED_WORD_COUNT_SQL),
+    "late_row_audit": (streams.late_row_audit_query, streams.LATE_ROW_AUDIT_SQL),
+    "stream_user_window_counts": (streams.stream_user_window_counts_query, streams.STREAM_USER_WINDOW_COUNTS_SQL),
+    "stream_user_totals": (streams.stream_user_totals_query, streams.STREAM_USER_TOTALS_SQL),
+    "stream_token_count": (streams.stream_token_count_query, streams.STREAM_TOKEN_COUNT_SQL),
+    "stream_triggered_word_count": (streams.stream_triggered_word_count_query, streams.STREAM_TRIGGERED_WORD_COUNT_SQL),
+    "stream_word_count_per_minute": (streams.stream_word_count_per_minute_query, streams.STREAM_WORD_COUNT_PER_MINUTE_SQL),
+    "stream_click_sessions": (streams.stream_click_sessions_query, streams.STREAM_CLICK_SESSIONS_SQL),
+    "stream_inactivity_counts": (streams.stream_inactivity_counts_query, streams.STREAM_INACTIVITY_COUNTS_SQL),
+    "stream_sensor_mean": (streams.stream_sensor_mean_query, streams.STREAM_SENSOR_MEAN_SQL),
+    "stream_message_rate": (streams.stream_message_rate_query, streams.STREAM_MESSAGE_RATE_SQL),
+    "stream_temperature_alerts": (streams.stream_temperature_alerts_query, records.TEMPERATURE_ALERTS_SQL),
+    "stream_uppercase_relay": (streams.stream_uppercase_relay_query, streams.STREAM_UPPERCASE_RELAY_SQL),
+    "stream_payload_decode": (streams.stream_payload_decode_query, streams.STREAM_PAYLOAD_DECODE_SQL),
+    "stream_order_enrich": (streams.stream_order_enrich_query, records.ORDER_CATEGORY_ENRICH_SQL),
+    "stream_order_counters": (streams.stream_order_counters_query, records.ORDER_COUNTERS_SQL),
+    "stream_log_error_count": (streams.stream_log_error_count_query, text.LOG_ERROR_COUNT_SQL),
+    "word_count_batch_stream_parity": (streams.word_count_batch_stream_parity_query,
+                                       streams.WORD_COUNT_BATCH_STREAM_PARITY_SQL),
 }
 
 
