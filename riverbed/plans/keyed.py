@@ -22,6 +22,7 @@ from riverbed.operators.aggregate import (
 )
 from riverbed.operators.joins import cogroup
 from riverbed.operators.routing import map_column, route_by_modulo, route_names, split_routes, write_routes
+from riverbed.session import job
 from riverbed.sources.tables import read_table
 
 MILLIS_PER_HOUR = 3_600_000
@@ -34,6 +35,7 @@ def double_values(events: DataFrame) -> DataFrame:
     return map_column(events, "doubled", (F.col("value") * F.lit(2)).cast("bigint"), keep=["event_id", "value"])
 
 
+@job
 def double_values_query(spark: SparkSession, root: str) -> DataFrame:
     return double_values(read_table(spark, root, "user_events", ["event_id", "value"]))
 
@@ -47,6 +49,7 @@ def square_values(events: DataFrame) -> DataFrame:
     return map_column(events, "squared", (v * v).cast("decimal(38,0)"), keep=["event_id", "value"])
 
 
+@job
 def square_values_query(spark: SparkSession, root: str) -> DataFrame:
     return square_values(read_table(spark, root, "user_events", ["event_id", "value"]))
 
@@ -87,6 +90,7 @@ def run_parity_routes(events: DataFrame, output: str) -> None:
     write_routes(events, route_by_modulo("value", 2), PARITY_NAMES, output)
 
 
+@job
 def parity_sums_query(spark: SparkSession, root: str) -> DataFrame:
     return parity_sums_single_pass(read_table(spark, root, "user_events", ["value"]))
 
@@ -105,6 +109,7 @@ def group_order_amounts(orders: DataFrame) -> DataFrame:
     return g.select("product_id", "n_orders", "amounts")
 
 
+@job
 def group_order_amounts_query(spark: SparkSession, root: str) -> DataFrame:
     return group_order_amounts(read_table(spark, root, "shop_orders", ["product_id", "amount"]))
 
@@ -121,6 +126,7 @@ def cogroup_user_values_orders(events: DataFrame, orders: DataFrame) -> DataFram
                    {"event_values": "value", "order_amounts": "amount"})
 
 
+@job
 def cogroup_user_values_orders_query(spark: SparkSession, root: str) -> DataFrame:
     return cogroup_user_values_orders(
         read_table(spark, root, "user_events", ["user_id", "value"]),
@@ -143,6 +149,7 @@ def user_value_totals(events: DataFrame) -> DataFrame:
     return sum_per_key(events, "user_id", "value", "total", count_name="n_events")
 
 
+@job
 def user_value_totals_query(spark: SparkSession, root: str) -> DataFrame:
     return user_value_totals(read_table(spark, root, "user_events", ["user_id", "value"]))
 
@@ -157,6 +164,7 @@ def count_per_event_type(events: DataFrame) -> DataFrame:
     return count_per_element(events, "type", "n")
 
 
+@job
 def count_per_event_type_query(spark: SparkSession, root: str) -> DataFrame:
     return count_per_event_type(read_table(spark, root, "user_events", ["type"]))
 
@@ -173,6 +181,7 @@ def latest_event_per_user(events: DataFrame) -> DataFrame:
     return latest.select("user_id", "event_id", "type", "timestamp_millis", "value")
 
 
+@job
 def latest_event_per_user_query(spark: SparkSession, root: str) -> DataFrame:
     return latest_event_per_user(
         read_table(spark, root, "user_events", ["user_id", "event_id", "type", "timestamp_millis", "value"])
@@ -195,6 +204,7 @@ def running_count_per_user(events: DataFrame) -> DataFrame:
     return counted.select("event_id", "user_id", "timestamp_millis", "running_count")
 
 
+@job
 def running_count_per_user_query(spark: SparkSession, root: str) -> DataFrame:
     return running_count_per_user(read_table(spark, root, "user_events", ["event_id", "user_id", "timestamp_millis"]))
 
@@ -217,6 +227,7 @@ def first_delivery_per_click(clicks: DataFrame) -> DataFrame:
     return first.select("click_id", "user_id", "url", "event_time", "ingest_time")
 
 
+@job
 def first_delivery_per_click_query(spark: SparkSession, root: str) -> DataFrame:
     return first_delivery_per_click(
         read_table(spark, root, "clickstream", ["click_id", "user_id", "url", "event_time", "ingest_time"])

@@ -29,6 +29,7 @@ from riverbed.operators.metrics import counter, metrics_row, observed
 from riverbed.operators.routing import json_records
 from riverbed.operators.udfs import accept_all, batched_call
 from riverbed.operators.windows import windowed_aggregate, windowed_counts
+from riverbed.session import job
 from riverbed.sources.tables import read_table
 
 COMPLETED = "ORDER_COMPLETED"
@@ -73,6 +74,7 @@ def completed_order_totals(lines: DataFrame):
     return completed_orders(counted), obs
 
 
+@job
 def completed_order_totals_query(spark: SparkSession, root: str) -> DataFrame:
     return completed_orders(parse_shop_events(read_table(spark, root, "shop_event_lines", ["line_id", "line"])))
 
@@ -103,6 +105,7 @@ def category_revenue_per_hour(lines: DataFrame) -> DataFrame:
     )
 
 
+@job
 def category_revenue_per_hour_query(spark: SparkSession, root: str) -> DataFrame:
     return category_revenue_per_hour(read_table(spark, root, "shop_event_lines", ["received_at", "line"]))
 
@@ -147,6 +150,7 @@ def latest_product_versions(lines: DataFrame) -> DataFrame:
     return latest.select("product_id", "category", "updated_at")
 
 
+@job
 def latest_product_versions_query(spark: SparkSession, root: str) -> DataFrame:
     return latest_product_versions(read_table(spark, root, "product_feed_lines", ["file_path", "line_no", "line"]))
 
@@ -190,6 +194,7 @@ def order_category_enrich(orders: DataFrame, feed_lines: DataFrame, lookup: Data
     return enriched.select("order_id", "product_id", "user_id", "amount", "product_category")
 
 
+@job
 def order_category_enrich_query(spark: SparkSession, root: str) -> DataFrame:
     return order_category_enrich(
         read_table(spark, root, "shop_orders", ["order_id", "product_id", "user_id", "amount"]),
@@ -214,6 +219,7 @@ def batched_address_check(orders: DataFrame, check: Callable[[list[dict]], Seque
                         "boolean", max_batch=max_batch, keep=["order_id", "address"])
 
 
+@job
 def batched_address_check_query(spark: SparkSession, root: str) -> DataFrame:
     return batched_address_check(read_table(spark, root, "shop_orders", ["order_id", "address"]))
 
@@ -241,6 +247,7 @@ def order_counters(orders: DataFrame) -> DataFrame:
     return metrics_row(orders, order_counter_columns())
 
 
+@job
 def order_counters_query(spark: SparkSession, root: str) -> DataFrame:
     return order_counters(read_table(spark, root, "shop_orders", ["amount"]))
 
@@ -274,6 +281,7 @@ def run_json_dead_letters(records: DataFrame, output: str) -> dict:
     return obs.get
 
 
+@job
 def json_dead_letters_query(spark: SparkSession, root: str) -> DataFrame:
     return json_dead_letters(read_table(spark, root, "raw_records", ["line_id", "body"]))
 
@@ -325,6 +333,7 @@ def sensor_alert_counts(messages: DataFrame) -> DataFrame:
     return windowed_counts(alerts, "sensor_id", "publish_time", 300, name="alerts")
 
 
+@job
 def sensor_alert_counts_query(spark: SparkSession, root: str) -> DataFrame:
     return sensor_alert_counts(
         read_table(spark, root, "sensor_messages", ["message_id", "topic", "sensor_id", "data", "publish_time"])

@@ -33,7 +33,7 @@ from riverbed.operators.windows import event_time_from_millis, window_column, wi
 from riverbed.plans import records as record_jobs
 from riverbed.plans import text as text_jobs
 from riverbed.plans import windows as window_jobs
-from riverbed.session import work_dir
+from riverbed.session import job, work_dir
 from riverbed.sources.tables import read_table
 from riverbed.streaming import runner
 from riverbed.streaming.replay import split_late_sessions, split_late_windowed
@@ -75,6 +75,7 @@ def late_row_audit(events: DataFrame, size: timedelta = USER_WINDOW, lateness: t
     return marked.where("late").select("event_id", "user_id", "event_time", "ingest_time", "window_start", "watermark")
 
 
+@job
 def late_row_audit_query(spark: SparkSession, root: str) -> DataFrame:
     return late_row_audit(read_table(spark, root, "user_events", ["event_id", "user_id", "timestamp_millis", "ingest_time"]))
 
@@ -85,6 +86,7 @@ def stream_user_window_counts(events: DataFrame) -> DataFrame:
     return windowed_counts(marked.where(~F.col("late")), "user_id", "event_time", USER_WINDOW, name="event_count")
 
 
+@job
 def stream_user_window_counts_query(spark: SparkSession, root: str) -> DataFrame:
     return stream_user_window_counts(read_table(spark, root, "user_events", ["user_id", "timestamp_millis", "ingest_time"]))
 
@@ -104,6 +106,7 @@ def stream_user_totals(events: DataFrame) -> DataFrame:
     return user_totals(marked.where(~F.col("late")))
 
 
+@job
 def stream_user_totals_query(spark: SparkSession, root: str) -> DataFrame:
     return stream_user_totals(read_table(spark, root, "user_events", ["user_id", "timestamp_millis", "value", "ingest_time"]))
 
@@ -124,6 +127,7 @@ def stream_token_count(messages: DataFrame) -> DataFrame:
     return token_counts(token_rows(marked.where(~F.col("late"))))
 
 
+@job
 def stream_token_count_query(spark: SparkSession, root: str) -> DataFrame:
     return stream_token_count(read_table(spark, root, "broker_messages", ["topic", "value", "timestamp", "append_time"]))
 
@@ -135,12 +139,14 @@ def windowed_words(messages: DataFrame, size: timedelta, lateness: timedelta) ->
     return counted.select("window_start", "window_end", "word", "count")
 
 
+@job
 def stream_triggered_word_count_query(spark: SparkSession, root: str) -> DataFrame:
     """Final accumulating word counts per 5-minute window with 5 minutes of lateness."""
     return windowed_words(read_table(spark, root, "broker_messages", ["topic", "value", "timestamp", "append_time"]),
                           timedelta(minutes=5), timedelta(minutes=5))
 
 
+@job
 def stream_word_count_per_minute_query(spark: SparkSession, root: str) -> DataFrame:
     """Word counts per 1-minute window, emitted once the window closes (no lateness)."""
     return windowed_words(read_table(spark, root, "broker_messages", ["topic", "value", "timestamp", "append_time"]),
@@ -154,6 +160,7 @@ def stream_click_sessions(clicks: DataFrame) -> DataFrame:
     return window_jobs.click_sessions(marked.where(~F.col("late")))
 
 
+@job
 def stream_click_sessions_query(spark: SparkSession, root: str) -> DataFrame:
     return stream_click_sessions(read_table(spark, root, "clickstream", ["user_id", "url", "event_time", "ingest_time"]))
 
@@ -165,6 +172,7 @@ def stream_inactivity_counts(events: DataFrame) -> DataFrame:
     return window_jobs.inactivity_counts(marked.where(~F.col("late")))
 
 
+@job
 def stream_inactivity_counts_query(spark: SparkSession, root: str) -> DataFrame:
     return stream_inactivity_counts(read_table(spark, root, "user_events", ["user_id", "timestamp_millis", "ingest_time"]))
 
@@ -338,6 +346,7 @@ def stream_sensor_mean(messages: DataFrame) -> DataFrame:
                               [F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("mean_reading")])
 
 
+@job
 def stream_sensor_mean_query(spark: SparkSession, root: str) -> DataFrame:
     return stream_sensor_mean(read_table(spark, root, "sensor_messages", ["topic", "data", "publish_time"]))
 
@@ -349,6 +358,7 @@ def stream_message_rate(messages: DataFrame) -> DataFrame:
     return counted.withColumn("label", window_count_label("window_start", "message_count"))
 
 
+@job
 def stream_message_rate_query(spark: SparkSession, root: str) -> DataFrame:
     return stream_message_rate(read_table(spark, root, "sensor_messages", ["data", "publish_time"]))
 
@@ -377,6 +387,7 @@ def start_temperature_alerts(messages: DataFrame, output: str, checkpoint: str,
     return runner.start(parsed, checkpoint, foreach_batch=write, trigger=trigger)
 
 
+@job
 def stream_temperature_alerts_query(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "temperature-alerts")
     source = runner.table_stream(spark, root, "sensor_messages", ["message_id", "topic", "data"])
@@ -399,6 +410,7 @@ def start_uppercase_relay(messages: DataFrame, output: str, checkpoint: str, tri
     return runner.start(relay_rows(messages), checkpoint, foreach_batch=writer, trigger=trigger)
 
 
+@job
 def stream_uppercase_relay_query(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "uppercase-relay")
     source = runner.table_stream(spark, root, "broker_messages", ["topic", "partition", "offset", "value"])
@@ -419,6 +431,7 @@ def start_payload_decode(messages: DataFrame, output: str, checkpoint: str, trig
     return runner.start(decoded_payloads(messages), checkpoint, foreach_batch=writer, trigger=trigger)
 
 
+@job
 def stream_payload_decode_query(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "payload-decode")
     source = runner.table_stream(spark, root, "broker_messages", ["topic", "partition", "offset", "value"])
@@ -448,6 +461,7 @@ def malformed_count(spark: SparkSession, output: str) -> DataFrame:
         F.coalesce(F.sum("malformed_json_count"), F.lit(0)).alias("malformed_json_count"))
 
 
+@job
 def stream_dead_letters_query(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "dead-letters")
     source = runner.table_stream(spark, root, "raw_records", ["line_id", "body"])
@@ -470,6 +484,7 @@ def materialised_lookup(spark: SparkSession, feed_lines: DataFrame) -> DataFrame
     return record_jobs.product_lookup(feed_lines).checkpoint(eager=True)
 
 
+@job
 def stream_order_enrich_query(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "order-enrich")
     lookup = materialised_lookup(spark, read_table(spark, root, "product_feed_lines", ["file_path", "line_no", "line"]))
@@ -501,6 +516,7 @@ def final_totals(spark: SparkSession, counters_path: str, columns: list[str]) ->
     return rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in columns])
 
 
+@job
 def stream_order_counters_query(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "order-counters")
     source = runner.table_stream(spark, root, "shop_orders")
@@ -514,6 +530,7 @@ def start_log_error_count(lines: DataFrame, output: str, checkpoint: str, trigge
         output, transform=text_jobs.log_error_count))
 
 
+@job
 def stream_log_error_count_query(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "log-error-count")
     source = runner.table_stream(spark, root, "log_lines", ["line"])
@@ -533,6 +550,7 @@ def word_count_batch(messages: DataFrame) -> DataFrame:
     return text_jobs.word_count(words)
 
 
+@job
 def word_count_batch_stream_parity_query(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "word-count-stream")
     source = runner.table_stream(spark, root, "broker_messages", ["topic", "value"])

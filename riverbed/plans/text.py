@@ -30,6 +30,7 @@ from riverbed.operators.routing import flat_map
 from riverbed.operators.windows import windowed_counts
 from riverbed.sinks.console import print_sample, render
 from riverbed.sinks.files import write_text_lines
+from riverbed.session import job
 from riverbed.sources.tables import read_table
 from riverbed.sources.text import text_lines
 
@@ -75,18 +76,22 @@ def run_word_count(spark: SparkSession, path: str, output: str, shards: int | No
     write_text_lines(word_count_lines(counts), "value", output, shards)
 
 
+@job
 def word_count_query(spark: SparkSession, root: str) -> DataFrame:
     return word_count(read_table(spark, root, "corpus_lines", ["line"]))
 
 
+@job
 def word_count_ascii_query(spark: SparkSession, root: str) -> DataFrame:
     return word_count_ascii(read_table(spark, root, "corpus_lines", ["line"]))
 
 
+@job
 def word_count_keep_empty_query(spark: SparkSession, root: str) -> DataFrame:
     return word_count_keep_empty(read_table(spark, root, "corpus_lines", ["line"]))
 
 
+@job
 def word_count_normalized_query(spark: SparkSession, root: str) -> DataFrame:
     return word_count_normalized(read_table(spark, root, "corpus_lines", ["line"]))
 
@@ -143,6 +148,7 @@ def long_words(lines: DataFrame, min_length: int = 3) -> DataFrame:
     return words.where(F.length("word") > min_length)
 
 
+@job
 def long_words_query(spark: SparkSession, root: str) -> DataFrame:
     return long_words(read_table(spark, root, "corpus_lines", ["file_path", "line_no", "line"]))
 
@@ -165,6 +171,7 @@ def split_on_space(lines: DataFrame) -> DataFrame:
     return flat_map(lines, split_on("line", " "), "piece", keep=["file_path", "line_no"], position="piece_index")
 
 
+@job
 def split_on_space_query(spark: SparkSession, root: str) -> DataFrame:
     return split_on_space(read_table(spark, root, "corpus_lines", ["file_path", "line_no", "line"]))
 
@@ -183,6 +190,7 @@ def uppercase_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_path", "line_no", upper_text("line").alias("line_upper"))
 
 
+@job
 def uppercase_lines_query(spark: SparkSession, root: str) -> DataFrame:
     return uppercase_lines(read_table(spark, root, "corpus_lines", ["file_path", "line_no", "line"]))
 
@@ -223,6 +231,7 @@ def run_uppercase_with_metrics(lines: DataFrame, output: str) -> dict:
     return obs.get
 
 
+@job
 def line_length_metrics_query(spark: SparkSession, root: str) -> DataFrame:
     return line_length_metrics(read_table(spark, root, "corpus_lines", ["line"]))
 
@@ -249,6 +258,7 @@ def run_labelled_lines(lines: DataFrame, label: str = "corpus", rows: int = 20)
     return out
 
 
+@job
 def labelled_lines_query(spark: SparkSession, root: str) -> DataFrame:
     return labelled_lines(read_table(spark, root, "corpus_lines", ["file_path", "line_no", "line"]))
 
@@ -273,6 +283,7 @@ def run_log_error_count(spark: SparkSession, glob: str, output: str) -> None:
     write_text_lines(total, F.col("error_lines").cast("string"), output, shards=1)
 
 
+@job
 def log_error_count_query(spark: SparkSession, root: str) -> DataFrame:
     return log_error_count(read_table(spark, root, "log_lines", ["line"]))
 
@@ -294,6 +305,7 @@ def log_errors_per_minute(lines: DataFrame) -> DataFrame:
     return windowed_counts(errors, "host", "ts", 60, name="error_lines")
 
 
+@job
 def log_errors_per_minute_query(spark: SparkSession, root: str) -> DataFrame:
     return log_errors_per_minute(read_table(spark, root, "log_lines", ["file_path", "line"]))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.udfs import filter_rows_by, generate, keyed_reduce, map_rows
 from riverbed.plans.records import parse_product_feed
+from riverbed.session import job
 from riverbed.sources.tables import read_table
 
 # --- mapper and predicate ----------------------------------------------------------
@@ -42,6 +43,7 @@ def user_function_map(events: DataFrame, mapper: Callable = canonical_event_type
     return kept.select("event_id", "user_id", "type", "event_type", "value")
 
 
+@job
 def user_function_map_query(spark: SparkSession, root: str) -> DataFrame:
     return user_function_map(read_table(spark, root, "user_events", ["event_id", "user_id", "type", "value"]))
 
@@ -81,6 +83,7 @@ def user_function_generate(records: DataFrame) -> DataFrame:
     return generate(records.select("line_id", "body"), json_field_generator, FIELD_SCHEMA)
 
 
+@job
 def user_function_generate_query(spark: SparkSession, root: str) -> DataFrame:
     return user_function_generate(read_table(spark, root, "raw_records", ["line_id", "body"]))
 
@@ -103,6 +106,7 @@ def custom_keyed_reduce(feed_lines: DataFrame, fn: Callable[[tuple, tuple], tupl
     )
 
 
+@job
 def custom_keyed_reduce_query(spark: SparkSession, root: str) -> DataFrame:
     return custom_keyed_reduce(read_table(spark, root, "product_feed_lines", ["file_path", "line_no", "line"]))
 

@@ -26,6 +26,7 @@ from riverbed.operators.windows import (
     windowed_counts,
 )
 from riverbed.sinks.files import write_text_lines
+from riverbed.session import job
 from riverbed.sources.tables import read_table
 
 TUMBLING = timedelta(minutes=5)
@@ -50,6 +51,7 @@ def assign_event_time_job(events: DataFrame) -> DataFrame:
     return out.select("event_id", "user_id", "type", "value", "event_time")
 
 
+@job
 def assign_event_time_query(spark: SparkSession, root: str) -> DataFrame:
     return assign_event_time_job(
         read_table(spark, root, "user_events", ["event_id", "user_id", "type", "value", "timestamp_millis"])
@@ -118,18 +120,22 @@ def run_user_window_counts_fan_out(events: DataFrame, output: str) -> None:
         timed.unpersist()
 
 
+@job
 def user_tumbling_counts_query(spark: SparkSession, root: str) -> DataFrame:
     return user_tumbling_counts(read_table(spark, root, "user_events", ["user_id", "timestamp_millis"]))
 
 
+@job
 def user_sliding_counts_query(spark: SparkSession, root: str) -> DataFrame:
     return user_sliding_counts(read_table(spark, root, "user_events", ["user_id", "timestamp_millis"]))
 
 
+@job
 def user_session_counts_query(spark: SparkSession, root: str) -> DataFrame:
     return user_session_counts(read_table(spark, root, "user_events", ["user_id", "timestamp_millis"]))
 
 
+@job
 def user_window_counts_fan_out_query(spark: SparkSession, root: str) -> DataFrame:
     return user_window_counts_fan_out(read_table(spark, root, "user_events", ["user_id", "timestamp_millis"]))
 
@@ -205,6 +211,7 @@ def run_click_sessions(clicks: DataFrame, output: str) -> None:
     write_text_lines(session_summary_lines(click_sessions(clicks)), "value", output)
 
 
+@job
 def click_sessions_query(spark: SparkSession, root: str) -> DataFrame:
     return click_sessions(read_table(spark, root, "clickstream", ["user_id", "url", "event_time"]))
 
@@ -228,6 +235,7 @@ def inactivity_counts(events: DataFrame, gap: timedelta = INACTIVITY_GAP) -> Dat
     ).select("user_id", F.col("session_start").alias("first_event"), "last_event", "event_count")
 
 
+@job
 def inactivity_counts_query(spark: SparkSession, root: str) -> DataFrame:
     return inactivity_counts(read_table(spark, root, "user_events", ["user_id", "timestamp_millis"]))
 
@@ -254,6 +262,7 @@ def windowed_word_count(messages: DataFrame, size: timedelta = WORD_WINDOW) -> D
     return counted.select("window_start", "window_end", "word", "count")
 
 
+@job
 def windowed_word_count_query(spark: SparkSession, root: str) -> DataFrame:
     return windowed_word_count(read_table(spark, root, "broker_messages", ["topic", "value", "timestamp"]))
 

@@ -9,9 +9,11 @@ invented here.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -45,3 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/riverbed/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Mark a function of (spark, table folder) as a job: it runs with the settings of ``prepare``."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        prepare(spark)
+        return fn(spark, root)
+
+    return run
