@@ -8,7 +8,6 @@ row through the driver.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
@@ -73,19 +72,20 @@ def generate(df: DataFrame, setup: Callable[[], Callable[[dict], Iterable[dict]]
 
 
 def keyed_reduce(df: DataFrame, key: str, values: Sequence[str], fn: Callable[[tuple, tuple], tuple],
-                 schema: StructType | str) -> DataFrame:
+                 schema: StructType | str | None = None) -> DataFrame:
     """Reduce each key's values with an associative and commutative function.
 
     Two phases: every task first reduces its own rows per key (a partial
-    reduce, like a combiner), and only those partial results are shuffled
-    and reduced again per key. A hot key therefore reaches its final task as
-    at most one partial value per input partition. ``fn`` takes and returns
+    reduce, like a combiner); the partial results are then hash-partitioned
+    by key and reduced again, partition by partition. A hot key therefore
+    reaches its final task as at most one partial value per input partition,
+    and no phase calls Python once per group. ``fn`` takes and returns
     tuples shaped like ``values``; ``schema`` is ``key`` followed by them.
     """
     src = df.select(key, *values)
-    out_schema = src.schema if schema is None else schema
+    columns = [key, *values]
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict = {}
         null_key = object()
         for pdf in batches:
@@ -95,15 +95,10 @@ def keyed_reduce(df: DataFrame, key: str, values: Sequence[str], fn: Callable[[t
                 slot = null_key if k is None else k
                 acc[slot] = v if slot not in acc else fn(acc[slot], v)
         rows = [((None if k is null_key else k), *v) for k, v in acc.items()]
-        yield pd.DataFrame(rows, columns=[key, *values])
+        yield pd.DataFrame(rows, columns=columns)
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        clean = pdf.astype(object).where(pdf.notna(), None)
-        rows = [tuple(r[1:]) for r in clean.itertuples(index=False, name=None)]
-        v = functools.reduce(fn, rows)
-        return pd.DataFrame([(clean.iloc[0, 0], *v)], columns=[key, *values])
-
-    return src.mapInPandas(partial, src.schema).groupBy(key).applyInPandas(final, out_schema)
+    partial = src.mapInPandas(reduce_partition, src.schema)
+    return partial.repartition(key).mapInPandas(reduce_partition, schema if schema is not None else src.schema)
 
 
 def balanced_chunks(n: int, max_size: int) -> list[tuple[int, int]]:

@@ -45,7 +45,9 @@ def parse_shop_events(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> D
     not a number).
     """
     obj = json_object_variant("line")
-    parsed = lines.select(*keep, obj.alias("__obj"))
+    # The parse is produced by a generator so that it runs once per row: a
+    # plain projection would be copied into every filter pushed below it.
+    parsed = lines.select(*keep, F.explode(F.array(obj)).alias("__obj"))
     return parsed.select(
         *keep,
         F.col("__obj").isNotNull().alias("valid"),
