@@ -36,7 +36,9 @@ from riverbed.plans import windows as window_jobs
 from riverbed.session import job, work_dir
 from riverbed.sources.tables import read_table
 from riverbed.streaming import runner
+from riverbed.streaming.panes import labelled_panes
 from riverbed.streaming.replay import split_late_sessions, split_late_windowed
+from riverbed.streaming.state import running_count_in_arrival_order, running_count_stream
 
 # --- shared pieces ---------------------------------------------------------------------------
 
@@ -177,6 +179,47 @@ def stream_inactivity_counts_query(spark: SparkSession, root: str) -> DataFrame:
     return stream_inactivity_counts(read_table(spark, root, "user_events", ["user_id", "timestamp_millis", "ingest_time"]))
 
 
+# --- running count and labelled panes ----------------------------------------------------------
+
+RUNNING_COUNT_COLUMNS = ["event_id", "user_id", "timestamp_millis", "ingest_time"]
+
+
+def stream_running_count(events: DataFrame) -> DataFrame:
+    """Each event with its user's count so far, in arrival order (then time, then id)."""
+    counted = running_count_in_arrival_order(events.select(*RUNNING_COUNT_COLUMNS), "user_id", "ingest_time",
+                                             ["timestamp_millis", "event_id"])
+    return counted.select(*RUNNING_COUNT_COLUMNS, "running_count")
+
+
+@job
+def stream_running_count_query(spark: SparkSession, root: str) -> DataFrame:
+    return stream_running_count(read_table(spark, root, "user_events", RUNNING_COUNT_COLUMNS))
+
+
+def start_running_count(events: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                        idle_timeout: timedelta | None = None) -> StreamingQuery:
+    """The per-user running count kept in stream state; every event is emitted with its count."""
+    counted = running_count_stream(events, "user_id", ["timestamp_millis", "event_id"], RUNNING_COUNT_COLUMNS,
+                                   idle_timeout=idle_timeout)
+    return runner.start(counted, checkpoint, foreach_batch=runner.batch_writer(output), trigger=trigger)
+
+
+PANE_WINDOW = timedelta(minutes=5)
+PANE_LATENESS = timedelta(minutes=5)
+PANE_EARLY_DELAY = timedelta(seconds=60)
+
+
+def stream_labelled_panes(events: DataFrame, early_delay: timedelta = PANE_EARLY_DELAY) -> DataFrame:
+    """Per-user 5-minute window counts as EARLY / ON_TIME / LATE panes with a pane index."""
+    return labelled_panes(user_events_timed(events), "user_id", "ingest_time", "event_time", PANE_WINDOW,
+                          PANE_LATENESS, early_delay)
+
+
+@job
+def stream_labelled_panes_query(spark: SparkSession, root: str) -> DataFrame:
+    return stream_labelled_panes(read_table(spark, root, "user_events", ["user_id", "timestamp_millis", "ingest_time"]))
+
+
 # --- streaming queries: windowed aggregations ----------------------------------------------------
 
 
@@ -692,6 +735,12 @@ SELECT {_duck_bucket("publish_time", 60)} AS window_start, {_duck_bucket("publis
 FROM sensor_messages WHERE try(decode(data)) IS NOT NULL GROUP BY 1, 2
 """
 
+STREAM_RUNNING_COUNT_SQL = """
+SELECT event_id, user_id, timestamp_millis, ingest_time,
+       row_number() OVER (PARTITION BY user_id ORDER BY ingest_time, timestamp_millis, event_id) AS running_count
+FROM user_events
+"""
+
 STREAM_UPPERCASE_RELAY_SQL = """
 SELECT partition, "offset", encode(upper(replace(try(decode(value)), 'ß', 'SS'))) AS value
 FROM broker_messages WHERE topic = 'relay-in' AND value IS NOT NULL AND try(decode(value)) IS NOT NULL

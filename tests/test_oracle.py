@@ -62,6 +62,7 @@ CASES = {
     "stream_order_enrich": (streams.stream_order_enrich_query, records.ORDER_CATEGORY_ENRICH_SQL),
     "stream_order_counters": (streams.stream_order_counters_query, records.ORDER_COUNTERS_SQL),
     "stream_log_error_count": (streams.stream_log_error_count_query, text.LOG_ERROR_COUNT_SQL),
+    "stream_running_count": (streams.stream_running_count_query, streams.STREAM_RUNNING_COUNT_SQL),
     "word_count_batch_stream_parity": (streams.word_count_batch_stream_parity_query,
                                        streams.WORD_COUNT_BATCH_STREAM_PARITY_SQL),
 }
