@@ -365,3 +365,48 @@ FROM ({_DUCK_TEMPERATURES}) GROUP BY 1, 2, 3
 """
 
 TEMPERATURE_ALERTS_SQL = f"SELECT message_id, line FROM ({_DUCK_TEMPERATURES})"
+
+
+# --- aggregates over enriched orders and dead letters ---------------------------------------
+
+
+def order_revenue_per_category(orders: DataFrame, feed_lines: DataFrame) -> DataFrame:
+    """Orders and revenue per product category after enrichment (UNKNOWN included).
+
+    Revenue sums the non-NULL amounts, refunds included; the hot product
+    costs one partial row per task in the aggregation after the join.
+    """
+    enriched = order_category_enrich(orders, feed_lines)
+    return enriched.groupBy("product_category").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"),
+    )
+
+
+@job
+def order_revenue_per_category_query(spark: SparkSession, root: str) -> DataFrame:
+    return order_revenue_per_category(
+        read_table(spark, root, "shop_orders", ["order_id", "product_id", "user_id", "amount"]),
+        read_table(spark, root, "product_feed_lines", ["file_path", "line_no", "line"]),
+    )
+
+
+ORDER_REVENUE_PER_CATEGORY_SQL = f"""
+SELECT product_category, count(*) AS orders, coalesce(sum(amount), 0.0) AS revenue
+FROM ({ORDER_CATEGORY_ENRICH_SQL}) GROUP BY product_category
+"""
+
+
+def dead_letters_per_source(records: DataFrame) -> DataFrame:
+    """Records and dead letters per source gateway and hour of arrival, with the dead share."""
+    tagged = json_records(records, "body", RECORD_SCHEMA, keep=["source", "received_at"])
+    counted = windowed_aggregate(tagged, "source", "received_at", 3600, [
+        F.count(F.lit(1)).alias("records"),
+        counter(F.col("route") == "dead").alias("dead_letters"),
+    ])
+    return counted.withColumn("dead_share", F.col("dead_letters") / F.col("records"))
+
+
+@job
+def dead_letters_per_source_query(spark: SparkSession, root: str) -> DataFrame:
+    return dead_letters_per_source(read_table(spark, root, "raw_records", ["source", "received_at", "body"]))

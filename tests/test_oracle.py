@@ -38,6 +38,7 @@ CASES = {
     "batched_address_check": (records.batched_address_check_query, records.BATCHED_ADDRESS_CHECK_SQL),
     "order_counters": (records.order_counters_query, records.ORDER_COUNTERS_SQL),
     "sensor_alert_counts": (records.sensor_alert_counts_query, records.SENSOR_ALERT_COUNTS_SQL),
+    "order_revenue_per_category": (records.order_revenue_per_category_query, records.ORDER_REVENUE_PER_CATEGORY_SQL),
     "assign_event_time": (windows.assign_event_time_query, windows.ASSIGN_EVENT_TIME_SQL),
     "user_tumbling_counts": (windows.user_tumbling_counts_query, windows.USER_TUMBLING_COUNTS_SQL),
     "user_sliding_counts": (windows.user_sliding_counts_query, windows.USER_SLIDING_COUNTS_SQL),

@@ -46,3 +46,15 @@ def test_keyed_reduce_sum_equals_word_count(spark, data_root):
     lines = spark.read.parquet(f"{root}/corpus_lines.parquet").select("line")
     via_reduce = user_code.count_words_with(lines, lambda a, b: (a[0] + b[0],)).withColumnRenamed("n", "count")
     assert_same_rows(spark_pdf(via_reduce), spark_pdf(text.word_count(lines)))
+
+
+def test_dead_letters_per_source_matches_row_level_result(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    raw = spark.read.parquet(f"{root}/raw_records.parquet")
+    got = {(r.source, r.window_start): (r.records, r.dead_letters) for r in records.dead_letters_per_source(raw).collect()}
+    rows = records.json_records(raw, "body", records.RECORD_SCHEMA, keep=["source", "received_at"]).toPandas()
+    rows["hour"] = rows["received_at"].dt.floor("h")
+    want = {}
+    for (src, hour), g in rows.groupby(["source", "hour"], dropna=False):
+        want[(src, hour.to_pydatetime())] = (len(g), int((g["route"] == "dead").sum()))
+    assert got == want
