@@ -4,10 +4,10 @@ Everything here is a declarative aggregate, so Spark plans a partial
 (map-side) aggregate before the shuffle and a final one after it: a hot key
 costs one partial row per map task, not one task holding all of its rows.
 
-Operators that need an order within a key (running counts) use
-``bucketed_scan``: rows are split into (key, time bucket) groups, a small
-per-bucket table carries totals from earlier buckets, and each bucket is then
-processed on its own. A hot key is thereby spread over all of its buckets.
+Operators that need an order within a key (``running_count``) split rows
+into (key, time bucket) groups: a small per-key table of bucket totals
+carries counts from earlier buckets, and each bucket is then processed on
+its own. A hot key is thereby spread over all of its buckets.
 """
 
 from __future__ import annotations
@@ -110,6 +110,16 @@ def earliest_per_key(df: DataFrame, keys: str | Sequence[str], order: Sequence[s
     return df.groupBy(*keys).agg(best.alias("__best")).select(*keys, *[F.col("__best")[c].alias(c) for c in columns])
 
 
+def key_struct(keys: Sequence[str]) -> Column:
+    """All key columns as one struct.
+
+    Struct equality treats NULL fields as equal, so a plain equi-join on it
+    is NULL-safe and keeps hash partitioning on the same expression that
+    later windows and aggregations use: no second shuffle.
+    """
+    return F.struct(*[F.col(k) for k in keys])
+
+
 def running_count(df: DataFrame, keys: str | Sequence[str], order: Sequence[str], bucket: Column,
                   name: str = "running_count") -> DataFrame:
     """Attach 1, 2, ... n to each key's rows in ``order``, spread over time buckets.
@@ -118,13 +128,14 @@ def running_count(df: DataFrame, keys: str | Sequence[str], order: Sequence[str]
     the first ordering column). Rows are counted per (key, bucket); a small
     per-key window over those counts gives each bucket its offset, and the
     rows of a bucket are numbered on their own. Only one bucket of one key
-    is ever sorted in a single task.
+    is ever sorted in a single task, and the rows are shuffled once: the
+    join and the numbering share the (key, bucket) partitioning.
     """
     keys = _cols(keys)
-    d = df.withColumn("__b", bucket)
-    counts = d.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "__b", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    joined = null_safe_join(d, offsets, [*keys, "__b"])
-    within = Window.partitionBy(*keys, "__b").orderBy(*order)
-    return joined.withColumn(name, (F.row_number().over(within) + F.col("__off")).cast("bigint")).drop("__b", "__off")
+    d = df.withColumn("__k", key_struct(keys)).withColumn("__b", bucket)
+    counts = d.groupBy("__k", "__b").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__k", "__b", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    joined = d.join(offsets, ["__k", "__b"])
+    within = Window.partitionBy("__k", "__b").orderBy(*order)
+    return joined.withColumn(name, (F.row_number().over(within) + F.col("__off")).cast("bigint")).drop("__k", "__b", "__off")

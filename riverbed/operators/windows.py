@@ -5,10 +5,11 @@ Tumbling and sliding windows are Spark's ``window`` grouping expression
 
 Sessions are computed without sending a key's rows to one task. A row starts
 a session when it is at least one gap after the previous row of its key.
-Rows are grouped by (key, time bucket); a per-bucket table tells each bucket
-the last event time of earlier buckets and, in a second step, the start of
-the session still open at its beginning. Windows therefore only ever run
-over one bucket of one key, and over per-key tables of bucket summaries.
+Rows are shuffled once, by (key, time bucket), and cut into segments at the
+gaps found inside each bucket; segments are summarised (count, first and
+last time, optional values) and only the segment summaries are stitched
+across bucket boundaries. Starts are at least one gap apart, so a key has at
+most (buckets + span / gap) segments, however many rows it holds.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.aggregate import null_safe_join
+from riverbed.operators.aggregate import key_struct
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -102,52 +103,54 @@ def window_bounds(ts: Column | str, size: timedelta | int) -> tuple[Column, Colu
     return F.timestamp_micros(start_us), F.timestamp_micros(start_us + F.lit(size_us))
 
 
-def assign_sessions(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timedelta | int,
-                    bucket: timedelta | int = timedelta(hours=1), name: str = "session_start") -> DataFrame:
-    """Tag each row with the start time of its gap-based session.
+def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timedelta | int,
+                      bucket: timedelta | int = timedelta(hours=1), collect: str | None = None,
+                      items: str = "items") -> DataFrame:
+    """One row per gap-based session: keys, ``session_start`` (first event),
+    ``session_last`` (last event), ``event_count`` and, with ``collect``, the
+    collected values ordered by time, then value (duplicates kept).
 
     Per key, ordered by ``ts``, a row opens a new session when it is at least
     ``gap`` after the previous row, so rows exactly one gap apart are in two
     sessions and rows one microsecond closer are in one. Rows with a NULL
-    time are left out. NULL keys form one key of their own.
+    time are left out; NULL keys form one key of their own.
     """
     keys = _cols(keys)
     gap_us, bucket_us = _micros(gap), _micros(bucket)
+    cols = [*keys, ts] + ([collect] if collect else [])
     d = (
-        df.where(F.col(ts).isNotNull())
+        df.where(F.col(ts).isNotNull()).select(*cols)
+        .withColumn("__k", key_struct(keys))
         .withColumn("__t", F.unix_micros(F.col(ts)))
         .withColumn("__b", F.floor(F.col("__t") / F.lit(bucket_us)))
     )
-    per_key = Window.partitionBy(*keys).orderBy("__b")
-    earlier = per_key.rowsBetween(Window.unboundedPreceding, -1)
-
-    # Last event time before each bucket, from per-bucket maxima.
-    last_before = (
-        d.groupBy(*keys, "__b")
-        .agg(F.max("__t").alias("__bmax"))
-        .select(*keys, "__b", F.max("__bmax").over(earlier).alias("__prev_bucket_t"))
-    )
-    in_bucket = Window.partitionBy(*keys, "__b").orderBy("__t")
-    tagged = (
-        null_safe_join(d, last_before, [*keys, "__b"])
-        .withColumn("__prev", F.coalesce(F.lag("__t").over(in_bucket), F.col("__prev_bucket_t")))
-        .withColumn(
-            "__start",
-            F.when(F.col("__prev").isNull() | (F.col("__t") - F.col("__prev") >= F.lit(gap_us)), F.col("__t")),
-        )
-        .withColumn("__open", F.max("__start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    # Start of the session still open when each bucket begins.
-    carried = (
-        tagged.groupBy(*keys, "__b")
-        .agg(F.max("__start").alias("__last_start"))
-        .select(*keys, "__b", F.max("__last_start").over(earlier).alias("__carry"))
-    )
-    return (
-        null_safe_join(tagged, carried, [*keys, "__b"])
-        .withColumn(name, F.timestamp_micros(F.coalesce(F.col("__open"), F.col("__carry"))))
-        .drop("__t", "__b", "__prev_bucket_t", "__prev", "__start", "__open", "__carry")
-    )
+    in_bucket = Window.partitionBy("__k", "__b").orderBy("__t")
+    prev = F.lag("__t").over(in_bucket)
+    cut = F.when(prev.isNotNull() & (F.col("__t") - prev >= F.lit(gap_us)), F.col("__t"))
+    d = d.withColumn("__cut", cut).withColumn(
+        "__local", F.max("__cut").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    seg_aggs = [F.count(F.lit(1)).alias("__n"), F.min("__t").alias("__min"), F.max("__t").alias("__max")]
+    if collect:
+        seg_aggs.append(F.collect_list(F.struct(F.col(ts).alias("t"), F.col(collect).alias("v"))).alias("__items"))
+    segments = d.groupBy("__k", "__b", "__local").agg(*seg_aggs)
+    per_key = Window.partitionBy("__k").orderBy("__min")
+    prev_max = F.lag("__max").over(per_key)
+    opens = F.when(prev_max.isNull() | (F.col("__min") - prev_max >= F.lit(gap_us)), F.col("__min"))
+    segments = segments.withColumn("__open", opens).withColumn(
+        "__start", F.max("__open").over(per_key.rowsBetween(Window.unboundedPreceding, 0)))
+    final_aggs = [F.sum("__n").cast("bigint").alias("event_count"), F.max("__max").alias("__last")]
+    if collect:
+        final_aggs.append(F.flatten(F.collect_list("__items")).alias("__all"))
+    out = segments.groupBy("__k", "__start").agg(*final_aggs)
+    result = [
+        *[F.col("__k")[k].alias(k) for k in keys],
+        F.timestamp_micros("__start").alias("session_start"),
+        F.timestamp_micros("__last").alias("session_last"),
+        "event_count",
+    ]
+    if collect:
+        result.append(F.transform(F.sort_array("__all"), lambda x: x["v"]).alias(items))
+    return out.select(*result)
 
 
 def session_counts(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timedelta | int,
@@ -155,14 +158,9 @@ def session_counts(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timed
     """Session windows per key: start = first event, end = last event + gap."""
     keys = _cols(keys)
     gap_us = _micros(gap)
-    return (
-        assign_sessions(df.select(*keys, ts), keys, ts, gap, bucket)
-        .groupBy(*keys, "session_start")
-        .agg(F.max(ts).alias("__last"), F.count(F.lit(1)).alias("event_count"))
-        .select(
-            *keys,
-            F.col("session_start").alias("window_start"),
-            F.timestamp_micros(F.unix_micros("__last") + F.lit(gap_us)).alias("window_end"),
-            "event_count",
-        )
+    return session_summaries(df, keys, ts, gap, bucket).select(
+        *keys,
+        F.col("session_start").alias("window_start"),
+        F.timestamp_micros(F.unix_micros("session_last") + F.lit(gap_us)).alias("window_end"),
+        "event_count",
     )

@@ -3,7 +3,7 @@ click sessions, inactivity bursts and windowed word counts.
 
 Windows are epoch-aligned and half-open. Sessions split on gaps of at least
 the given length and are computed per (key, hour) bucket (see
-``riverbed.operators.windows.assign_sessions``), so a crawler with a huge
+``riverbed.operators.windows.session_summaries``), so a crawler with a huge
 share of the clicks is spread over many tasks.
 """
 
@@ -20,9 +20,9 @@ from riverbed.functions.text import tokenize_whitespace
 from riverbed.operators.routing import flat_map
 from riverbed.operators.windows import (
     assign_event_time,
-    assign_sessions,
     event_time_from_millis,
     session_counts,
+    session_summaries,
     windowed_counts,
 )
 from riverbed.sinks.files import write_text_lines
@@ -185,19 +185,9 @@ UNION ALL SELECT 'session' AS window_kind, * FROM ({USER_SESSION_COUNTS_SQL})
 
 def click_sessions(clicks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Per user and session: click count, first and last click time, URLs in time order."""
-    rows = clicks.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).select(
-        "user_id", "url", "event_time"
-    )
-    tagged = assign_sessions(rows, "user_id", "event_time", gap)
-    summary = tagged.groupBy("user_id", "session_start").agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.max("event_time").alias("session_end"),
-        F.sort_array(F.collect_list(F.struct("event_time", "url"))).alias("__clicks"),
-    )
-    return summary.select(
-        "user_id", "event_count", "session_start", "session_end",
-        F.transform("__clicks", lambda c: c["url"]).alias("urls"),
-    )
+    rows = clicks.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    sessions = session_summaries(rows, "user_id", "event_time", gap, collect="url", items="urls")
+    return sessions.select("user_id", "event_count", "session_start", F.col("session_last").alias("session_end"), "urls")
 
 
 def session_summary_lines(sessions: DataFrame) -> DataFrame:
@@ -229,10 +219,9 @@ def inactivity_counts(events: DataFrame, gap: timedelta = INACTIVITY_GAP) -> Dat
     rows = events.where(F.col("user_id").isNotNull()).select(
         "user_id", event_time_from_millis("timestamp_millis").alias("event_time")
     )
-    tagged = assign_sessions(rows, "user_id", "event_time", gap)
-    return tagged.groupBy("user_id", "session_start").agg(
-        F.max("event_time").alias("last_event"), F.count(F.lit(1)).alias("event_count")
-    ).select("user_id", F.col("session_start").alias("first_event"), "last_event", "event_count")
+    bursts = session_summaries(rows, "user_id", "event_time", gap)
+    return bursts.select("user_id", F.col("session_start").alias("first_event"),
+                         F.col("session_last").alias("last_event"), "event_count")
 
 
 @job
