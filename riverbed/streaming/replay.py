@@ -15,8 +15,8 @@ global sort in one task:
 
 1. one row per distinct arrival time with the greatest event time of that
    arrival group (a partial aggregate; a burst of copies collapses here);
-2. those rows are bucketed by arrival time; each bucket's maximum, and the
-   running maximum over earlier buckets, come from a table with one row
+2. each arrival-time bucket's maximum (a partial aggregate of the rows) and
+   the running maximum over earlier buckets come from a table with one row
    per bucket (the time span divided by the bucket length, whatever the
    data volume);
 3. within a bucket, a window over its distinct arrival times adds the
@@ -46,9 +46,11 @@ def arrival_watermark(df: DataFrame, arrival: str, event_time: str, name: str =
     event time is NULL.
     """
     bucket_us = _micros(bucket)
-    groups = df.groupBy(arrival).agg(F.max(event_time).alias("__gmax"))
-    groups = groups.withColumn("__b", F.floor(F.unix_micros(arrival) / F.lit(bucket_us)))
-    per_bucket = groups.groupBy("__b").agg(F.max("__gmax").alias("__bmax"))
+    bucket_of = F.floor(F.unix_micros(arrival) / F.lit(bucket_us))
+    groups = df.groupBy(arrival).agg(F.max(event_time).alias("__gmax")).withColumn("__b", bucket_of)
+    # Per-bucket maxima straight from the rows: a partial aggregate sends one
+    # row per bucket and task to the shuffle.
+    per_bucket = df.groupBy(bucket_of.alias("__b")).agg(F.max(event_time).alias("__bmax"))
     earlier_buckets = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select("__b", F.max("__bmax").over(earlier_buckets).alias("__before"))
     earlier_in_bucket = Window.partitionBy("__b").orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
