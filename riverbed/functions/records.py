@@ -111,3 +111,22 @@ def json_number_field(obj: Column, field: str) -> Column:
         "DECIMAL"
     )
     return F.when(is_number, F.try_variant_get(value, "$", "double"))
+
+
+def parse_json_failfast(text: Column | str, schema: str) -> Column:
+    """Parse JSON into a record, failing the job on the first malformed value.
+
+    For jobs where bad input must stop the pipeline rather than be routed to
+    a dead-letter output; single-quoted strings are rejected.
+    """
+    return F.from_json(_col(text), schema, {"mode": "FAILFAST", "allowSingleQuotes": "false"})
+
+
+def with_default(value: Column | str, default) -> Column:
+    """A field's value, or ``default`` when it is missing or NULL."""
+    return F.coalesce(_col(value), F.lit(default))
+
+
+def set_field(record: Column | str, name: str, value: Column) -> Column:
+    """A copy of a struct with one field set (added or replaced)."""
+    return _col(record).withField(name, value)

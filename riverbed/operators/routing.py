@@ -109,6 +109,16 @@ def dead_letter_split(tagged: DataFrame, route: str = "route") -> tuple[DataFram
     return tagged.where(F.col(route) == "good"), tagged.where(F.col(route) == "dead")
 
 
+def filter_non_empty(df: DataFrame, column: str) -> DataFrame:
+    """Drop NULL and empty strings; blank strings such as ' ' are kept."""
+    return df.where(F.col(column).isNotNull() & (F.col(column) != ""))
+
+
+def filter_longer_than(df: DataFrame, column: str, length: int = 3) -> DataFrame:
+    """Keep strings longer than ``length`` code points."""
+    return df.where(F.length(column) > length)
+
+
 def filter_rows(df: DataFrame, predicate: Column | Callable[[DataFrame], Column]) -> DataFrame:
     """Keep rows meeting a predicate; NULL counts as false."""
     cond = predicate(df) if callable(predicate) else predicate
