@@ -36,7 +36,7 @@ from riverbed.plans import windows as window_jobs
 from riverbed.session import job, work_dir
 from riverbed.sources.tables import read_table
 from riverbed.streaming import runner
-from riverbed.streaming.panes import labelled_panes
+from riverbed.streaming.panes import labelled_panes, labelled_panes_stream
 from riverbed.streaming.replay import split_late_sessions, split_late_windowed
 from riverbed.streaming.state import running_count_in_arrival_order, running_count_stream
 
@@ -215,6 +215,14 @@ def stream_labelled_panes(events: DataFrame, early_delay: timedelta = PANE_EARLY
                           PANE_LATENESS, early_delay)
 
 
+def start_labelled_panes(events: DataFrame, output: str, checkpoint: str, early_delay: timedelta = PANE_EARLY_DELAY,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Labelled panes of per-user 5-minute counts on a live stream, one folder per batch."""
+    panes = labelled_panes_stream(user_events_timed(events), "user_id", "event_time", PANE_WINDOW, PANE_LATENESS,
+                                  early_delay)
+    return runner.start(panes, checkpoint, foreach_batch=runner.batch_writer(output), trigger=trigger)
+
+
 @job
 def stream_labelled_panes_query(spark: SparkSession, root: str) -> DataFrame:
     return stream_labelled_panes(read_table(spark, root, "user_events", ["user_id", "timestamp_millis", "ingest_time"]))

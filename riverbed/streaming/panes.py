@@ -22,14 +22,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from riverbed.operators.aggregate import null_safe_join
-from riverbed.streaming.replay import DEFAULT_BUCKET, _micros
-
-TIMING_ORDER = {"EARLY": 0, "ON_TIME": 1, "LATE": 2}
-
+from riverbed.streaming.replay import DEFAULT_BUCKET, _micros, arrival_watermark, split_late_windowed
 
 def window_close_times(df: DataFrame, arrival: str, event_time: str, size: timedelta,
                        bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
@@ -39,8 +39,6 @@ def window_close_times(df: DataFrame, arrival: str, event_time: str, size: timed
     arrival group; those intervals do not overlap, so the table has at most
     one row per window end over the time span, whatever the data volume.
     """
-    from riverbed.streaming.replay import arrival_watermark
-
     size_us = _micros(size)
     groups = df.groupBy(arrival).agg(F.min(event_time).alias("__gmin"), F.max(event_time).alias("__gmax"))
     marked = arrival_watermark(groups, arrival, "__gmax", bucket=bucket)
@@ -58,8 +56,6 @@ def labelled_panes(df: DataFrame, key: str, arrival: str, event_time: str, size:
                    lateness: timedelta, early_delay: timedelta, bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
     """Panes per key and tumbling window: key, window_start, window_end, pane_index, pane_timing,
     event_count (accumulating) and fired_at (processing time of the firing)."""
-    from riverbed.streaming.replay import split_late_windowed
-
     size_us, late_us, delay_us = _micros(size), _micros(lateness), _micros(early_delay)
     rows = df.where(F.col(event_time).isNotNull()).select(key, arrival, event_time)
     marked = split_late_windowed(rows, arrival, event_time, size, lateness, bucket=bucket)
@@ -101,3 +97,77 @@ def labelled_panes(df: DataFrame, key: str, arrival: str, event_time: str, size:
     indexed = panes.withColumn("pane_index", (F.row_number().over(per_window.orderBy("fired_at", order)) - 1).cast("int"))
     return indexed.select(key, "window_start", "window_end", "pane_index", "pane_timing",
                           F.col("event_count").cast("bigint").alias("event_count"), "fired_at")
+
+
+def labelled_panes_stream(events: DataFrame, key: str, event_time: str, size: timedelta, lateness: timedelta,
+                          early_delay: timedelta) -> DataFrame:
+    """Labelled panes on a live stream, with custom state per (key, window).
+
+    State holds the running count, the next pane index, the rows not yet
+    reported and when the first of them arrived, and whether the on-time pane
+    has fired. Spark drops rows by their own event time, so its watermark
+    delay is set to ``lateness + size`` and the logical watermark is Spark's
+    plus that delay. An event-time timeout wakes a window when the logical
+    watermark reaches its end (ON_TIME) and again when it passes end +
+    lateness (state removed). Early panes fire on the first call after
+    ``early_delay`` of processing time; a quiet window's early pane is
+    replaced by its on-time pane.
+    """
+    size_ms, late_ms, delay_ms = (int(d.total_seconds() * 1000) for d in (size, lateness, early_delay))
+    spark_delay_ms = size_ms + late_ms
+    start = F.timestamp_micros(F.unix_micros(event_time) - F.pmod(F.unix_micros(event_time), F.lit(size_ms * 1000)))
+    rows = (events.where(F.col(event_time).isNotNull()).select(key, event_time)
+            .withColumn("window_start", start)
+            .withWatermark(event_time, f"{spark_delay_ms} milliseconds"))
+    key_type = events.schema[key].dataType
+    out_schema = StructType([
+        StructField(key, key_type), StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
+        StructField("pane_index", IntegerType()), StructField("pane_timing", StringType()),
+        StructField("event_count", LongType()),
+    ])
+    state_schema = "count long, pane_index int, pending long, first_pending_ms long, closed boolean"
+
+    def step(group_key, batches, state):
+        key_value, window_start = group_key
+        start_ms = int(pd.Timestamp(window_start).value // 1_000_000)
+        end_ms = start_ms + size_ms
+        spark_wm = state.getCurrentWatermarkMs()
+        logical_wm = spark_wm + spark_delay_ms if spark_wm > 0 else None
+        count, index, pending, first_ms, closed = state.get if state.exists else (0, 0, 0, -1, False)
+        out = []
+
+        def emit(timing: str) -> None:
+            nonlocal index
+            out.append((key_value, pd.Timestamp(window_start), pd.Timestamp(window_start) + pd.Timedelta(milliseconds=size_ms),
+                        index, timing, count))
+            index += 1
+
+        if logical_wm is not None and logical_wm >= end_ms and not closed:
+            if count > 0:
+                emit("ON_TIME")
+            closed, pending = True, 0
+        expired = logical_wm is not None and logical_wm >= end_ms + late_ms
+        if not state.hasTimedOut and not expired:
+            n = sum(len(b) for b in batches)
+            if n:
+                count += n
+                if closed:
+                    emit("LATE")
+                else:
+                    if pending == 0:
+                        first_ms = state.getCurrentProcessingTimeMs()
+                    pending += n
+        if not closed and pending and state.getCurrentProcessingTimeMs() - first_ms >= delay_ms:
+            emit("EARLY")
+            pending = 0
+        if expired:
+            state.remove()
+        else:
+            state.update((count, index, pending, first_ms, closed))
+            target = (end_ms + late_ms if closed else end_ms) - spark_delay_ms
+            state.setTimeoutTimestamp(max(target, spark_wm + 1))
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+
+    return rows.groupBy(key, "window_start").applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)

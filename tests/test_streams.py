@@ -198,3 +198,18 @@ def test_stateless_relays(spark):
     decoded = {(r.topic, r.offset): (r.text, r.valid) for r in streams.decoded_payloads(msgs).collect()}
     assert decoded[("relay-in", 2)] == (None, False) and decoded[("relay-in", 4)] == (None, True)
     assert decoded[("relay-in", 3)] == ("", True)
+
+
+def test_live_labelled_panes_late_data_scenario(spark, scratch):
+    # One row per micro-batch: 300 s windows, 300 s lateness, zero early delay.
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "user_id string, timestamp_millis long"
+    base_ms = int(BASE.timestamp() * 1000)
+    rows = [("a", 10), ("z", 400), ("a", 20), ("z", 700), ("a", 30), ("a", 40)]
+    write_arrivals(spark, src, [[(k, base_ms + s * 1000)] for k, s in rows], schema)
+    streams.start_labelled_panes(runner.folder_stream(spark, src, schema), out, ckpt, early_delay=timedelta(0),
+                                 trigger={"availableNow": True}).awaitTermination()
+    got = [(r.pane_index, r.pane_timing, r.event_count) for r in runner.read_batches(spark, out)
+           .where(f"user_id = 'a' AND window_start = '{BASE.strftime('%Y-%m-%d %H:%M:%S')}'").orderBy("pane_index").collect()]
+    assert got == [(0, "EARLY", 1), (1, "ON_TIME", 1), (2, "LATE", 2)]
