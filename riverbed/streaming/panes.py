@@ -15,7 +15,8 @@ For each key and event-time window, a stream emits accumulating totals:
 Processing time is the arrival column, so the panes are a pure function of
 the stored rows. Everything is computed with aggregations and window
 functions partitioned by (key, window): no per-group Python and no task
-that sees more than one window of one key.
+that sees more than one window of one key. ``labelled_panes_stream`` runs
+the same rules on a live stream with custom state.
 """
 
 from __future__ import annotations
@@ -28,26 +29,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from riverbed.operators.aggregate import null_safe_join
-from riverbed.streaming.replay import DEFAULT_BUCKET, _micros, arrival_watermark, split_late_windowed
+from riverbed.streaming.replay import DEFAULT_BUCKET, _micros, arrival_marks, split_late_windowed
 
-def window_close_times(df: DataFrame, arrival: str, event_time: str, size: timedelta,
-                       bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
+def window_close_times(marks: DataFrame, arrival: str, size: timedelta) -> DataFrame:
     """For each window end, the arrival time at which the watermark first reaches it.
 
-    The watermark passes the ends in (previous maximum, new maximum] at each
-    arrival group; those intervals do not overlap, so the table has at most
-    one row per window end over the time span, whatever the data volume.
+    ``marks`` comes from ``arrival_marks``. The watermark passes the ends in
+    (previous maximum, new maximum] at each arrival group; those intervals do
+    not overlap, so the table has at most one row per window end over the
+    time span, whatever the data volume.
     """
     size_us = _micros(size)
-    groups = df.groupBy(arrival).agg(F.min(event_time).alias("__gmin"), F.max(event_time).alias("__gmax"))
-    marked = arrival_watermark(groups, arrival, "__gmax", bucket=bucket)
-    hi = F.unix_micros(F.greatest(F.col("watermark"), F.col("__gmax")))
-    lo = F.coalesce(F.unix_micros("watermark"), F.unix_micros("__gmin"))
+    hi = F.unix_micros(F.greatest(F.col("watermark"), F.col("group_max")))
+    lo = F.coalesce(F.unix_micros("watermark"), F.unix_micros("group_min"))
     first_end = (F.floor(lo / F.lit(size_us)) + 1) * F.lit(size_us)
     last_end = F.floor(hi / F.lit(size_us)) * F.lit(size_us)
     ends = F.when(first_end <= last_end, F.sequence(first_end, last_end, F.lit(size_us)))
-    return marked.select(
+    return marks.select(
         F.col(arrival).alias("close_time"), F.explode(ends).alias("__end_us")
     ).select(F.timestamp_micros("__end_us").alias("window_end"), "close_time")
 
@@ -55,48 +53,49 @@ def window_close_times(df: DataFrame, arrival: str, event_time: str, size: timed
 def labelled_panes(df: DataFrame, key: str, arrival: str, event_time: str, size: timedelta,
                    lateness: timedelta, early_delay: timedelta, bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
     """Panes per key and tumbling window: key, window_start, window_end, pane_index, pane_timing,
-    event_count (accumulating) and fired_at (processing time of the firing)."""
-    size_us, late_us, delay_us = _micros(size), _micros(lateness), _micros(early_delay)
+    event_count (accumulating) and fired_at (processing time of the firing).
+
+    One pass: every counted row names the pane it first shows up in (an
+    early tick, the on-time firing, or its own late arrival) and, when on
+    time, adds a zero-count marker for the on-time pane, which fires even
+    if nothing arrived since the last early pane. One aggregation per
+    (key, window, firing) and a running sum per (key, window) give the
+    accumulating totals.
+    """
+    size_us, delay_us = _micros(size), _micros(early_delay)
     rows = df.where(F.col(event_time).isNotNull()).select(key, arrival, event_time)
-    marked = split_late_windowed(rows, arrival, event_time, size, lateness, bucket=bucket)
+    marks = arrival_marks(rows, arrival, event_time, bucket)
+    marked = split_late_windowed(rows, arrival, event_time, size, lateness, bucket=bucket, marks=marks)
     marked = marked.withColumn("window_end", F.timestamp_micros(F.unix_micros("window_start") + F.lit(size_us)))
-    on_time = F.col("watermark").isNull() | (F.col("watermark") < F.col("window_end"))
-    counted = marked.where(~F.col("late")).withColumn("__on_time", on_time)
-    closes = window_close_times(rows, arrival, event_time, size, bucket)
-    counted = counted.join(closes, "window_end", "left")
-    w_keys = [key, "window_start", "window_end"]
-    per_window = Window.partitionBy(*w_keys)
+    counted = marked.where(~F.col("late")).join(window_close_times(marks, arrival, size), "window_end", "left")
 
+    on_time = F.col("watermark").isNull() | (F.col("watermark") < F.col("window_end"))
     if delay_us > 0:
         tick = F.timestamp_micros(F.ceil(F.unix_micros(arrival) / F.lit(delay_us)) * F.lit(delay_us))
     else:
         tick = F.col(arrival)
-    early_rows = counted.where("__on_time").withColumn("fired_at", tick)
-    early_rows = early_rows.where(F.col("close_time").isNull() | (F.col("fired_at") < F.col("close_time")))
-    early = (
-        early_rows.groupBy(*w_keys, "fired_at").agg(F.count(F.lit(1)).alias("__n"))
-        .withColumn("event_count", F.sum("__n").over(per_window.orderBy("fired_at")
-                                                      .rowsBetween(Window.unboundedPreceding, 0)))
-        .select(*w_keys, F.lit("EARLY").alias("pane_timing"), "event_count", "fired_at")
+    early = on_time & (F.col("close_time").isNull() | (tick < F.col("close_time")))
+    pane = F.struct(
+        F.when(early, tick).when(on_time, F.col("close_time")).otherwise(F.col(arrival)).alias("fired_at"),
+        F.when(early, 0).when(on_time, 1).otherwise(2).alias("timing"),
+        F.lit(1).alias("n"),
     )
-    on_time_totals = counted.where("__on_time").groupBy(*w_keys).agg(
-        F.count(F.lit(1)).alias("__ontime"), F.first("close_time", ignorenulls=True).alias("close_time"))
-    on_time_pane = on_time_totals.where(F.col("close_time").isNotNull()).select(
-        *w_keys, F.lit("ON_TIME").alias("pane_timing"), F.col("__ontime").alias("event_count"),
-        F.col("close_time").alias("fired_at"))
-    late = (
-        counted.where(~F.col("__on_time")).groupBy(*w_keys, arrival).agg(F.count(F.lit(1)).alias("__n"))
-        .withColumn("__run", F.sum("__n").over(per_window.orderBy(arrival).rowsBetween(Window.unboundedPreceding, 0)))
+    on_time_marker = F.struct(
+        F.when(on_time, F.col("close_time")).alias("fired_at"), F.lit(1).alias("timing"), F.lit(0).alias("n"))
+    w_keys = [key, "window_start", "window_end"]
+    entries = counted.select(*w_keys, F.explode(F.array(pane, on_time_marker)).alias("e")).where(
+        F.col("e.fired_at").isNotNull())
+    firings = entries.groupBy(*w_keys, F.col("e.fired_at").alias("fired_at"), F.col("e.timing").alias("timing")).agg(
+        F.sum("e.n").alias("__n"))
+    in_order = Window.partitionBy(*w_keys).orderBy("fired_at", "timing")
+    timing_name = F.when(F.col("timing") == 0, "EARLY").when(F.col("timing") == 1, "ON_TIME").otherwise("LATE")
+    return firings.select(
+        key, "window_start", "window_end",
+        (F.row_number().over(in_order) - 1).cast("int").alias("pane_index"),
+        timing_name.alias("pane_timing"),
+        F.sum("__n").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("event_count"),
+        "fired_at",
     )
-    late = null_safe_join(late, on_time_totals.select(*w_keys, "__ontime"), w_keys, "left").select(
-        *w_keys, F.lit("LATE").alias("pane_timing"),
-        (F.coalesce(F.col("__ontime"), F.lit(0)) + F.col("__run")).alias("event_count"),
-        F.col(arrival).alias("fired_at"))
-    panes = early.unionByName(on_time_pane).unionByName(late)
-    order = F.when(F.col("pane_timing") == "EARLY", 0).when(F.col("pane_timing") == "ON_TIME", 1).otherwise(2)
-    indexed = panes.withColumn("pane_index", (F.row_number().over(per_window.orderBy("fired_at", order)) - 1).cast("int"))
-    return indexed.select(key, "window_start", "window_end", "pane_index", "pane_timing",
-                          F.col("event_count").cast("bigint").alias("event_count"), "fired_at")
 
 
 def labelled_panes_stream(events: DataFrame, key: str, event_time: str, size: timedelta, lateness: timedelta,

@@ -38,27 +38,37 @@ def _micros(d: timedelta | int) -> int:
     return d // timedelta(microseconds=1) if isinstance(d, timedelta) else int(d * 1_000_000)
 
 
-def arrival_watermark(df: DataFrame, arrival: str, event_time: str, name: str = "watermark",
-                      bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
-    """Add the greatest ``event_time`` among rows that arrived strictly before each row.
-
-    NULL for the first arrival group (no earlier rows) and while every earlier
-    event time is NULL.
-    """
+def arrival_marks(df: DataFrame, arrival: str, event_time: str, bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
+    """One row per distinct arrival time: ``watermark`` (greatest event time of
+    strictly earlier arrivals, NULL for the first) and the group's smallest
+    and greatest event time (``group_min``, ``group_max``)."""
     bucket_us = _micros(bucket)
     bucket_of = F.floor(F.unix_micros(arrival) / F.lit(bucket_us))
-    groups = df.groupBy(arrival).agg(F.max(event_time).alias("__gmax")).withColumn("__b", bucket_of)
+    groups = df.groupBy(arrival).agg(F.min(event_time).alias("group_min"), F.max(event_time).alias("group_max"))
+    groups = groups.withColumn("__b", bucket_of)
     # Per-bucket maxima straight from the rows: a partial aggregate sends one
     # row per bucket and task to the shuffle.
     per_bucket = df.groupBy(bucket_of.alias("__b")).agg(F.max(event_time).alias("__bmax"))
     earlier_buckets = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select("__b", F.max("__bmax").over(earlier_buckets).alias("__before"))
     earlier_in_bucket = Window.partitionBy("__b").orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
-    marks = groups.join(carried, "__b").select(
-        F.col(arrival).alias("__arrival"),
-        F.greatest(F.max("__gmax").over(earlier_in_bucket), F.col("__before")).alias(name),
+    return groups.join(carried, "__b").select(
+        arrival,
+        F.greatest(F.max("group_max").over(earlier_in_bucket), F.col("__before")).alias("watermark"),
+        "group_min", "group_max",
     )
-    return df.join(marks, df[arrival] == marks["__arrival"]).drop("__arrival")
+
+
+def arrival_watermark(df: DataFrame, arrival: str, event_time: str, name: str = "watermark",
+                      bucket: timedelta = DEFAULT_BUCKET, marks: DataFrame | None = None) -> DataFrame:
+    """Add the greatest ``event_time`` among rows that arrived strictly before each row.
+
+    NULL for the first arrival group (no earlier rows) and while every earlier
+    event time is NULL. ``marks`` reuses a table from ``arrival_marks``.
+    """
+    marks = marks if marks is not None else arrival_marks(df, arrival, event_time, bucket)
+    m = marks.select(F.col(arrival).alias("__arrival"), F.col("watermark").alias(name))
+    return df.join(m, df[arrival] == m["__arrival"]).drop("__arrival")
 
 
 def window_start(ts: Column, size: timedelta | int) -> Column:
@@ -73,13 +83,14 @@ def is_late(closes_at: Column, watermark: Column) -> Column:
 
 
 def split_late_windowed(df: DataFrame, arrival: str, event_time: str, size: timedelta | int,
-                        lateness: timedelta | int, bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
+                        lateness: timedelta | int, bucket: timedelta = DEFAULT_BUCKET,
+                        marks: DataFrame | None = None) -> DataFrame:
     """Rows with ``window_start``, ``watermark`` and ``late`` for tumbling windows of ``size``.
 
     A row is late when its window end + ``lateness`` <= its watermark.
     """
     size_us, late_us = _micros(size), _micros(lateness)
-    marked = arrival_watermark(df, arrival, event_time, bucket=bucket)
+    marked = arrival_watermark(df, arrival, event_time, bucket=bucket, marks=marks)
     start = window_start(F.col(event_time), size)
     closes = F.timestamp_micros(F.unix_micros(start) + F.lit(size_us + late_us))
     return marked.withColumn("window_start", start).withColumn("late", is_late(closes, F.col("watermark")))

@@ -8,6 +8,7 @@ import time
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from riverbed.plans import records, streams
 from riverbed.plans import windows as window_jobs
@@ -213,3 +214,17 @@ def test_live_labelled_panes_late_data_scenario(spark, scratch):
     got = [(r.pane_index, r.pane_timing, r.event_count) for r in runner.read_batches(spark, out)
            .where(f"user_id = 'a' AND window_start = '{BASE.strftime('%Y-%m-%d %H:%M:%S')}'").orderBy("pane_index").collect()]
     assert got == [(0, "EARLY", 1), (1, "ON_TIME", 1), (2, "LATE", 2)]
+
+
+def test_last_pane_equals_final_window_count(spark, data_root):
+    events = spark.read.parquet(os.path.join(data_root, "sf0.01", "user_events.parquet"))
+    panes = streams.stream_labelled_panes(events)
+    last = panes.groupBy("user_id", "window_start").agg(
+        F.max_by("event_count", "pane_index").alias("event_count"), F.count(F.lit(1)).alias("panes"),
+        F.max("pane_index").alias("top"))
+    assert last.where("top <> panes - 1").count() == 0
+    final = streams.stream_user_window_counts(events).select("user_id", "window_start", "event_count")
+    diff = last.select("user_id", "window_start", "event_count").exceptAll(final)
+    assert diff.count() == 0 and final.exceptAll(last.select("user_id", "window_start", "event_count")).count() == 0
+    timings = {r.pane_timing for r in panes.select("pane_timing").distinct().collect()}
+    assert timings == {"EARLY", "ON_TIME", "LATE"}
