@@ -27,6 +27,7 @@ from riverbed.functions.format import key_value_line, window_count_label
 from riverbed.functions.payloads import is_utf8, utf8_bytes, utf8_text
 from riverbed.functions.records import number_from_text
 from riverbed.functions.text import tokenize_whitespace, upper_text
+from riverbed.operators.joins import bounded_broadcast
 from riverbed.operators.metrics import counter, metrics_row
 from riverbed.operators.routing import flat_map
 from riverbed.operators.windows import event_time_from_millis, window_column, windowed_aggregate, windowed_counts
@@ -529,10 +530,18 @@ def start_order_enrich(orders: DataFrame, lookup: DataFrame, output: str, checkp
     return runner.start(enriched, checkpoint, foreach_batch=runner.batch_writer(output), trigger=trigger)
 
 
-def materialised_lookup(spark: SparkSession, feed_lines: DataFrame) -> DataFrame:
+LOOKUP_BROADCAST_ROWS = 5_000_000
+
+
+def materialised_lookup(spark: SparkSession, feed_lines: DataFrame, broadcast_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
     """Build the product lookup once and cut its lineage into the checkpoint folder,
-    so micro-batches read the small finished table instead of re-parsing the feed."""
-    return record_jobs.product_lookup(feed_lines).checkpoint(eager=True)
+    so micro-batches read the finished table instead of re-parsing the feed.
+
+    Micro-batches are not re-planned adaptively, so the broadcast decision is
+    made here: the lookup is broadcast only when its row count, read from the
+    finished table, is at most ``broadcast_rows``; beyond that the join shuffles.
+    """
+    return bounded_broadcast(record_jobs.product_lookup(feed_lines).checkpoint(eager=True), broadcast_rows)
 
 
 @job

@@ -27,6 +27,24 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions_for(input_bytes: int, cores: int, target_bytes: int = 128 * 1024 * 1024) -> int:
+    """Shuffle partitions so that each holds about ``target_bytes`` of input.
+
+    Never fewer than two per core; adaptive execution coalesces partitions
+    that turn out small, so erring high only costs scheduling.
+    """
+    return max(2 * cores, -(-input_bytes // target_bytes))
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int, target_bytes: int = 128 * 1024 * 1024) -> int:
+    """Set ``spark.sql.shuffle.partitions`` for an input of ``input_bytes``."""
+    n = shuffle_partitions_for(input_bytes, spark.sparkContext.defaultParallelism, target_bytes)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
+    return n
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

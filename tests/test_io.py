@@ -95,3 +95,10 @@ def test_latest_updates_reader(spark, scratch):
         spark.createDataFrame(rows, "word string, count long").write.parquet(f"{scratch}/batch={b}")
     got = sorted(tuple(r) for r in runner.latest_updates(spark, scratch, ["word"]).collect())
     assert got == [("a", 2), ("b", 1)]
+
+
+def test_shuffle_sizing():
+    from riverbed.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(10, 8) == 16
+    assert shuffle_partitions_for(100 * 1024**4, 8000) == 819200
