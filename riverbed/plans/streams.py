@@ -255,7 +255,7 @@ def triggered_word_count_stream(messages: DataFrame, size: timedelta = timedelta
 
 
 def start_triggered_word_count(messages: DataFrame, output: str, checkpoint: str,
-                               early: str = "60 seconds") -> StreamingQuery:
+                               early: str = "60 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Accumulating totals in update mode: early totals every ``early``, corrected on late rows.
 
     Each batch's updated totals go to ``<output>/batch=<id>`` with their
@@ -263,7 +263,7 @@ def start_triggered_word_count(messages: DataFrame, output: str, checkpoint: str
     """
     updates = triggered_word_count_stream(messages).withColumn("line", key_value_line("word", "count", "="))
     return runner.start(updates, checkpoint, output_mode="update", foreach_batch=runner.batch_writer(output),
-                        trigger={"processingTime": early})
+                        trigger=trigger or {"processingTime": early})
 
 
 def token_count_stream(messages: DataFrame) -> DataFrame:
@@ -284,10 +284,10 @@ def user_totals_stream(events: DataFrame, size: timedelta = TOTALS_WINDOW, laten
     return user_totals(timed, size)
 
 
-def start_user_totals(events: DataFrame, output: str, checkpoint: str, early: str = "10 seconds") -> StreamingQuery:
+def start_user_totals(events: DataFrame, output: str, checkpoint: str, early: str = "10 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Per-user totals per minute: early results every ``early``, late corrections, accumulating."""
     return runner.start(user_totals_stream(events), checkpoint, output_mode="update",
-                        foreach_batch=runner.batch_writer(output), trigger={"processingTime": early})
+                        foreach_batch=runner.batch_writer(output), trigger=trigger or {"processingTime": early})
 
 
 def user_window_counts_stream(events: DataFrame) -> DataFrame:
@@ -295,9 +295,9 @@ def user_window_counts_stream(events: DataFrame) -> DataFrame:
     return windowed_counts(timed, "user_id", "event_time", USER_WINDOW, name="event_count")
 
 
-def start_user_window_counts(events: DataFrame, output: str, checkpoint: str, early: str = "60 seconds") -> StreamingQuery:
+def start_user_window_counts(events: DataFrame, output: str, checkpoint: str, early: str = "60 seconds", trigger: dict | None = None) -> StreamingQuery:
     return runner.start(user_window_counts_stream(events), checkpoint, output_mode="update",
-                        foreach_batch=runner.batch_writer(output), trigger={"processingTime": early})
+                        foreach_batch=runner.batch_writer(output), trigger=trigger or {"processingTime": early})
 
 
 def click_sessions_stream(clicks: DataFrame, gap: timedelta = window_jobs.SESSION_GAP) -> DataFrame:

@@ -1,4 +1,4 @@
-"""File sinks: text lines, per-window file sets, and idempotent batch writes.
+"""File sinks: text lines, per-window file sets, and append-mode stream text.
 
 Spark writes a folder of part files. A shard count is honoured only when it
 is asked for, since forcing one costs a shuffle (or, for one shard, a single
@@ -7,8 +7,6 @@ writing task).
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -43,28 +41,3 @@ def stream_text_sink(df: DataFrame, line: Column | str, path: str, checkpoint: s
     if partition_by:
         writer = writer.partitionBy(partition_by)
     return writer.outputMode("append")
-
-
-def batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch={batch_id}"
-
-
-def idempotent_batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], path: str,
-                            fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing several outputs of one micro-batch.
-
-    Every output lands in ``<path>/<name>/batch=<id>`` with overwrite, so a
-    batch replayed after a failure replaces its own earlier attempt instead
-    of adding to it. The batch is persisted while its outputs are written,
-    so all of them come from one pass over the input.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, select in outputs.items():
-                select(batch).write.mode("overwrite").format(fmt).save(batch_folder(f"{path}/{name}", batch_id))
-        finally:
-            batch.unpersist()
-
-    return write

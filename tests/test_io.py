@@ -102,3 +102,28 @@ def test_shuffle_sizing():
 
     assert shuffle_partitions_for(10, 8) == 16
     assert shuffle_partitions_for(100 * 1024**4, 8000) == 819200
+
+
+def test_key_by_and_dead_letter_outputs(spark, scratch):
+    from riverbed.plans import records
+
+    df = spark.createDataFrame([(1, '{"id":"a"}'), (2, "nope"), (3, None)], "line_id long, body string")
+    keyed = routing.key_by(df, "line_id", "k")
+    assert keyed.columns == ["k", "value"] and keyed.first().value.body == '{"id":"a"}'
+    good, dead = routing.dead_letter_split(records.json_dead_letters(df))
+    assert good.count() == 1 and dead.count() == 2
+    metrics = records.run_json_dead_letters(df, scratch)
+    assert metrics == {"malformed_json_count": 2}
+    back = spark.read.parquet(scratch)
+    assert sorted((r.route, r.line_id) for r in back.collect()) == [("dead", 2), ("dead", 3), ("good", 1)]
+
+
+def test_fan_out_writes_three_outputs(spark, scratch):
+    from riverbed.plans import windows
+
+    ev = spark.createDataFrame([("u", 1_770_000_000_000), ("u", 1_770_000_100_000), (None, 1_770_000_000_000)],
+                               "user_id string, timestamp_millis long")
+    windows.run_user_window_counts_fan_out(ev, scratch)
+    sums = {k: spark.read.parquet(f"{scratch}/{k}").agg(F.sum("event_count")).first()[0]
+            for k in ("tumbling", "sliding", "session")}
+    assert sums == {"tumbling": 3, "sliding": 6, "session": 3}

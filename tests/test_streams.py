@@ -228,3 +228,20 @@ def test_last_pane_equals_final_window_count(spark, data_root):
     assert diff.count() == 0 and final.exceptAll(last.select("user_id", "window_start", "event_count")).count() == 0
     timings = {r.pane_timing for r in panes.select("pane_timing").distinct().collect()}
     assert timings == {"EARLY", "ON_TIME", "LATE"}
+
+
+def test_triggered_word_count_updates_and_drops(spark, scratch):
+    # One message per micro-batch; 300 s windows with 300 s lateness.
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "topic string, value binary, timestamp timestamp"
+    msgs = [(b"a b", 10), (b"c", 400), (b"a", 20), (b"d", 1000), (b"e", 1001), (b"a", 30)]
+    write_arrivals(spark, src, [[("words", bytearray(v), at(t))] for v, t in msgs], schema)
+    streams.start_triggered_word_count(runner.folder_stream(spark, src, schema), out, ckpt,
+                                       trigger={"availableNow": True}).awaitTermination()
+    final = runner.latest_updates(spark, out, ["window_start", "word"])
+    got = sorted((int((r.window_start - BASE.replace(tzinfo=None)).total_seconds()), r.word, r["count"], r.line)
+                 for r in final.collect())
+    assert got == [(0, "a", 2, "a=2"), (0, "b", 1, "b=1"), (300, "c", 1, "c=1"), (900, "d", 1, "d=1"), (900, "e", 1, "e=1")]
+    updates = runner.read_batches(spark, out).where("word = 'a'").orderBy("batch").collect()
+    assert [u["count"] for u in updates] == [1, 2]
