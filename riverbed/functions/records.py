@@ -42,9 +42,13 @@ def is_number_text(text: Column | str, finite: bool = False) -> Column:
 
 
 def number_from_text(text: Column | str, finite: bool = False) -> Column:
-    """The number in the text as a double, NULL when it is not a number."""
+    """The number in the text as a double, NULL when it is not a number.
+
+    A signed NaN ('+nan', '-nan') is NaN; Spark's cast only reads it unsigned.
+    """
     stripped = strip_white_space(text)
-    return F.when(is_number_text(text, finite), stripped.try_cast("double"))
+    value = F.when(F.lower(stripped).isin("+nan", "-nan"), F.lit(float("nan"))).otherwise(stripped.try_cast("double"))
+    return F.when(is_number_text(text, finite), value)
 
 
 def is_iso_date_time(text: Column | str, zone_required: bool = False) -> Column:

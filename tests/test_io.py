@@ -127,3 +127,21 @@ def test_fan_out_writes_three_outputs(spark, scratch):
     sums = {k: spark.read.parquet(f"{scratch}/{k}").agg(F.sum("event_count")).first()[0]
             for k in ("tumbling", "sliding", "session")}
     assert sums == {"tumbling": 3, "sliding": 6, "session": 3}
+
+
+def test_number_text_matches_python_float(spark):
+    import math
+
+    vals = ["+nan", "-NaN", "nan", "+inf", "-INF", "Infinity", "iNf", "1e2", ".5", "5.", "+.5e-1", " 7 ", "\t8\n",
+            "0x10", "1e", "e1", "", "80d", "75.0"]
+    df = spark.createDataFrame([(v,) for v in vals], "s string")
+    got = {r.s: r.n for r in df.select("s", rec.number_from_text("s").alias("n")).collect()}
+    for v in vals:
+        try:
+            want = float(v)
+        except ValueError:
+            want = None
+        if want is not None and math.isnan(want):
+            assert got[v] is not None and math.isnan(got[v]), v
+        else:
+            assert got[v] == want, v
