@@ -23,7 +23,7 @@ from riverbed.functions.records import (
     json_string_field,
     number_from_text,
 )
-from riverbed.operators.aggregate import latest_per_key
+from riverbed.operators.aggregate import exact_sum, latest_per_key
 from riverbed.operators.joins import lookup_enrich
 from riverbed.operators.metrics import counter, metrics_row, observed
 from riverbed.operators.routing import json_records
@@ -103,7 +103,7 @@ def category_revenue_per_hour(lines: DataFrame) -> DataFrame:
     orders = completed_orders(parse_shop_events(lines, keep=("received_at",)), keep=("received_at",))
     return windowed_aggregate(
         orders.where(F.col("order_total").isNotNull()), "product_category", "received_at", 3600,
-        [F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("revenue")],
+        [F.count(F.lit(1)).alias("orders"), exact_sum("order_total").alias("revenue")],
     )
 
 
@@ -116,7 +116,7 @@ CATEGORY_REVENUE_PER_HOUR_SQL = f"""
 SELECT product_category,
        time_bucket(INTERVAL 1 HOUR, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
        time_bucket(INTERVAL 1 HOUR, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 1 HOUR AS window_end,
-       count(*) AS orders, sum(order_total) AS revenue
+       count(*) AS orders, CAST(sum(CAST(order_total AS DECIMAL(38, 10))) AS DOUBLE) AS revenue
 FROM ({_DUCK_SHOP_EVENTS}) WHERE order_total IS NOT NULL
 GROUP BY 1, 2, 3
 """
@@ -379,7 +379,7 @@ def order_revenue_per_category(orders: DataFrame, feed_lines: DataFrame) -> Data
     enriched = order_category_enrich(orders, feed_lines)
     return enriched.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(exact_sum("amount"), F.lit(0.0)).alias("revenue"),
     )
 
 
@@ -392,7 +392,8 @@ def order_revenue_per_category_query(spark: SparkSession, root: str) -> DataFram
 
 
 ORDER_REVENUE_PER_CATEGORY_SQL = f"""
-SELECT product_category, count(*) AS orders, coalesce(sum(amount), 0.0) AS revenue
+SELECT product_category, count(*) AS orders,
+       coalesce(CAST(sum(CAST(amount AS DECIMAL(38, 10))) AS DOUBLE), 0.0) AS revenue
 FROM ({ORDER_CATEGORY_ENRICH_SQL}) GROUP BY product_category
 """
 

@@ -27,6 +27,7 @@ from riverbed.functions.format import key_value_line, window_count_label
 from riverbed.functions.payloads import is_utf8, utf8_bytes, utf8_text
 from riverbed.functions.records import number_from_text
 from riverbed.functions.text import tokenize_whitespace, upper_text
+from riverbed.operators.aggregate import exact_mean
 from riverbed.operators.joins import bounded_broadcast
 from riverbed.operators.metrics import counter, metrics_row
 from riverbed.operators.routing import flat_map
@@ -344,7 +345,7 @@ def inactivity_stream(events: DataFrame, gap: timedelta = window_jobs.INACTIVITY
 def sensor_mean_stream(messages: DataFrame, size: timedelta = timedelta(minutes=5)) -> DataFrame:
     readings = sensor_readings(messages).withWatermark("publish_time", "0 seconds")
     return windowed_aggregate(readings, [], "publish_time", size,
-                              [F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("mean_reading")])
+                              [F.count(F.lit(1)).alias("readings"), exact_mean("reading").alias("mean_reading")])
 
 
 def start_sensor_mean(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -395,7 +396,7 @@ def sensor_readings(messages: DataFrame) -> DataFrame:
 def stream_sensor_mean(messages: DataFrame) -> DataFrame:
     """Mean reading per 5-minute window of message time over all sensors."""
     return windowed_aggregate(sensor_readings(messages), [], "publish_time", timedelta(minutes=5),
-                              [F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("mean_reading")])
+                              [F.count(F.lit(1)).alias("readings"), exact_mean("reading").alias("mean_reading")])
 
 
 @job
@@ -741,7 +742,7 @@ WITH r AS (
   FROM sensor_messages WHERE topic = 'sensor-readings'
 ), g AS (SELECT publish_time, TRY_CAST(s AS DOUBLE) AS reading FROM r WHERE regexp_full_match(s, '{_DUCK_FINITE}'))
 SELECT {_duck_bucket("publish_time", 300)} AS window_start, {_duck_bucket("publish_time", 300)} + INTERVAL 300 SECOND AS window_end,
-       count(*) AS readings, avg(reading) AS mean_reading
+       count(*) AS readings, CAST(sum(CAST(reading AS DECIMAL(38, 10))) AS DOUBLE) / count(*) AS mean_reading
 FROM g GROUP BY 1, 2
 """
 
