@@ -18,7 +18,7 @@ def text_lines(spark: SparkSession, path: str | Sequence[str], with_file: bool =
     paths = [path] if isinstance(path, str) else list(path)
     df = spark.read.text(paths).withColumnRenamed("value", "line")
     if with_file:
-        df = df.withColumn("file_path", F.input_file_name())
+        df = df.select("line", F.col("_metadata.file_path").alias("file_path"))
     return df
 
 

@@ -160,10 +160,11 @@ def test_completed_orders_strict_json(spark):
              '{"event_type": "ORDER_COMPLETED", "product_category": "X", "order_total": 1} trailing',
              '{"event_type": "ORDER_COMPLETED", "product_category": "X", "order_total": 1},{}',
              "{'event_type': 'ORDER_COMPLETED'}", '{"event_type": "ORDER_COMPLETED", "note": {"a": [1, 2]}}',
-             "null", "[]", "", "{", '{"event_type": "ORDER_COMPLETED", "order_total": NaN}']
+             "null", "[]", "", "{", '{"event_type": "ORDER_COMPLETED", "order_total": NaN}',
+             '{"event_type": "ORDER_COMPLETED", "product_category": "A", "product_category": "B", "order_total": 2}']
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     got = bag(records.completed_orders(records.parse_shop_events(df)))
-    assert got == [(1, "Electronics", 1500.0), (2, "Books", 45.5), (3, None, None), (8, None, None)]
+    assert got == [(1, "Electronics", 1500.0), (2, "Books", 45.5), (3, None, None), (8, None, None), (14, "B", 2.0)]
 
 
 def test_product_feed_and_enrich(spark):
