@@ -305,9 +305,12 @@ def click_sessions_stream(clicks: DataFrame, gap: timedelta = window_jobs.SESSIO
     """Session summaries emitted once each session closes (append mode).
 
     The session window is one microsecond shorter than the gap, so rows
-    exactly one gap apart fall into different sessions.
+    exactly one gap apart fall into different sessions; the watermark delay
+    of one microsecond makes Spark drop a row exactly when event time + gap
+    is at or below the greatest event time seen before, and close a session
+    exactly when a row one gap later has been seen.
     """
-    rows = clicks.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).withWatermark("event_time", "0 seconds")
+    rows = clicks.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()).withWatermark("event_time", "1 microsecond")
     window = F.session_window("event_time", f"{int(gap.total_seconds() * 1_000_000) - 1} microseconds")
     summary = rows.groupBy("user_id", window.alias("s")).agg(
         F.count(F.lit(1)).alias("event_count"),
@@ -334,7 +337,7 @@ def start_click_sessions(clicks: DataFrame, output: str, checkpoint: str, trigge
 
 def inactivity_stream(events: DataFrame, gap: timedelta = window_jobs.INACTIVITY_GAP) -> DataFrame:
     """Per-user bursts emitted once ten quiet minutes of event time have passed; state is then dropped."""
-    rows = user_events_timed(events.where(F.col("user_id").isNotNull())).withWatermark("event_time", "0 seconds")
+    rows = user_events_timed(events.where(F.col("user_id").isNotNull())).withWatermark("event_time", "1 microsecond")
     window = F.session_window("event_time", f"{int(gap.total_seconds() * 1_000_000) - 1} microseconds")
     return rows.groupBy("user_id", window.alias("s")).agg(
         F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"),
