@@ -16,12 +16,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Largest join side, as measured at run time, that adaptive execution may broadcast.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Set the session options every job in this library assumes."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Broadcast only what has been measured: no broadcast from size estimates
+    # at planning time; adaptive execution broadcasts a side once its built
+    # size is known to be under the bound.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(BROADCAST_BYTES))
     # Repeated keys are well-formed JSON; the last value wins.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
