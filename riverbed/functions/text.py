@@ -26,14 +26,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _runs_outside(char_class: str) -> str:
+    """A pattern matching maximal runs of characters not in ``char_class``."""
+    return "[^" + char_class[1:-1] + "]+"
+
+
 def tokenize_whitespace(text: Column | str) -> Column:
-    """Maximal runs of non-white-space characters; never an empty token."""
-    return F.filter(F.split(_col(text), WHITE_SPACE_CLASS + "+", -1), lambda t: t != "")
+    """Maximal runs of non-white-space characters; never an empty token.
+
+    Matched directly (no split-then-filter lambda), so the expression stays
+    inside generated code together with the explode that usually follows.
+    """
+    return F.regexp_extract_all(_col(text), F.lit(_runs_outside(WHITE_SPACE_CLASS)), 0)
 
 
 def tokenize_ascii(text: Column | str) -> Column:
     """Pieces between runs of ASCII white space, without empty pieces."""
-    return F.filter(F.split(_col(text), ASCII_SPACE_CLASS + "+", -1), lambda t: t != "")
+    return F.regexp_extract_all(_col(text), F.lit(_runs_outside(ASCII_SPACE_CLASS)), 0)
 
 
 def tokenize_ascii_keep_empty(text: Column | str) -> Column:

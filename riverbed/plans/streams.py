@@ -63,8 +63,7 @@ def word_rows(messages: DataFrame) -> DataFrame:
 def token_rows(messages: DataFrame) -> DataFrame:
     """Comma-separated tokens (untrimmed, empty ones dropped) with their record timestamp."""
     decoded = messages.select(utf8_text("value").alias("text"), "timestamp").where(F.col("text").isNotNull())
-    tokens = F.filter(F.split("text", ",", -1), lambda t: t != "")
-    return flat_map(decoded, tokens, "token", keep=["timestamp"])
+    return flat_map(decoded, F.split("text", ",", -1), "token", keep=["timestamp"]).where(F.col("token") != "")
 
 
 # --- replayed watermark semantics -----------------------------------------------------------
