@@ -53,10 +53,10 @@ def test_parity_routes_written_to_folders(spark, scratch):
 
 def test_long_words_and_split(spark):
     lines = spark.createDataFrame(
-        [("f", 1, "hello hi there beam"), ("f", 2, "  a\tstraße  😀😀😀😀 ... "), ("f", 3, "")],
+        [("f", 1, "hello hi there river"), ("f", 2, "  a\tstraße  😀😀😀😀 ... "), ("f", 3, "")],
         "file_path string, line_no long, line string")
     got = bag(text.long_words(lines))
-    assert got == [("f", 1, 1, "hello"), ("f", 1, 3, "there"), ("f", 1, 4, "beam"),
+    assert got == [("f", 1, 1, "hello"), ("f", 1, 3, "there"), ("f", 1, 4, "river"),
                    ("f", 2, 2, "straße"), ("f", 2, 3, "😀😀😀😀")]
     pieces = bag(text.split_on_space(lines.where("line_no = 3")))
     assert pieces == [("f", 3, 0, "")]
