@@ -25,6 +25,7 @@ from riverbed.operators.routing import map_column, route_by_modulo, route_names,
 from riverbed.session import job
 from riverbed.sources.tables import read_table
 
+# Running counts are spread over one-hour buckets of event time.
 MILLIS_PER_HOUR = 3_600_000
 
 # --- per-row maps ------------------------------------------------------------
@@ -60,6 +61,7 @@ SELECT event_id, value, CAST(CAST(value AS HUGEINT) * value AS DECIMAL(38, 0)) A
 
 # --- parity routing ------------------------------------------------------------
 
+# Names of the parity outputs, by route index.
 PARITY_NAMES = ("even", "odd")
 
 

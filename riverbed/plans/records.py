@@ -32,6 +32,7 @@ from riverbed.operators.windows import windowed_aggregate, windowed_counts
 from riverbed.session import job
 from riverbed.sources.tables import read_table
 
+# Event type of a completed order, matched exactly (case matters).
 COMPLETED = "ORDER_COMPLETED"
 
 # --- shop events ---------------------------------------------------------------
@@ -123,6 +124,7 @@ GROUP BY 1, 2, 3
 
 # --- product feed ----------------------------------------------------------------
 
+# Every feed line starting with this prefix is a header, wherever it occurs.
 HEADER_PREFIX = "product_id,"
 
 
@@ -180,6 +182,7 @@ LATEST_PRODUCT_VERSIONS_SQL = _DUCK_LATEST_PRODUCTS
 
 # --- order enrichment ----------------------------------------------------------------
 
+# Category given to orders whose product is NULL or not in the feed.
 UNKNOWN = "UNKNOWN"
 
 
@@ -230,6 +233,7 @@ BATCHED_ADDRESS_CHECK_SQL = "SELECT order_id, address, true AS address_valid FRO
 
 # --- order counters ---------------------------------------------------------------------
 
+# Orders strictly above this amount count as large.
 LARGE_ORDER = 1000.0
 
 
@@ -260,6 +264,7 @@ SELECT count(*) AS orders_processed, count(*) FILTER (WHERE coalesce(amount, 0)
 
 # --- JSON dead letters --------------------------------------------------------------------
 
+# Fields of a parsed JSON record.
 RECORD_SCHEMA = "id string, payload string"
 
 
@@ -289,6 +294,7 @@ def json_dead_letters_query(spark: SparkSession, root: str) -> DataFrame:
 
 # --- sensor readings -------------------------------------------------------------------------
 
+# Temperatures strictly above this value raise an alert.
 ALERT_THRESHOLD = 75.0
 
 

@@ -68,6 +68,7 @@ def token_rows(messages: DataFrame) -> DataFrame:
 
 # --- replayed watermark semantics -----------------------------------------------------------
 
+# Window size and allowed lateness of the per-user stream counts.
 USER_WINDOW = timedelta(minutes=5)
 USER_WINDOW_LATENESS = timedelta(minutes=5)
 
@@ -94,6 +95,7 @@ def stream_user_window_counts_query(spark: SparkSession, root: str) -> DataFrame
     return stream_user_window_counts(read_table(spark, root, "user_events", ["user_id", "timestamp_millis", "ingest_time"]))
 
 
+# Window size and allowed lateness of the per-user stream totals.
 TOTALS_WINDOW = timedelta(minutes=1)
 TOTALS_LATENESS = timedelta(minutes=1)
 
@@ -114,6 +116,7 @@ def stream_user_totals_query(spark: SparkSession, root: str) -> DataFrame:
     return stream_user_totals(read_table(spark, root, "user_events", ["user_id", "timestamp_millis", "value", "ingest_time"]))
 
 
+# Window size and allowed lateness of the token counts.
 TOKEN_WINDOW = timedelta(minutes=5)
 TOKEN_LATENESS = timedelta(minutes=1)
 
@@ -182,6 +185,7 @@ def stream_inactivity_counts_query(spark: SparkSession, root: str) -> DataFrame:
 
 # --- running count and labelled panes ----------------------------------------------------------
 
+# Columns of the running-count output.
 RUNNING_COUNT_COLUMNS = ["event_id", "user_id", "timestamp_millis", "ingest_time"]
 
 
@@ -205,6 +209,7 @@ def start_running_count(events: DataFrame, output: str, checkpoint: str, trigger
     return runner.start(counted, checkpoint, foreach_batch=runner.batch_writer(output), trigger=trigger)
 
 
+# Window size, allowed lateness and early-firing delay of the labelled panes.
 PANE_WINDOW = timedelta(minutes=5)
 PANE_LATENESS = timedelta(minutes=5)
 PANE_EARLY_DELAY = timedelta(seconds=60)

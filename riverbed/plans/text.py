@@ -269,6 +269,7 @@ SELECT file_path, line_no, line, 'corpus: ' || line AS rendered FROM corpus_line
 
 # --- log errors --------------------------------------------------------------
 
+# Case-sensitive marker of an error log line.
 ERROR_MARKER = "ERROR"
 
 

@@ -29,6 +29,7 @@ from riverbed.sinks.files import write_text_lines
 from riverbed.session import job
 from riverbed.sources.tables import read_table
 
+# Window sizes and inactivity gaps of the event-time jobs.
 TUMBLING = timedelta(minutes=5)
 SLIDING_SIZE, SLIDING_EVERY = timedelta(minutes=10), timedelta(minutes=5)
 SESSION_GAP = timedelta(minutes=30)
