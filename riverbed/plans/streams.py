@@ -247,7 +247,8 @@ def words_per_minute_stream(messages: DataFrame, size: timedelta = timedelta(min
 def start_words_per_minute(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """'word: count' lines in one file set per window, each window written once when it closes."""
     counts = words_per_minute_stream(messages)
-    lines = counts.select("window_start", key_value_line("word", "count").alias("value"))
+    lines = counts.select(F.date_format("window_start", "yyyy-MM-dd'T'HH-mm-ss").alias("window_start"),
+                          key_value_line("word", "count").alias("value"))
     return runner.start(lines, checkpoint, output_mode="append", fmt="text", path=output,
                         partition_by=["window_start"], trigger=trigger)
 

@@ -245,3 +245,20 @@ def test_triggered_word_count_updates_and_drops(spark, scratch):
     assert got == [(0, "a", 2, "a=2"), (0, "b", 1, "b=1"), (300, "c", 1, "c=1"), (900, "d", 1, "d=1"), (900, "e", 1, "e=1")]
     updates = runner.read_batches(spark, out).where("word = 'a'").orderBy("batch").collect()
     assert [u["count"] for u in updates] == [1, 2]
+
+
+def test_words_per_minute_restart_keeps_state(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "topic string, value binary, timestamp timestamp"
+    msgs = [("words", bytearray(b"a b"), at(1)), ("words", bytearray(b"a"), at(59)), ("words", bytearray(b"c"), at(61)),
+            ("words", bytearray(b"a"), at(62)), ("words", bytearray(b"end"), at(10_000))]
+    write_arrivals(spark, src, [[m] for m in msgs[:3]], schema)
+    streams.start_words_per_minute(runner.folder_stream(spark, src, schema), out, ckpt,
+                                   trigger={"availableNow": True}).awaitTermination()
+    write_arrivals(spark, src, [[m] for m in msgs[3:]], schema, start=3)
+    streams.start_words_per_minute(runner.folder_stream(spark, src, schema), out, ckpt,
+                                   trigger={"availableNow": True}).awaitTermination()
+    got = sorted((r.window_start, r.value) for r in spark.read.text(out).collect())
+    assert got == [("2026-02-14T00-00-00", "a: 2"), ("2026-02-14T00-00-00", "b: 1"),
+                   ("2026-02-14T00-01-00", "a: 1"), ("2026-02-14T00-01-00", "c: 1")]
