@@ -283,3 +283,17 @@ def test_dead_letter_split_and_routes(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (None,), (-3,)], "v long")
     even, odd = routing.split_routes(df, routing.route_by_modulo("v", 2), 2)
     assert bag(even) == [(2,)] and bag(odd) == [(-3,), (1,), (3,)]
+
+
+def test_bucketed_sessions_equal_builtin_session_window(spark):
+    # Generated rows: one key holds a third of them; times spread over ten days.
+    n = 60_000
+    rows = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("u"), (F.col("id") % 97).cast("string")))
+        .alias("user_id"),
+        F.timestamp_micros(F.lit(1_770_000_000_000_000) + (F.hash(F.col("id") * 7) % (10 * 86400)).cast("long") * 1_000_000)
+        .alias("t"))
+    ours = windows.session_counts(rows, "user_id", "t", 1800).select("user_id", "window_start", "event_count")
+    builtin = rows.groupBy("user_id", F.session_window("t", "1799999999 microseconds").alias("s")).agg(
+        F.min("t").alias("window_start"), F.count(F.lit(1)).alias("event_count")).drop("s")
+    assert ours.exceptAll(builtin).count() == 0 and builtin.exceptAll(ours).count() == 0
