@@ -297,3 +297,35 @@ def test_bucketed_sessions_equal_builtin_session_window(spark):
     builtin = rows.groupBy("user_id", F.session_window("t", "1799999999 microseconds").alias("s")).agg(
         F.min("t").alias("window_start"), F.count(F.lit(1)).alias("event_count")).drop("s")
     assert ours.exceptAll(builtin).count() == 0 and builtin.exceptAll(ours).count() == 0
+
+
+def test_bucketed_running_count_equals_plain_window(spark):
+    from pyspark.sql import Window
+
+    # Generated rows: a hot key with a third of the rows, ties on time broken by id.
+    rows = spark.range(30_000).select(
+        F.col("id").alias("event_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("u"), (F.col("id") % 50).cast("string")))
+        .alias("user_id"),
+        (F.lit(1_770_000_000_000) + (F.hash("id") % 864_000).cast("long") * 1000).alias("timestamp_millis"))
+    ours = keyed.running_count_per_user(rows)
+    plain = rows.withColumn("running_count", F.row_number().over(
+        Window.partitionBy("user_id").orderBy("timestamp_millis", "event_id")).cast("bigint"))
+    assert ours.exceptAll(plain.select(*ours.columns)).count() == 0
+
+
+def test_arrival_watermark_equals_plain_window(spark):
+    from pyspark.sql import Window
+
+    from riverbed.streaming.replay import arrival_watermark
+
+    # Generated rows: many rows share arrival times (bursts of copies).
+    rows = spark.range(20_000).select(
+        F.col("id"),
+        F.timestamp_micros(F.lit(1_770_000_000_000_000) + (F.col("id") / 7).cast("long") * 3_000_000).alias("arrival"),
+        F.timestamp_micros(F.lit(1_770_000_000_000_000) + (F.hash("id") % 100_000).cast("long") * 1_000_000)
+        .alias("event_time"))
+    ours = arrival_watermark(rows, "arrival", "event_time")
+    plain = rows.withColumn("watermark", F.max("event_time").over(
+        Window.orderBy(F.unix_micros("arrival")).rangeBetween(Window.unboundedPreceding, -1)))
+    assert ours.exceptAll(plain.select(*ours.columns)).count() == 0
