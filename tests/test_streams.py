@@ -262,3 +262,54 @@ def test_words_per_minute_restart_keeps_state(spark, scratch):
     got = sorted((r.window_start, r.value) for r in spark.read.text(out).collect())
     assert got == [("2026-02-14T00-00-00", "a: 2"), ("2026-02-14T00-00-00", "b: 1"),
                    ("2026-02-14T00-01-00", "a: 1"), ("2026-02-14T00-01-00", "c: 1")]
+
+
+def test_live_window_counts_equal_replay_with_fine_batches(spark, scratch):
+    # Each arrival group is one micro-batch followed by an empty one, so Spark's
+    # late-row watermark is the greatest event time of all earlier groups.
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "user_id string, timestamp_millis long, value long, ingest_time timestamp"
+    base_ms = int(BASE.timestamp() * 1000)
+    events = [("a", 10, 0), ("b", 30, 0), ("a", 200, 1), ("a", 900, 2), ("b", 100, 2), ("a", 250, 3),
+              ("b", 1500, 4), ("a", 320, 5), ("a", 910, 5), ("b", 1000, 6), ("c", 2400, 7), ("a", 1600, 8),
+              ("b", 1190, 9), ("a", 1210, 9)]
+    groups = {}
+    for user, sec, arrival in events:
+        groups.setdefault(arrival, []).append((user, base_ms + sec * 1000, 1, at(10_000 + arrival)))
+    files = []
+    for arrival in sorted(groups):
+        files += [groups[arrival], []]
+    write_arrivals(spark, src, files, schema)
+    streams.start_user_window_counts(runner.folder_stream(spark, src, schema), out, ckpt,
+                                     trigger={"availableNow": True}).awaitTermination()
+    live = runner.latest_updates(spark, out, ["user_id", "window_start"]).select("user_id", "window_start", "event_count")
+    table = spark.createDataFrame([r for g in files for r in g], schema)
+    replay = streams.stream_user_window_counts(table).select("user_id", "window_start", "event_count")
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, replay.collect()))
+    assert replay.agg(F.sum("event_count")).first()[0] < len(events)
+
+
+def test_live_click_sessions_equal_replay_with_fine_batches(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "user_id string, url string, event_time timestamp, ingest_time timestamp"
+    clicks = [("a", "/1", 0, 0), ("a", "/2", 600, 1), ("b", "/1", 100, 1), ("a", "/3", 4000, 2), ("a", "/late", 700, 3),
+              ("b", "/2", 1899, 3), ("a", "/4", 5800, 4), ("b", "/3", 2000, 4), ("a", "/old", 1000, 5),
+              ("a", "/5", 7600, 6), ("b", "/4", 3699, 6)]
+    groups = {}
+    for user, url, sec, arrival in clicks:
+        groups.setdefault(arrival, []).append((user, url, at(sec), at(20_000 + arrival)))
+    # The last group only moves the watermark far ahead so every session closes.
+    groups[99] = [("closer", "/end", at(100_000), at(20_099))]
+    files = []
+    for arrival in sorted(groups):
+        files += [groups[arrival], []]
+    write_arrivals(spark, src, files, schema)
+    streams.start_click_sessions(runner.folder_stream(spark, src, schema), out, ckpt,
+                                 trigger={"availableNow": True}).awaitTermination()
+    live = runner.read_batches(spark, f"{out}/sessions").where("user_id <> 'closer'").drop("batch")
+    table = spark.createDataFrame([r for g in files for r in g], schema)
+    replay = streams.stream_click_sessions(table).where("user_id <> 'closer'")
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, replay.collect()))
+    assert replay.agg(F.sum("event_count")).first()[0] < len(clicks)
