@@ -7,8 +7,8 @@ For each key and event-time window, a stream emits accumulating totals:
   period fire together at the period's end, as a micro-batch trigger does;
   a zero delay fires after every arrival group);
 * one ON_TIME pane when the watermark first reaches the window end, with
-  everything that arrived on time (it replaces an early pane due at the same
-  moment);
+  everything that arrived on time (it replaces an early pane due after the
+  arrival that closed the window);
 * one LATE pane per arrival group of late rows while the watermark is below
   window end + ``lateness``; rows later than that are dropped.
 
@@ -74,7 +74,10 @@ def labelled_panes(df: DataFrame, key: str, arrival: str, event_time: str, size:
         tick = F.timestamp_micros(F.ceil(F.unix_micros(arrival) / F.lit(delay_us)) * F.lit(delay_us))
     else:
         tick = F.col(arrival)
-    early = on_time & (F.col("close_time").isNull() | (tick < F.col("close_time")))
+    # Rows are handled before the watermark moves past them, so the arrival
+    # group that closes a window still fires its early pane, just before the
+    # on-time pane; an early tick due after the close is replaced by it.
+    early = on_time & (F.col("close_time").isNull() | (tick <= F.col("close_time")))
     pane = F.struct(
         F.when(early, tick).when(on_time, F.col("close_time")).otherwise(F.col(arrival)).alias("fired_at"),
         F.when(early, 0).when(on_time, 1).otherwise(2).alias("timing"),
@@ -163,8 +166,10 @@ def labelled_panes_stream(events: DataFrame, key: str, event_time: str, size: ti
             state.remove()
         else:
             state.update((count, index, pending, first_ms, closed))
-            target = (end_ms + late_ms if closed else end_ms) - spark_delay_ms
-            state.setTimeoutTimestamp(max(target, spark_wm + 1))
+            # A timeout fires once Spark's watermark passes the timestamp, so one
+            # millisecond earlier fires exactly when it reaches the target.
+            target = (end_ms + late_ms if closed else end_ms) - spark_delay_ms - 1
+            state.setTimeoutTimestamp(max(target, spark_wm))
         if out:
             yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
 

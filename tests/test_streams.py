@@ -313,3 +313,28 @@ def test_live_click_sessions_equal_replay_with_fine_batches(spark, scratch):
     replay = streams.stream_click_sessions(table).where("user_id <> 'closer'")
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, replay.collect()))
     assert replay.agg(F.sum("event_count")).first()[0] < len(clicks)
+
+
+def test_live_panes_equal_replay_with_fine_batches(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "user_id string, timestamp_millis long, ingest_time timestamp"
+    base_ms = int(BASE.timestamp() * 1000)
+    events = [("a", 10, 0), ("b", 30, 0), ("a", 200, 1), ("a", 290, 2), ("b", 350, 2), ("a", 250, 3),
+              ("b", 700, 4), ("a", 120, 5), ("a", 910, 5), ("b", 20, 6), ("c", 1500, 7), ("a", 1250, 8),
+              ("b", 1190, 9), ("a", 330, 9), ("c", 3000, 10)]
+    groups = {}
+    for user, sec, arrival in events:
+        groups.setdefault(arrival, []).append((user, base_ms + sec * 1000, at(10_000 + arrival)))
+    files = []
+    for arrival in sorted(groups):
+        files += [groups[arrival], []]
+    write_arrivals(spark, src, files, schema)
+    streams.start_labelled_panes(runner.folder_stream(spark, src, schema), out, ckpt, early_delay=timedelta(0),
+                                 trigger={"availableNow": True}).awaitTermination()
+    cols = ["user_id", "window_start", "pane_index", "pane_timing", "event_count"]
+    live = runner.read_batches(spark, out).select(*cols)
+    table = spark.createDataFrame([r for g in files for r in g], schema)
+    replay = streams.stream_labelled_panes(table, early_delay=timedelta(0)).select(*cols)
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, replay.collect()))
+    assert {r.pane_timing for r in replay.collect()} == {"EARLY", "ON_TIME", "LATE"}
