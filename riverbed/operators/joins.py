@@ -74,9 +74,3 @@ def lookup_enrich(facts: DataFrame, lookup: DataFrame, key: str, value: str, nam
     enriched = F.when(F.col("__hit"), F.col("__lv")).otherwise(default_col)
     keep = [c for c in facts.columns if c != name]
     return joined.select(*keep, enriched.alias(name))
-
-
-def enrich_by(facts: DataFrame, lookup: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Left join that adds several lookup columns; misses give NULLs."""
-    dim = lookup.select(F.col(key).alias("__lk"), *columns)
-    return facts.join(dim, facts[key] == dim["__lk"], "left").drop("__lk")

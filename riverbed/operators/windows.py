@@ -95,14 +95,6 @@ def windowed_aggregate(df: DataFrame, keys: str | Sequence[str], ts: str, size:
     return out.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *rest)
 
 
-def window_bounds(ts: Column | str, size: timedelta | int) -> tuple[Column, Column]:
-    """Start and end of the tumbling window that holds ``ts``, without grouping."""
-    t = F.col(ts) if isinstance(ts, str) else ts
-    size_us = _micros(size)
-    start_us = F.unix_micros(t) - F.pmod(F.unix_micros(t), F.lit(size_us))
-    return F.timestamp_micros(start_us), F.timestamp_micros(start_us + F.lit(size_us))
-
-
 def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timedelta | int,
                       bucket: timedelta | int = timedelta(hours=1), collect: str | None = None,
                       items: str = "items") -> DataFrame:

@@ -89,15 +89,6 @@ def start(df: DataFrame, checkpoint: str, *, output_mode: str = "append",
     return writer.start()
 
 
-def run_available(df: DataFrame, checkpoint: str, **kwargs) -> StreamingQuery:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    q = start(df, checkpoint, trigger={"availableNow": True}, **kwargs)
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
-    return q
-
-
 def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """All rows written by a ``batch_writer``, with their ``batch`` id."""
     reader = spark.read.format(fmt)
@@ -114,10 +105,14 @@ def latest_updates(spark: SparkSession, path: str, keys: Sequence[str], schema=N
     return rows.groupBy(*keys).agg(best.alias("__r")).select(*keys, *[F.col("__r")[c].alias(c) for c in cols])
 
 
-def merged_metrics(progress: Sequence[dict], name: str) -> dict[str, int]:
-    """Sum a named observation over the progress reports of a streaming query."""
+def merged_metrics(progress: Sequence, name: str) -> dict[str, int]:
+    """Sum a named observation over the progress reports of a streaming query
+    (``recentProgress`` objects or their JSON dictionaries)."""
     totals: dict[str, int] = {}
     for p in progress:
-        for k, v in (p.get("observedMetrics", {}).get(name) or {}).items():
+        observed = p.get("observedMetrics", {}) if isinstance(p, dict) else (p.observedMetrics or {})
+        row = observed.get(name)
+        values = row.asDict() if hasattr(row, "asDict") else (row or {})
+        for k, v in values.items():
             totals[k] = totals.get(k, 0) + (v or 0)
     return totals

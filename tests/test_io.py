@@ -145,3 +145,33 @@ def test_number_text_matches_python_float(spark):
             assert got[v] is not None and math.isnan(got[v]), v
         else:
             assert got[v] == want, v
+
+
+def test_small_helpers(spark):
+    from riverbed.operators import aggregate, windows as win
+
+    rows = text_sources.inline_rows(spark, [("a", 1), ("a", 2), (None, 3)], "k string, s long")
+    counts = {r.k: r["count"] for r in aggregate.count_per_key(rows, "k").collect()}
+    assert counts == {"a": 2, None: 1}
+    ts = rows.select(win.event_time_from_seconds("s").alias("t")).first().t
+    assert ts == datetime(1970, 1, 1, 0, 0, 1)
+
+
+def test_text_stream_sink_console_and_observed_metrics(spark, scratch):
+    from riverbed.operators.metrics import counter, observed_stream
+
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    for i, body in enumerate(["x ERROR y\nok\n", "ERROR_TIMEOUT\nerror\n"]):
+        with open(os.path.join(src, f"app-{i}.log"), "w") as fh:
+            fh.write(body)
+    lines = observed_stream(text_sources.stream_text_lines(spark, src, max_files_per_trigger=1), "log_lines",
+                            {"lines": counter(), "errors": counter(F.col("line").contains("ERROR"))})
+    q = files.stream_text_sink(lines, "line", out, os.path.join(ckpt, "a")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["ERROR_TIMEOUT", "error", "ok", "x ERROR y"]
+    assert runner.merged_metrics(q.recentProgress, "log_lines") == {"lines": 4, "errors": 2}
+    shown = console.console_stream(console.render(text_sources.stream_text_lines(spark, src), "log", "line")) \
+        .option("checkpointLocation", os.path.join(ckpt, "b")).trigger(availableNow=True).start()
+    shown.awaitTermination()
+    assert shown.exception() is None
