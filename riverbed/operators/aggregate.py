@@ -130,7 +130,7 @@ def key_struct(keys: Sequence[str]) -> Column:
 
 
 def running_count(df: DataFrame, keys: str | Sequence[str], order: Sequence[str], bucket: Column,
-                  name: str = "running_count") -> DataFrame:
+                  name: str = "running_count", weight: str | None = None) -> DataFrame:
     """Attach 1, 2, ... n to each key's rows in ``order``, spread over time buckets.
 
     ``bucket`` must be non-decreasing in ``order`` (for example the hour of
@@ -138,13 +138,21 @@ def running_count(df: DataFrame, keys: str | Sequence[str], order: Sequence[str]
     per-key window over those counts gives each bucket its offset, and the
     rows of a bucket are numbered on their own. Only one bucket of one key
     is ever sorted in a single task, and the rows are shuffled once: the
-    join and the numbering share the (key, bucket) partitioning.
+    join and the numbering share the (key, bucket) partitioning. With
+    ``weight`` the result is the running sum of that column instead (NULL
+    counts as 0).
     """
     keys = _cols(keys)
     d = df.withColumn("__k", key_struct(keys)).withColumn("__b", bucket)
-    counts = d.groupBy("__k", "__b").agg(F.count(F.lit(1)).alias("__n"))
+    amount = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
+    d = d.withColumn("__w", amount)
+    counts = d.groupBy("__k", "__b").agg(F.sum("__w").alias("__n"))
     before = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__k", "__b", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
     joined = d.join(offsets, ["__k", "__b"])
     within = Window.partitionBy("__k", "__b").orderBy(*order)
-    return joined.withColumn(name, (F.row_number().over(within) + F.col("__off")).cast("bigint")).drop("__k", "__b", "__off")
+    if weight is None:
+        running = (F.row_number().over(within) + F.col("__off")).cast("bigint")
+    else:
+        running = F.sum("__w").over(within.rowsBetween(Window.unboundedPreceding, 0)) + F.col("__off")
+    return joined.withColumn(name, running).drop("__k", "__b", "__off", "__w")

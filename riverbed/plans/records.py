@@ -147,9 +147,16 @@ def bad_feed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("good")).select("file_path", "line_no", "line")
 
 
-def latest_product_versions(lines: DataFrame) -> DataFrame:
-    """Per product the version with the greatest time; ties go to the greatest category."""
-    good = parse_product_feed(lines).where("good")
+def latest_product_versions(lines: DataFrame, on_error: str = "dead_letter") -> DataFrame:
+    """Per product the version with the greatest time; ties go to the greatest category.
+
+    Short or unparsable lines are set aside (see ``bad_feed_lines``); with
+    ``on_error="fail"`` the first one fails the job instead.
+    """
+    parsed = parse_product_feed(lines)
+    if on_error == "fail":
+        parsed = fail_on_bad(parsed, "product feed line")
+    good = parsed.where("good")
     latest = latest_per_key(good, "product_id", ["updated_at", "category"], ["category", "updated_at"])
     return latest.select("product_id", "category", "updated_at")
 
@@ -322,9 +329,20 @@ def is_alert(temperature: Column, threshold: float = ALERT_THRESHOLD) -> Column:
     return F.coalesce((temperature > F.lit(threshold)) & ~F.isnan(temperature), F.lit(False))
 
 
-def temperature_alerts(messages: DataFrame) -> DataFrame:
-    """Alert messages: message_id and the decoded line, unchanged."""
+def fail_on_bad(parsed: DataFrame, what: str) -> DataFrame:
+    """Fail the job on the first row whose ``good`` flag is false."""
+    return parsed.where(F.when(F.col("good"), F.lit(True)).otherwise(F.raise_error(F.lit(f"malformed {what}"))))
+
+
+def temperature_alerts(messages: DataFrame, on_error: str = "dead_letter") -> DataFrame:
+    """Alert messages: message_id and the decoded line, unchanged.
+
+    Bad readings are left out (see ``bad_temperatures``); with
+    ``on_error="fail"`` the first bad reading fails the job instead.
+    """
     parsed = parse_temperatures(messages.where(F.col("topic") == "temperature"), keep=("message_id",))
+    if on_error == "fail":
+        parsed = fail_on_bad(parsed, "temperature reading")
     return parsed.where(F.col("good") & is_alert(F.col("temperature"))).select("message_id", "line")
 
 

@@ -329,3 +329,21 @@ def test_arrival_watermark_equals_plain_window(spark):
     plain = rows.withColumn("watermark", F.max("event_time").over(
         Window.orderBy(F.unix_micros("arrival")).rangeBetween(Window.unboundedPreceding, -1)))
     assert ours.exceptAll(plain.select(*ours.columns)).count() == 0
+
+
+def test_running_sum_and_fail_mode(spark):
+    ev = spark.createDataFrame([("u", 1, 5), ("u", 2, None), ("u", 3, 7), ("v", 1, 2)], "k string, t long, w long")
+    got = {(r.k, r.t): r.total for r in aggregate.running_count(ev, "k", ["t"], F.floor(F.col("t") / 2), "total",
+                                                                 weight="w").collect()}
+    assert got == {("u", 1): 5, ("u", 2): 5, ("u", 3): 12, ("v", 1): 2}
+    # Made-up messages: one good reading, one malformed.
+    msgs = spark.createDataFrame([("1", "temperature", bytearray(b"t,80")), ("2", "temperature", bytearray(b"t,x"))],
+                                 "message_id string, topic string, data binary")
+    assert records.temperature_alerts(msgs).count() == 1
+    with pytest.raises(Exception, match="malformed"):
+        records.temperature_alerts(msgs, on_error="fail").collect()
+    feed = spark.createDataFrame([("f", 1, "P1,A,2026-01-01T00:00:00Z"), ("f", 2, "P2,B")],
+                                 "file_path string, line_no long, line string")
+    assert records.latest_product_versions(feed).count() == 1
+    with pytest.raises(Exception, match="malformed"):
+        records.latest_product_versions(feed, on_error="fail").collect()
