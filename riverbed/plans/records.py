@@ -262,6 +262,7 @@ def order_counters(orders: DataFrame) -> DataFrame:
 
 @job
 def order_counters_query(spark: SparkSession, root: str) -> DataFrame:
+    """Orders processed and large orders (amount above 1000) over all orders."""
     return order_counters(read_table(spark, root, "shop_orders", ["amount"]))
 
 

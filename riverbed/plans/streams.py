@@ -450,6 +450,7 @@ def start_temperature_alerts(messages: DataFrame, output: str, checkpoint: str,
 
 @job
 def stream_temperature_alerts_query(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature readings above 75 as raw lines on a stream; bad readings set aside."""
     out, ckpt = _stream_run(spark, "temperature-alerts")
     source = runner.table_stream(spark, root, "sensor_messages", ["message_id", "topic", "data"])
     start_temperature_alerts(source, out, ckpt, trigger={"availableNow": True}).awaitTermination()
@@ -473,6 +474,7 @@ def start_uppercase_relay(messages: DataFrame, output: str, checkpoint: str, tri
 
 @job
 def stream_uppercase_relay_query(spark: SparkSession, root: str) -> DataFrame:
+    """Relay of a topic's text values, upper-cased, as UTF-8 bytes; undecodable records set aside."""
     out, ckpt = _stream_run(spark, "uppercase-relay")
     source = runner.table_stream(spark, root, "broker_messages", ["topic", "partition", "offset", "value"])
     start_uppercase_relay(source, out, ckpt, trigger={"availableNow": True}).awaitTermination()
@@ -494,6 +496,7 @@ def start_payload_decode(messages: DataFrame, output: str, checkpoint: str, trig
 
 @job
 def stream_payload_decode_query(spark: SparkSession, root: str) -> DataFrame:
+    """Message values decoded as UTF-8 on a stream; undecodable records quarantined."""
     out, ckpt = _stream_run(spark, "payload-decode")
     source = runner.table_stream(spark, root, "broker_messages", ["topic", "partition", "offset", "value"])
     start_payload_decode(source, out, ckpt, trigger={"availableNow": True}).awaitTermination()
@@ -524,6 +527,7 @@ def malformed_count(spark: SparkSession, output: str) -> DataFrame:
 
 @job
 def stream_dead_letters_query(spark: SparkSession, root: str) -> DataFrame:
+    """JSON records parsed on a stream: good records and raw dead letters from one pass per batch."""
     out, ckpt = _stream_run(spark, "dead-letters")
     source = runner.table_stream(spark, root, "raw_records", ["line_id", "body"])
     start_dead_letters(source, out, ckpt, trigger={"availableNow": True}).awaitTermination()
@@ -555,6 +559,7 @@ def materialised_lookup(spark: SparkSession, feed_lines: DataFrame, broadcast_ro
 
 @job
 def stream_order_enrich_query(spark: SparkSession, root: str) -> DataFrame:
+    """Orders enriched on a stream from a product lookup built once from the feed."""
     out, ckpt = _stream_run(spark, "order-enrich")
     lookup = materialised_lookup(spark, read_table(spark, root, "product_feed_lines", ["file_path", "line_no", "line"]))
     source = runner.table_stream(spark, root, "shop_orders", ["order_id", "product_id", "user_id", "amount"])
@@ -587,6 +592,7 @@ def final_totals(spark: SparkSession, counters_path: str, columns: list[str]) ->
 
 @job
 def stream_order_counters_query(spark: SparkSession, root: str) -> DataFrame:
+    """Order counters merged over the micro-batches of an order stream."""
     out, ckpt = _stream_run(spark, "order-counters")
     source = runner.table_stream(spark, root, "shop_orders")
     start_order_counters(source, out, ckpt, trigger={"availableNow": True}).awaitTermination()
@@ -601,6 +607,7 @@ def start_log_error_count(lines: DataFrame, output: str, checkpoint: str, trigge
 
 @job
 def stream_log_error_count_query(spark: SparkSession, root: str) -> DataFrame:
+    """Error lines counted per batch of arriving log files, summed into a running total."""
     out, ckpt = _stream_run(spark, "log-error-count")
     source = runner.table_stream(spark, root, "log_lines", ["line"])
     start_log_error_count(source, out, ckpt, trigger={"availableNow": True}).awaitTermination()
@@ -621,6 +628,7 @@ def word_count_batch(messages: DataFrame) -> DataFrame:
 
 @job
 def word_count_batch_stream_parity_query(spark: SparkSession, root: str) -> DataFrame:
+    """The batch word-count transform run on a stream of the 'words' topic; final counts."""
     out, ckpt = _stream_run(spark, "word-count-stream")
     source = runner.table_stream(spark, root, "broker_messages", ["topic", "value"])
     start_word_count(source, out, ckpt, trigger={"availableNow": True}).awaitTermination()

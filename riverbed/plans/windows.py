@@ -123,16 +123,19 @@ def run_user_window_counts_fan_out(events: DataFrame, output: str) -> None:
 
 @job
 def user_tumbling_counts_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's events in fixed five-minute windows."""
     return user_tumbling_counts(read_table(spark, root, "user_events", ["user_id", "timestamp_millis"]))
 
 
 @job
 def user_sliding_counts_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's events in ten-minute windows starting every five minutes."""
     return user_sliding_counts(read_table(spark, root, "user_events", ["user_id", "timestamp_millis"]))
 
 
 @job
 def user_session_counts_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's events in session windows closing after thirty quiet minutes."""
     return user_session_counts(read_table(spark, root, "user_events", ["user_id", "timestamp_millis"]))
 
 

@@ -175,3 +175,13 @@ def test_text_stream_sink_console_and_observed_metrics(spark, scratch):
         .option("checkpointLocation", os.path.join(ckpt, "b")).trigger(availableNow=True).start()
     shown.awaitTermination()
     assert shown.exception() is None
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch, capsys):
+    from riverbed.__main__ import jobs, main
+
+    assert {"word_count", "click_sessions", "late_row_audit", "stream_labelled_panes"} <= set(jobs())
+    assert main(["list"]) == 0 and "click_sessions" in capsys.readouterr().out
+    out = os.path.join(scratch, "counts")
+    assert main(["run", "word_count", os.path.join(data_root, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).columns == ["word", "count"]
