@@ -19,14 +19,30 @@ from pyspark.sql.streaming import StreamingQuery
 from riverbed.sources.tables import table_path
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def table_stream(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a file stream: each data file is picked up once."""
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A stored table read as a file stream: each data file is picked up once.
+
+    The table is either a folder of Parquet files or one Parquet file
+    ``<root>/<name>.parquet``.
+    """
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(root)
+    if is_directory(spark, path):
+        df = reader.parquet(path)
+    else:
+        df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
     return df.select(*columns) if columns else df
 
 

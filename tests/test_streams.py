@@ -338,3 +338,13 @@ def test_live_panes_equal_replay_with_fine_batches(spark, scratch):
     replay = streams.stream_labelled_panes(table, early_delay=timedelta(0)).select(*cols)
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, replay.collect()))
     assert {r.pane_timing for r in replay.collect()} == {"EARLY", "ON_TIME", "LATE"}
+
+
+def test_table_stream_reads_file_or_folder_tables(spark, scratch):
+    spark.createDataFrame([(1,), (2,)], "x long").write.parquet(os.path.join(scratch, "t.parquet"))
+    pq.write_table(spark.createDataFrame([(3,)], "x long").toArrow(), os.path.join(scratch, "u.parquet"))
+    for name, want in (("t", [1, 2]), ("u", [3])):
+        out, ckpt = os.path.join(scratch, f"out-{name}"), os.path.join(scratch, f"ckpt-{name}")
+        runner.start(runner.table_stream(spark, scratch, name), ckpt, fmt="parquet", path=out,
+                     trigger={"availableNow": True}).awaitTermination()
+        assert sorted(r.x for r in spark.read.parquet(out).collect()) == want
