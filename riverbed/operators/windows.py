@@ -6,7 +6,8 @@ Tumbling and sliding windows are Spark's ``window`` grouping expression
 Sessions are computed without sending a key's rows to one task. A row starts
 a session when it is at least one gap after the previous row of its key.
 Rows are shuffled once, by (key, time bucket), and cut into segments at the
-gaps found inside each bucket; segments are summarised (count, first and
+gaps found inside each bucket (a bucket holding too many rows is first split
+into contiguous ranges of time); segments are summarised (count, first and
 last time, optional values) and only the segment summaries are stitched
 across bucket boundaries. Starts are at least one gap apart, so a key has at
 most (buckets + span / gap) segments, however many rows it holds.
@@ -20,7 +21,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.aggregate import key_struct
+from riverbed.operators.aggregate import MAX_BUCKET_ROWS, key_struct, split_full_buckets
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -97,7 +98,7 @@ def windowed_aggregate(df: DataFrame, keys: str | Sequence[str], ts: str, size:
 
 def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timedelta | int,
                       bucket: timedelta | int = timedelta(hours=1), collect: str | None = None,
-                      items: str = "items") -> DataFrame:
+                      items: str = "items", max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """One row per gap-based session: keys, ``session_start`` (first event),
     ``session_last`` (last event), ``event_count`` and, with ``collect``, the
     collected values ordered by time, then value (duplicates kept).
@@ -116,7 +117,8 @@ def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: ti
         .withColumn("__t", F.unix_micros(F.col(ts)))
         .withColumn("__b", F.floor(F.col("__t") / F.lit(bucket_us)))
     )
-    in_bucket = Window.partitionBy("__k", "__b").orderBy("__t")
+    d = split_full_buckets(d, ["__t"], max_bucket_rows)
+    in_bucket = Window.partitionBy("__k", "__b", "__s").orderBy("__t")
     prev = F.lag("__t").over(in_bucket)
     cut = F.when(prev.isNotNull() & (F.col("__t") - prev >= F.lit(gap_us)), F.col("__t"))
     d = d.withColumn("__cut", cut).withColumn(
@@ -124,7 +126,7 @@ def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: ti
     seg_aggs = [F.count(F.lit(1)).alias("__n"), F.min("__t").alias("__min"), F.max("__t").alias("__max")]
     if collect:
         seg_aggs.append(F.collect_list(F.struct(F.col(ts).alias("t"), F.col(collect).alias("v"))).alias("__items"))
-    segments = d.groupBy("__k", "__b", "__local").agg(*seg_aggs)
+    segments = d.groupBy("__k", "__b", "__s", "__local").agg(*seg_aggs)
     per_key = Window.partitionBy("__k").orderBy("__min")
     prev_max = F.lag("__max").over(per_key)
     opens = F.when(prev_max.isNull() | (F.col("__min") - prev_max >= F.lit(gap_us)), F.col("__min"))
@@ -146,11 +148,11 @@ def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: ti
 
 
 def session_counts(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timedelta | int,
-                   bucket: timedelta | int = timedelta(hours=1)) -> DataFrame:
+                   bucket: timedelta | int = timedelta(hours=1), max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """Session windows per key: start = first event, end = last event + gap."""
     keys = _cols(keys)
     gap_us = _micros(gap)
-    return session_summaries(df, keys, ts, gap, bucket).select(
+    return session_summaries(df, keys, ts, gap, bucket, max_bucket_rows=max_bucket_rows).select(
         *keys,
         F.col("session_start").alias("window_start"),
         F.timestamp_micros(F.unix_micros("session_last") + F.lit(gap_us)).alias("window_end"),

@@ -285,7 +285,8 @@ def test_dead_letter_split_and_routes(spark):
     assert bag(even) == [(2,)] and bag(odd) == [(-3,), (1,), (3,)]
 
 
-def test_bucketed_sessions_equal_builtin_session_window(spark):
+@pytest.mark.parametrize("max_bucket_rows", [2_000_000, 50])
+def test_bucketed_sessions_equal_builtin_session_window(spark, max_bucket_rows):
     # Generated rows: one key holds a third of them; times spread over ten days.
     n = 60_000
     rows = spark.range(n).select(
@@ -293,13 +294,15 @@ def test_bucketed_sessions_equal_builtin_session_window(spark):
         .alias("user_id"),
         F.timestamp_micros(F.lit(1_770_000_000_000_000) + (F.hash(F.col("id") * 7) % (10 * 86400)).cast("long") * 1_000_000)
         .alias("t"))
-    ours = windows.session_counts(rows, "user_id", "t", 1800).select("user_id", "window_start", "event_count")
+    ours = windows.session_counts(rows, "user_id", "t", 1800, max_bucket_rows=max_bucket_rows).select(
+        "user_id", "window_start", "event_count")
     builtin = rows.groupBy("user_id", F.session_window("t", "1799999999 microseconds").alias("s")).agg(
         F.min("t").alias("window_start"), F.count(F.lit(1)).alias("event_count")).drop("s")
     assert ours.exceptAll(builtin).count() == 0 and builtin.exceptAll(ours).count() == 0
 
 
-def test_bucketed_running_count_equals_plain_window(spark):
+@pytest.mark.parametrize("max_bucket_rows", [2_000_000, 40])
+def test_bucketed_running_count_equals_plain_window(spark, max_bucket_rows):
     from pyspark.sql import Window
 
     # Generated rows: a hot key with a third of the rows, ties on time broken by id.
@@ -308,7 +311,9 @@ def test_bucketed_running_count_equals_plain_window(spark):
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("u"), (F.col("id") % 50).cast("string")))
         .alias("user_id"),
         (F.lit(1_770_000_000_000) + (F.hash("id") % 864_000).cast("long") * 1000).alias("timestamp_millis"))
-    ours = keyed.running_count_per_user(rows)
+    hour = F.floor(F.col("timestamp_millis") / F.lit(3_600_000))
+    ours = aggregate.running_count(rows, "user_id", ["timestamp_millis", "event_id"], hour,
+                                   max_bucket_rows=max_bucket_rows)
     plain = rows.withColumn("running_count", F.row_number().over(
         Window.partitionBy("user_id").orderBy("timestamp_millis", "event_id")).cast("bigint"))
     assert ours.exceptAll(plain.select(*ours.columns)).count() == 0
@@ -347,3 +352,23 @@ def test_running_sum_and_fail_mode(spark):
     assert records.latest_product_versions(feed).count() == 1
     with pytest.raises(Exception, match="malformed"):
         records.latest_product_versions(feed, on_error="fail").collect()
+
+
+def test_full_bucket_at_one_instant_is_split(spark):
+    # A burst: one key, 3,000 rows at the same instant, plus a quieter key.
+    burst = spark.range(3000).select(F.col("id").alias("event_id"), F.lit("hot").alias("user_id"),
+                                     F.lit(1_770_000_000_000).alias("timestamp_millis"))
+    other = spark.range(3000, 3100).select(F.col("id").alias("event_id"), F.lit("u").alias("user_id"),
+                                           (F.lit(1_770_000_000_000) + F.col("id") * 1000).alias("timestamp_millis"))
+    rows = burst.unionByName(other)
+    hour = F.floor(F.col("timestamp_millis") / F.lit(3_600_000))
+    d = rows.withColumn("__k", aggregate.key_struct(["user_id"])).withColumn("__b", hour)
+    split = aggregate.split_full_buckets(d, ["timestamp_millis", "event_id"], max_rows=500, partitions=8)
+    sizes = [r["count"] for r in split.groupBy("__k", "__b", "__s").count().collect()]
+    assert max(sizes) < 3000 and sum(sizes) == 3100
+    counted = aggregate.running_count(rows, "user_id", ["timestamp_millis", "event_id"], hour, max_bucket_rows=500)
+    got = sorted(r.running_count for r in counted.where("user_id = 'hot'").collect())
+    assert got == list(range(1, 3001))
+    sessions = windows.session_counts(burst.select("user_id", F.timestamp_millis("timestamp_millis").alias("t")),
+                                      "user_id", "t", 1800, max_bucket_rows=500)
+    assert [r.event_count for r in sessions.collect()] == [3000]
