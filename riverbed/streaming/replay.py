@@ -31,6 +31,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverbed.operators.aggregate import MAX_BUCKET_ROWS, split_full_buckets
+
 DEFAULT_BUCKET = timedelta(minutes=1)
 
 
@@ -38,35 +40,50 @@ def _micros(d: timedelta | int) -> int:
     return d // timedelta(microseconds=1) if isinstance(d, timedelta) else int(d * 1_000_000)
 
 
-def arrival_marks(df: DataFrame, arrival: str, event_time: str, bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
+def arrival_marks(df: DataFrame, arrival: str, event_time: str, bucket: timedelta = DEFAULT_BUCKET,
+                  max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """One row per distinct arrival time: ``watermark`` (greatest event time of
     strictly earlier arrivals, NULL for the first) and the group's smallest
-    and greatest event time (``group_min``, ``group_max``)."""
+    and greatest event time (``group_min``, ``group_max``).
+
+    A bucket of arrival time holding more than ``max_bucket_rows`` rows (a
+    burst of arrivals) has its distinct arrival times split into balanced,
+    contiguous slices first, so no window runs over more than about that many
+    arrival times.
+    """
     bucket_us = _micros(bucket)
     bucket_of = F.floor(F.unix_micros(arrival) / F.lit(bucket_us))
     groups = df.groupBy(arrival).agg(F.min(event_time).alias("group_min"), F.max(event_time).alias("group_max"))
     groups = groups.withColumn("__b", bucket_of)
-    # Per-bucket maxima straight from the rows: a partial aggregate sends one
-    # row per bucket and task to the shuffle.
-    per_bucket = df.groupBy(bucket_of.alias("__b")).agg(F.max(event_time).alias("__bmax"))
-    earlier_buckets = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("__b", F.max("__bmax").over(earlier_buckets).alias("__before"))
-    earlier_in_bucket = Window.partitionBy("__b").orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
-    return groups.join(carried, "__b").select(
+    # Per-bucket maxima and sizes straight from the rows: a partial aggregate
+    # sends one row per bucket and task to the shuffle.
+    per_bucket = df.groupBy(bucket_of.alias("__b")).agg(
+        F.max(event_time).alias("__bmax"), F.count(F.lit(1)).alias("__rows"))
+    if per_bucket.where(F.col("__rows") > F.lit(max_bucket_rows)).limit(1).count() == 0:
+        slices = groups.withColumn("__s", F.lit(0))
+        per_slice = per_bucket.select("__b", F.lit(0).alias("__s"), "__bmax")
+    else:
+        slices = split_full_buckets(groups.withColumn("__k", F.lit(0)), [arrival], max_bucket_rows).drop("__k")
+        per_slice = slices.groupBy("__b", "__s").agg(F.max("group_max").alias("__bmax"))
+    earlier_slices = Window.orderBy("__b", "__s").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_slice.select("__b", "__s", F.max("__bmax").over(earlier_slices).alias("__before"))
+    earlier_in_slice = Window.partitionBy("__b", "__s").orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
+    return slices.join(carried, ["__b", "__s"]).select(
         arrival,
-        F.greatest(F.max("group_max").over(earlier_in_bucket), F.col("__before")).alias("watermark"),
+        F.greatest(F.max("group_max").over(earlier_in_slice), F.col("__before")).alias("watermark"),
         "group_min", "group_max",
     )
 
 
 def arrival_watermark(df: DataFrame, arrival: str, event_time: str, name: str = "watermark",
-                      bucket: timedelta = DEFAULT_BUCKET, marks: DataFrame | None = None) -> DataFrame:
+                      bucket: timedelta = DEFAULT_BUCKET, marks: DataFrame | None = None,
+                      max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """Add the greatest ``event_time`` among rows that arrived strictly before each row.
 
     NULL for the first arrival group (no earlier rows) and while every earlier
     event time is NULL. ``marks`` reuses a table from ``arrival_marks``.
     """
-    marks = marks if marks is not None else arrival_marks(df, arrival, event_time, bucket)
+    marks = marks if marks is not None else arrival_marks(df, arrival, event_time, bucket, max_bucket_rows)
     m = marks.select(F.col(arrival).alias("__arrival"), F.col("watermark").alias(name))
     return df.join(m, df[arrival] == m["__arrival"]).drop("__arrival")
 

@@ -319,7 +319,8 @@ def test_bucketed_running_count_equals_plain_window(spark, max_bucket_rows):
     assert ours.exceptAll(plain.select(*ours.columns)).count() == 0
 
 
-def test_arrival_watermark_equals_plain_window(spark):
+@pytest.mark.parametrize("max_bucket_rows", [2_000_000, 100])
+def test_arrival_watermark_equals_plain_window(spark, max_bucket_rows):
     from pyspark.sql import Window
 
     from riverbed.streaming.replay import arrival_watermark
@@ -330,7 +331,7 @@ def test_arrival_watermark_equals_plain_window(spark):
         F.timestamp_micros(F.lit(1_770_000_000_000_000) + (F.col("id") / 7).cast("long") * 3_000_000).alias("arrival"),
         F.timestamp_micros(F.lit(1_770_000_000_000_000) + (F.hash("id") % 100_000).cast("long") * 1_000_000)
         .alias("event_time"))
-    ours = arrival_watermark(rows, "arrival", "event_time")
+    ours = arrival_watermark(rows, "arrival", "event_time", max_bucket_rows=max_bucket_rows)
     plain = rows.withColumn("watermark", F.max("event_time").over(
         Window.orderBy(F.unix_micros("arrival")).rangeBetween(Window.unboundedPreceding, -1)))
     assert ours.exceptAll(plain.select(*ours.columns)).count() == 0
