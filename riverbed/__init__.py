@@ -1,0 +1 @@
+"""Batch and streaming data jobs on Spark SQL and Structured Streaming."""

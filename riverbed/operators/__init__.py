@@ -1,0 +1 @@
+"""DataFrame operators: maps, routing, keyed aggregation, joins, event-time windows, metrics, user code."""

@@ -1,0 +1 @@
+"""Inputs: stored tables, text files, message envelopes, counting sequences."""
