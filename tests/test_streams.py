@@ -348,3 +348,52 @@ def test_table_stream_reads_file_or_folder_tables(spark, scratch):
         runner.start(runner.table_stream(spark, scratch, name), ckpt, fmt="parquet", path=out,
                      trigger={"availableNow": True}).awaitTermination()
         assert sorted(r.x for r in spark.read.parquet(out).collect()) == want
+
+
+def _fine_batches(groups: dict) -> list:
+    files = []
+    for arrival in sorted(groups):
+        files += [groups[arrival], []]
+    return files
+
+
+def test_live_token_counts_equal_replay_with_fine_batches(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "topic string, value binary, timestamp timestamp, append_time timestamp"
+    msgs = [(b"a,b", 10, 0), (b"a,,b ", 20, 1), (b" x", 400, 2), (b"a", 250, 3), (b"b", 700, 4),
+            (b"a", 280, 5), (b"c,c", 1000, 6), (b"a", 950, 7), (b"d", 1250, 8), (b"a", 100, 9)]
+    groups = {}
+    for value, sec, arrival in msgs:
+        groups.setdefault(arrival, []).append(("tokens", bytearray(value), at(sec), at(30_000 + arrival)))
+    files = _fine_batches(groups)
+    write_arrivals(spark, src, files, schema)
+    streams.start_token_count(runner.folder_stream(spark, src, schema), out, ckpt,
+                              trigger={"availableNow": True}).awaitTermination()
+    live = runner.latest_updates(spark, out, ["window_start", "token"]).select(
+        "window_start", "token", F.decode("value", "UTF-8").alias("line"))
+    table = spark.createDataFrame([r for g in files for r in g], schema)
+    replay = streams.stream_token_count(table).select("window_start", "token", "line")
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, replay.collect()))
+
+
+def test_live_user_totals_equal_replay_with_fine_batches(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "user_id string, timestamp_millis long, value long, ingest_time timestamp"
+    base_ms = int(BASE.timestamp() * 1000)
+    events = [("a", 5, 3, 0), ("a", 50, None, 1), (None, 70, 4, 1), ("a", 130, 2, 2), ("a", 40, 9, 3),
+              ("b", 200, 1, 4), ("a", 110, 5, 5), ("b", 100, 7, 6), ("a", 260, 4_000_000_000_000, 7)]
+    groups = {}
+    for user, sec, value, arrival in events:
+        groups.setdefault(arrival, []).append((user, base_ms + sec * 1000, value, at(40_000 + arrival)))
+    files = _fine_batches(groups)
+    write_arrivals(spark, src, files, schema)
+    streams.start_user_totals(runner.folder_stream(spark, src, schema), out, ckpt,
+                              trigger={"availableNow": True}).awaitTermination()
+    cols = ["user_id", "window_start", "events", "total"]
+    live = runner.latest_updates(spark, out, ["user_id", "window_start"]).select(*cols)
+    table = spark.createDataFrame([r for g in files for r in g], schema)
+    replay = streams.stream_user_totals(table).select(*cols)
+    assert sorted(map(tuple, live.collect()), key=repr) == sorted(map(tuple, replay.collect()), key=repr)
+    assert replay.agg(F.sum("events")).first()[0] < len(events)
