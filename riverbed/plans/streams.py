@@ -350,6 +350,12 @@ def inactivity_stream(events: DataFrame, gap: timedelta = window_jobs.INACTIVITY
     ).select("user_id", "first_event", "last_event", "event_count")
 
 
+def start_inactivity_counts(events: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """One row per burst once ten quiet minutes have passed, one folder per batch."""
+    return runner.start(inactivity_stream(events), checkpoint, output_mode="append",
+                        foreach_batch=runner.batch_writer(output), trigger=trigger)
+
+
 def sensor_mean_stream(messages: DataFrame, size: timedelta = timedelta(minutes=5)) -> DataFrame:
     readings = sensor_readings(messages).withWatermark("publish_time", "0 seconds")
     return windowed_aggregate(readings, [], "publish_time", size,

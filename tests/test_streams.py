@@ -397,3 +397,46 @@ def test_live_user_totals_equal_replay_with_fine_batches(spark, scratch):
     replay = streams.stream_user_totals(table).select(*cols)
     assert sorted(map(tuple, live.collect()), key=repr) == sorted(map(tuple, replay.collect()), key=repr)
     assert replay.agg(F.sum("events")).first()[0] < len(events)
+
+
+def test_live_inactivity_counts_equal_replay_with_fine_batches(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "user_id string, timestamp_millis long, ingest_time timestamp"
+    base_ms = int(BASE.timestamp() * 1000)
+    events = [("a", 0, 0), ("a", 300, 1), ("b", 100, 1), ("a", 1500, 2), ("a", 400, 3), ("b", 699, 3),
+              ("a", 2200, 4), ("b", 1300, 4), ("a", 1000, 5), (None, 5, 5), ("a", 2799, 6), ("b", 2000, 6)]
+    groups = {}
+    for user, sec, arrival in events:
+        groups.setdefault(arrival, []).append((user, base_ms + sec * 1000, at(50_000 + arrival)))
+    # The last group only moves the watermark far ahead so every burst closes.
+    groups[99] = [("closer", base_ms + 100_000_000, at(50_099))]
+    files = _fine_batches(groups)
+    write_arrivals(spark, src, files, schema)
+    streams.start_inactivity_counts(runner.folder_stream(spark, src, schema), out, ckpt,
+                                    trigger={"availableNow": True}).awaitTermination()
+    live = runner.read_batches(spark, out).where("user_id <> 'closer'").drop("batch")
+    table = spark.createDataFrame([r for g in files for r in g], schema)
+    replay = streams.stream_inactivity_counts(table).where("user_id <> 'closer'")
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, replay.collect()))
+    assert replay.agg(F.sum("event_count")).first()[0] < len([e for e in events if e[0]])
+
+
+def test_live_bursts_do_not_reopen_after_emitting(spark, scratch):
+    # b@1300 s is emitted once the watermark passes 1900 s; b@1899 s then arrives, is not late by
+    # its own time, and starts a new burst: the stream does not reopen an emitted burst, while the
+    # replay over all counted rows joins the two.
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "user_id string, timestamp_millis long, ingest_time timestamp"
+    base_ms = int(BASE.timestamp() * 1000)
+    groups = {0: [("b", base_ms + 1_300_000, at(0))], 1: [("a", base_ms + 2_200_000, at(1))],
+              2: [("b", base_ms + 1_899_000, at(2))], 3: [("closer", base_ms + 100_000_000, at(3))]}
+    files = _fine_batches(groups)
+    write_arrivals(spark, src, files, schema)
+    streams.start_inactivity_counts(runner.folder_stream(spark, src, schema), out, ckpt,
+                                    trigger={"availableNow": True}).awaitTermination()
+    live = sorted(r.event_count for r in runner.read_batches(spark, out).where("user_id = 'b'").collect())
+    table = spark.createDataFrame([r for g in files for r in g], schema)
+    replay = sorted(r.event_count for r in streams.stream_inactivity_counts(table).where("user_id = 'b'").collect())
+    assert live == [1, 1] and replay == [2]
