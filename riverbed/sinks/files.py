@@ -22,12 +22,18 @@ def write_text_lines(df: DataFrame, line: Column | str, path: str, shards: int |
 
 
 def write_windowed_text(df: DataFrame, line: Column | str, path: str, window_start: str = "window_start",
-                        mode: str = "append") -> None:
-    """Write text lines into one file set per window (``window_start=...`` folders)."""
+                        mode: str = "append", shards: int | None = None) -> None:
+    """Write text lines into one file set per window (``window_start=...`` folders).
+
+    With ``shards``, each window's lines are spread over at most that many
+    files (by a hash of the line), instead of one file per writing task.
+    """
     out = df.select(
         F.date_format(F.col(window_start), "yyyy-MM-dd'T'HH-mm-ss").alias("window_start"),
         (F.col(line) if isinstance(line, str) else line).cast("string").alias("value"),
     )
+    if shards:
+        out = out.repartition("window_start", F.pmod(F.hash("value"), F.lit(shards)))
     out.write.mode(mode).partitionBy("window_start").text(path)
 
 

@@ -185,3 +185,23 @@ def test_command_line_runs_a_job(spark, data_root, scratch, capsys):
     out = os.path.join(scratch, "counts")
     assert main(["run", "word_count", os.path.join(data_root, "sf0.001"), out]) == 0
     assert spark.read.parquet(out).columns == ["word", "count"]
+
+
+def test_windowed_text_shards_and_text_jobs(spark, scratch):
+    from riverbed.plans import windows as window_jobs
+
+    rows = [(datetime(2026, 2, 1, 0, 5), f"w{i}: {i}") for i in range(40)] + [(datetime(2026, 2, 1, 0, 6), "x: 1")]
+    df = spark.createDataFrame(rows, "window_start timestamp, line string")
+    out = os.path.join(scratch, "windows")
+    files.write_windowed_text(df, "line", out, mode="overwrite", shards=3)
+    per_window = os.path.join(out, "window_start=2026-02-01T00-05-00")
+    assert 1 <= len([f for f in os.listdir(per_window) if f.startswith("part-")]) <= 3
+    assert spark.read.text(per_window).count() == 40
+    clicks = spark.createDataFrame([("u", "/a", datetime(2026, 2, 1)), ("u", "/b", datetime(2026, 2, 1, 0, 1))],
+                                   "user_id string, url string, event_time timestamp")
+    sessions = os.path.join(scratch, "sessions")
+    window_jobs.run_click_sessions(clicks, sessions)
+    assert [r.value for r in spark.read.text(sessions).collect()] == [
+        "u: 2 clicks from 2026-02-01T00:00:00.000000Z to 2026-02-01T00:01:00.000000Z: /a /b"]
+    lines = spark.createDataFrame([("f", 1, "hi"), ("f", 2, "")], "file_path string, line_no long, line string")
+    assert [r.rendered for r in text.run_labelled_lines(lines, rows=5).orderBy("line_no").collect()] == ["corpus: hi", "corpus: "]
