@@ -29,6 +29,7 @@ from riverbed.operators.metrics import counter, metrics_row, observed
 from riverbed.operators.routing import json_records
 from riverbed.operators.udfs import accept_all, batched_call
 from riverbed.operators.windows import windowed_aggregate, windowed_counts
+from riverbed.plans.sql_parts import DUCK_EPOCH, DUCK_WHITE_SPACE
 from riverbed.session import job
 from riverbed.sources.tables import read_table
 
@@ -115,8 +116,8 @@ def category_revenue_per_hour_query(spark: SparkSession, root: str) -> DataFrame
 
 CATEGORY_REVENUE_PER_HOUR_SQL = f"""
 SELECT product_category,
-       time_bucket(INTERVAL 1 HOUR, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
-       time_bucket(INTERVAL 1 HOUR, received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 1 HOUR AS window_end,
+       time_bucket(INTERVAL 1 HOUR, received_at, {DUCK_EPOCH}) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, received_at, {DUCK_EPOCH}) + INTERVAL 1 HOUR AS window_end,
        count(*) AS orders, CAST(sum(CAST(order_total AS DECIMAL(38, 10))) AS DOUBLE) AS revenue
 FROM ({_DUCK_SHOP_EVENTS}) WHERE order_total IS NOT NULL
 GROUP BY 1, 2, 3
@@ -166,7 +167,7 @@ def latest_product_versions_query(spark: SparkSession, root: str) -> DataFrame:
     return latest_product_versions(read_table(spark, root, "product_feed_lines", ["file_path", "line_no", "line"]))
 
 
-_DUCK_WS = r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_DUCK_WS = DUCK_WHITE_SPACE
 _DUCK_LATEST_PRODUCTS = rf"""
 WITH f AS (
   SELECT list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^{_DUCK_WS}+|{_DUCK_WS}+$', '', 'g')) AS p
@@ -383,8 +384,8 @@ SELECT message_id, sensor_id, publish_time, line FROM g WHERE temperature > 75.0
 
 SENSOR_ALERT_COUNTS_SQL = f"""
 SELECT sensor_id,
-       time_bucket(INTERVAL 300 SECOND, publish_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
-       time_bucket(INTERVAL 300 SECOND, publish_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 300 SECOND AS window_end,
+       time_bucket(INTERVAL 300 SECOND, publish_time, {DUCK_EPOCH}) AS window_start,
+       time_bucket(INTERVAL 300 SECOND, publish_time, {DUCK_EPOCH}) + INTERVAL 300 SECOND AS window_end,
        count(*) AS alerts
 FROM ({_DUCK_TEMPERATURES}) GROUP BY 1, 2, 3
 """

@@ -35,6 +35,7 @@ from riverbed.operators.windows import event_time_from_millis, window_column, wi
 from riverbed.plans import records as record_jobs
 from riverbed.plans import text as text_jobs
 from riverbed.plans import windows as window_jobs
+from riverbed.plans.sql_parts import DUCK_EPOCH, DUCK_WHITE_SPACE, DUCK_WHITE_SPACE_RUN
 from riverbed.session import job, work_dir
 from riverbed.sources.tables import read_table
 from riverbed.streaming import runner
@@ -643,7 +644,7 @@ def word_count_batch_stream_parity_query(spark: SparkSession, root: str) -> Data
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------------
 
-_EPOCH = "TIMESTAMPTZ '1970-01-01 00:00:00+00'"
+_EPOCH = DUCK_EPOCH
 
 
 def _duck_watermarked(source: str, arrival: str, event: str) -> str:
@@ -690,7 +691,7 @@ SELECT user_id, {_duck_bucket("event_time", 60)} AS window_start, {_duck_bucket(
 FROM ({_duck_counted_windowed(_USER_EVENTS_TIMED, "ingest_time", "event_time", 60, 60)}) GROUP BY 1, 2, 3
 """
 
-_DUCK_WS = r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+_DUCK_WS = DUCK_WHITE_SPACE_RUN
 
 
 def _duck_topic(topic: str) -> str:
@@ -756,7 +757,7 @@ FROM ({_duck_sessions(_COUNTED_USER_EVENTS, "user_id", "event_time", 600)}) GROU
 """
 
 _DUCK_FINITE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-_DUCK_WS1 = _DUCK_WS[:-1]
+_DUCK_WS1 = DUCK_WHITE_SPACE
 
 STREAM_SENSOR_MEAN_SQL = f"""
 WITH r AS (

@@ -30,6 +30,7 @@ from riverbed.operators.routing import flat_map
 from riverbed.operators.windows import windowed_counts
 from riverbed.sinks.console import print_sample, render
 from riverbed.sinks.files import write_text_lines
+from riverbed.plans.sql_parts import DUCK_ASCII_SPACE_RUN, DUCK_EPOCH, DUCK_WHITE_SPACE, DUCK_WHITE_SPACE_RUN
 from riverbed.session import job
 from riverbed.sources.tables import read_table
 from riverbed.sources.text import text_lines
@@ -96,9 +97,8 @@ def word_count_normalized_query(spark: SparkSession, root: str) -> DataFrame:
     return word_count_normalized(read_table(spark, root, "corpus_lines", ["line"]))
 
 
-# Word splitting in DuckDB: the Unicode White_Space characters plus U+001C..U+001F.
-_DUCK_WS = r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
-_DUCK_ASCII = r"[\x{9}-\x{d} ]+"
+_DUCK_WS = DUCK_WHITE_SPACE_RUN
+_DUCK_ASCII = DUCK_ASCII_SPACE_RUN
 
 WORD_COUNT_SQL = f"""
 SELECT word, count(*) AS count
@@ -311,19 +311,19 @@ def log_errors_per_minute_query(spark: SparkSession, root: str) -> DataFrame:
     return log_errors_per_minute(read_table(spark, root, "log_lines", ["file_path", "line"]))
 
 
-LOG_ERRORS_PER_MINUTE_SQL = r"""
+LOG_ERRORS_PER_MINUTE_SQL = rf"""
 WITH s AS (
   SELECT split_part(file_path, '/', 2) AS host,
-         regexp_extract(line, '^[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*([^\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+)', 1) AS f,
+         regexp_extract(line, '^{DUCK_WHITE_SPACE}*([^{DUCK_WHITE_SPACE[1:-1]}]+)', 1) AS f,
          line
   FROM log_lines
 ), t AS (
   SELECT host, CAST(f AS TIMESTAMPTZ) AS ts FROM s
   WHERE contains(line, 'ERROR')
-    AND regexp_full_match(f, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+    AND regexp_full_match(f, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
 )
-SELECT host, time_bucket(INTERVAL 60 SECOND, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
-       time_bucket(INTERVAL 60 SECOND, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 60 SECOND AS window_end,
+SELECT host, time_bucket(INTERVAL 60 SECOND, ts, {DUCK_EPOCH}) AS window_start,
+       time_bucket(INTERVAL 60 SECOND, ts, {DUCK_EPOCH}) + INTERVAL 60 SECOND AS window_end,
        count(*) AS error_lines
 FROM t GROUP BY 1, 2, 3
 """

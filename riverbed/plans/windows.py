@@ -26,6 +26,7 @@ from riverbed.operators.windows import (
     windowed_counts,
 )
 from riverbed.sinks.files import write_text_lines
+from riverbed.plans.sql_parts import DUCK_EPOCH, DUCK_WHITE_SPACE_RUN
 from riverbed.session import job
 from riverbed.sources.tables import read_table
 
@@ -36,7 +37,7 @@ SESSION_GAP = timedelta(minutes=30)
 INACTIVITY_GAP = timedelta(minutes=10)
 WORD_WINDOW = timedelta(minutes=1)
 
-_EPOCH = "TIMESTAMPTZ '1970-01-01 00:00:00+00'"
+_EPOCH = DUCK_EPOCH
 
 
 def _duck_event_time(col: str = "timestamp_millis") -> str:
@@ -260,7 +261,7 @@ def windowed_word_count_query(spark: SparkSession, root: str) -> DataFrame:
     return windowed_word_count(read_table(spark, root, "broker_messages", ["topic", "value", "timestamp"]))
 
 
-_DUCK_WS = r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+_DUCK_WS = DUCK_WHITE_SPACE_RUN
 
 DUCK_BROKER_WORDS = f"""
 SELECT "timestamp", unnest(regexp_split_to_array(text, '{_DUCK_WS}')) AS word, append_time
