@@ -357,6 +357,30 @@ def start_inactivity_counts(events: DataFrame, output: str, checkpoint: str, tri
                         foreach_batch=runner.batch_writer(output), trigger=trigger)
 
 
+def start_user_window_counts_fan_out(events: DataFrame, output: str, checkpoint: str,
+                                     trigger: dict | None = None) -> list[StreamingQuery]:
+    """Tumbling, sliding and session counts per user from one event stream.
+
+    Each stateful branch is its own streaming query with its own checkpoint
+    and output folder (``tumbling``, ``sliding``, ``session``); windows are
+    written once they close (append mode).
+    """
+    timed = user_events_timed(events).withWatermark("event_time", "1 microsecond")
+    gap_us = int(window_jobs.SESSION_GAP.total_seconds() * 1_000_000)
+    branches = {
+        "tumbling": windowed_counts(timed, "user_id", "event_time", window_jobs.TUMBLING, name="event_count"),
+        "sliding": windowed_counts(timed, "user_id", "event_time", window_jobs.SLIDING_SIZE, window_jobs.SLIDING_EVERY,
+                                   name="event_count"),
+        "session": timed.groupBy("user_id", F.session_window("event_time", f"{gap_us - 1} microseconds").alias("s"))
+        .agg(F.min("event_time").alias("window_start"), F.max("event_time").alias("__last"),
+             F.count(F.lit(1)).alias("event_count"))
+        .select("user_id", "window_start",
+                F.timestamp_micros(F.unix_micros("__last") + F.lit(gap_us)).alias("window_end"), "event_count"),
+    }
+    return [runner.start(df, f"{checkpoint}/{name}", output_mode="append", fmt="parquet", path=f"{output}/{name}",
+                         trigger=trigger) for name, df in branches.items()]
+
+
 def sensor_mean_stream(messages: DataFrame, size: timedelta = timedelta(minutes=5)) -> DataFrame:
     readings = sensor_readings(messages).withWatermark("publish_time", "0 seconds")
     return windowed_aggregate(readings, [], "publish_time", size,

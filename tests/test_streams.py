@@ -440,3 +440,25 @@ def test_live_bursts_do_not_reopen_after_emitting(spark, scratch):
     table = spark.createDataFrame([r for g in files for r in g], schema)
     replay = sorted(r.event_count for r in streams.stream_inactivity_counts(table).where("user_id = 'b'").collect())
     assert live == [1, 1] and replay == [2]
+
+
+def test_streaming_fan_out_writes_three_results(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "user_id string, timestamp_millis long, ingest_time timestamp"
+    base_ms = int(BASE.timestamp() * 1000)
+    rows = [("u1", 10), ("u1", 200), ("u1", 320), ("u2", 50), ("u2", 400)]
+    # The last row only moves the watermark far ahead so every window closes.
+    groups = [[(u, base_ms + s * 1000, at(i))] for i, (u, s) in enumerate(rows)] + [[("closer", base_ms + 10**8, at(9))]]
+    write_arrivals(spark, src, groups, schema)
+    queries = streams.start_user_window_counts_fan_out(runner.folder_stream(spark, src, schema), out, ckpt,
+                                                       trigger={"availableNow": True})
+    for q in queries:
+        q.awaitTermination()
+    table = spark.createDataFrame([r for g in groups[:-1] for r in g], schema)
+    want = {k: sorted(map(tuple, window_jobs.user_window_counts_fan_out(table).where(f"window_kind = '{k}'")
+                          .drop("window_kind").collect())) for k in ("tumbling", "sliding", "session")}
+    for kind in want:
+        got = sorted(map(tuple, spark.read.parquet(f"{out}/{kind}").where("user_id <> 'closer'")
+                         .select("user_id", "window_start", "window_end", "event_count").collect()))
+        assert got == want[kind], kind
