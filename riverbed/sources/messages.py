@@ -43,13 +43,26 @@ def message_envelope(df: DataFrame, value: str = "value", timestamp: str = "time
                      keep: Sequence[str] = ()) -> DataFrame:
     """Project any message source onto the envelope columns."""
     cols = [
-        (F.col(key) if key else F.lit(None).cast("binary")).alias("key"),
+        (F.col(key).cast("binary") if key else F.lit(None).cast("binary")).alias("key"),
         F.col(value).cast("binary").alias("value"),
         F.col(timestamp).cast("timestamp").alias("timestamp"),
     ]
     return df.select(*keep, *cols)
 
 
+def message_stream(spark: SparkSession, fmt: str, path: str | None = None, schema=None, value: str = "value",
+                   timestamp: str = "timestamp", key: str | None = None, keep: Sequence[str] = (),
+                   **options: str) -> DataFrame:
+    """Any streaming source (a broker connector, files of stored messages) as envelope rows."""
+    reader = spark.readStream.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    df = reader.load(path) if path else reader.load()
+    return message_envelope(df, value=value, timestamp=timestamp, key=key, keep=keep)
+
+
 def message_values(df: DataFrame, keep: Sequence[str] = ("timestamp",)) -> DataFrame:
     """Drop the key of each message, keeping the value and event time."""
     return df.select("value", *keep)

@@ -205,3 +205,15 @@ def test_windowed_text_shards_and_text_jobs(spark, scratch):
         "u: 2 clicks from 2026-02-01T00:00:00.000000Z to 2026-02-01T00:01:00.000000Z: /a /b"]
     lines = spark.createDataFrame([("f", 1, "hi"), ("f", 2, "")], "file_path string, line_no long, line string")
     assert [r.rendered for r in text.run_labelled_lines(lines, rows=5).orderBy("line_no").collect()] == ["corpus: hi", "corpus: "]
+
+
+def test_message_stream_from_stored_messages(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    spark.createDataFrame([("sensor-1", bytearray(b"12.5"), datetime(2026, 2, 1)), (None, bytearray(b"x"), datetime(2026, 2, 1))],
+                          "sensor_id string, data binary, publish_time timestamp").write.parquet(src)
+    schema = spark.read.parquet(src).schema
+    env = messages.message_stream(spark, "parquet", src, schema, value="data", timestamp="publish_time",
+                                  key="sensor_id", keep=["sensor_id"], maxFilesPerTrigger="1")
+    assert env.isStreaming and env.columns == ["sensor_id", "key", "value", "timestamp"]
+    runner.start(env, ckpt, fmt="parquet", path=out, trigger={"availableNow": True}).awaitTermination()
+    assert sorted(bytes(r.value) for r in spark.read.parquet(out).collect()) == [b"12.5", b"x"]
