@@ -56,14 +56,18 @@ def topic_values(messages: DataFrame, topic: str) -> DataFrame:
 
 
 def word_rows(messages: DataFrame) -> DataFrame:
-    """Words of decoded values with their record timestamp; invalid UTF-8 is left out."""
-    decoded = messages.select(utf8_text("value").alias("text"), "timestamp").where(F.col("text").isNotNull())
+    """Words of decoded values with their record timestamp; invalid UTF-8 gives no words.
+
+    No filter precedes the explode: on a stream, Spark moves such filters below
+    the watermark, which should see every record of the topic.
+    """
+    decoded = messages.select(utf8_text("value").alias("text"), "timestamp")
     return flat_map(decoded, tokenize_whitespace("text"), "word", keep=["timestamp"])
 
 
 def token_rows(messages: DataFrame) -> DataFrame:
     """Comma-separated tokens (untrimmed, empty ones dropped) with their record timestamp."""
-    decoded = messages.select(utf8_text("value").alias("text"), "timestamp").where(F.col("text").isNotNull())
+    decoded = messages.select(utf8_text("value").alias("text"), "timestamp")
     return flat_map(decoded, F.split("text", ",", -1), "token", keep=["timestamp"]).where(F.col("token") != "")
 
 
@@ -240,7 +244,7 @@ def stream_labelled_panes_query(spark: SparkSession, root: str) -> DataFrame:
 
 def words_per_minute_stream(messages: DataFrame, size: timedelta = timedelta(minutes=1)) -> DataFrame:
     """Streaming word counts per window, finalised once the watermark passes the window end."""
-    words = word_rows(topic_values(messages, "words")).withWatermark("timestamp", "0 seconds")
+    words = word_rows(topic_values(messages, "words").withWatermark("timestamp", "0 seconds"))
     counted = words.groupBy(window_column("timestamp", size).alias("w"), "word").count()
     return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
@@ -256,7 +260,7 @@ def start_words_per_minute(messages: DataFrame, output: str, checkpoint: str, tr
 
 def triggered_word_count_stream(messages: DataFrame, size: timedelta = timedelta(minutes=5),
                                 lateness: timedelta = timedelta(minutes=5)) -> DataFrame:
-    words = word_rows(topic_values(messages, "words")).withWatermark("timestamp", f"{int(lateness.total_seconds())} seconds")
+    words = word_rows(topic_values(messages, "words").withWatermark("timestamp", f"{int(lateness.total_seconds())} seconds"))
     counted = words.groupBy(window_column("timestamp", size).alias("w"), "word").count()
     return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
@@ -274,7 +278,7 @@ def start_triggered_word_count(messages: DataFrame, output: str, checkpoint: str
 
 
 def token_count_stream(messages: DataFrame) -> DataFrame:
-    tokens = token_rows(topic_values(messages, "tokens")).withWatermark("timestamp", "60 seconds")
+    tokens = token_rows(topic_values(messages, "tokens").withWatermark("timestamp", "60 seconds"))
     counted = tokens.groupBy(window_column("timestamp", TOKEN_WINDOW).alias("w"), "token").count()
     return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "token", "count",
                           key_value_line("token", "count", "=").alias("line"))
@@ -381,10 +385,32 @@ def start_user_window_counts_fan_out(events: DataFrame, output: str, checkpoint:
                          trigger=trigger) for name, df in branches.items()]
 
 
+def sensor_alert_counts_stream(messages: DataFrame, lateness: timedelta = timedelta(0)) -> DataFrame:
+    """Alerts per sensor and five-minute window of message time, each window final once it closes."""
+    # Alerts are counted conditionally over every temperature message, and windows without one are dropped
+    # after aggregating: a filter before it would be moved below the watermark, which would then only follow
+    # alerts and leave windows open through quiet periods.
+    timed = messages.withWatermark("publish_time", f"{int(lateness.total_seconds() * 1_000_000)} microseconds")
+    parsed = record_jobs.parse_temperatures(timed.where(F.col("topic") == "temperature"))
+    alert = F.col("good") & record_jobs.is_alert(F.col("temperature"))
+    counted = windowed_aggregate(parsed, "sensor_id", "publish_time", timedelta(minutes=5),
+                                 [F.count_if(alert).alias("alerts")])
+    return counted.where(F.col("alerts") > 0)
+
+
+def start_sensor_alert_counts(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Closed windows' alert counts per sensor, appended as parquet."""
+    return runner.start(sensor_alert_counts_stream(messages), checkpoint, output_mode="append", fmt="parquet",
+                        path=output, trigger=trigger)
+
+
 def sensor_mean_stream(messages: DataFrame, size: timedelta = timedelta(minutes=5)) -> DataFrame:
-    readings = sensor_readings(messages).withWatermark("publish_time", "0 seconds")
-    return windowed_aggregate(readings, [], "publish_time", size,
-                              [F.count(F.lit(1)).alias("readings"), exact_mean("reading").alias("mean_reading")])
+    """Mean reading per window of message time; every reading message moves the watermark."""
+    timed = messages.withWatermark("publish_time", "0 seconds").where(F.col("topic") == "sensor-readings")
+    reading = number_from_text(utf8_text("data"), finite=True)
+    counted = windowed_aggregate(timed.select("publish_time", reading.alias("reading")), [], "publish_time", size,
+                                 [F.count("reading").alias("readings"), exact_mean("reading").alias("mean_reading")])
+    return counted.where(F.col("readings") > 0)
 
 
 def start_sensor_mean(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

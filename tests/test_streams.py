@@ -462,3 +462,37 @@ def test_streaming_fan_out_writes_three_results(spark, scratch):
         got = sorted(map(tuple, spark.read.parquet(f"{out}/{kind}").where("user_id <> 'closer'")
                          .select("user_id", "window_start", "window_end", "event_count").collect()))
         assert got == want[kind], kind
+
+
+def test_live_sensor_alert_counts_equal_batch(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "message_id string, topic string, sensor_id string, data binary, publish_time timestamp"
+    # Made-up readings, in publish-time order; the last one only closes the windows.
+    msgs = [("1", "temperature", "s1", bytearray(b"t,80"), at(10)), ("2", "temperature", "s1", bytearray(b"t,75"), at(20)),
+            ("3", "temperature", None, bytearray(b"t,inf"), at(30)), ("4", "temperature", "s2", bytearray(b"t,1e2"), at(310)),
+            ("5", "sensor-readings", "s1", bytearray(b"99"), at(320)), ("6", "temperature", "s1", bytearray(b"t,76"), at(320)),
+            ("7", "temperature", "zz", bytearray(b"t,0"), at(100_000))]
+    write_arrivals(spark, src, [[m] for m in msgs], schema)
+    streams.start_sensor_alert_counts(runner.folder_stream(spark, src, schema), out, ckpt,
+                                      trigger={"availableNow": True}).awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(out).collect()), key=repr)
+    want = sorted(map(tuple, records.sensor_alert_counts(spark.createDataFrame(msgs, schema)).collect()), key=repr)
+    assert got == want and len(want) == 4
+
+
+def test_undecodable_records_still_move_the_watermark(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "topic string, value binary, timestamp timestamp, append_time timestamp"
+    # Made-up records: the second is not valid UTF-8 but its time still advances the watermark.
+    msgs = [(b"a", 10, 0), (b"\xff", 1000, 1), (b"a", 20, 2), (b"b", 1010, 3)]
+    groups = {arrival: [("tokens", bytearray(v), at(t), at(60_000 + arrival))] for v, t, arrival in msgs}
+    files = _fine_batches(groups)
+    write_arrivals(spark, src, files, schema)
+    streams.start_token_count(runner.folder_stream(spark, src, schema), out, ckpt,
+                              trigger={"availableNow": True}).awaitTermination()
+    live = sorted((r.token, bytes(r.value)) for r in runner.latest_updates(spark, out, ["window_start", "token"]).collect())
+    replay = sorted((r.token, r.line.encode()) for r in
+                    streams.stream_token_count(spark.createDataFrame([r for g in files for r in g], schema)).collect())
+    assert live == replay == [("a", b"a=1"), ("b", b"b=1")]
