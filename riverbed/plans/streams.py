@@ -429,9 +429,11 @@ def start_sensor_mean(messages: DataFrame, output: str, checkpoint: str, trigger
 
 
 def message_rate_stream(messages: DataFrame, size: timedelta = timedelta(minutes=1)) -> DataFrame:
-    valid = messages.where(is_utf8("data")).select("publish_time").withWatermark("publish_time", "0 seconds")
-    counted = windowed_aggregate(valid, [], "publish_time", size, [F.count(F.lit(1)).alias("message_count")])
-    return counted.withColumn("label", window_count_label("window_start", "message_count"))
+    """Valid messages per window of message time; every message moves the watermark."""
+    timed = messages.withWatermark("publish_time", "0 seconds").select("publish_time", is_utf8("data").alias("valid"))
+    counted = windowed_aggregate(timed, [], "publish_time", size, [F.count_if("valid").alias("message_count")])
+    return counted.where(F.col("message_count") > 0).withColumn(
+        "label", window_count_label("window_start", "message_count"))
 
 
 def start_message_rate(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
