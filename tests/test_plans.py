@@ -81,3 +81,13 @@ def test_sessions_shuffle_rows_once(spark, root):
     top = next(i for i, line in enumerate(lines) if "row_number()" in line)
     join = next(i for i in range(top, len(lines)) if "Join" in lines[i])
     assert not any("Exchange" in line for line in lines[top:join]), "\n".join(lines)
+
+
+def test_no_job_pairs_rows(spark, data_root):
+    from riverbed.__main__ import jobs
+
+    root = os.path.join(data_root, "sf0.001")
+    for name, job in jobs().items():
+        plan = physical(job(spark, root))
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert node not in plan, (name, plan)
