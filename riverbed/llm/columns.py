@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.session import checkpoint_root
+from riverbed.session import BROADCAST_BYTES, checkpoint_root
 
 # Text handled at once inside a task; numpy needs some tens of bytes for each.
 SLICE_BYTES = 1 << 20
@@ -87,3 +87,13 @@ def label_sample(labelled: DataFrame, key: str, text: str, label: str, per_label
     for name, content in sorted(((r[0], r[1] or "") for r in rows.select(label, text).collect())):
         found[name].append(content)
     return {name: held for name, held in found.items() if held}
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """``df``, stored, for a join with a much larger table: marked for broadcast only if its measured size is small.
+
+    Beyond the bound, both sides are shuffled by the key of the join. For
+    columns of numbers and short texts.
+    """
+    stored = checkpointed(df)
+    return F.broadcast(stored) if stored.count() * 24 * len(stored.columns) <= BROADCAST_BYTES // 2 else stored

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.columns import checkpointed, free_name
+from riverbed.llm.columns import checkpointed, free_name, small_side
 from riverbed.session import job
 from riverbed.sources.tables import read_table
 
@@ -137,7 +137,7 @@ def exact_copies(df: DataFrame, key: str, text: str) -> DataFrame:
     marked = blocks.join(bitmaps, ["block", "owner"]).mapInArrow(_marked, "fingerprint long").distinct()
     suspects = hashed.join(marked, "fingerprint", "left_semi")
 
-    ids = suspects.select("key").distinct()
+    ids = small_side(suspects.select("key").distinct())
     named = df.select(F.col(f"`{key}`").alias("doc_key"), lower_ascii(F.col(f"`{text}`")).alias("text"))
     texts = named.join(ids, F.col("doc_key").eqNullSafe(F.col("key")), "left_semi")
     equal = texts.groupBy("text").agg(F.count("*").alias("copies")).where("copies > 1").select(F.sha2("text", 256).alias("digest"), "copies")
@@ -157,7 +157,7 @@ def without_copies(df: DataFrame, key: str, text: str) -> DataFrame:
     """The rows of ``df`` that stay, with all their columns."""
     found = exact_copies(df, key, text)
     dropped = found.groupBy(F.col(f"`{key}`").alias("gone")).agg(F.max(F.col("kept")).alias("some_stay"), F.min(F.col("kept")).alias("all_stay")).where("not all_stay")
-    dropped = checkpointed(dropped)
+    dropped = small_side(dropped)
     same = F.col(f"`{key}`").eqNullSafe(F.col("gone"))
     rest = df.join(dropped.select("gone"), same, "left_anti")
     # Rows that share a key, some of which stay: told apart by their text.

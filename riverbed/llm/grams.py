@@ -17,9 +17,12 @@ BYTE_VALUES = (np.arange(1, 257, dtype=np.uint64) * MIX) ^ (np.arange(1, 257, dt
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers."""
-    values = (values ^ (values >> np.uint64(32))) * BASE
-    values = (values ^ (values >> np.uint64(29))) * MIX
-    return values ^ (values >> np.uint64(32))
+    values = values ^ (values >> np.uint64(32))
+    values *= BASE
+    values ^= values >> np.uint64(29)
+    values *= MIX
+    values ^= values >> np.uint64(32)
+    return values
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

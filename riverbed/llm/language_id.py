@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.columns import free_name, hash_fold, label_sample, text_bytes, text_slices
+from riverbed.llm.columns import hash_fold, label_sample, text_bytes, text_slices
 from riverbed.llm.grams import byte_grams
 from riverbed.session import job
 from riverbed.sources.tables import read_table
@@ -31,7 +31,7 @@ GRAM_SIZES = (2, 3)
 SAMPLE_PER_LANGUAGE = 400
 CENTROIDS = 4
 # A text is rejected below this share of the smallest cosine that a centroid's own texts have.
-REJECTION = 0.5
+REJECTION = 0.3
 UNDETERMINED = "und"
 LETTERS = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], dtype=np.uint8)
 
@@ -88,22 +88,21 @@ def learn_languages(samples: dict[str, list[str]], centroids: int = CENTROIDS, r
     return LanguageModel(languages, np.array(found, dtype=np.float32), rarity, np.array(allowed, dtype=np.float32))
 
 
-def identify_languages(df: DataFrame, text: str, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` (0 to 1) and ``accepted`` to every row.
+def identify_languages(df: DataFrame, text: str, model: LanguageModel, columns: list[str] | None = None) -> DataFrame:
+    """Add ``lang_pred``, ``score`` (0 to 1) and ``accepted`` to ``columns`` (all, if not given) of every row.
 
     A text that is NULL or has no letter is ``und`` with score 0 and not
     accepted. Columns that already have these names are replaced.
     """
     added = ["lang_pred", "score", "accepted"]
-    kept = [c for c in df.columns if c.lower() not in added]
-    work = free_name(df.columns, "text")
-    source = df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").alias(work))
-    schema = source.drop(work).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "accepted": F.lit(True)}).schema
+    kept = [c for c in (columns or df.columns) if c.lower() not in added]
+    source = df.select(*(F.col(f"`{c}`") for c in dict.fromkeys([*kept, text])))
+    schema = source.select(*(F.col(f"`{c}`") for c in kept), F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("accepted")).schema
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, work, most_rows=128):
-            texts = batch.column(work)
+        for batch in text_slices(batches, text, most_rows=128):
+            texts = batch.column(text)
             vectors = gram_vectors(texts)
             breadth = np.sqrt((vectors > 0).sum(axis=1))
             cosines = unit(vectors * model.rarity) @ model.centroids.T
@@ -133,5 +132,5 @@ def languages_of(documents: DataFrame) -> LanguageModel:
 def document_languages_query(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     documents = read_table(spark, root, "documents", ["doc_id", "text", "lang"])
-    found = identify_languages(documents.select("doc_id", "text"), "text", languages_of(documents))
+    found = identify_languages(documents, "text", languages_of(documents), ["doc_id"])
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.columns import free_name, hash_fold, label_sample, text_bytes, text_slices
+from riverbed.llm.columns import hash_fold, label_sample, text_bytes, text_slices
 from riverbed.llm.grams import byte_grams, word_hashes
 from riverbed.session import job
 from riverbed.sources.tables import read_table
@@ -85,20 +85,19 @@ def train(texts: list[str], good: np.ndarray, epochs: int = EPOCHS, seed: int =
     return QualityModel(vectors @ (layer[:, 1] - layer[:, 0]), float(offset[1] - offset[0]))
 
 
-def score_quality(df: DataFrame, text: str, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability (0 to 1) that a text is good, from its whole length.
+def score_quality(df: DataFrame, text: str, model: QualityModel, columns: list[str] | None = None) -> DataFrame:
+    """Add ``score``, the probability (0 to 1) that a text is good, to ``columns`` (all, if not given) of every row.
 
     NULL and empty texts have no subwords and get the score of the bias alone.
     A column already called ``score`` is replaced.
     """
-    kept = [c for c in df.columns if c.lower() != "score"]
-    work = free_name(df.columns, "text")
-    source = df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").alias(work))
-    schema = source.drop(work).withColumn("score", F.lit(0.0)).schema
+    kept = [c for c in (columns or df.columns) if c.lower() != "score"]
+    source = df.select(*(F.col(f"`{c}`") for c in dict.fromkeys([*kept, text])))
+    schema = source.select(*(F.col(f"`{c}`") for c in kept), F.lit(0.0).alias("score")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, work):
-            buckets, owner = subwords(batch.column(work))
+        for batch in text_slices(batches, text):
+            buckets, owner = subwords(batch.column(text))
             total = np.bincount(owner, weights=model.odds[buckets], minlength=batch.num_rows)
             odds = total / np.maximum(np.bincount(owner, minlength=batch.num_rows), 1) + model.bias
             score = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
@@ -125,5 +124,5 @@ def document_quality_query(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is of good quality, learned from two thirds of the labels."""
     documents = read_table(spark, root, "documents", ["doc_id", "text"])
     model = quality_of(documents, read_table(spark, root, "labels", ["doc_id", "quality"]))
-    found = score_quality(documents, "text", model)
+    found = score_quality(documents, "text", model, ["doc_id"])
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
