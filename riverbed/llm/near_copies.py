@@ -123,28 +123,26 @@ def link_tree(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _first_pass(texts: DataFrame, words: int) -> DataFrame:
-    """Rows of two kinds: key, set number and size of every text; and how many of a task's texts have a shingle."""
-    limit = np.uint64((1 << 64) // COUNTED_PART - 1)
-
+def _signed(texts: DataFrame, words: int) -> DataFrame:
+    """Key, set number and size of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = None
         for batch in text_slices(batches, "text", SLICE):
-            kind = batch.schema.field(0).type
             sets = shingle_sets(batch.column(1), words)
-            none = pa.nulls(len(sets), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(set_numbers(sets)), pa.array(list(map(len, sets)), pa.int64()), none, none], names=names)
-            values, times = np.unique(np.concatenate([s[: int(np.searchsorted(s, limit))] for s in sets]), return_counts=True)
-            none = pa.nulls(len(values), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(values), kind), none, none, pa.array(values.view(np.int64)), pa.array(times)], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(set_numbers(sets)), pa.array(list(map(len, sets)), pa.int64())], names=["key", "node", "n"])
 
-    names = ["key", "node", "n", "shingle", "times"]
-    return texts.mapInArrow(run, texts.select("key", *(F.lit(None).cast("long").alias(c) for c in names[1:])).schema)
+    return texts.mapInArrow(run, texts.select("key", F.lit(0).cast("long").alias("node"), F.lit(0).cast("long").alias("n")).schema)
 
 
-def _frequent(counted: DataFrame) -> np.ndarray:
+def _frequent(texts: DataFrame, words: int) -> np.ndarray:
     """The shingles that most texts have, of those that are counted."""
-    counts = counted.groupBy("shingle").agg(F.sum("times").alias("times"))
+    limit = np.uint64((1 << 64) // COUNTED_PART - 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", SLICE):
+            low = [s[: int(np.searchsorted(s, limit))] for s in shingle_sets(batch.column(0), words)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(low).view(np.int64))], names=["shingle"])
+
+    counts = texts.select("text").mapInArrow(run, "shingle long").groupBy("shingle").agg(F.count("*").alias("times"))
     known = counts.where(F.col("times") > FREQUENT).orderBy(F.desc("times"), "shingle").limit(KNOWN_FREQUENT).select("shingle")
     return np.sort(known.toPandas()["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
 
@@ -163,7 +161,8 @@ def _may_link(texts: DataFrame, words: int, percent: int, frequent: np.ndarray)
             first = np.append(True, key[1:] != key[:-1])
             head = node[np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
             edges = np.unique(np.column_stack([head, node])[~first & (head != node)], axis=0)
-            columns = [np.append(key[first].view(np.int64), np.zeros(len(edges), np.int64)), np.append(node[first], edges[:, 0]), np.append(node[first], edges[:, 1])]
+            alone = mixed(edges.view(np.uint64) @ np.array([MIX, BASE]))  # an edge has a key of its own
+            columns = [np.append(key[first], alone).view(np.int64), np.append(node[first], edges[:, 0]), np.append(node[first], edges[:, 1])]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "a", "b"])
 
         for batch in text_slices(batches, "text", SLICE):
@@ -179,9 +178,9 @@ def _may_link(texts: DataFrame, words: int, percent: int, frequent: np.ndarray)
         if size:
             yield send()
 
-    found = checkpointed(texts.mapInArrow(run, "key long, a long, b long"))
-    heads = found.where("a = b").select("a", F.min("a").over(Window.partitionBy("key")).alias("b"))
-    return heads.unionByName(found.select("a", "b")).where("a <> b").distinct()
+    found = texts.mapInArrow(run, "key long, a long, b long").withColumn("head", F.min("a").over(Window.partitionBy("key")))
+    edges = found.where("a <> b or a <> head").select("a", F.explode(F.array("b", "head")).alias("b"))
+    return edges.where("a <> b").distinct()
 
 
 def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
@@ -218,11 +217,10 @@ def near_copies(df: DataFrame, key: str, text: str, words: int = WORDS, percent:
     count only where a component has no other.
     """
     texts = df.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    first = checkpointed(_first_pass(texts, words))
-    signed = first.where("shingle is null").select("key", "node", "n")
+    signed = checkpointed(_signed(texts, words))
     nodes = signed.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.count("*").alias("copies"))
 
-    together = connected(_may_link(texts, words, percent, _frequent(first.where("shingle is not null"))))
+    together = connected(_may_link(texts, words, percent, _frequent(texts, words)))
     members = together.join(nodes, "node")
     sizes = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     # With several blocks, a set goes to every pair of blocks that its own is in.
