@@ -33,7 +33,7 @@ from riverbed.sources.tables import read_table
 WORDS, PERCENT = 5, 80
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 # A shingle in more texts than this is frequent and comes last in the order.
-FREQUENT = 40
+FREQUENT = 2
 # The most frequent ones that tasks get to know; the order is right whatever they know.
 KNOWN_FREQUENT = 1 << 20
 # Shingles are counted if their hash is in the lowest part of this many; prefixes rarely reach beyond.
@@ -148,22 +148,27 @@ def _frequent(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _may_link(texts: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Edges (a, b) between sets that connect all sets with a key in common."""
+    """Edges (a, b) that connect all sets with a key in common and sizes that allow a link.
+
+    In the order of size, each set under a key need only be compared in size
+    with the one before it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes, size = [], [], 0
+        keys, nodes, sizes, held = [], [], [], 0
 
         def send() -> pa.RecordBatch:
-            # Of the sets under one key here, the first stands for all: the others become edges to it at once.
-            key, node = np.concatenate(keys), np.concatenate(nodes)
-            order = np.lexsort((node, key))
-            key, node = key[order], node[order]
-            first = np.append(True, key[1:] != key[:-1])
-            head = node[np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
-            edges = np.unique(np.column_stack([head, node])[~first & (head != node)], axis=0)
-            alone = mixed(edges.view(np.uint64) @ np.array([MIX, BASE]))  # an edge has a key of its own
-            columns = [np.append(key[first], alone).view(np.int64), np.append(node[first], edges[:, 0]), np.append(node[first], edges[:, 1])]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "a", "b"])
+            # Chains of sets under one key here become edges at once; one row with its range of sizes stands for each chain.
+            key, node, size = np.concatenate(keys), np.concatenate(nodes), np.concatenate(sizes)
+            order = np.lexsort((node, size, key))
+            key, node, size = key[order], node[order], size[order]
+            first = np.append(True, (key[1:] != key[:-1]) | (size[:-1] * 100 < size[1:] * percent))
+            last = np.append(first[1:], True)
+            edges = np.unique(np.column_stack([node[:-1], node[1:]])[~first[1:]], axis=0)
+            alone, none = mixed(edges.view(np.uint64) @ np.array([MIX, BASE])), np.zeros(len(edges), np.int64)  # an edge has a key of its own
+            columns = [np.append(key[first], alone).view(np.int64), np.append(node[first], edges[:, 0]), np.append(node[first], edges[:, 1]),
+                       np.append(size[first], none), np.append(size[last], none)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "a", "b", "low", "high"])
 
         for batch in text_slices(batches, "text", SLICE):
             sets = shingle_sets(batch.column(1), words)
@@ -171,15 +176,19 @@ def _may_link(texts: DataFrame, words: int, percent: int, frequent: np.ndarray)
                 if len(shingles):
                     keys.append(prefix_keys(shingles, frequent, percent))
                     nodes.append(np.full(len(keys[-1]), node))
-                    size += len(keys[-1])
-            if size > 1 << 20:
+                    sizes.append(np.full(len(keys[-1]), len(shingles)))
+                    held += len(keys[-1])
+            if held > 1 << 20:
                 yield send()
-                keys, nodes, size = [], [], 0
-        if size:
+                keys, nodes, sizes, held = [], [], [], 0
+        if held:
             yield send()
 
-    found = texts.mapInArrow(run, "key long, a long, b long").withColumn("head", F.min("a").over(Window.partitionBy("key")))
-    edges = found.where("a <> b or a <> head").select("a", F.explode(F.array("b", "head")).alias("b"))
+    found = texts.mapInArrow(run, "key long, a long, b long, low long, high long")
+    rising = Window.partitionBy("key").orderBy("low", "a")
+    reach = F.max("high").over(rising.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.select("a", "b", F.when(reach * 100 >= F.col("low") * percent, F.lag("a").over(rising)).alias("before"))
+    edges = found.where("a <> b or a <> before").select("a", F.explode(F.array("b", "before")).alias("b"))
     return edges.where("a <> b").distinct()
 
 
