@@ -48,6 +48,8 @@ def number_from_text(text: Column | str, finite: bool = False) -> Column:
     """
     stripped = strip_white_space(text)
     value = F.when(F.lower(stripped).isin("+nan", "-nan"), F.lit(float("nan"))).otherwise(stripped.try_cast("double"))
+    if finite:  # digits can spell a number beyond the range of doubles
+        value = F.when(F.abs(value) < F.lit(float("inf")), value)
     return F.when(is_number_text(text, finite), value)
 
 
@@ -85,18 +87,19 @@ def json_object_variant(text: Column | str) -> Column:
 
     Returns a VARIANT, or NULL for anything else: malformed or cut-short text,
     single-quoted strings, scalars, arrays, and text after the object. The
-    parser itself ignores trailing text, so the line is also parsed wrapped
-    in brackets, where trailing text is a syntax error or a second element.
+    parser itself ignores trailing text, so the line is also parsed as the
+    first item of a list, alone and before another item: only a whole value
+    gives lists of one and two.
     """
     t = _col(text)
     single = F.try_parse_json(t)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
     is_object = F.schema_of_variant(single).startswith("OBJECT")
-    wrapped_ok = F.coalesce(
-        F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False)
-    )
-    ends_with_brace = F.coalesce(strip_white_space(t).endswith("}"), F.lit(False))
-    return F.when(is_object & wrapped_ok & ends_with_brace, single)
+
+    def items(after: str) -> Column:
+        listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(after)))
+        return F.coalesce(F.size(F.try_variant_get(listed, "$", "array<variant>")), F.lit(-1))
+
+    return F.when(is_object & (items("]") == 1) & (items(",0]") == 2), single)
 
 
 def json_string_field(obj: Column, field: str) -> Column:

@@ -22,25 +22,6 @@ def _cols(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-EXACT_DECIMAL = "decimal(38,10)"
-
-
-def exact_sum(value: Column | str) -> Column:
-    """Sum of a double column computed exactly in decimal, then rounded once to a double.
-
-    The result does not depend on how rows are split over partitions or in
-    which order partial sums are merged.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    return F.sum(v.cast(EXACT_DECIMAL)).cast("double")
-
-
-def exact_mean(value: Column | str) -> Column:
-    """Mean of a double column from its exact sum; NULL when there are no values."""
-    v = F.col(value) if isinstance(value, str) else value
-    return exact_sum(v) / F.count(v)
-
-
 def count_global(df: DataFrame, name: str = "count") -> DataFrame:
     """One row with the number of rows; 0 for an empty input."""
     return df.agg(F.count(F.lit(1)).alias(name))

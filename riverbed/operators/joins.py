@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverbed.session import BROADCAST_BYTES
+
 
 def cogroup(inputs: Mapping[str, DataFrame], key: str, values: Mapping[str, str]) -> DataFrame:
     """Full outer co-grouping of any number of inputs in one shuffle.
@@ -41,14 +43,16 @@ def cogroup(inputs: Mapping[str, DataFrame], key: str, values: Mapping[str, str]
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored ``df`` for broadcast only when its content measures at most ``max_bytes``.
 
-    The check is a bounded count (it stops reading past ``max_rows + 1``);
-    beyond the bound the DataFrame is returned unmarked and joins shuffle.
+    Values are measured as text, plus 16 bytes each for their place in a hash
+    table. Beyond the bound the DataFrame is returned unmarked and joins
+    shuffle both sides.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in df.columns), F.lit(0).cast("bigint"))
+    size = df.agg(F.coalesce(F.sum(width), F.lit(0))).first()[0]
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def lookup_enrich(facts: DataFrame, lookup: DataFrame, key: str, value: str, name: str,
@@ -60,10 +64,8 @@ def lookup_enrich(facts: DataFrame, lookup: DataFrame, key: str, value: str, nam
     ``default``; a present key keeps its value even when that value is empty
     or NULL. An existing column called ``name`` is replaced.
 
-    No broadcast is forced: with adaptive execution Spark measures the
-    lookup after it is built and broadcasts it only when it is actually
-    small, and splits a hot key's partition when it has to shuffle. Pass a
-    DataFrame from ``bounded_broadcast`` to force the decision up front.
+    Pass a lookup from ``bounded_broadcast``: while it is small, the facts
+    are not shuffled. Otherwise Spark splits a hot key's partition.
     """
     lookup_key = lookup_key or key
     dim = lookup.select(

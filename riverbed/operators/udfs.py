@@ -2,8 +2,8 @@
 
 Built-in column expressions are preferred everywhere; these wrappers are for
 logic that only exists as Python. Each runs inside Spark tasks on Arrow
-batches (``pandas_udf``, ``mapInPandas``, ``applyInPandas``), never row by
-row through the driver.
+batches, whose values reach the user's code as plain Python objects: integers
+stay integers beside NULLs, and NULL is ``None``.
 """
 
 from __future__ import annotations
@@ -11,25 +11,24 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType, _parse_datatype_string
 
 
 def scalar_udf(fn: Callable[[Any], Any], return_type: DataType | str, vectorized: bool = False):
-    """Wrap a per-value function (or, with ``vectorized``, a Series function) as a pandas UDF.
-
-    The per-value form is called for every value of a batch; a NULL input is
-    passed as ``None``.
-    """
+    """Wrap a per-value function (or, with ``vectorized``, one from Series to Series) as a batched UDF."""
     if vectorized:
         return F.pandas_udf(fn, return_type)
+    kind = to_arrow_type(_parse_datatype_string(return_type) if isinstance(return_type, str) else return_type)
 
-    def apply(s: pd.Series) -> pd.Series:
-        return s.astype(object).where(s.notna(), None).map(fn)
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.array([fn(v) for v in values.to_pylist()], kind)
 
-    return F.pandas_udf(apply, return_type)
+    apply.__annotations__ = {"values": pa.Array, "return": pa.Array}
+    return F.arrow_udf(apply, return_type)
 
 
 def map_rows(df: DataFrame, column: str, fn: Callable[[Any], Any], name: str, return_type: DataType | str,
@@ -54,51 +53,61 @@ def generate(df: DataFrame, setup: Callable[[], Callable[[dict], Iterable[dict]]
     and yields dicts with the fields of ``schema``.
     """
     src = df.select(*columns) if columns else df
-    if isinstance(schema, str):
-        from pyspark.sql.types import _parse_datatype_string
-
-        schema = _parse_datatype_string(schema)
-    names = [f.name for f in schema.fields]
+    schema = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         emit = setup()
-        for pdf in batches:
-            out = []
-            for row in pdf.astype(object).where(pdf.notna(), None).to_dict("records"):
-                out.extend(emit(row))
-            yield pd.DataFrame(out, columns=names)
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([made for row in batch.to_pylist() for made in emit(row)], schema=arrow)
 
-    return src.mapInPandas(run, schema)
+    return src.mapInArrow(run, schema)
 
 
 def keyed_reduce(df: DataFrame, key: str, values: Sequence[str], fn: Callable[[tuple, tuple], tuple],
                  schema: StructType | str | None = None) -> DataFrame:
     """Reduce each key's values with an associative and commutative function.
 
-    Two phases: every task first reduces its own rows per key (a partial
-    reduce, like a combiner); the partial results are then hash-partitioned
-    by key and reduced again, partition by partition. A hot key therefore
-    reaches its final task as at most one partial value per input partition,
-    and no phase calls Python once per group. ``fn`` takes and returns
-    tuples shaped like ``values``; ``schema`` is ``key`` followed by them.
+    Two phases: tasks reduce each Arrow batch per key, like a combiner; the
+    partial results are hash-partitioned and sorted by key and folded run by
+    run. A hot key reaches its final task as one value per batch, and no task
+    holds more than a batch. ``fn`` takes and returns tuples shaped like
+    ``values``; ``schema`` is ``key`` followed by them.
     """
     src = df.select(key, *values)
-    columns = [key, *values]
-
-    def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
-        null_key = object()
-        for pdf in batches:
-            clean = pdf.astype(object).where(pdf.notna(), None)
-            for row in clean.itertuples(index=False, name=None):
-                k, v = row[0], tuple(row[1:])
-                slot = null_key if k is None else k
-                acc[slot] = v if slot not in acc else fn(acc[slot], v)
-        rows = [((None if k is null_key else k), *v) for k, v in acc.items()]
-        yield pd.DataFrame(rows, columns=columns)
-
-    partial = src.mapInPandas(reduce_partition, src.schema)
-    return partial.repartition(key).mapInPandas(reduce_partition, schema if schema is not None else src.schema)
+    final = schema if schema is not None else src.schema
+    final = _parse_datatype_string(final) if isinstance(final, str) else final
+    partial_arrow, final_arrow = to_arrow_schema(src.schema), to_arrow_schema(final)
+
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple[Any, tuple]]:
+        for key_value, *rest in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            yield key_value, tuple(rest)
+
+    def as_batch(reduced: list[tuple[Any, tuple]], arrow: pa.Schema) -> pa.RecordBatch:
+        columns = zip(*((k, *v) for k, v in reduced), strict=True) if reduced else [[]] * len(arrow)
+        return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[Any, tuple] = {}
+            for k, v in rows_of(batch):
+                found[k] = fn(found[k], v) if k in found else v
+            yield as_batch(list(found.items()), partial_arrow)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: list[tuple[Any, tuple]] = []  # the run that may go on in the next batch
+        for batch in batches:
+            done = []
+            for k, v in rows_of(batch):
+                if last and last[0][0] == k:
+                    last = [(k, fn(last[0][1], v))]
+                else:
+                    done += last
+                    last = [(k, v)]
+            yield as_batch(done, final_arrow)
+        yield as_batch(last, final_arrow)
+
+    return src.mapInArrow(combine, src.schema).repartition(key).sortWithinPartitions(key).mapInArrow(fold, final)
 
 
 def balanced_chunks(n: int, max_size: int) -> list[tuple[int, int]]:
@@ -129,20 +138,29 @@ def batched_call(df: DataFrame, columns: Sequence[str], call: Callable[[list[dic
     """
     keep = list(keep) if keep is not None else list(df.columns)
     src = df.select(*dict.fromkeys([*keep, *columns]))
-    out_schema = StructType(list(src.schema.fields)).add(name, return_type)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            records = pdf[list(columns)].astype(object).where(pdf[list(columns)].notna(), None).to_dict("records")
-            answers: list = []
-            for lo, hi in balanced_chunks(len(records), max_batch):
-                reply = list(call(records[lo:hi]))
-                if len(reply) != hi - lo:
-                    raise ValueError(f"batched call returned {len(reply)} answers for {hi - lo} rows")
-                answers.extend(reply)
-            yield pdf.assign(**{name: pd.Series(answers, index=pdf.index, dtype=object)})
-
-    return src.mapInPandas(run, out_schema)
+    out_schema = StructType(list(src.schema.fields)).add(name, _parse_datatype_string(return_type))
+
+    arrow = to_arrow_schema(out_schema)
+
+    def answered(rows: list[dict]) -> pa.RecordBatch:
+        reply = list(call([{c: r[c] for c in columns} for r in rows]))
+        if len(reply) != len(rows):
+            raise ValueError(f"batched call returned {len(reply)} answers for {len(rows)} rows")
+        return pa.RecordBatch.from_pylist([{**r, name: a} for r, a in zip(rows, reply, strict=True)], schema=arrow)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[dict] = []
+        for batch in batches:
+            waiting += batch.to_pylist()
+            sent = 0
+            while len(waiting) - sent >= max_batch + 2:  # so that the rest is never a single row
+                yield answered(waiting[sent: sent + max_batch])
+                sent += max_batch
+            waiting = waiting[sent:]
+        for lo, hi in balanced_chunks(len(waiting), max_batch):
+            yield answered(waiting[lo:hi])
+
+    return src.mapInArrow(run, out_schema)
 
 
 def accept_all(rows: list[dict]) -> list[bool]:

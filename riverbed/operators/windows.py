@@ -21,7 +21,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.aggregate import MAX_BUCKET_ROWS, key_struct, split_full_buckets
+from riverbed.operators.aggregate import key_struct
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -97,8 +97,7 @@ def windowed_aggregate(df: DataFrame, keys: str | Sequence[str], ts: str, size:
 
 
 def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timedelta | int,
-                      bucket: timedelta | int = timedelta(hours=1), collect: str | None = None,
-                      items: str = "items", max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+                      collect: str | None = None, items: str = "items") -> DataFrame:
     """One row per gap-based session: keys, ``session_start`` (first event),
     ``session_last`` (last event), ``event_count`` and, with ``collect``, the
     collected values ordered by time, then value (duplicates kept).
@@ -107,26 +106,23 @@ def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: ti
     ``gap`` after the previous row, so rows exactly one gap apart are in two
     sessions and rows one microsecond closer are in one. Rows with a NULL
     time are left out; NULL keys form one key of their own.
+
+    Two rows of a key in one stretch of time as long as the gap are always in
+    one session. So rows are first summed up per key and stretch, in every
+    task before the shuffle, and only these sums are put in order.
     """
     keys = _cols(keys)
-    gap_us, bucket_us = _micros(gap), _micros(bucket)
+    gap_us = _micros(gap)
     cols = [*keys, ts] + ([collect] if collect else [])
     d = (
         df.where(F.col(ts).isNotNull()).select(*cols)
         .withColumn("__k", key_struct(keys))
         .withColumn("__t", F.unix_micros(F.col(ts)))
-        .withColumn("__b", F.floor(F.col("__t") / F.lit(bucket_us)))
     )
-    d = split_full_buckets(d, ["__t"], max_bucket_rows)
-    in_bucket = Window.partitionBy("__k", "__b", "__s").orderBy("__t")
-    prev = F.lag("__t").over(in_bucket)
-    cut = F.when(prev.isNotNull() & (F.col("__t") - prev >= F.lit(gap_us)), F.col("__t"))
-    d = d.withColumn("__cut", cut).withColumn(
-        "__local", F.max("__cut").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     seg_aggs = [F.count(F.lit(1)).alias("__n"), F.min("__t").alias("__min"), F.max("__t").alias("__max")]
     if collect:
         seg_aggs.append(F.collect_list(F.struct(F.col(ts).alias("t"), F.col(collect).alias("v"))).alias("__items"))
-    segments = d.groupBy("__k", "__b", "__s", "__local").agg(*seg_aggs)
+    segments = d.groupBy("__k", F.floor(F.col("__t") / F.lit(gap_us)).alias("__b")).agg(*seg_aggs)
     per_key = Window.partitionBy("__k").orderBy("__min")
     prev_max = F.lag("__max").over(per_key)
     opens = F.when(prev_max.isNull() | (F.col("__min") - prev_max >= F.lit(gap_us)), F.col("__min"))
@@ -147,12 +143,11 @@ def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: ti
     return out.select(*result)
 
 
-def session_counts(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timedelta | int,
-                   bucket: timedelta | int = timedelta(hours=1), max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+def session_counts(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timedelta | int) -> DataFrame:
     """Session windows per key: start = first event, end = last event + gap."""
     keys = _cols(keys)
     gap_us = _micros(gap)
-    return session_summaries(df, keys, ts, gap, bucket, max_bucket_rows=max_bucket_rows).select(
+    return session_summaries(df, keys, ts, gap).select(
         *keys,
         F.col("session_start").alias("window_start"),
         F.timestamp_micros(F.unix_micros("session_last") + F.lit(gap_us)).alias("window_end"),

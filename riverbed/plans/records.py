@@ -23,8 +23,8 @@ from riverbed.functions.records import (
     json_string_field,
     number_from_text,
 )
-from riverbed.operators.aggregate import exact_sum, latest_per_key
-from riverbed.operators.joins import lookup_enrich
+from riverbed.operators.aggregate import latest_per_key
+from riverbed.operators.joins import bounded_broadcast, lookup_enrich
 from riverbed.operators.metrics import counter, metrics_row, observed
 from riverbed.operators.routing import json_records
 from riverbed.operators.udfs import accept_all, batched_call
@@ -105,7 +105,7 @@ def category_revenue_per_hour(lines: DataFrame) -> DataFrame:
     orders = completed_orders(parse_shop_events(lines, keep=("received_at",)), keep=("received_at",))
     return windowed_aggregate(
         orders.where(F.col("order_total").isNotNull()), "product_category", "received_at", 3600,
-        [F.count(F.lit(1)).alias("orders"), exact_sum("order_total").alias("revenue")],
+        [F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("revenue")],
     )
 
 
@@ -199,9 +199,14 @@ def product_lookup(feed_lines: DataFrame) -> DataFrame:
     return latest_product_versions(feed_lines).select("product_id", "category")
 
 
+def stored_lookup(feed_lines: DataFrame) -> DataFrame:
+    """The product lookup, built once in the checkpoint folder and broadcast if it measures small."""
+    return bounded_broadcast(product_lookup(feed_lines).checkpoint())
+
+
 def order_category_enrich(orders: DataFrame, feed_lines: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Every order with the category of its product, UNKNOWN when unlisted or NULL."""
-    lookup = lookup if lookup is not None else product_lookup(feed_lines)
+    lookup = lookup if lookup is not None else stored_lookup(feed_lines)
     enriched = lookup_enrich(orders.select("order_id", "product_id", "user_id", "amount"), lookup, "product_id",
                              "category", "product_category", default=UNKNOWN)
     return enriched.select("order_id", "product_id", "user_id", "amount", "product_category")
@@ -405,7 +410,7 @@ def order_revenue_per_category(orders: DataFrame, feed_lines: DataFrame) -> Data
     enriched = order_category_enrich(orders, feed_lines)
     return enriched.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.coalesce(exact_sum("amount"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"),
     )
 
 

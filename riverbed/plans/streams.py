@@ -27,8 +27,6 @@ from riverbed.functions.format import key_value_line, window_count_label
 from riverbed.functions.payloads import is_utf8, utf8_bytes, utf8_text
 from riverbed.functions.records import number_from_text
 from riverbed.functions.text import tokenize_whitespace, upper_text
-from riverbed.operators.aggregate import exact_mean
-from riverbed.operators.joins import bounded_broadcast
 from riverbed.operators.metrics import counter, metrics_row
 from riverbed.operators.routing import flat_map
 from riverbed.operators.windows import event_time_from_millis, window_column, windowed_aggregate, windowed_counts
@@ -409,7 +407,7 @@ def sensor_mean_stream(messages: DataFrame, size: timedelta = timedelta(minutes=
     timed = messages.withWatermark("publish_time", "0 seconds").where(F.col("topic") == "sensor-readings")
     reading = number_from_text(utf8_text("data"), finite=True)
     counted = windowed_aggregate(timed.select("publish_time", reading.alias("reading")), [], "publish_time", size,
-                                 [F.count("reading").alias("readings"), exact_mean("reading").alias("mean_reading")])
+                                 [F.count("reading").alias("readings"), F.avg("reading").alias("mean_reading")])
     return counted.where(F.col("readings") > 0)
 
 
@@ -463,7 +461,7 @@ def sensor_readings(messages: DataFrame) -> DataFrame:
 def stream_sensor_mean(messages: DataFrame) -> DataFrame:
     """Mean reading per 5-minute window of message time over all sensors."""
     return windowed_aggregate(sensor_readings(messages), [], "publish_time", timedelta(minutes=5),
-                              [F.count(F.lit(1)).alias("readings"), exact_mean("reading").alias("mean_reading")])
+                              [F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("mean_reading")])
 
 
 @job
@@ -597,30 +595,16 @@ def stream_dead_letters_query(spark: SparkSession, root: str) -> DataFrame:
 
 def start_order_enrich(orders: DataFrame, lookup: DataFrame, output: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Stream-static lookup; ``lookup`` should be materialised once (see ``materialised_lookup``)."""
+    """Stream-static lookup; ``lookup`` should be materialised once (see ``records.stored_lookup``)."""
     enriched = record_jobs.order_category_enrich(orders, None, lookup=lookup)
     return runner.start(enriched, checkpoint, foreach_batch=runner.batch_writer(output), trigger=trigger)
 
 
-LOOKUP_BROADCAST_ROWS = 5_000_000
-
-
-def materialised_lookup(spark: SparkSession, feed_lines: DataFrame, broadcast_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Build the product lookup once and cut its lineage into the checkpoint folder,
-    so micro-batches read the finished table instead of re-parsing the feed.
-
-    Micro-batches are not re-planned adaptively, so the broadcast decision is
-    made here: the lookup is broadcast only when its row count, read from the
-    finished table, is at most ``broadcast_rows``; beyond that the join shuffles.
-    """
-    return bounded_broadcast(record_jobs.product_lookup(feed_lines).checkpoint(eager=True), broadcast_rows)
-
-
 @job
 def stream_order_enrich_query(spark: SparkSession, root: str) -> DataFrame:
     """Orders enriched on a stream from a product lookup built once from the feed."""
     out, ckpt = _stream_run(spark, "order-enrich")
-    lookup = materialised_lookup(spark, read_table(spark, root, "product_feed_lines", ["file_path", "line_no", "line"]))
+    lookup = record_jobs.stored_lookup(read_table(spark, root, "product_feed_lines", ["file_path", "line_no", "line"]))
     source = runner.table_stream(spark, root, "shop_orders", ["order_id", "product_id", "user_id", "amount"])
     start_order_enrich(source, lookup, out, ckpt, trigger={"availableNow": True}).awaitTermination()
     return runner.read_batches(spark, out).select("order_id", "product_id", "user_id", "amount", "product_category")

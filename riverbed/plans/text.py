@@ -298,7 +298,7 @@ def log_errors_per_minute(lines: DataFrame) -> DataFrame:
     """Error lines per host and one-minute window of the time written at the start of the line."""
     first = F.regexp_extract(F.col("line"), r"^[\p{IsWhite_Space}\x1c-\x1f]*([^\p{IsWhite_Space}\x1c-\x1f]+)", 1)
     stamped = lines.select(
-        F.element_at(F.split("file_path", "/", -1), 2).alias("host"),
+        F.get(F.split("file_path", "/", -1), 1).alias("host"),
         F.when(F.regexp_like(first, F.lit(ISO_INSTANT_PATTERN)), first.try_cast("timestamp")).alias("ts"),
         F.col("line").contains(ERROR_MARKER).alias("is_error"),
     )

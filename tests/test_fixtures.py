@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from riverbed.functions import records as record_functions
 from riverbed.operators import aggregate, joins, routing, udfs, windows
 from riverbed.plans import keyed, records, text
 from riverbed.plans import windows as window_jobs
@@ -92,15 +93,15 @@ def test_line_length_metrics_empty_and_observed(spark, scratch):
 
 
 def test_group_values_and_cogroup(spark):
-    sales = spark.createDataFrame([("apple", 3), ("banana", 4), ("apple", 5), ("banana", 2), ("orange", 7),
-                                   ("apple", None), (None, 1)], "k string, v int")
+    sales = spark.createDataFrame([("rope", 11), ("tar", 6), ("rope", 12), ("tar", 1), ("sail", 30),
+                                   ("rope", None), (None, 9)], "k string, v int")
     got = {r.k: r.vs for r in aggregate.group_values(sales, "k", "v", "vs").collect()}
-    assert got == {"apple": [None, 3, 5], "banana": [2, 4], "orange": [7], None: [1]}
-    ages = spark.createDataFrame([("Alice", 25), ("Bob", 30), (None, 1)], "name string, age int")
-    cities = spark.createDataFrame([("Alice", "NY"), ("Charles", "LA"), (None, None)], "name string, city string")
+    assert got == {"rope": [None, 11, 12], "tar": [1, 6], "sail": [30], None: [9]}
+    ages = spark.createDataFrame([("Ines", 61), ("Tarek", 44), (None, 1)], "name string, age int")
+    cities = spark.createDataFrame([("Ines", "Porto"), ("Wilma", "Graz"), (None, None)], "name string, city string")
     co = {r.name: (r.ages, r.cities) for r in joins.cogroup({"ages": ages, "cities": cities}, "name",
                                                              {"ages": "age", "cities": "city"}).collect()}
-    assert co == {"Alice": ([25], ["NY"]), "Bob": ([30], []), "Charles": ([], ["LA"]), None: ([1], [None])}
+    assert co == {"Ines": ([61], ["Porto"]), "Tarek": ([44], []), "Wilma": ([], ["Graz"]), None: ([1], [None])}
 
 
 def test_sum_global_without_default(spark):
@@ -129,16 +130,16 @@ def test_running_count_across_many_buckets(spark):
 
 
 def test_json_dead_letters_cases(spark):
-    # Made-up record bodies covering the parse edge cases.
-    bodies = ['{"id":"1","payload":"ok"}', '{"id":2,"payload":"also_ok"}', '{"id":"3", "payl', "not json",
+    # Invented for this test: one body for each way to be a record, or not to be one.
+    bodies = ['{"id":"q-17","payload":"valve shut"}', '{"id":90,"payload":"pump idle"}', '{"id":"q-18", "pa', "gauge offline",
               "{}", "{'id':'1'}", '{"id":"1"} x', '{"id":{"a":1}}', '{"id":"1","id":"2"}', "null", "5", "[]",
               '[{"id":"1"}]', '{id:"1"}', "", None]
     df = spark.createDataFrame(list(enumerate(bodies)), "line_id long, body string")
     got = {r.line_id: (r.route, r.id, r.payload, r.raw) for r in records.json_dead_letters(df).collect()}
-    assert got[0] == ("good", "1", "ok", None)
-    assert got[1] == ("good", "2", "also_ok", None)
+    assert got[0] == ("good", "q-17", "valve shut", None)
+    assert got[1] == ("good", "90", "pump idle", None)
     assert got[2][0] == "dead" and got[2][3] == bodies[2]
-    assert got[3] == ("dead", None, None, "not json")
+    assert got[3] == ("dead", None, None, "gauge offline")
     assert got[4] == ("good", None, None, None)
     assert got[5][:2] == ("good", "1") and got[6][:2] == ("good", "1")
     assert got[7] == ("good", '{"a":1}', None, None)
@@ -151,49 +152,48 @@ def test_json_dead_letters_cases(spark):
 
 
 def test_completed_orders_strict_json(spark):
-    # Made-up shop event lines.
-    lines = ['{"event_type": "PAGE_VIEW", "product_category": "Shoes", "order_total": 0}',
-             '{"event_type": "ORDER_COMPLETED", "product_category": "Electronics", "order_total": 1500}',
-             '  {"event_type": "ORDER_COMPLETED", "product_category": "Books", "order_total": 45.5}  ',
+    # Invented for this test: event lines that are one JSON object, and lines that are nearly one.
+    lines = ['{"order_total": 3, "event_type": "SEARCH", "product_category": "Kites"}',
+             '{"order_total": 82, "event_type": "ORDER_COMPLETED", "product_category": "Lamps"}',
+             '  {"order_total": 7.25, "event_type": "ORDER_COMPLETED", "product_category": "Seeds"}  ',
              '{"event_type": "ORDER_COMPLETED", "product_category": 7, "order_total": "12"}',
              '{"event_type": "order_completed", "product_category": "Books", "order_total": 1}',
              '{"event_type": "ORDER_COMPLETED", "product_category": "X", "order_total": 1} trailing',
              '{"event_type": "ORDER_COMPLETED", "product_category": "X", "order_total": 1},{}',
-             "{'event_type': 'ORDER_COMPLETED'}", '{"event_type": "ORDER_COMPLETED", "note": {"a": [1, 2]}}',
+             '{"event_type": "ORDER_COMPLETED", "order_total": 1}] x}', "{'event_type': 'ORDER_COMPLETED'}", '{"event_type": "ORDER_COMPLETED", "note": {"a": [1, 2]}}',
              "null", "[]", "", "{", '{"event_type": "ORDER_COMPLETED", "order_total": NaN}',
              '{"event_type": "ORDER_COMPLETED", "product_category": "A", "product_category": "B", "order_total": 2}']
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     got = bag(records.completed_orders(records.parse_shop_events(df)))
-    assert got == [(1, "Electronics", 1500.0), (2, "Books", 45.5), (3, None, None), (8, None, None), (14, "B", 2.0)]
+    assert got == [(1, "Lamps", 82.0), (2, "Seeds", 7.25), (3, None, None), (9, None, None), (15, "B", 2.0)]
 
 
 def test_product_feed_and_enrich(spark):
     feed = spark.createDataFrame(
-        [("a", 1, "product_id,category,updated_at"), ("a", 2, "P123,Electronics,2026-01-10T08:15:00Z"),
-         ("a", 3, " P123 , Electronics ,\t2026-01-11T09:00:00Z "), ("a", 4, "P456,Home,2026-01-09T10:00:00Z"),
+        [("a", 1, "product_id,category,updated_at"), ("a", 2, "K71,Lamps,2026-01-04T21:40:00Z"),
+         ("a", 3, " K71 , Lamps ,\t2026-01-05T06:30:00Z "), ("a", 4, "K72,Seeds,2026-01-02T17:05:00Z"),
          ("a", 5, "product_id,category,updated_at"), ("a", 6, "P789,B,2026-01-09T10:00:00+02:00"),
          ("a", 7, "P789,A,2026-01-09T08:00:00Z"), ("a", 8, "P000,Books,yesterday"), ("a", 9, "P001,Toys"),
          ("a", 10, ""), ("a", 11, "P002,,2026-01-09T10:00:00.250Z,extra"), ("a", 12, "P003,C,2026-01-09T10:00:00")],
         "file_path string, line_no long, line string")
     latest = {r.product_id: (r.category, r.updated_at) for r in records.latest_product_versions(feed).collect()}
-    assert latest["P123"] == ("Electronics", datetime(2026, 1, 11, 9, 0))
-    assert int(latest["P123"][1].replace(tzinfo=UTC).timestamp()) == 1768122000
+    assert latest["K71"] == ("Lamps", datetime(2026, 1, 5, 6, 30))
+    assert int(latest["K71"][1].replace(tzinfo=UTC).timestamp()) == 1767594600
     assert latest["P789"][0] == "B"
     assert latest["P002"] == ("", datetime(2026, 1, 9, 10, 0, 0, 250000))
-    assert set(latest) == {"P123", "P456", "P789", "P002", "P003"}
+    assert set(latest) == {"K71", "K72", "P789", "P002", "P003"}
     bad = {r.line_no for r in records.bad_feed_lines(records.parse_product_feed(feed)).collect()}
     assert bad == {8, 9, 10}
     orders = spark.createDataFrame(
-        [("O1001", "P123", "U001", 1500.0), ("O1002", "P456", "U002", 2300.0), ("O1003", "P999", "U003", 799.0),
-         ("O1004", None, "U004", None), ("O1005", "p123", None, 1.0), ("O1006", "P002", "U1", 2.0)],
+        [("A", "K71", "ines", 8.5), ("B", "K72", "tarek", 19.0), ("C", "K99", "wilma", 4.0),
+         ("D", None, "ines", None), ("E", "k71", None, 1.0), ("F", "P002", "tarek", 2.0)],
         "order_id string, product_id string, user_id string, amount double")
     got = {r.order_id: r.product_category for r in records.order_category_enrich(orders, feed).collect()}
-    assert got == {"O1001": "Electronics", "O1002": "Home", "O1003": "UNKNOWN", "O1004": "UNKNOWN",
-                   "O1005": "UNKNOWN", "O1006": ""}
+    assert got == {"A": "Lamps", "B": "Seeds", "C": "UNKNOWN", "D": "UNKNOWN", "E": "UNKNOWN", "F": ""}
 
 
 def test_order_counters(spark):
-    orders = spark.createDataFrame([(50.0,), (2500.0,), (1200.0,), (1000.0,), (None,)], "amount double")
+    orders = spark.createDataFrame([(3.5,), (1000.01,), (8800.0,), (1000.0,), (None,)], "amount double")
     assert bag(records.order_counters(orders)) == [(5, 2)]
     passed, obs = records.counted_orders(orders)
     assert passed.count() == 5 and obs.get == {"orders_processed": 5, "large_orders": 2}
@@ -285,8 +285,7 @@ def test_dead_letter_split_and_routes(spark):
     assert bag(even) == [(2,)] and bag(odd) == [(-3,), (1,), (3,)]
 
 
-@pytest.mark.parametrize("max_bucket_rows", [2_000_000, 50])
-def test_bucketed_sessions_equal_builtin_session_window(spark, max_bucket_rows):
+def test_bucketed_sessions_equal_builtin_session_window(spark):
     # Generated rows: one key holds a third of them; times spread over ten days.
     n = 60_000
     rows = spark.range(n).select(
@@ -294,7 +293,7 @@ def test_bucketed_sessions_equal_builtin_session_window(spark, max_bucket_rows):
         .alias("user_id"),
         F.timestamp_micros(F.lit(1_770_000_000_000_000) + (F.hash(F.col("id") * 7) % (10 * 86400)).cast("long") * 1_000_000)
         .alias("t"))
-    ours = windows.session_counts(rows, "user_id", "t", 1800, max_bucket_rows=max_bucket_rows).select(
+    ours = windows.session_counts(rows, "user_id", "t", 1800).select(
         "user_id", "window_start", "event_count")
     builtin = rows.groupBy("user_id", F.session_window("t", "1799999999 microseconds").alias("s")).agg(
         F.min("t").alias("window_start"), F.count(F.lit(1)).alias("event_count")).drop("s")
@@ -371,5 +370,35 @@ def test_full_bucket_at_one_instant_is_split(spark):
     got = sorted(r.running_count for r in counted.where("user_id = 'hot'").collect())
     assert got == list(range(1, 3001))
     sessions = windows.session_counts(burst.select("user_id", F.timestamp_millis("timestamp_millis").alias("t")),
-                                      "user_id", "t", 1800, max_bucket_rows=500)
+                                      "user_id", "t", 1800)
     assert [r.event_count for r in sessions.collect()] == [3000]
+
+
+def test_user_functions_get_integers_beside_null(spark):
+    large = 2**53 + 1
+    rows = spark.createDataFrame([("a", large), ("a", None), ("b", 1)], "k string, v long")
+    kinds = udfs.map_rows(rows, "v", lambda v: type(v).__name__, "kind", "string")
+    assert {tuple(r) for r in kinds.select("v", "kind").collect()} == {(large, "int"), (None, "NoneType"), (1, "int")}
+    most = udfs.keyed_reduce(rows, "k", ["v"], lambda a, b: max(a, b, key=lambda x: -1 if x[0] is None else x[0]))
+    assert bag(most) == [("a", large), ("b", 1)]
+
+
+def test_batches_never_hold_a_single_row(spark):
+    # 10,001 rows in one task reach it as one Arrow batch of 10,000 rows and one of a single row.
+    rows = spark.range(10_001).coalesce(1)
+    sizes = udfs.batched_call(rows, ["id"], lambda batch: [len(batch)] * len(batch), "size", "int")
+    assert {r[0] for r in sizes.select("size").distinct().collect()} <= set(range(2, 51)) and sizes.count() == 10_001
+
+
+def test_means_of_very_small_and_large_values(spark):
+    rows = spark.createDataFrame([("1e-12",), ("3e-12",), ("1e400",)], "t string")
+    assert rows.select(F.avg(record_functions.number_from_text("t", finite=True))).first()[0] == pytest.approx(2e-12, rel=1e-9)
+
+
+def test_small_lookup_leaves_orders_where_they_are(spark):
+    orders = spark.range(1000).select(F.col("id").cast("string").alias("order_id"), F.concat(F.lit("K"), F.col("id") % 3).alias("product_id"),
+                                      F.lit("u").alias("user_id"), F.lit(1.0).alias("amount"))
+    feed = spark.createDataFrame([("f", 1, "K1,Lamps,2026-01-04T21:40:00Z")], "file_path string, line_no long, line string")
+    enriched = records.order_category_enrich(orders, feed)
+    plan = enriched._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

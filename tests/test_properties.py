@@ -76,7 +76,7 @@ def test_sessions_equal_gaps_and_islands(spark, points):
     base = datetime(2026, 2, 1)
     df = spark.createDataFrame([(k, base + timedelta(seconds=s)) for k, s in points], "k string, t timestamp")
     got = sorted((r.k, (r.window_start - base).total_seconds(), r.event_count)
-                 for r in windows.session_counts(df, "k", "t", 1800, bucket=3600, max_bucket_rows=5).collect())
+                 for r in windows.session_counts(df, "k", "t", 1800).collect())
     assert got == python_sessions([(k, float(s)) for k, s in points], 1800)
 
 
