@@ -110,68 +110,35 @@ def key_struct(keys: Sequence[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
 
-# Buckets holding more rows than this are split further (see split_full_buckets).
-MAX_BUCKET_ROWS = 2_000_000
-
-
-def split_full_buckets(d: DataFrame, order: Sequence[str], max_rows: int = MAX_BUCKET_ROWS,
-                       partitions: int | None = None) -> DataFrame:
-    """Add a sub-bucket ``__s`` so that no (``__k``, ``__b``, ``__s``) group is much larger than ``max_rows``.
-
-    Rows of ordinary buckets get ``__s = 0``. Rows of buckets with more than
-    ``max_rows`` rows are range-partitioned on (key, bucket, ``order``); the
-    range partition, a contiguous slice of the order whose size Spark balances
-    by sampling, becomes the sub-bucket. Sub-buckets therefore follow the
-    order within a bucket, even when a burst of rows shares one instant. The
-    table of full buckets has at most rows / ``max_rows`` entries.
-
-    Whether any bucket is full is checked first (one pass over the bucket
-    counts). Only then are the full buckets' rows split, and they are
-    checkpointed right away: the sampled range bounds must be the same for
-    every later use of the rows, and a recomputation could sample
-    differently.
-    """
-    counts = d.groupBy("__k", "__b").agg(F.count(F.lit(1)).alias("__rows"))
-    full = counts.where(F.col("__rows") > F.lit(max_rows)).select("__k", "__b", F.lit(True).alias("__full"))
-    if full.limit(1).count() == 0:
-        return d.withColumn("__s", F.lit(0))
-    flagged = d.join(full, ["__k", "__b"], "left")
-    ordinary = flagged.where(F.col("__full").isNull()).withColumn("__s", F.lit(0))
-    n = partitions or int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = (
-        flagged.where(F.col("__full"))
-        .repartitionByRange(n, "__k", "__b", *order)
-        .withColumn("__s", F.spark_partition_id() + 1)
-        .checkpoint(eager=True)
-    )
-    return ordinary.unionByName(hot).drop("__full")
-
-
 def running_count(df: DataFrame, keys: str | Sequence[str], order: Sequence[str], bucket: Column,
-                  name: str = "running_count", weight: str | None = None,
-                  max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+                  name: str = "running_count", weight: str | None = None) -> DataFrame:
     """Attach 1, 2, ... n to each key's rows in ``order``, spread over time buckets.
 
     ``bucket`` must be non-decreasing in ``order`` (for example the hour of
-    the first ordering column). Rows are counted per (key, bucket); a small
-    per-key window over those counts gives each bucket its offset, and the
-    rows of a bucket are numbered on their own. Only one bucket of one key
-    is ever sorted in a single task, and the rows are shuffled once: the
-    join and the numbering share the (key, bucket) partitioning. With
-    ``weight`` the result is the running sum of that column instead (NULL
-    counts as 0).
+    the first ordering column). Rows are summed per (key, bucket); a small
+    per-key window over those sums gives each bucket its offset, and the rows
+    of a bucket are numbered on their own. With ``weight`` the result is the
+    running sum of that column instead (NULL counts as 0).
+
+    Equal rows travel as one row with their number and are spread out again
+    at the end, so a burst of copies is not sorted in one task. They are
+    gathered per input partition, which bounds how many one row stands for.
+    Different rows of one key and bucket are sorted together, on disk if need be.
     """
     keys = _cols(keys)
-    d = df.withColumn("__k", key_struct(keys)).withColumn("__b", bucket)
     amount = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
-    d = split_full_buckets(d.withColumn("__w", amount), order, max_bucket_rows)
-    counts = d.groupBy("__k", "__b", "__s").agg(F.sum("__w").alias("__n"))
-    before = Window.partitionBy("__k").orderBy("__b", "__s").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__k", "__b", "__s", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    joined = d.join(offsets, ["__k", "__b", "__s"])
-    within = Window.partitionBy("__k", "__b", "__s").orderBy(*order)
-    if weight is None:
-        running = (F.row_number().over(within) + F.col("__off")).cast("bigint")
-    else:
-        running = F.sum("__w").over(within.rowsBetween(Window.unboundedPreceding, 0)) + F.col("__off")
-    return joined.withColumn(name, running).drop("__k", "__b", "__s", "__off", "__w")
+    d = (
+        df.withColumn("__part", F.spark_partition_id())
+        .groupBy(*df.columns, "__part").agg(F.count(F.lit(1)).alias("__copies"))
+        .withColumn("__k", key_struct(keys)).withColumn("__b", bucket).withColumn("__w", amount)
+    )
+    total = F.sum(F.col("__w") * F.col("__copies"))
+    before = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = d.groupBy("__k", "__b").agg(total.alias("__n")).select(
+        "__k", "__b", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    earlier = Window.partitionBy("__k", "__b").orderBy(*order, "__part").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(total.over(earlier), F.lit(0)) + F.col("__off")
+    numbered = d.join(offsets, ["__k", "__b"]).withColumn("__start", start)
+    copies = numbered.select(*df.columns, "__start", "__w", F.explode(F.sequence(F.lit(1).cast("bigint"), "__copies")).alias("__i"))
+    running = F.col("__start") + F.col("__w") * F.col("__i")
+    return copies.select(*[c for c in df.columns if c != name], (running.cast("bigint") if weight is None else running).alias(name))

@@ -4,13 +4,11 @@ Tumbling and sliding windows are Spark's ``window`` grouping expression
 (epoch-aligned, half-open), so they aggregate partially before the shuffle.
 
 Sessions are computed without sending a key's rows to one task. A row starts
-a session when it is at least one gap after the previous row of its key.
-Rows are shuffled once, by (key, time bucket), and cut into segments at the
-gaps found inside each bucket (a bucket holding too many rows is first split
-into contiguous ranges of time); segments are summarised (count, first and
-last time, optional values) and only the segment summaries are stitched
-across bucket boundaries. Starts are at least one gap apart, so a key has at
-most (buckets + span / gap) segments, however many rows it holds.
+a session when it is at least one gap after the previous row of its key, so
+rows of a key within one stretch of time no longer than the gap are always in
+one session. Rows are summed up per key and stretch (count, first and last
+time, optional values) before the shuffle, and only these sums are put in
+order: a key has at most one per stretch, however many rows it holds.
 """
 
 from __future__ import annotations
@@ -96,6 +94,19 @@ def windowed_aggregate(df: DataFrame, keys: str | Sequence[str], ts: str, size:
     return out.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *rest)
 
 
+def session_start_of(segments: DataFrame, key: str, first: str, last: str, gap_us: int, name: str) -> DataFrame:
+    """Add the start of the session that each segment of a key belongs to.
+
+    A segment sums up rows of one session: ``first`` and ``last`` are their
+    times in microseconds. Segments of a key do not overlap.
+    """
+    per_key = Window.partitionBy(key).orderBy(first)
+    previous = F.lag(last).over(per_key)
+    opens = F.when(previous.isNull() | (F.col(first) - previous >= F.lit(gap_us)), F.col(first))
+    return segments.withColumn("__open", opens).withColumn(
+        name, F.max("__open").over(per_key.rowsBetween(Window.unboundedPreceding, 0))).drop("__open")
+
+
 def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timedelta | int,
                       collect: str | None = None, items: str = "items") -> DataFrame:
     """One row per gap-based session: keys, ``session_start`` (first event),
@@ -123,11 +134,7 @@ def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: ti
     if collect:
         seg_aggs.append(F.collect_list(F.struct(F.col(ts).alias("t"), F.col(collect).alias("v"))).alias("__items"))
     segments = d.groupBy("__k", F.floor(F.col("__t") / F.lit(gap_us)).alias("__b")).agg(*seg_aggs)
-    per_key = Window.partitionBy("__k").orderBy("__min")
-    prev_max = F.lag("__max").over(per_key)
-    opens = F.when(prev_max.isNull() | (F.col("__min") - prev_max >= F.lit(gap_us)), F.col("__min"))
-    segments = segments.withColumn("__open", opens).withColumn(
-        "__start", F.max("__open").over(per_key.rowsBetween(Window.unboundedPreceding, 0)))
+    segments = session_start_of(segments, "__k", "__min", "__max", gap_us, "__start")
     final_aggs = [F.sum("__n").cast("bigint").alias("event_count"), F.max("__max").alias("__last")]
     if collect:
         final_aggs.append(F.flatten(F.collect_list("__items")).alias("__all"))

@@ -78,7 +78,7 @@ USER_WINDOW_LATENESS = timedelta(minutes=5)
 
 def late_row_audit(events: DataFrame, size: timedelta = USER_WINDOW, lateness: timedelta = USER_WINDOW_LATENESS) -> DataFrame:
     """Rows a windowed stream drops as too late, with the watermark that dropped them."""
-    marked = split_late_windowed(user_events_timed(events), "ingest_time", "event_time", size, lateness)
+    marked = split_late_windowed(user_events_timed(events), "ingest_time", "event_time", size, lateness, late_watermarks=True)
     return marked.where("late").select("event_id", "user_id", "event_time", "ingest_time", "window_start", "watermark")
 
 

@@ -2,16 +2,16 @@
 click sessions, inactivity bursts and windowed word counts.
 
 Windows are epoch-aligned and half-open. Sessions split on gaps of at least
-the given length and are computed per (key, hour) bucket (see
-``riverbed.operators.windows.session_summaries``), so a crawler with a huge
-share of the clicks is spread over many tasks.
+the given length and are put together from sums per key and stretch of time
+(see ``riverbed.operators.windows.session_summaries``), so a crawler with a
+huge share of the clicks is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.format import session_line
@@ -22,6 +22,7 @@ from riverbed.operators.windows import (
     assign_event_time,
     event_time_from_millis,
     session_counts,
+    session_start_of,
     session_summaries,
     windowed_counts,
 )
@@ -84,31 +85,35 @@ def user_session_counts(events: DataFrame, gap: timedelta = SESSION_GAP) -> Data
 def user_window_counts_fan_out(events: DataFrame) -> DataFrame:
     """Tumbling, sliding and session counts of one input, told apart by ``window_kind``.
 
-    Tumbling and sliding windows come from a single aggregation: each row is
-    expanded to its one tumbling and two sliding windows and counted once.
+    The input is read once and summed up per user and five minutes. Each sum
+    then counts in one tumbling window, two sliding windows and one session.
     """
-    timed = user_events_with_time(events)
-    t_us, s_us, e_us = (int(d / timedelta(microseconds=1)) for d in (TUMBLING, SLIDING_SIZE, SLIDING_EVERY))
+    t_us, s_us, e_us, gap_us = (d // timedelta(microseconds=1) for d in (TUMBLING, SLIDING_SIZE, SLIDING_EVERY, SESSION_GAP))
     us = F.unix_micros("event_time")
-    t_start = us - F.pmod(us, F.lit(t_us))
-    s_last = us - F.pmod(us, F.lit(e_us))
-    windows = F.array(
-        F.struct(F.lit("tumbling").alias("kind"), t_start.alias("start"), (t_start + t_us).alias("end")),
-        F.struct(F.lit("sliding").alias("kind"), (s_last - e_us).alias("start"), (s_last - e_us + s_us).alias("end")),
-        F.struct(F.lit("sliding").alias("kind"), s_last.alias("start"), (s_last + s_us).alias("end")),
+    sums = (
+        user_events_with_time(events).where(F.col("event_time").isNotNull())
+        .groupBy("user_id", (us - F.pmod(us, F.lit(t_us))).alias("at"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(us).alias("first"), F.max(us).alias("last"))
     )
-    fixed = (
-        timed.where(F.col("event_time").isNotNull())
-        .select("user_id", F.explode(windows).alias("w"))
-        .groupBy(F.col("w.kind").alias("window_kind"), "user_id", F.col("w.start").alias("s"), F.col("w.end").alias("e"))
-        .agg(F.count(F.lit(1)).alias("event_count"))
-        .select("window_kind", "user_id", F.timestamp_micros("s").alias("window_start"),
-                F.timestamp_micros("e").alias("window_end"), "event_count")
+    sums = session_start_of(sums, "user_id", "first", "last", gap_us, "session")
+
+    def window(kind: str, start: Column, end: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"))
+
+    at = F.col("at")
+    windows = F.array(
+        window("tumbling", at, at + t_us),
+        window("sliding", at - e_us, at - e_us + s_us),
+        window("sliding", at, at + s_us),
+        window("session", F.col("session"), F.col("last") + gap_us),
     )
-    sessions = session_counts(timed, "user_id", "event_time", SESSION_GAP).select(
-        F.lit("session").alias("window_kind"), "user_id", "window_start", "window_end", "event_count"
+    return (
+        sums.select("user_id", "n", F.explode(windows).alias("w"))
+        .groupBy(F.col("w.kind").alias("window_kind"), "user_id", F.col("w.start").alias("start"))
+        .agg(F.max("w.end").alias("end"), F.sum("n").alias("event_count"))
+        .select("window_kind", "user_id", F.timestamp_micros("start").alias("window_start"),
+                F.timestamp_micros("end").alias("window_end"), "event_count")
     )
-    return fixed.unionByName(sessions)
 
 
 def run_user_window_counts_fan_out(events: DataFrame, output: str) -> None:

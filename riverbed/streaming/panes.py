@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from riverbed.streaming.replay import DEFAULT_BUCKET, _micros, arrival_marks, split_late_windowed
+from riverbed.streaming.replay import DEFAULT_BUCKET, _micros, arrival_marks, arrival_watermark, is_late, window_start
+
 
 def window_close_times(marks: DataFrame, arrival: str, size: timedelta) -> DataFrame:
     """For each window end, the arrival time at which the watermark first reaches it.
@@ -65,9 +66,10 @@ def labelled_panes(df: DataFrame, key: str, arrival: str, event_time: str, size:
     size_us, delay_us = _micros(size), _micros(early_delay)
     rows = df.where(F.col(event_time).isNotNull()).select(key, arrival, event_time)
     marks = arrival_marks(rows, arrival, event_time, bucket)
-    marked = split_late_windowed(rows, arrival, event_time, size, lateness, bucket=bucket, marks=marks)
+    marked = arrival_watermark(rows, arrival, event_time, marks=marks).withColumn("window_start", window_start(F.col(event_time), size))
     marked = marked.withColumn("window_end", F.timestamp_micros(F.unix_micros("window_start") + F.lit(size_us)))
-    counted = marked.where(~F.col("late")).join(window_close_times(marks, arrival, size), "window_end", "left")
+    closes = F.timestamp_micros(F.unix_micros("window_end") + F.lit(_micros(lateness)))
+    counted = marked.where(~is_late(closes, F.col("watermark"))).join(window_close_times(marks, arrival, size), "window_end", "left")
 
     on_time = F.col("watermark").isNull() | (F.col("watermark") < F.col("window_end"))
     if delay_us > 0:

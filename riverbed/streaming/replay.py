@@ -10,18 +10,12 @@ the engine's watermark lags and it drops fewer rows. Evaluating the rule
 over the stored rows gives the exact, batching-independent answer, which is
 what audits, backfills and tests need.
 
-The watermark is a running maximum in arrival order, computed without a
-global sort in one task:
-
-1. one row per distinct arrival time with the greatest event time of that
-   arrival group (a partial aggregate; a burst of copies collapses here);
-2. each arrival-time bucket's maximum (a partial aggregate of the rows) and
-   the running maximum over earlier buckets come from a table with one row
-   per bucket (the time span divided by the bucket length, whatever the
-   data volume);
-3. within a bucket, a window over its distinct arrival times adds the
-   maximum over earlier arrivals of the same bucket;
-4. the result is joined back to the rows on the arrival time.
+The watermark is a running maximum in arrival order. Nearly every row can be
+decided without knowing it exactly: a table with one row per minute of
+arrival time holds the greatest event time before and through that minute. A
+row that closes at or before the first is late, and one that closes after the
+second is on time. Only the few rows in between get their exact watermark,
+from the arrivals of their minute that raised it.
 """
 
 from __future__ import annotations
@@ -31,7 +25,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.aggregate import MAX_BUCKET_ROWS, split_full_buckets
+from riverbed.operators.joins import bounded_broadcast
 
 DEFAULT_BUCKET = timedelta(minutes=1)
 
@@ -40,54 +34,81 @@ def _micros(d: timedelta | int) -> int:
     return d // timedelta(microseconds=1) if isinstance(d, timedelta) else int(d * 1_000_000)
 
 
-def arrival_marks(df: DataFrame, arrival: str, event_time: str, bucket: timedelta = DEFAULT_BUCKET,
-                  max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+def _bucket_of(arrival: str, bucket: timedelta) -> Column:
+    return F.floor(F.unix_micros(arrival) / F.lit(_micros(bucket)))
+
+
+def bucket_marks(df: DataFrame, arrival: str, event_time: str, bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
+    """One row per bucket ``__b`` of arrival time: the greatest event time of
+    earlier buckets (``__before``) and of those and this one (``__through``).
+
+    Its size follows the span of time, not the number of rows.
+    """
+    highest = df.where(F.col(arrival).isNotNull()).groupBy(_bucket_of(arrival, bucket).alias("__b")).agg(
+        F.max(event_time).alias("__highest"))
+    in_order = Window.orderBy("__b")
+    return highest.select(
+        "__b",
+        F.max("__highest").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("__before"),
+        F.max("__highest").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("__through"),
+    )
+
+
+def arrival_marks(df: DataFrame, arrival: str, event_time: str, bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
     """One row per distinct arrival time: ``watermark`` (greatest event time of
     strictly earlier arrivals, NULL for the first) and the group's smallest
     and greatest event time (``group_min``, ``group_max``).
-
-    A bucket of arrival time holding more than ``max_bucket_rows`` rows (a
-    burst of arrivals) has its distinct arrival times split into balanced,
-    contiguous slices first, so no window runs over more than about that many
-    arrival times.
     """
-    bucket_us = _micros(bucket)
-    bucket_of = F.floor(F.unix_micros(arrival) / F.lit(bucket_us))
     groups = df.groupBy(arrival).agg(F.min(event_time).alias("group_min"), F.max(event_time).alias("group_max"))
-    groups = groups.withColumn("__b", bucket_of)
-    # Per-bucket maxima and sizes straight from the rows: a partial aggregate
-    # sends one row per bucket and task to the shuffle.
-    per_bucket = df.groupBy(bucket_of.alias("__b")).agg(
-        F.max(event_time).alias("__bmax"), F.count(F.lit(1)).alias("__rows"))
-    if per_bucket.where(F.col("__rows") > F.lit(max_bucket_rows)).limit(1).count() == 0:
-        slices = groups.withColumn("__s", F.lit(0))
-        per_slice = per_bucket.select("__b", F.lit(0).alias("__s"), "__bmax")
-    else:
-        slices = split_full_buckets(groups.withColumn("__k", F.lit(0)), [arrival], max_bucket_rows).drop("__k")
-        per_slice = slices.groupBy("__b", "__s").agg(F.max("group_max").alias("__bmax"))
-    earlier_slices = Window.orderBy("__b", "__s").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_slice.select("__b", "__s", F.max("__bmax").over(earlier_slices).alias("__before"))
-    earlier_in_slice = Window.partitionBy("__b", "__s").orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
-    return slices.join(carried, ["__b", "__s"]).select(
-        arrival,
-        F.greatest(F.max("group_max").over(earlier_in_slice), F.col("__before")).alias("watermark"),
-        "group_min", "group_max",
-    )
+    placed = groups.withColumn("__b", _bucket_of(arrival, bucket)).join(bucket_marks(df, arrival, event_time, bucket), "__b")
+    earlier = Window.partitionBy("__b").orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
+    return placed.select(
+        arrival, F.greatest(F.max("group_max").over(earlier), F.col("__before")).alias("watermark"), "group_min", "group_max")
 
 
 def arrival_watermark(df: DataFrame, arrival: str, event_time: str, name: str = "watermark",
-                      bucket: timedelta = DEFAULT_BUCKET, marks: DataFrame | None = None,
-                      max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+                      bucket: timedelta = DEFAULT_BUCKET, marks: DataFrame | None = None) -> DataFrame:
     """Add the greatest ``event_time`` among rows that arrived strictly before each row.
 
     NULL for the first arrival group (no earlier rows) and while every earlier
-    event time is NULL. ``marks`` reuses a table from ``arrival_marks``.
+    event time is NULL. ``marks`` reuses a table from ``arrival_marks``. Where
+    only late rows matter, ``split_late`` does far less work.
     """
-    marks = marks if marks is not None else arrival_marks(df, arrival, event_time, bucket, max_bucket_rows)
+    marks = marks if marks is not None else arrival_marks(df, arrival, event_time, bucket)
     m = marks.select(F.col(arrival).alias("__arrival"), F.col("watermark").alias(name))
     return df.join(m, df[arrival] == m["__arrival"]).drop("__arrival")
 
 
+def split_late(df: DataFrame, arrival: str, event_time: str, closes_at: Column, bucket: timedelta = DEFAULT_BUCKET,
+               late_watermarks: bool = False) -> DataFrame:
+    """Add ``late``: whether the moment ``closes_at`` is at or below the row's watermark.
+
+    With ``late_watermarks`` also add ``watermark``, which is exact for late
+    rows and may be NULL for others. Rows without an arrival time are left
+    out; rows without an event time are never late.
+
+    The marks are written once to the checkpoint folder and, if they measure
+    small, sent to every task, so the rows stay where they are.
+    """
+    marks = bounded_broadcast(bucket_marks(df, arrival, event_time, bucket).checkpoint())
+    placed = df.withColumn("__closes", closes_at).withColumn("__b", _bucket_of(arrival, bucket)).join(marks, "__b")
+    surely_late = F.coalesce(F.col("__closes") <= F.col("__before"), F.lit(False))
+    unclear = F.coalesce(F.col("__closes") <= F.col("__through"), F.lit(False))
+    if not late_watermarks:
+        unclear = unclear & ~surely_late
+    raises = F.coalesce(F.col(event_time) > F.col("__before"), F.col(event_time).isNotNull())
+    arrivals = placed.where(unclear | raises).groupBy("__b", "__before", F.col(arrival).alias("__arrival")).agg(
+        F.max(F.when(raises, F.col(event_time))).alias("__highest"), F.bool_or(unclear).alias("__asked"))
+    earlier = Window.partitionBy("__b").orderBy("__arrival").rowsBetween(Window.unboundedPreceding, -1)
+    exact = arrivals.withColumn("watermark", F.greatest(F.max("__highest").over(earlier), F.col("__before"))).where(
+        "__asked").select("__arrival", "watermark")
+    clear = placed.where(~unclear).withColumn("watermark", F.lit(None).cast("timestamp")).withColumn("late", surely_late)
+    rest = placed.where(unclear).join(exact, F.col(arrival) == F.col("__arrival")).withColumn(
+        "late", is_late(F.col("__closes"), F.col("watermark")))
+    kept = [*df.columns, *(["watermark"] if late_watermarks else []), "late"]
+    return clear.select(*kept).unionByName(rest.select(*kept))
+
+
 def window_start(ts: Column, size: timedelta | int) -> Column:
     size_us = _micros(size)
     us = F.unix_micros(ts)
@@ -101,22 +122,18 @@ def is_late(closes_at: Column, watermark: Column) -> Column:
 
 def split_late_windowed(df: DataFrame, arrival: str, event_time: str, size: timedelta | int,
                         lateness: timedelta | int, bucket: timedelta = DEFAULT_BUCKET,
-                        marks: DataFrame | None = None) -> DataFrame:
-    """Rows with ``window_start``, ``watermark`` and ``late`` for tumbling windows of ``size``.
+                        late_watermarks: bool = False) -> DataFrame:
+    """Rows with ``window_start`` and ``late`` for tumbling windows of ``size``.
 
     A row is late when its window end + ``lateness`` <= its watermark.
     """
-    size_us, late_us = _micros(size), _micros(lateness)
-    marked = arrival_watermark(df, arrival, event_time, bucket=bucket, marks=marks)
-    start = window_start(F.col(event_time), size)
-    closes = F.timestamp_micros(F.unix_micros(start) + F.lit(size_us + late_us))
-    return marked.withColumn("window_start", start).withColumn("late", is_late(closes, F.col("watermark")))
+    closes = F.timestamp_micros(F.unix_micros("window_start") + F.lit(_micros(size) + _micros(lateness)))
+    timed = df.withColumn("window_start", window_start(F.col(event_time), size))
+    return split_late(timed, arrival, event_time, closes, bucket, late_watermarks)
 
 
 def split_late_sessions(df: DataFrame, arrival: str, event_time: str, gap: timedelta | int,
                         bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
-    """Rows with ``watermark`` and ``late`` for gap sessions: late when event time + gap <= watermark."""
-    gap_us = _micros(gap)
-    marked = arrival_watermark(df, arrival, event_time, bucket=bucket)
-    closes = F.timestamp_micros(F.unix_micros(event_time) + F.lit(gap_us))
-    return marked.withColumn("late", is_late(closes, F.col("watermark")))
+    """Rows with ``late`` for gap sessions: late when event time + gap <= watermark."""
+    closes = F.timestamp_micros(F.unix_micros(event_time) + F.lit(_micros(gap)))
+    return split_late(df, arrival, event_time, closes, bucket)

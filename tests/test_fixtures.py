@@ -300,8 +300,7 @@ def test_bucketed_sessions_equal_builtin_session_window(spark):
     assert ours.exceptAll(builtin).count() == 0 and builtin.exceptAll(ours).count() == 0
 
 
-@pytest.mark.parametrize("max_bucket_rows", [2_000_000, 40])
-def test_bucketed_running_count_equals_plain_window(spark, max_bucket_rows):
+def test_bucketed_running_count_equals_plain_window(spark):
     from pyspark.sql import Window
 
     # Generated rows: a hot key with a third of the rows, ties on time broken by id.
@@ -311,15 +310,13 @@ def test_bucketed_running_count_equals_plain_window(spark, max_bucket_rows):
         .alias("user_id"),
         (F.lit(1_770_000_000_000) + (F.hash("id") % 864_000).cast("long") * 1000).alias("timestamp_millis"))
     hour = F.floor(F.col("timestamp_millis") / F.lit(3_600_000))
-    ours = aggregate.running_count(rows, "user_id", ["timestamp_millis", "event_id"], hour,
-                                   max_bucket_rows=max_bucket_rows)
+    ours = aggregate.running_count(rows, "user_id", ["timestamp_millis", "event_id"], hour)
     plain = rows.withColumn("running_count", F.row_number().over(
         Window.partitionBy("user_id").orderBy("timestamp_millis", "event_id")).cast("bigint"))
     assert ours.exceptAll(plain.select(*ours.columns)).count() == 0
 
 
-@pytest.mark.parametrize("max_bucket_rows", [2_000_000, 100])
-def test_arrival_watermark_equals_plain_window(spark, max_bucket_rows):
+def test_arrival_watermark_equals_plain_window(spark):
     from pyspark.sql import Window
 
     from riverbed.streaming.replay import arrival_watermark
@@ -330,12 +327,33 @@ def test_arrival_watermark_equals_plain_window(spark, max_bucket_rows):
         F.timestamp_micros(F.lit(1_770_000_000_000_000) + (F.col("id") / 7).cast("long") * 3_000_000).alias("arrival"),
         F.timestamp_micros(F.lit(1_770_000_000_000_000) + (F.hash("id") % 100_000).cast("long") * 1_000_000)
         .alias("event_time"))
-    ours = arrival_watermark(rows, "arrival", "event_time", max_bucket_rows=max_bucket_rows)
+    ours = arrival_watermark(rows, "arrival", "event_time")
     plain = rows.withColumn("watermark", F.max("event_time").over(
         Window.orderBy(F.unix_micros("arrival")).rangeBetween(Window.unboundedPreceding, -1)))
     assert ours.exceptAll(plain.select(*ours.columns)).count() == 0
 
 
+@pytest.mark.parametrize("bucket_seconds", [7, 3600])
+def test_late_rows_equal_plain_window(spark, bucket_seconds):
+    from pyspark.sql import Window
+
+    from riverbed.streaming.replay import split_late
+
+    # Generated rows: up to ten minutes of disorder, shared arrival times, some rows without an event time.
+    arrival = F.lit(1_770_000_000_000_000) + (F.col("id") / 3).cast("long") * 1_700_000
+    rows = spark.range(9_000).select(
+        F.col("id"), F.timestamp_micros(arrival).alias("arrival"),
+        F.when(F.col("id") % 50 != 0, F.timestamp_micros(arrival - F.pmod(F.hash("id"), F.lit(600)) * 1_000_000)).alias("event_time"))
+    closes = F.timestamp_micros(F.unix_micros("event_time") + F.lit(300_000_000))
+    ours = split_late(rows, "arrival", "event_time", closes, timedelta(seconds=bucket_seconds), late_watermarks=True)
+    plain = rows.withColumn("watermark", F.max("event_time").over(
+        Window.orderBy(F.unix_micros("arrival")).rangeBetween(Window.unboundedPreceding, -1)))
+    late = {(r.id, r.watermark) for r in plain.where(closes <= F.col("watermark")).collect()}
+    assert late and {(r.id, r.watermark) for r in ours.where("late").collect()} == late and ours.count() == 9_000
+    brief = split_late(rows, "arrival", "event_time", closes, timedelta(seconds=bucket_seconds))
+    assert {r.id for r in brief.where("late").collect()} == {i for i, _ in late} and brief.count() == 9_000
+
+
 def test_running_sum_and_fail_mode(spark):
     ev = spark.createDataFrame([("u", 1, 5), ("u", 2, None), ("u", 3, 7), ("v", 1, 2)], "k string, t long, w long")
     got = {(r.k, r.t): r.total for r in aggregate.running_count(ev, "k", ["t"], F.floor(F.col("t") / 2), "total",
@@ -354,21 +372,16 @@ def test_running_sum_and_fail_mode(spark):
         records.latest_product_versions(feed, on_error="fail").collect()
 
 
-def test_full_bucket_at_one_instant_is_split(spark):
-    # A burst: one key, 3,000 rows at the same instant, plus a quieter key.
+def test_bursts_at_one_instant(spark):
+    # A burst: one key, 3,000 rows at the same instant, then 2,000 copies of one row.
     burst = spark.range(3000).select(F.col("id").alias("event_id"), F.lit("hot").alias("user_id"),
                                      F.lit(1_770_000_000_000).alias("timestamp_millis"))
-    other = spark.range(3000, 3100).select(F.col("id").alias("event_id"), F.lit("u").alias("user_id"),
-                                           (F.lit(1_770_000_000_000) + F.col("id") * 1000).alias("timestamp_millis"))
-    rows = burst.unionByName(other)
+    copies = spark.range(2000).select(F.lit(7).cast("long").alias("event_id"), F.lit("hot").alias("user_id"),
+                                      F.lit(1_770_000_001_000).alias("timestamp_millis"))
     hour = F.floor(F.col("timestamp_millis") / F.lit(3_600_000))
-    d = rows.withColumn("__k", aggregate.key_struct(["user_id"])).withColumn("__b", hour)
-    split = aggregate.split_full_buckets(d, ["timestamp_millis", "event_id"], max_rows=500, partitions=8)
-    sizes = [r["count"] for r in split.groupBy("__k", "__b", "__s").count().collect()]
-    assert max(sizes) < 3000 and sum(sizes) == 3100
-    counted = aggregate.running_count(rows, "user_id", ["timestamp_millis", "event_id"], hour, max_bucket_rows=500)
-    got = sorted(r.running_count for r in counted.where("user_id = 'hot'").collect())
-    assert got == list(range(1, 3001))
+    counted = aggregate.running_count(burst.unionByName(copies), "user_id", ["timestamp_millis", "event_id"], hour)
+    got = sorted((r.running_count, r.timestamp_millis) for r in counted.collect())
+    assert got == [(i, 1_770_000_000_000 + 1000 * (i > 3000)) for i in range(1, 5001)]
     sessions = windows.session_counts(burst.select("user_id", F.timestamp_millis("timestamp_millis").alias("t")),
                                       "user_id", "t", 1800)
     assert [r.event_count for r in sessions.collect()] == [3000]

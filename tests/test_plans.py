@@ -77,8 +77,9 @@ def test_no_single_partition_step_over_rows(spark, root, name):
 def test_sessions_shuffle_rows_once(spark, root):
     plan = physical(windows.click_sessions_query(spark, root))
     assert plan.count("FileScan parquet") == 1
+    assert physical(windows.user_window_counts_fan_out_query(spark, root)).count("FileScan parquet") == 1
     lines = physical(keyed.running_count_per_user_query(spark, root)).splitlines()
-    top = next(i for i, line in enumerate(lines) if "row_number()" in line)
+    top = next(i for i, line in enumerate(lines) if "Window" in line)
     join = next(i for i in range(top, len(lines)) if "Join" in lines[i])
     assert not any("Exchange" in line for line in lines[top:join]), "\n".join(lines)
 
