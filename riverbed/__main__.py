@@ -16,9 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverbed.plans import keyed, records, streams, text, user_code, windows
+from riverbed.plans import history, keyed, record_streams, records, streams, text, user_code, windows
 
-MODULES = (text, keyed, records, windows, user_code, streams)
+MODULES = (text, keyed, records, history, windows, user_code, streams, record_streams)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

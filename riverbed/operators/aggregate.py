@@ -142,3 +142,21 @@ def running_count(df: DataFrame, keys: str | Sequence[str], order: Sequence[str]
     copies = numbered.select(*df.columns, "__start", "__w", F.explode(F.sequence(F.lit(1).cast("bigint"), "__copies")).alias("__i"))
     running = F.col("__start") + F.col("__w") * F.col("__i")
     return copies.select(*[c for c in df.columns if c != name], (running.cast("bigint") if weight is None else running).alias(name))
+
+
+def latest_so_far(df: DataFrame, keys: str | Sequence[str], order: Sequence[str], bucket: Column, value: Column,
+                  name: str) -> DataFrame:
+    """Attach the greatest non-NULL ``value`` among each row and the rows of its key before it in ``order``.
+
+    ``value`` is usually a struct that starts with the ordering column, so
+    the greatest one is the latest. As in ``running_count``, ``bucket`` must
+    be non-decreasing in ``order``: what earlier buckets hand on comes from
+    one row per key and bucket, so a hot key is spread over its buckets.
+    """
+    d = df.withColumn("__k", key_struct(_cols(keys))).withColumn("__b", bucket).withColumn("__v", value)
+    before = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = d.groupBy("__k", "__b").agg(F.max("__v").alias("__latest")).select(
+        "__k", "__b", F.max("__latest").over(before).alias("__earlier"))
+    so_far = Window.partitionBy("__k", "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return d.join(handed_on, ["__k", "__b"]).withColumn(
+        name, F.coalesce(F.max("__v").over(so_far), F.col("__earlier"))).drop("__k", "__b", "__v", "__earlier")

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = [
-    "clickstream", "user_events", "sensor_messages", "broker_messages", "corpus_lines", "log_lines",
+    "clickstream", "user_events", "temperature_stream", "shop_event_stream", "sensor_messages", "broker_messages", "corpus_lines", "log_lines",
     "shop_event_lines", "product_feed_lines", "shop_orders", "raw_records",
 ]
 

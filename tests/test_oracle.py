@@ -6,10 +6,19 @@ import os
 
 import pytest
 
-from riverbed.plans import keyed, records, streams, text, windows
+from riverbed.plans import history, keyed, record_streams, records, streams, text, windows
 from tests.compare import assert_same_rows, duck, duck_pdf, spark_pdf
 
 CASES = {
+    "order_last_click": (history.order_last_click_query, history.ORDER_LAST_CLICK_SQL),
+    "product_category_periods": (history.product_category_periods_query, history.PRODUCT_CATEGORY_PERIODS_SQL),
+    "log_error_signatures": (history.log_error_signatures_query, history.LOG_ERROR_SIGNATURES_SQL),
+    "file_word_weights": (history.file_word_weights_query, history.FILE_WORD_WEIGHTS_SQL),
+    "weekly_user_retention": (history.weekly_user_retention_query, history.WEEKLY_USER_RETENTION_SQL),
+    "stream_event_router": (record_streams.stream_event_router_query, record_streams.STREAM_EVENT_ROUTER_SQL),
+    "stream_sensor_alert_counts": (record_streams.stream_sensor_alert_counts_query, record_streams.STREAM_SENSOR_ALERT_COUNTS_SQL),
+    "stream_category_revenue_per_hour": (record_streams.stream_category_revenue_per_hour_query,
+                                         record_streams.STREAM_CATEGORY_REVENUE_PER_HOUR_SQL),
     "word_count": (text.word_count_query, text.WORD_COUNT_SQL),
     "word_count_ascii_whitespace": (text.word_count_ascii_query, text.WORD_COUNT_ASCII_SQL),
     "word_count_with_empty_tokens": (text.word_count_keep_empty_query, text.WORD_COUNT_KEEP_EMPTY_SQL),
