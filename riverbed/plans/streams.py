@@ -35,6 +35,7 @@ from riverbed.plans import text as text_jobs
 from riverbed.plans import windows as window_jobs
 from riverbed.plans.sql_parts import DUCK_EPOCH, DUCK_WHITE_SPACE, DUCK_WHITE_SPACE_RUN
 from riverbed.session import job, work_dir
+from riverbed.sinks.files import write_text_lines, write_windowed_text
 from riverbed.sources.tables import read_table
 from riverbed.streaming import runner
 from riverbed.streaming.panes import labelled_panes, labelled_panes_stream
@@ -264,14 +265,18 @@ def triggered_word_count_stream(messages: DataFrame, size: timedelta = timedelta
 
 
 def start_triggered_word_count(messages: DataFrame, output: str, checkpoint: str,
-                               early: str = "60 seconds", trigger: dict | None = None) -> StreamingQuery:
+                               early: str = "60 seconds", trigger: dict | None = None,
+                               lines_output: str | None = None) -> StreamingQuery:
     """Accumulating totals in update mode: early totals every ``early``, corrected on late rows.
 
     Each batch's updated totals go to ``<output>/batch=<id>`` with their
     'word=count' line; readers keep the latest update per window and word.
+    ``lines_output`` receives the lines as text, one folder per window.
     """
     updates = triggered_word_count_stream(messages).withColumn("line", key_value_line("word", "count", "="))
-    return runner.start(updates, checkpoint, output_mode="update", foreach_batch=runner.batch_writer(output),
+    writer = runner.updates_and_lines_writer(
+        output, lines_output, lambda batch, path: write_windowed_text(batch, "line", path, mode="overwrite"))
+    return runner.start(updates, checkpoint, output_mode="update", foreach_batch=writer,
                         trigger=trigger or {"processingTime": early})
 
 
@@ -657,11 +662,15 @@ def stream_log_error_count_query(spark: SparkSession, root: str) -> DataFrame:
     return final_totals(spark, out, ["error_lines"])
 
 
-def start_word_count(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """The batch word-count transform on a stream: updated counts per batch, latest wins."""
-    words = topic_values(messages, "words").select(utf8_text("value").alias("line")).where(F.col("line").isNotNull())
-    counts = text_jobs.word_count(words)
-    return runner.start(counts, checkpoint, output_mode="update", foreach_batch=runner.batch_writer(output), trigger=trigger)
+def start_word_count(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                     lines_output: str | None = None) -> StreamingQuery:
+    """The batch word-count transform on a stream: updated counts per batch, latest wins.
+
+    ``lines_output`` receives the updated counts as 'word: count' text lines.
+    """
+    writer = runner.updates_and_lines_writer(
+        output, lines_output, lambda batch, path: write_text_lines(text_jobs.word_count_lines(batch), "value", path))
+    return runner.start(word_count_batch(messages), checkpoint, output_mode="update", foreach_batch=writer, trigger=trigger)
 
 
 def word_count_batch(messages: DataFrame) -> DataFrame:
@@ -674,7 +683,7 @@ def word_count_batch_stream_parity_query(spark: SparkSession, root: str) -> Data
     """The batch word-count transform run on a stream of the 'words' topic; final counts."""
     out, ckpt = _stream_run(spark, "word-count-stream")
     source = runner.table_stream(spark, root, "broker_messages", ["topic", "value"])
-    start_word_count(source, out, ckpt, trigger={"availableNow": True}).awaitTermination()
+    start_word_count(source, out, ckpt, {"availableNow": True}, lines_output=f"{out}-lines").awaitTermination()
     return runner.latest_updates(spark, out, ["word"]).select("word", "count")
 
 

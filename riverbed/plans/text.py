@@ -28,7 +28,7 @@ from riverbed.operators.aggregate import count_if_global, count_per_element
 from riverbed.operators.metrics import counter, distribution, metrics_row, observed
 from riverbed.operators.routing import flat_map
 from riverbed.operators.windows import windowed_counts
-from riverbed.sinks.console import print_sample, render
+from riverbed.sinks.console import render
 from riverbed.sinks.files import write_text_lines
 from riverbed.plans.sql_parts import DUCK_ASCII_SPACE_RUN, DUCK_EPOCH, DUCK_WHITE_SPACE, DUCK_WHITE_SPACE_RUN
 from riverbed.session import job
@@ -251,10 +251,10 @@ def labelled_lines(lines: DataFrame, label: str = "corpus") -> DataFrame:
     return render(lines.select("file_path", "line_no", "line"), label, "line")
 
 
-def run_labelled_lines(lines: DataFrame, label: str = "corpus", rows: int = 20) -> DataFrame:
-    """Render, print a bounded sample to the console and log, and pass the rows on."""
+def run_labelled_lines(lines: DataFrame, log_path: str, label: str = "corpus") -> DataFrame:
+    """Write every rendered row to a text log, and pass the rows on."""
     out = labelled_lines(lines, label)
-    print_sample(out, "rendered", rows)
+    write_text_lines(out, "rendered", log_path)
     return out
 
 

@@ -19,6 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from riverbed.sources.tables import table_path
 
 
+# Data files of a stored table that one micro-batch reads at most.
+FILES_PER_TRIGGER = 1000
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any file system Spark can reach."""
     jvm = spark.sparkContext._jvm
@@ -28,8 +32,9 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def table_stream(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a file stream: each data file is picked up once.
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """A stored table read as a file stream: each data file is picked up once,
+    at most ``max_files_per_trigger`` of them per micro-batch.
 
     The table is either a folder of Parquet files or one Parquet file
     ``<root>/<name>.parquet``.
@@ -66,6 +71,27 @@ def batch_writer(path: str, fmt: str = "parquet",
     return write
 
 
+def updates_and_lines_writer(path: str, lines_path: str | None,
+                             write_lines: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function for updated totals and, with ``lines_path``, their text lines.
+
+    Both go to a folder per batch; a replayed batch replaces its earlier attempt.
+    """
+    update = batch_writer(path)
+    if lines_path is None:
+        return update
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            update(batch, batch_id)
+            write_lines(batch, f"{lines_path.rstrip('/')}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def multi_output_writer(path: str, outputs: dict[str, Callable[[DataFrame], DataFrame]],
                         fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing several outputs from one pass over each batch.

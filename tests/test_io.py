@@ -204,7 +204,8 @@ def test_windowed_text_shards_and_text_jobs(spark, scratch):
     assert [r.value for r in spark.read.text(sessions).collect()] == [
         "u: 2 clicks from 2026-02-01T00:00:00.000000Z to 2026-02-01T00:01:00.000000Z: /a /b"]
     lines = spark.createDataFrame([("f", 1, "hi"), ("f", 2, "")], "file_path string, line_no long, line string")
-    assert [r.rendered for r in text.run_labelled_lines(lines, rows=5).orderBy("line_no").collect()] == ["corpus: hi", "corpus: "]
+    assert [r.rendered for r in text.run_labelled_lines(lines, f"{scratch}/log").orderBy("line_no").collect()] == ["corpus: hi", "corpus: "]
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/log").collect()) == ["corpus: ", "corpus: hi"]
 
 
 def test_message_stream_from_stored_messages(spark, scratch):

@@ -237,8 +237,10 @@ def test_triggered_word_count_updates_and_drops(spark, scratch):
     schema = "topic string, value binary, timestamp timestamp"
     msgs = [(b"a b", 10), (b"c", 400), (b"a", 20), (b"d", 1000), (b"e", 1001), (b"a", 30)]
     write_arrivals(spark, src, [[("words", bytearray(v), at(t))] for v, t in msgs], schema)
-    streams.start_triggered_word_count(runner.folder_stream(spark, src, schema), out, ckpt,
-                                       trigger={"availableNow": True}).awaitTermination()
+    streams.start_triggered_word_count(runner.folder_stream(spark, src, schema), out, ckpt, trigger={"availableNow": True},
+                                       lines_output=f"{out}-lines").awaitTermination()
+    lines = {(r.batch, r.value) for r in spark.read.text(f"{out}-lines").collect()}
+    assert {value for _, value in lines} == {"a=1", "b=1", "c=1", "a=2", "d=1", "e=1"}
     final = runner.latest_updates(spark, out, ["window_start", "word"])
     got = sorted((int((r.window_start - BASE.replace(tzinfo=None)).total_seconds()), r.word, r["count"], r.line)
                  for r in final.collect())
@@ -496,3 +498,12 @@ def test_undecodable_records_still_move_the_watermark(spark, scratch):
     replay = sorted((r.token, r.line.encode()) for r in
                     streams.stream_token_count(spark.createDataFrame([r for g in files for r in g], schema)).collect())
     assert live == replay == [("a", b"a=1"), ("b", b"b=1")]
+
+
+def test_streamed_word_count_writes_text_lines(spark, scratch):
+    messages = spark.createDataFrame([("words", bytearray(b"b a b"))], "topic string, value binary")
+    messages.write.parquet(f"{scratch}/in")
+    stream = runner.folder_stream(spark, f"{scratch}/in", messages.schema)
+    streams.start_word_count(stream, f"{scratch}/out", f"{scratch}/checkpoint", {"availableNow": True},
+                             lines_output=f"{scratch}/lines").awaitTermination()
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/lines").collect()) == ["a: 1", "b: 2"]
