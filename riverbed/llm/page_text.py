@@ -2,7 +2,7 @@
 
 A page's visible text is cut into blocks. Each block has two costs, for being
 called article or boilerplate, from the elements around it, its length and its
-links. Blocks next to each other, and blocks of one parent element, cost
+links. Blocks next to each other, and like blocks of one parent element, cost
 something if their labels differ. The cheapest labelling of all blocks is a
 minimum cut of the graph with the first costs as capacities from the source
 and to the sink, and the others as edges; a maximum flow finds it.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -31,7 +31,7 @@ UNSEEN = "script|style|noscript|template|title|textarea|select|svg|math|iframe|o
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form button menu dialog".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside button menu dialog".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar form".split())
 # Words of class and id names.
 BOILERPLATE_NAMES = frozenset(
@@ -40,15 +40,20 @@ BOILERPLATE_NAMES = frozenset(
     "comment comments reply replies respond disqus share sharing social related recommended newsletter subscribe signup login search "
     "pagination pager widget toolbar copyright legal disclaimer".split())
 ARTICLE_NAMES = frozenset("article content post entry story main body text".split())
+# With these words a name tells what stands beside or below the element, as in has-sidebar or comments-open.
+STATE_WORDS = frozenset("has no with without open closed enabled disabled".split())
 
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b(?:[^>]*/>|.*?(?:</\1\s*>|\Z))|<(/?)((?>[a-z][^\s/>]*))((?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*))>|</?[a-z!?][^>]*(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"\b(class|id|role|hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 WORD = re.compile(r"[a-z]+", re.I)
 
-ARTICLE, NEUTRAL, FORM, BOILERPLATE = 1, 0, -1, -2
-# What the surrounding elements say outweighs all of a block's edges together, which are at most four.
+# DOUBTFUL: in a form or an element named like boilerplate; DOUBTFUL_ARTICLE: in an article element there.
+ARTICLE, NEUTRAL, DOUBTFUL_ARTICLE, DOUBTFUL, BOILERPLATE = 2, 1, 0, -1, -2
+# What tags and roles say outweighs all of a block's edges together, which are at most four.
 CERTAIN = 8.0
+# What a doubtful element costs its blocks, and what it gives back if it holds all of the page's text.
+DOUBT, WHOLE_PAGE = 4.0, 6.0
 NEXT, NEXT_SIBLING = 0.5, 1.0
 
 
@@ -56,39 +61,53 @@ NEXT, NEXT_SIBLING = 0.5, 1.0
 class Block:
     text: str
     zone: int  # what the elements around it say
-    parent: int  # number of the element that holds it
+    doubted: int  # number of the innermost element that made its zone doubtful
+    parent: int  # number of the element around the one that holds it, which its neighbours share
     linked: int  # characters inside links
     heading: bool
 
 
-def zone_of(tag: str, attributes: str, outer: int) -> int:
-    """What an element says about its content, given what the elements around it say."""
+def named_like(names: list[str]) -> int:
+    """Whether class and id names are an article's (1), boilerplate's (-1), or neither or both (0)."""
+    told = set()
+    for name in names:
+        words = set(WORD.findall(name))
+        if words & BOILERPLATE_NAMES:
+            told.add(0 if words & STATE_WORDS else -1)
+        elif words & ARTICLE_NAMES:
+            told.add(1)
+    return sum(told)
+
+
+def zone_of(tag: str, attributes: str, outer: int) -> tuple[int, bool]:
+    """What an element says about its content, given what the elements around it say, and whether it raises a doubt itself."""
     if outer == BOILERPLATE:
-        return outer
-    words: set[str] = set()
+        return outer, False
+    names: list[str] = []
     for name, *values in NAMES.findall(attributes) if attributes else ():
         value, name = "".join(values).lower(), name.lower()
         if name == "hidden" or (name == "role" and value in BOILERPLATE_ROLES) or (name == "style" and re.search(r"display\s*:\s*none", value)):
-            return BOILERPLATE
+            return BOILERPLATE, False
         if name in ("class", "id"):
-            words.update(WORD.findall(value))
+            names += value.split()
         elif name == "role" and value in ("main", "article"):
-            tag = "main"
-    if tag not in ("html", "body") and words & BOILERPLATE_NAMES:
-        return BOILERPLATE
-    if tag in ("article", "main"):
-        return ARTICLE
-    if tag == "form":  # some sites put the whole page into one
-        return FORM
-    if tag in BOILERPLATE_TAGS or (tag == "header" and outer != ARTICLE):
-        return BOILERPLATE
-    return ARTICLE if outer == NEUTRAL and tag not in ("html", "body") and words & ARTICLE_NAMES else outer
+            tag = value
+    if tag == "main":
+        return ARTICLE, False
+    if tag in BOILERPLATE_TAGS or (tag == "header" and outer not in (ARTICLE, DOUBTFUL_ARTICLE)):
+        return BOILERPLATE, False
+    like = named_like(names) if names and tag not in ("html", "body") else 0
+    if tag == "form" or like < 0:  # some sites put the whole page into a form
+        return (DOUBTFUL_ARTICLE if tag == "article" else DOUBTFUL), True
+    if tag == "article":
+        return (DOUBTFUL_ARTICLE if outer in (DOUBTFUL, DOUBTFUL_ARTICLE) else ARTICLE), False
+    return (ARTICLE if outer == NEUTRAL and like > 0 else outer), False
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's text blocks in order, with white space inside them as single spaces."""
     found: list[Block] = []
-    open_ = [("", NEUTRAL, 0)]  # element, zone, number
+    open_ = [("", NEUTRAL, 0, 0)]  # element, zone, number, number of the element that raised the last doubt
     text: list[str] = []
     linked, links, elements, at = 0, 0, 0, 0
 
@@ -97,8 +116,9 @@ def blocks_of(page: str) -> list[Block]:
         if text:
             whole = " ".join("".join(text).split())
             if whole:
-                holder = next(e for e in reversed(open_) if e[0] not in INLINE)
-                found.append(Block(whole, open_[-1][1], holder[2], linked, holder[0] in ("h1", "h2", "h3")))
+                holders = (e for e in reversed(open_) if e[0] not in INLINE)
+                holder = next(holders)
+                found.append(Block(whole, holder[1], holder[3], next(holders, holder)[2], linked, holder[0] in ("h1", "h2", "h3")))
             text.clear()
         linked = 0
 
@@ -137,12 +157,9 @@ def blocks_of(page: str) -> list[Block]:
                 else:
                     continue
                 break
-        if text and tag in INLINE and (zone := zone_of(tag, token[4], open_[-1][1])) != open_[-1][1]:
-            end_block()
-        else:
-            zone = zone_of(tag, token[4], open_[-1][1])
+        zone, doubted = zone_of(tag, token[4], open_[-1][1])
         elements += 1
-        open_.append((tag, zone, elements))
+        open_.append((tag, zone, elements, elements if doubted else open_[-1][3]))
         links = 1 if tag == "a" else links
     if at < len(page):
         say(page[at:])
@@ -150,17 +167,40 @@ def blocks_of(page: str) -> list[Block]:
     return found
 
 
-def costs(block: Block) -> tuple[float, float]:
-    """Cost of calling the block boilerplate, and of calling it article."""
-    share = block.linked / len(block.text)
+def weights(blocks: list[Block]) -> dict[int, float]:
+    """For every doubtful element, how much it looks like a wrapper of the whole page, from 0 to 1.
+
+    That is its share of the page's text outside links. What surely is the
+    article counts four times, so a long list of comments below one stays
+    doubtful. An element with an article element inside is not measured against
+    those without; one without has to hold some text.
+    """
+    held: Counter[int] = Counter()
+    others, articles = 0, set()
+    for block in blocks:
+        size = len(block.text) - min(block.linked, len(block.text))
+        if block.zone in (DOUBTFUL, DOUBTFUL_ARTICLE):
+            held[block.doubted] += size
+            if block.zone == DOUBTFUL_ARTICLE:
+                articles.add(block.doubted)
+        elif block.zone != BOILERPLATE:
+            others += size * (4 if block.zone == ARTICLE else 1)
+    with_article = max(1, others + sum(held[k] for k in articles))
+    total = max(1, others + held.total())
+    return {k: size / with_article if k in articles else size / total * min(1, size / 250) for k, size in held.items()}
+
+
+def costs(block: Block, weight: float = 0.0) -> tuple[float, float]:
+    """Cost of calling the block boilerplate, and of calling it article; ``weight`` is that of its doubtful element."""
     if block.zone == ARTICLE:
         return CERTAIN, 0.0
     if block.zone == BOILERPLATE:
         return 0.0, CERTAIN
-    if block.zone == FORM and len(block.text) < 200:
-        return 0.0, CERTAIN
-    prose = min(2.5, len(block.text) / 80) * (1 - share)
-    return prose + block.heading, 1.2 + 2 * share
+    share = min(1.0, block.linked / len(block.text))
+    prose = min(2.5, len(block.text) / 80) * (1 - share) + block.heading
+    if block.zone == NEUTRAL:
+        return prose, 1.2 + 2 * share
+    return prose + WHOLE_PAGE * weight + (block.zone == DOUBTFUL_ARTICLE), 1.2 + 2 * share + DOUBT
 
 
 def minimum_cut(capacities: list[tuple[float, float]], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -208,12 +248,14 @@ def main_text(page: str) -> str:
     """The article of a page: its blocks in order, joined by spaces."""
     blocks = blocks_of(page)
     edges = [(k, k + 1, NEXT) for k in range(len(blocks) - 1)]
-    last: dict[int, int] = {}
+    last: dict[tuple[int, int, int], int] = {}
     for k, block in enumerate(blocks):
-        if block.parent in last:
-            edges.append((last[block.parent], k, NEXT_SIBLING))
-        last[block.parent] = k
-    kept = minimum_cut([costs(b) for b in blocks], edges)
+        alike = block.parent, block.zone, block.doubted  # a box of links between two paragraphs is no sibling of theirs
+        if alike in last:
+            edges.append((last[alike], k, NEXT_SIBLING))
+        last[alike] = k
+    wrappers = weights(blocks)
+    kept = minimum_cut([costs(b, wrappers.get(b.doubted, 0.0)) for b in blocks], edges)
     return " ".join(b.text for b, article in zip(blocks, kept, strict=True) if article)
 
 

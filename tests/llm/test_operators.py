@@ -145,6 +145,19 @@ def test_main_text_of_pages():
     assert main_text("") == "" and main_text("<p" * 3000) == ""
 
 
+def test_wrappers_named_like_boilerplate_keep_the_article():
+    line = "The river rose again in the night and by morning the lower road was under water. "  # invented
+    body, article = f"<h1>Flood</h1><p>{line * 3}</p><p>{line * 2}</p>", " ".join(["Flood", *[line.strip()] * 5])
+    for wrapper in ('div class="content has-sidebar"', 'div class="has-sidebar"', 'article class="post comments-open"', 'div id="sidebar-left"', "form"):
+        page = f"<nav><a href=/>Home</a></nav><{wrapper}>{body}<div class=share><a href=/s>Share</a></div></{wrapper.split()[0]}><footer>x</footer>"
+        assert main_text(page) == article, wrapper
+    assert main_text('<div class="layout sidebar-right"><article><p>Short.</p></article><div class="sidebar">More</div></div>') == "Short."
+    # The names still count where the text is beside an article.
+    comment = f'<li class="comment"><article class="comment-body"><p>{line * 4}</p></article></li>'
+    teaser = f"<article><h3>Next</h3><p>{line}</p></article>"
+    assert main_text(f'<article>{body}</article><div class="related">{teaser * 2}</div><ol id="comments">{comment * 5}</ol>') == article
+
+
 def test_nearest_neighbours_find_what_all_pairs_find(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 12)).round(3)
