@@ -45,11 +45,13 @@ STATE_WORDS = frozenset("has no with without open closed enabled disabled".split
 
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b(?:[^>]*/>|.*?(?:</\1\s*>|\Z))|<(/?)((?>[a-z][^\s/>]*))((?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*))>|</?[a-z!?][^>]*(?:>|\Z)", re.S | re.I)
-NAMES = re.compile(r"\b(class|id|role|hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+# A whole attribute, so that no word of a value is taken for a name.
+ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 WORD = re.compile(r"[a-z]+", re.I)
 
 # DOUBTFUL: in a form or an element named like boilerplate; DOUBTFUL_ARTICLE: in an article element there.
-ARTICLE, NEUTRAL, DOUBTFUL_ARTICLE, DOUBTFUL, BOILERPLATE = 2, 1, 0, -1, -2
+# HIDDEN: not shown to readers, and no text of the page.
+ARTICLE, NEUTRAL, DOUBTFUL_ARTICLE, DOUBTFUL, BOILERPLATE, HIDDEN = 2, 1, 0, -1, -2, -3
 # What tags and roles say outweighs all of a block's edges together, which are at most four.
 CERTAIN = 8.0
 # What a doubtful element costs its blocks, and what it gives back if it holds all of the page's text.
@@ -81,17 +83,22 @@ def named_like(names: list[str]) -> int:
 
 def zone_of(tag: str, attributes: str, outer: int) -> tuple[int, bool]:
     """What an element says about its content, given what the elements around it say, and whether it raises a doubt itself."""
-    if outer == BOILERPLATE:
+    if outer == HIDDEN:
         return outer, False
     names: list[str] = []
-    for name, *values in NAMES.findall(attributes) if attributes else ():
-        value, name = "".join(values).lower(), name.lower()
-        if name == "hidden" or (name == "role" and value in BOILERPLATE_ROLES) or (name == "style" and re.search(r"display\s*:\s*none", value)):
-            return BOILERPLATE, False
+    role = ""
+    for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
+        value, name = "".join(values).strip().lower(), name.lower()
+        if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
+            return HIDDEN, False
         if name in ("class", "id"):
             names += value.split()
-        elif name == "role" and value in ("main", "article"):
-            tag = value
+        elif name == "role":
+            role = value
+    if outer == BOILERPLATE or role in BOILERPLATE_ROLES:
+        return BOILERPLATE, False
+    if role in ("main", "article"):
+        tag = role
     if tag == "main":
         return ARTICLE, False
     if tag in BOILERPLATE_TAGS or (tag == "header" and outer not in (ARTICLE, DOUBTFUL_ARTICLE)):
@@ -124,6 +131,8 @@ def blocks_of(page: str) -> list[Block]:
 
     def say(piece: str) -> None:
         nonlocal linked
+        if open_[-1][1] == HIDDEN:
+            return
         piece = html.unescape(piece) if "&" in piece else piece
         text.append(piece)
         linked += len(piece) if links else 0

@@ -158,6 +158,13 @@ def test_wrappers_named_like_boilerplate_keep_the_article():
     assert main_text(f'<article>{body}</article><div class="related">{teaser * 2}</div><ol id="comments">{comment * 5}</ol>') == article
 
 
+def test_only_hidden_elements_are_unseen():
+    assert main_text('<main aria-hidden="false"><p>All of it.</p></main>') == "All of it."
+    assert main_text('<article title="Hidden gems"><p>See <a href="/hidden-valley" data-hidden=no>the<br>valley</a> now.</p></article>') == "See the valley now."
+    page = """<article><p>One<span hidden> x</span>, <b aria-hidden="true">x</b>two.<p style="display: none">x<p HIDDEN>x<i>x</i><p title='a "hidden" one'>Three.</article>"""
+    assert main_text(page) == "One, two. Three."
+
+
 def test_nearest_neighbours_find_what_all_pairs_find(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 12)).round(3)
