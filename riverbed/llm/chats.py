@@ -27,8 +27,14 @@ def _hashes(*values: Column) -> list[Column]:
     return [F.xxhash64(F.lit(seed), *told) for seed in (1, 2)]
 
 
+def stray_turns(turns: DataFrame) -> DataFrame:
+    """Turns without a ``conv_id``, unchanged: nothing tells which of them belong together, so no transcript holds them."""
+    return turns.where(F.col("conv_id").isNull())
+
+
 def longest_conversations(turns: DataFrame) -> DataFrame:
     """Ids (``conv_id``) of conversations that are not the beginning of a longer one; of equal ones, the smallest id."""
+    turns = turns.where(F.col("conv_id").isNotNull())
     one, two = _hashes(F.col("turn"), F.col("role"), F.col("text"))
     # Position-keyed hashes joined by XOR: a turn that was logged twice must count once.
     light = checkpointed(turns.select("conv_id", "turn", F.floor(F.coalesce("turn", F.lit(-1)) / PART_TURNS).alias("part"), one.alias("h1"), two.alias("h2")).distinct())
@@ -54,7 +60,9 @@ def rendered_chats(turns: DataFrame) -> DataFrame:
     counts once; NULL roles are ``unknown`` and NULL texts empty; a NULL turn
     comes first. A conversation beyond 1,000 turns has several rows, in the
     order of ``part``. Markers that a text holds itself are broken by a space.
+    Turns with a NULL conv_id are in no conversation; ``stray_turns`` has them.
     """
+    turns = turns.where(F.col("conv_id").isNotNull())
     longest = longest_conversations(turns).withColumnRenamed("conv_id", "longest_id")
     plain = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1|>")
     line = F.concat(F.lit(TURN_START), F.coalesce("role", F.lit("unknown")), F.lit("\n"), plain, F.lit(TURN_END + "\n"))

@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from riverbed.llm.chats import rendered_chats
+from riverbed.llm.chats import rendered_chats, stray_turns
 from riverbed.llm.columns import tokenizer_file
 from riverbed.llm.exact_copies import exact_copies, golomb_decode, golomb_encode, without_copies
 from riverbed.llm.language_id import identify_languages, learn_languages
@@ -212,3 +212,11 @@ def test_chats_keep_the_longest(spark):
     got = {r.conv_id: r.text for r in rendered_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert set(got) == {3, 4, 6}
     assert got[4] == "<|im_start|>user\nyo<|im_end|>\n<|im_start|>unknown\n<|im_end|>\n"
+
+
+def test_turns_without_a_conversation_are_set_aside(spark):
+    # Turns invented for this test.
+    rows = [(None, 0, "user", "one"), (1, 0, "user", "hi"), (None, 1, "user", "two"), (None, 0, "user", "one")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert [(r.conv_id, r.text) for r in rendered_chats(turns).collect()] == [(1, "<|im_start|>user\nhi<|im_end|>\n")]
+    assert sorted(r.text for r in stray_turns(turns).collect()) == ["one", "one", "two"]
