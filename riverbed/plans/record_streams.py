@@ -21,6 +21,7 @@ from riverbed.plans.records import (
     CATEGORY_REVENUE_PER_HOUR_SQL,
     COMPLETED,
     SENSOR_ALERT_COUNTS_SQL,
+    bad_temperatures,
     category_revenue_per_hour,
     completed_orders,
     parse_shop_events,
@@ -28,6 +29,7 @@ from riverbed.plans.records import (
     sensor_alert_counts,
 )
 from riverbed.plans.sql_parts import DUCK_EPOCH
+from riverbed.plans.streams import start_sensor_alert_counts
 from riverbed.session import job, work_dir
 from riverbed.sources.tables import read_table
 from riverbed.streaming import runner
@@ -104,6 +106,15 @@ def stream_sensor_alert_counts(messages: DataFrame) -> DataFrame:
     return sensor_alert_counts(marked.where(~F.col("late")).withColumn("topic", F.lit("temperature")))
 
 
+def start_sensor_alerts(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Alert counts that wait for late messages, in ``alerts``, and bad readings with their raw bytes, in ``bad``.
+
+    Each has its own query and restarts from its own checkpoint.
+    """
+    return [start_sensor_alert_counts(messages, f"{output}/alerts", f"{checkpoint}/alerts", trigger, LATENESS),
+            runner.start(bad_temperatures(messages), f"{checkpoint}/bad", path=f"{output}/bad", trigger=trigger)]
+
+
 @job
 def stream_sensor_alert_counts_query(spark: SparkSession, root: str) -> DataFrame:
     return stream_sensor_alert_counts(

@@ -401,9 +401,10 @@ def sensor_alert_counts_stream(messages: DataFrame, lateness: timedelta = timede
     return counted.where(F.col("alerts") > 0)
 
 
-def start_sensor_alert_counts(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Closed windows' alert counts per sensor, appended as parquet."""
-    return runner.start(sensor_alert_counts_stream(messages), checkpoint, output_mode="append", fmt="parquet",
+def start_sensor_alert_counts(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                              lateness: timedelta = timedelta(0)) -> StreamingQuery:
+    """Closed windows' alert counts per sensor, appended as parquet; a window closes ``lateness`` after its end."""
+    return runner.start(sensor_alert_counts_stream(messages, lateness), checkpoint, output_mode="append", fmt="parquet",
                         path=output, trigger=trigger)
 
 

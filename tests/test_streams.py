@@ -10,7 +10,7 @@ from datetime import datetime, timedelta, timezone
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from riverbed.plans import records, streams
+from riverbed.plans import record_streams, records, streams
 from riverbed.plans import windows as window_jobs
 from riverbed.streaming import runner
 from riverbed.streaming.panes import labelled_panes
@@ -483,6 +483,27 @@ def test_live_sensor_alert_counts_equal_batch(spark, scratch):
     assert got == want and len(want) == 4
 
 
+def test_live_sensor_alerts_with_late_messages_equal_replay(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "message_id string, topic string, sensor_id string, data binary, publish_time timestamp, arrival_time timestamp"
+    # Made-up readings in order of arrival: the third is late but counts, the sixth comes after its window closed, two are bad.
+    readings = [("s1", b"t,80", 10), ("s1", b"t,90", 550), ("s1", b"t,81", 20), (None, b"t,x", 560), ("s2", b"t,99", 700),
+                ("s1", b"t,82", 30), ("s1", b"\xff,80", 710), ("s2", b"t,76", 590), ("closer", b"t,0", 100_000)]
+    msgs = [(str(k), "temperature", sensor, bytearray(data), at(sec), at(1000 + k)) for k, (sensor, data, sec) in enumerate(readings)]
+    # An empty micro-batch after each message lets the watermark catch up; the job stops and restarts in between.
+    files = [group for m in msgs for group in ([m], [])]
+    for start, part in ((0, files[:6]), (6, files[6:])):
+        write_arrivals(spark, src, part, schema, start=start)
+        for query in record_streams.start_sensor_alerts(runner.folder_stream(spark, src, schema), out, ckpt, trigger={"availableNow": True}):
+            query.awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(f"{out}/alerts").collect()), key=repr)
+    want = sorted(map(tuple, record_streams.stream_sensor_alert_counts(spark.createDataFrame(msgs, schema)).collect()), key=repr)
+    assert got == want and sorted((r[0], r[-1]) for r in want) == [("s1", 1), ("s1", 2), ("s2", 1), ("s2", 1)]
+    bad = {(r.message_id, bytes(r.data)) for r in spark.read.parquet(f"{out}/bad").collect()}
+    assert bad == {("3", b"t,x"), ("6", b"\xff,80")}
+
+
 def test_undecodable_records_still_move_the_watermark(spark, scratch):
     src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
     os.makedirs(src)
