@@ -8,7 +8,8 @@ k - 1.
 
 1. Count the shingles, to know the frequent ones.
 2. Index every set by the rare shingles of its prefix, one by one, and by the
-   pairs of frequent ones in the longer prefix. Sets under one key may link.
+   pairs of frequent ones in the longer prefix; large sets have these one by
+   one too. Sets under one key may link.
 3. Verify: sets that such keys connect meet in a task, which compares whole
    sets. Large groups are dealt to tasks as pairs of blocks. Tasks return a
    few links that connect what is connected, never all pairs.
