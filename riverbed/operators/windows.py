@@ -94,21 +94,40 @@ def windowed_aggregate(df: DataFrame, keys: str | Sequence[str], ts: str, size:
     return out.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *rest)
 
 
-def session_start_of(segments: DataFrame, key: str, first: str, last: str, gap_us: int, name: str) -> DataFrame:
+def session_start_of(segments: DataFrame, key: str, first: str, last: str, gap_us: int, name: str,
+                     linked_from: str | None = None) -> DataFrame:
     """Add the start of the session that each segment of a key belongs to.
 
     A segment sums up rows of one session: ``first`` and ``last`` are their
-    times in microseconds. Segments of a key do not overlap.
+    times in microseconds. A segment opens a session if no row from it on
+    reaches back to the rows before. Rows reach back from their own time or,
+    with ``linked_from``, from a later one; then segments may overlap.
     """
     per_key = Window.partitionBy(key).orderBy(first)
-    previous = F.lag(last).over(per_key)
-    opens = F.when(previous.isNull() | (F.col(first) - previous >= F.lit(gap_us)), F.col(first))
+    previous, nearest = F.lag(last).over(per_key), F.col(first)
+    if linked_from:
+        previous = F.max(last).over(per_key.rowsBetween(Window.unboundedPreceding, -1))
+        nearest = F.min(linked_from).over(per_key.rowsBetween(0, Window.unboundedFollowing))
+    opens = F.when(previous.isNull() | (nearest - previous >= F.lit(gap_us)), F.col(first))
     return segments.withColumn("__open", opens).withColumn(
         name, F.max("__open").over(per_key.rowsBetween(Window.unboundedPreceding, 0))).drop("__open")
 
 
+def _stretch(gap_us: int) -> Column:
+    """A stretch of time ``__t`` whose rows are in one session, whatever rows there are besides.
+
+    A row reaches back to all rows of its key later than ``__seen`` less the
+    gap. So it is in one session with every earlier row of a stretch no longer
+    than what its own time is ahead of that; the longest power of two will do.
+    Rows that the watermark has not left far behind share stretches of half a
+    gap or more.
+    """
+    bits = F.length(F.bin(F.col("__t") + F.lit(gap_us) - F.col("__seen"))) - 1
+    return F.struct(bits.alias("bits"), F.call_function("shiftright", F.col("__t"), bits).alias("number"))
+
+
 def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timedelta | int,
-                      collect: str | None = None, items: str = "items") -> DataFrame:
+                      collect: str | None = None, items: str = "items", watermark: str | None = None) -> DataFrame:
     """One row per gap-based session: keys, ``session_start`` (first event),
     ``session_last`` (last event), ``event_count`` and, with ``collect``, the
     collected values ordered by time, then value (duplicates kept).
@@ -121,10 +140,20 @@ def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: ti
     Two rows of a key in one stretch of time as long as the gap are always in
     one session. So rows are first summed up per key and stretch, in every
     task before the shuffle, and only these sums are put in order.
+
+    With ``watermark``, a column with the watermark that each row arrived at,
+    sessions close as on a stream: once the watermark is a whole gap past its
+    last event, a session takes no more rows, and a row near it opens a new
+    one. Every row's time must be less than a gap behind its watermark.
+
+    A row then links to an earlier one of its key that is less than a gap
+    before both its own time and its watermark. Closed sessions lie before all
+    rows still to come, so sessions never overlap: a new one opens where no
+    link crosses.
     """
     keys = _cols(keys)
     gap_us = _micros(gap)
-    cols = [*keys, ts] + ([collect] if collect else [])
+    cols = [*keys, ts] + ([collect] if collect else []) + ([watermark] if watermark else [])
     d = (
         df.where(F.col(ts).isNotNull()).select(*cols)
         .withColumn("__k", key_struct(keys))
@@ -133,8 +162,13 @@ def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: ti
     seg_aggs = [F.count(F.lit(1)).alias("__n"), F.min("__t").alias("__min"), F.max("__t").alias("__max")]
     if collect:
         seg_aggs.append(F.collect_list(F.struct(F.col(ts).alias("t"), F.col(collect).alias("v"))).alias("__items"))
-    segments = d.groupBy("__k", F.floor(F.col("__t") / F.lit(gap_us)).alias("__b")).agg(*seg_aggs)
-    segments = session_start_of(segments, "__k", "__min", "__max", gap_us, "__start")
+    stretch = F.floor(F.col("__t") / F.lit(gap_us))
+    if watermark:
+        d = d.withColumn("__seen", F.greatest("__t", F.unix_micros(watermark)))
+        seg_aggs.append(F.min("__seen").alias("__from"))
+        stretch = _stretch(gap_us)
+    segments = d.groupBy("__k", stretch.alias("__b")).agg(*seg_aggs)
+    segments = session_start_of(segments, "__k", "__min", "__max", gap_us, "__start", "__from" if watermark else None)
     final_aggs = [F.sum("__n").cast("bigint").alias("event_count"), F.max("__max").alias("__last")]
     if collect:
         final_aggs.append(F.flatten(F.collect_list("__items")).alias("__all"))

@@ -39,7 +39,7 @@ from riverbed.sinks.files import write_text_lines, write_windowed_text
 from riverbed.sources.tables import read_table
 from riverbed.streaming import runner
 from riverbed.streaming.panes import labelled_panes, labelled_panes_stream
-from riverbed.streaming.replay import split_late_sessions, split_late_windowed
+from riverbed.streaming.replay import kept_for_sessions, split_late_windowed
 from riverbed.streaming.state import running_count_in_arrival_order, running_count_stream
 
 # --- shared pieces ---------------------------------------------------------------------------
@@ -164,10 +164,14 @@ def stream_word_count_per_minute_query(spark: SparkSession, root: str) -> DataFr
 
 
 def stream_click_sessions(clicks: DataFrame) -> DataFrame:
-    """Session summaries over clicks not dropped as late (event time + 30 min <= watermark)."""
+    """Session summaries as the click stream emits them, each once it has closed.
+
+    Clicks 30 minutes behind the watermark are dropped; one near a session
+    that has closed before it arrived opens a new session.
+    """
     rows = clicks.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    marked = split_late_sessions(rows, "ingest_time", "event_time", window_jobs.SESSION_GAP)
-    return window_jobs.click_sessions(marked.where(~F.col("late")))
+    kept = kept_for_sessions(rows, "ingest_time", "event_time", window_jobs.SESSION_GAP)
+    return window_jobs.click_sessions(kept, watermark="watermark")
 
 
 @job
@@ -176,10 +180,10 @@ def stream_click_sessions_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_inactivity_counts(events: DataFrame) -> DataFrame:
-    """Bursts per user over events not dropped as late (event time + 10 min <= watermark)."""
+    """Bursts per user as the event stream emits them after ten quiet minutes; an emitted burst takes no more events."""
     rows = user_events_timed(events.where(F.col("user_id").isNotNull()))
-    marked = split_late_sessions(rows, "ingest_time", "event_time", window_jobs.INACTIVITY_GAP)
-    return window_jobs.inactivity_counts(marked.where(~F.col("late")))
+    kept = kept_for_sessions(rows, "ingest_time", "event_time", window_jobs.INACTIVITY_GAP)
+    return window_jobs.inactivity_counts(kept, watermark="watermark")
 
 
 @job
@@ -768,38 +772,37 @@ STREAM_TRIGGERED_WORD_COUNT_SQL = _duck_windowed_words(300, 300)
 STREAM_WORD_COUNT_PER_MINUTE_SQL = _duck_windowed_words(60, 0)
 
 
-def _duck_sessions(source: str, key: str, ts: str, gap: int) -> str:
+def _duck_closing_sessions(source: str, key: str, ts: str, gap: int) -> str:
+    """Rows of ``source`` (with their watermark) numbered by session. A row links to the rows of its key less than
+    the gap before both its time and its watermark; a session starts where no row from there on links back."""
     return f"""
-WITH s AS ({source}),
-     l AS (SELECT *, lag({ts}) OVER (PARTITION BY {key} ORDER BY {ts}) AS prev FROM s),
-     f AS (SELECT *, CASE WHEN prev IS NULL OR {ts} - prev >= INTERVAL {gap} SECOND THEN 1 ELSE 0 END AS is_start FROM l)
-SELECT *, sum(is_start) OVER (PARTITION BY {key} ORDER BY {ts}, is_start DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+WITH s AS (SELECT *, greatest({ts}, coalesce(watermark, {ts})) AS linked_from FROM ({source})
+           WHERE watermark IS NULL OR {ts} + INTERVAL {gap} SECOND > watermark),
+     l AS (SELECT *, lag({ts}) OVER (PARTITION BY {key} ORDER BY {ts}, linked_from) AS prev,
+                  min(linked_from) OVER (PARTITION BY {key} ORDER BY {ts}, linked_from
+                                         ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nearest FROM s),
+     f AS (SELECT *, CASE WHEN prev IS NULL OR nearest - prev >= INTERVAL {gap} SECOND THEN 1 ELSE 0 END AS is_start FROM l)
+SELECT *, sum(is_start) OVER (PARTITION BY {key} ORDER BY {ts}, linked_from, is_start DESC
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
 FROM f
 """
 
 
-_COUNTED_CLICKS = f"""
-SELECT user_id, url, event_time FROM ({_duck_watermarked(
+_ARRIVED_CLICKS = _duck_watermarked(
     "SELECT user_id, url, event_time, ingest_time FROM clickstream WHERE user_id IS NOT NULL AND event_time IS NOT NULL",
-    "ingest_time", "event_time")})
-WHERE watermark IS NULL OR event_time + INTERVAL 1800 SECOND > watermark
-"""
+    "ingest_time", "event_time")
 
 STREAM_CLICK_SESSIONS_SQL = f"""
 SELECT user_id, count(*) AS event_count, min(event_time) AS session_start, max(event_time) AS session_end,
        list(url ORDER BY event_time, url) AS urls
-FROM ({_duck_sessions(_COUNTED_CLICKS, "user_id", "event_time", 1800)}) GROUP BY user_id, sid
+FROM ({_duck_closing_sessions(_ARRIVED_CLICKS, "user_id", "event_time", 1800)}) GROUP BY user_id, sid
 """
 
-_COUNTED_USER_EVENTS = f"""
-SELECT user_id, event_time FROM ({_duck_watermarked(
-    _USER_EVENTS_TIMED + " WHERE user_id IS NOT NULL", "ingest_time", "event_time")})
-WHERE watermark IS NULL OR event_time + INTERVAL 600 SECOND > watermark
-"""
+_ARRIVED_USER_EVENTS = _duck_watermarked(_USER_EVENTS_TIMED + " WHERE user_id IS NOT NULL", "ingest_time", "event_time")
 
 STREAM_INACTIVITY_COUNTS_SQL = f"""
 SELECT user_id, min(event_time) AS first_event, max(event_time) AS last_event, count(*) AS event_count
-FROM ({_duck_sessions(_COUNTED_USER_EVENTS, "user_id", "event_time", 600)}) GROUP BY user_id, sid
+FROM ({_duck_closing_sessions(_ARRIVED_USER_EVENTS, "user_id", "event_time", 600)}) GROUP BY user_id, sid
 """
 
 _DUCK_FINITE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"

@@ -193,10 +193,13 @@ UNION ALL SELECT 'session' AS window_kind, * FROM ({USER_SESSION_COUNTS_SQL})
 # --- click sessions and inactivity bursts --------------------------------------------------
 
 
-def click_sessions(clicks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Per user and session: click count, first and last click time, URLs in time order."""
+def click_sessions(clicks: DataFrame, gap: timedelta = SESSION_GAP, watermark: str | None = None) -> DataFrame:
+    """Per user and session: click count, first and last click time, URLs in time order.
+
+    With ``watermark``, sessions close as on a stream (see ``session_summaries``).
+    """
     rows = clicks.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    sessions = session_summaries(rows, "user_id", "event_time", gap, collect="url", items="urls")
+    sessions = session_summaries(rows, "user_id", "event_time", gap, collect="url", items="urls", watermark=watermark)
     return sessions.select("user_id", "event_count", "session_start", F.col("session_last").alias("session_end"), "urls")
 
 
@@ -224,12 +227,13 @@ GROUP BY user_id, sid
 """
 
 
-def inactivity_counts(events: DataFrame, gap: timedelta = INACTIVITY_GAP) -> DataFrame:
-    """Per user, bursts of events separated by at least ``gap`` of event time."""
-    rows = events.where(F.col("user_id").isNotNull()).select(
-        "user_id", event_time_from_millis("timestamp_millis").alias("event_time")
-    )
-    bursts = session_summaries(rows, "user_id", "event_time", gap)
+def inactivity_counts(events: DataFrame, gap: timedelta = INACTIVITY_GAP, watermark: str | None = None) -> DataFrame:
+    """Per user, bursts of events separated by at least ``gap`` of event time.
+
+    With ``watermark``, bursts close as on a stream (see ``session_summaries``).
+    """
+    rows = events.where(F.col("user_id").isNotNull()).withColumn("event_time", event_time_from_millis("timestamp_millis"))
+    bursts = session_summaries(rows, "user_id", "event_time", gap, watermark=watermark)
     return bursts.select("user_id", F.col("session_start").alias("first_event"),
                          F.col("session_last").alias("last_event"), "event_count")
 

@@ -66,7 +66,7 @@ def labelled_panes(df: DataFrame, key: str, arrival: str, event_time: str, size:
     size_us, delay_us = _micros(size), _micros(early_delay)
     rows = df.where(F.col(event_time).isNotNull()).select(key, arrival, event_time)
     marks = arrival_marks(rows, arrival, event_time, bucket)
-    marked = arrival_watermark(rows, arrival, event_time, marks=marks).withColumn("window_start", window_start(F.col(event_time), size))
+    marked = arrival_watermark(rows, arrival, event_time, bucket=bucket).withColumn("window_start", window_start(F.col(event_time), size))
     marked = marked.withColumn("window_end", F.timestamp_micros(F.unix_micros("window_start") + F.lit(size_us)))
     closes = F.timestamp_micros(F.unix_micros("window_end") + F.lit(_micros(lateness)))
     counted = marked.where(~is_late(closes, F.col("watermark"))).join(window_close_times(marks, arrival, size), "window_end", "left")

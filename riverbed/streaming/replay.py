@@ -67,16 +67,19 @@ def arrival_marks(df: DataFrame, arrival: str, event_time: str, bucket: timedelt
 
 
 def arrival_watermark(df: DataFrame, arrival: str, event_time: str, name: str = "watermark",
-                      bucket: timedelta = DEFAULT_BUCKET, marks: DataFrame | None = None) -> DataFrame:
+                      bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
     """Add the greatest ``event_time`` among rows that arrived strictly before each row.
 
     NULL for the first arrival group (no earlier rows) and while every earlier
-    event time is NULL. ``marks`` reuses a table from ``arrival_marks``. Where
-    only late rows matter, ``split_late`` does far less work.
+    event time is NULL. The rows of each bucket are put in order by
+    themselves, on top of what the marks say of earlier buckets. Where only
+    late rows matter, ``split_late`` moves far fewer rows.
     """
-    marks = marks if marks is not None else arrival_marks(df, arrival, event_time, bucket)
-    m = marks.select(F.col(arrival).alias("__arrival"), F.col("watermark").alias(name))
-    return df.join(m, df[arrival] == m["__arrival"]).drop("__arrival")
+    marks = bounded_broadcast(bucket_marks(df, arrival, event_time, bucket).checkpoint())
+    placed = df.withColumn("__b", _bucket_of(arrival, bucket)).join(marks, "__b")
+    earlier = Window.partitionBy("__b").orderBy(F.unix_micros(arrival)).rangeBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.max(event_time).over(earlier), F.col("__before"))
+    return placed.withColumn(name, seen).select(*df.columns, name)
 
 
 def split_late(df: DataFrame, arrival: str, event_time: str, closes_at: Column, bucket: timedelta = DEFAULT_BUCKET,
@@ -132,8 +135,9 @@ def split_late_windowed(df: DataFrame, arrival: str, event_time: str, size: time
     return split_late(timed, arrival, event_time, closes, bucket, late_watermarks)
 
 
-def split_late_sessions(df: DataFrame, arrival: str, event_time: str, gap: timedelta | int,
-                        bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
-    """Rows with ``late`` for gap sessions: late when event time + gap <= watermark."""
+def kept_for_sessions(df: DataFrame, arrival: str, event_time: str, gap: timedelta | int,
+                      bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
+    """The rows that gap sessions on a stream keep, with their ``watermark``: event time + gap is beyond it."""
+    marked = arrival_watermark(df, arrival, event_time, bucket=bucket)
     closes = F.timestamp_micros(F.unix_micros(event_time) + F.lit(_micros(gap)))
-    return split_late(df, arrival, event_time, closes, bucket)
+    return marked.where(~is_late(closes, F.col("watermark")))

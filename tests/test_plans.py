@@ -8,7 +8,7 @@ import pytest
 
 from riverbed.plans import keyed, records, streams, text, user_code, windows
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonMapInArrow")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "FlatMapGroupsInArrow")
 
 BATCH_QUERIES = {
     "word_count": text.word_count_query,
@@ -47,7 +47,7 @@ def test_no_python_in_builtin_jobs(spark, root, name):
 
 def test_user_code_runs_arrow_batched(spark, root):
     plan = physical(user_code.custom_keyed_reduce_query(spark, root))
-    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan and "BatchEvalPython" not in plan
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan and "BatchEvalPython" not in plan
     plan = physical(user_code.user_function_map_query(spark, root))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
 

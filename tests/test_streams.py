@@ -426,8 +426,7 @@ def test_live_inactivity_counts_equal_replay_with_fine_batches(spark, scratch):
 
 def test_live_bursts_do_not_reopen_after_emitting(spark, scratch):
     # b@1300 s is emitted once the watermark passes 1900 s; b@1899 s then arrives, is not late by
-    # its own time, and starts a new burst: the stream does not reopen an emitted burst, while the
-    # replay over all counted rows joins the two.
+    # its own time, and starts a new burst: an emitted burst is never opened again.
     src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
     os.makedirs(src)
     schema = "user_id string, timestamp_millis long, ingest_time timestamp"
@@ -441,7 +440,7 @@ def test_live_bursts_do_not_reopen_after_emitting(spark, scratch):
     live = sorted(r.event_count for r in runner.read_batches(spark, out).where("user_id = 'b'").collect())
     table = spark.createDataFrame([r for g in files for r in g], schema)
     replay = sorted(r.event_count for r in streams.stream_inactivity_counts(table).where("user_id = 'b'").collect())
-    assert live == [1, 1] and replay == [2]
+    assert live == replay == [1, 1]
 
 
 def test_streaming_fan_out_writes_three_results(spark, scratch):
