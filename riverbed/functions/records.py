@@ -7,6 +7,11 @@ lenient casts on their own ('80d' casts to 80.0 and ' 1e2 ' to 100.0).
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -129,6 +134,54 @@ def parse_json_failfast(text: Column | str, schema: str) -> Column:
     return F.from_json(_col(text), schema, {"mode": "FAILFAST", "allowSingleQuotes": "false"})
 
 
+# What JSON text consists of: strings in either kind of quotes, marks, and runs of anything else.
+JSON_TOKEN = re.compile(r"""\"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'|[{}\[\]:,]|[^"'{}\[\]:,]+""", re.DOTALL)
+
+
+def values_as_written(text: str, fields: Sequence[str]) -> dict[str, str]:
+    """The text of each field of a well-formed JSON object whose value is not a string; the last of a repeated field."""
+    found: dict[str, str] = {}
+    depth, name, start, last = 0, None, 0, ""
+    for token in JSON_TOKEN.finditer(text):
+        mark = token[0]
+        if depth == 1 and mark in ",}":
+            value = text[start: token.start()].strip(" \t\r\n")
+            if name in fields:
+                found.pop(name, None)
+                if value[:1] not in ("'", '"'):
+                    found[name] = value
+            name = None
+        if mark in ("{", "["):
+            depth += 1
+        elif mark in ("}", "]"):
+            depth -= 1
+            if not depth:
+                break
+        elif mark == ":" and depth == 1 and name is None:
+            name, start = last, token.end()
+        elif depth == 1 and mark[0] in "'\"":
+            last = json.loads(f'"{mark[1:-1]}"', strict=False) if "\\" in mark and mark[0] == '"' else mark[1:-1]
+    return found
+
+
+def json_values_as_written(text: Column | str, fields: Sequence[str]) -> Column:
+    """A struct of the given fields' values as they stand in the text, NULL where a value is a string or missing.
+
+    Spark's own reader writes numbers anew (``1.50`` as 1.5) and drops the
+    spaces in lists and objects. Only texts that may hold such a value for one
+    of the fields are looked into. They must be well-formed objects.
+    """
+    names = "|".join(map(re.escape, fields))
+    may_hold = _col(text).rlike(rf"""["']({names})["']\s*:\s*[^"'\s]|\\u""")
+
+    @F.arrow_udf(", ".join(f"`{f}` string" for f in fields))
+    def written(texts: pa.Array) -> pa.Array:
+        found = [values_as_written(t, fields) if t is not None else {} for t in texts.to_pylist()]
+        return pa.StructArray.from_arrays([pa.array([v.get(f) for v in found], pa.string()) for f in fields], names=list(fields))
+
+    return written(F.when(may_hold, _col(text)))
+
+
 def with_default(value: Column | str, default) -> Column:
     """A field's value, or ``default`` when it is missing or NULL."""
     return F.coalesce(_col(value), F.lit(default))

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riverbed.functions.records import json_values_as_written
+
 
 def map_column(df: DataFrame, name: str, expr: Column, keep: Sequence[str] | None = None) -> DataFrame:
     """One output row per input row with a computed column."""
@@ -85,8 +87,8 @@ def json_records(df: DataFrame, body: str, schema: StructType | str, keep: Seque
     A row is dead when its text is NULL, empty or not a JSON object, or when
     the parser flags it as corrupt; the raw text is kept for dead rows.
     Parsing is Spark's JSON reader: single-quoted strings are accepted, text
-    after the object is ignored, and a number, object or array read into a
-    string field gives its JSON text.
+    after the object is ignored, and a number, boolean, object or array read
+    into a string field gives its JSON text as written.
     """
     if isinstance(schema, str):
         from pyspark.sql.types import _parse_datatype_string
@@ -96,10 +98,18 @@ def json_records(df: DataFrame, body: str, schema: StructType | str, keep: Seque
     parsed = F.from_json(F.col(body), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__corrupt"})
     out = df.select(*keep, F.col(body).alias("__body"), parsed.alias("__rec"))
     dead = F.col("__rec").isNull() | F.col("__rec.__corrupt").isNotNull()
+    texts = [f.name for f in schema.fields if f.dataType.simpleString() == "string"]
+    if texts:
+        out = out.withColumn("__written", json_values_as_written(F.when(~dead, F.col("__body")), texts))
+
+    def value(name: str) -> Column:
+        read = F.col(f"__rec.`{name}`")
+        return F.when(read.isNotNull(), F.coalesce(F.col(f"__written.`{name}`"), read)) if name in texts else read
+
     return out.select(
         *keep,
         F.when(dead, F.lit("dead")).otherwise(F.lit("good")).alias("route"),
-        *[F.when(~dead, F.col(f"__rec.{f.name}")).alias(f.name) for f in schema.fields],
+        *[F.when(~dead, value(f.name)).alias(f.name) for f in schema.fields],
         F.when(dead, F.col("__body")).alias("raw"),
     )
 

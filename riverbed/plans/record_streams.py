@@ -24,6 +24,7 @@ from riverbed.plans.records import (
     bad_temperatures,
     category_revenue_per_hour,
     completed_orders,
+    invalid_lines,
     parse_shop_events,
     parse_temperatures,
     sensor_alert_counts,
@@ -103,7 +104,7 @@ LATENESS = timedelta(minutes=5)
 def stream_sensor_alert_counts(messages: DataFrame) -> DataFrame:
     """Alerts per sensor and five minutes over messages that were not too late."""
     marked = split_late_windowed(messages, "arrival_time", "publish_time", timedelta(minutes=5), LATENESS)
-    return sensor_alert_counts(marked.where(~F.col("late")).withColumn("topic", F.lit("temperature")))
+    return sensor_alert_counts(marked.where(~F.col("late")))
 
 
 def start_sensor_alerts(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
@@ -136,7 +137,7 @@ def start_category_revenue_per_hour(lines: DataFrame, output: str, checkpoint: s
                                     trigger: dict | None = None) -> StreamingQuery:
     """Totals so far per category and hour, updated every ``early`` and again by late lines.
 
-    Lines that are not one JSON object go to the dead letters of ``start_event_router``.
+    ``start_invalid_events`` sets aside the lines that are not one JSON object.
     """
     timed = lines.withWatermark("event_time", f"{int(LATENESS.total_seconds())} seconds")
     orders = completed_orders(parse_shop_events(timed, keep=("event_time",)), keep=("event_time",))
@@ -146,6 +147,11 @@ def start_category_revenue_per_hour(lines: DataFrame, output: str, checkpoint: s
                         trigger=trigger or {"processingTime": early})
 
 
+def start_invalid_events(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every line that is not one JSON object, as it came, for repair."""
+    return runner.start(invalid_lines(lines, keep=("event_time",)), checkpoint, path=output, trigger=trigger)
+
+
 def _in_time(table: str, arrival: str, event_time: str, seconds: int) -> str:
     return f"""
 SELECT * FROM (SELECT *, max({event_time}) OVER (ORDER BY {arrival} RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS mark

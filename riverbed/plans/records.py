@@ -71,11 +71,17 @@ def invalid_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataF
     return lines.where(json_object_variant("line").isNull()).select(*keep, "line")
 
 
-def completed_order_totals(lines: DataFrame):
-    """Completed orders, with the number of invalid lines attached as a metric."""
-    parsed = parse_shop_events(lines)
-    counted, obs = observed(parsed, "shop_event_lines", {"invalid_json_lines": counter(~F.col("valid"))})
-    return completed_orders(counted), obs
+def run_completed_order_totals(lines: DataFrame, output: str) -> int:
+    """Write completed orders (``route=orders``) and invalid lines with their text (``route=invalid``) in one pass.
+
+    Returns the number of invalid lines.
+    """
+    parsed = parse_shop_events(lines, keep=("line_id", "line"))
+    counted, observation = observed(parsed, "shop_event_lines", {"invalid_json_lines": counter(~F.col("valid"))})
+    route = F.when(~F.col("valid"), "invalid").when(F.col("event_type") == COMPLETED, "orders")
+    routed = counted.select("line_id", "product_category", "order_total", F.when(~F.col("valid"), F.col("line")).alias("line"), route.alias("route"))
+    routed.where("route is not null").write.mode("overwrite").partitionBy("route").parquet(output)
+    return observation.get["invalid_json_lines"]
 
 
 @job
@@ -341,13 +347,18 @@ def fail_on_bad(parsed: DataFrame, what: str) -> DataFrame:
     return parsed.where(F.when(F.col("good"), F.lit(True)).otherwise(F.raise_error(F.lit(f"malformed {what}"))))
 
 
+def temperature_messages(messages: DataFrame) -> DataFrame:
+    """The messages of the temperature topic; a stream of that topic alone need not have a ``topic`` column."""
+    return messages.where(F.col("topic") == "temperature") if "topic" in messages.columns else messages
+
+
 def temperature_alerts(messages: DataFrame, on_error: str = "dead_letter") -> DataFrame:
     """Alert messages: message_id and the decoded line, unchanged.
 
     Bad readings are left out (see ``bad_temperatures``); with
     ``on_error="fail"`` the first bad reading fails the job instead.
     """
-    parsed = parse_temperatures(messages.where(F.col("topic") == "temperature"), keep=("message_id",))
+    parsed = parse_temperatures(temperature_messages(messages), keep=("message_id",))
     if on_error == "fail":
         parsed = fail_on_bad(parsed, "temperature reading")
     return parsed.where(F.col("good") & is_alert(F.col("temperature"))).select("message_id", "line")
@@ -355,13 +366,13 @@ def temperature_alerts(messages: DataFrame, on_error: str = "dead_letter") -> Da
 
 def bad_temperatures(messages: DataFrame) -> DataFrame:
     """Temperature messages that are not readings, with their raw bytes."""
-    parsed = parse_temperatures(messages.where(F.col("topic") == "temperature"), keep=("message_id",))
+    parsed = parse_temperatures(temperature_messages(messages), keep=("message_id",))
     return parsed.where(~F.col("good")).select("message_id", "data")
 
 
 def sensor_alert_counts(messages: DataFrame) -> DataFrame:
     """Alerts per sensor and five-minute window of message time."""
-    parsed = parse_temperatures(messages.where(F.col("topic") == "temperature"))
+    parsed = parse_temperatures(temperature_messages(messages))
     alerts = parsed.where(F.col("good") & is_alert(F.col("temperature")))
     return windowed_counts(alerts, "sensor_id", "publish_time", 300, name="alerts")
 

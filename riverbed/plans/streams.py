@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,20 +27,21 @@ from riverbed.functions.format import key_value_line, window_count_label
 from riverbed.functions.payloads import is_utf8, utf8_bytes, utf8_text
 from riverbed.functions.records import number_from_text
 from riverbed.functions.text import tokenize_whitespace, upper_text
-from riverbed.operators.metrics import counter, metrics_row
+from riverbed.operators.metrics import counter
 from riverbed.operators.routing import flat_map
-from riverbed.operators.windows import event_time_from_millis, window_column, windowed_aggregate, windowed_counts
+from riverbed.operators.windows import event_time_from_millis, session_summaries, window_column, windowed_aggregate, windowed_counts
 from riverbed.plans import records as record_jobs
 from riverbed.plans import text as text_jobs
 from riverbed.plans import windows as window_jobs
 from riverbed.plans.sql_parts import DUCK_EPOCH, DUCK_WHITE_SPACE, DUCK_WHITE_SPACE_RUN
 from riverbed.session import job, work_dir
 from riverbed.sinks.files import write_text_lines, write_windowed_text
+from riverbed.sources.arrivals import arrivals_stream, run_to_end
 from riverbed.sources.tables import read_table
 from riverbed.streaming import runner
 from riverbed.streaming.panes import labelled_panes, labelled_panes_stream
-from riverbed.streaming.replay import kept_for_sessions, split_late_windowed
-from riverbed.streaming.state import running_count_in_arrival_order, running_count_stream
+from riverbed.streaming.replay import arrival_watermark, kept_for_sessions, split_late_windowed
+from riverbed.streaming.state import running_count_in_arrival_order, running_count_writer
 
 # --- shared pieces ---------------------------------------------------------------------------
 
@@ -193,6 +194,8 @@ def stream_inactivity_counts_query(spark: SparkSession, root: str) -> DataFrame:
 
 # --- running count and labelled panes ----------------------------------------------------------
 
+# Arrival time that a live job takes per micro-batch when it runs over a stored table.
+REPLAY_STRETCH = timedelta(days=7)
 # Columns of the running-count output.
 RUNNING_COUNT_COLUMNS = ["event_id", "user_id", "timestamp_millis", "ingest_time"]
 
@@ -204,17 +207,19 @@ def stream_running_count(events: DataFrame) -> DataFrame:
     return counted.select(*RUNNING_COUNT_COLUMNS, "running_count")
 
 
-@job
-def stream_running_count_query(spark: SparkSession, root: str) -> DataFrame:
-    return stream_running_count(read_table(spark, root, "user_events", RUNNING_COUNT_COLUMNS))
+def start_running_count(events: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The per-user running count on a live stream; every event is emitted with its count so far."""
+    writer = running_count_writer(output, "user_id", "ingest_time", ["timestamp_millis", "event_id"])
+    return runner.start(events.select(*RUNNING_COUNT_COLUMNS), checkpoint, foreach_batch=writer, trigger=trigger)
 
 
-def start_running_count(events: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
-                        idle_timeout: timedelta | None = None) -> StreamingQuery:
-    """The per-user running count kept in stream state; every event is emitted with its count."""
-    counted = running_count_stream(events, "user_id", ["timestamp_millis", "event_id"], RUNNING_COUNT_COLUMNS,
-                                   idle_timeout=idle_timeout)
-    return runner.start(counted, checkpoint, foreach_batch=runner.batch_writer(output), trigger=trigger)
+@job
+def stream_running_count_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each user event with its user's count so far, counted on a stream of the stored events in order of arrival."""
+    out, ckpt = _stream_run(spark, "running-count")
+    events = arrivals_stream(spark, root, "user_events", RUNNING_COUNT_COLUMNS, "ingest_time", REPLAY_STRETCH)
+    run_to_end(start_running_count(events, out, ckpt))
+    return runner.read_batches(spark, f"{out}/rows").select(*RUNNING_COUNT_COLUMNS, "running_count")
 
 
 # Window size, allowed lateness and early-firing delay of the labelled panes.
@@ -368,28 +373,65 @@ def start_inactivity_counts(events: DataFrame, output: str, checkpoint: str, tri
                         foreach_batch=runner.batch_writer(output), trigger=trigger)
 
 
-def start_user_window_counts_fan_out(events: DataFrame, output: str, checkpoint: str,
-                                     trigger: dict | None = None) -> list[StreamingQuery]:
-    """Tumbling, sliding and session counts per user from one event stream.
+def _user_windows() -> Column:
+    """The windows of an event: kind, start and end in microseconds; a session reaches a gap ahead and has no fixed start."""
+    us = F.unix_micros("event_time")
+    size, slide_size, every, gap = (d // timedelta(microseconds=1) for d in (
+        window_jobs.TUMBLING, window_jobs.SLIDING_SIZE, window_jobs.SLIDING_EVERY, window_jobs.SESSION_GAP))
+
+    def window(kind: str, start: Column, end: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), start.cast("bigint").alias("start"), end.cast("bigint").alias("end"))
+
+    slide = us - F.pmod(us, F.lit(every))
+    return F.array(window("tumbling", us - F.pmod(us, F.lit(size)), us - F.pmod(us, F.lit(size)) + size),
+                   *(window("sliding", slide - k * every, slide - k * every + slide_size) for k in range(slide_size // every)),
+                   window("session", F.lit(None), us + gap))
 
-    Each stateful branch is its own streaming query with its own checkpoint
-    and output folder (``tumbling``, ``sliding``, ``session``); windows are
-    written once they close (append mode).
+
+def user_window_fan_out_stream(events: DataFrame) -> DataFrame:
+    """Tumbling, sliding and session counts per user from one read and one state.
+
+    Every event is put into its four windows. A session window reaches from
+    the event to a gap after it, and those that meet are merged; a fixed
+    window is one that reaches to its end, so that all of its events meet.
+    Event times are whole milliseconds, and windows end a microsecond early,
+    which leaves windows that only touch apart.
     """
     timed = user_events_timed(events).withWatermark("event_time", "1 microsecond")
-    gap_us = int(window_jobs.SESSION_GAP.total_seconds() * 1_000_000)
-    branches = {
-        "tumbling": windowed_counts(timed, "user_id", "event_time", window_jobs.TUMBLING, name="event_count"),
-        "sliding": windowed_counts(timed, "user_id", "event_time", window_jobs.SLIDING_SIZE, window_jobs.SLIDING_EVERY,
-                                   name="event_count"),
-        "session": timed.groupBy("user_id", F.session_window("event_time", f"{gap_us - 1} microseconds").alias("s"))
-        .agg(F.min("event_time").alias("window_start"), F.max("event_time").alias("__last"),
-             F.count(F.lit(1)).alias("event_count"))
-        .select("user_id", "window_start",
-                F.timestamp_micros(F.unix_micros("__last") + F.lit(gap_us)).alias("window_end"), "event_count"),
-    }
-    return [runner.start(df, f"{checkpoint}/{name}", output_mode="append", fmt="parquet", path=f"{output}/{name}",
-                         trigger=trigger) for name, df in branches.items()]
+    placed = timed.select("user_id", "event_time", F.explode(_user_windows()).alias("w"))
+    reach = F.concat((F.col("w.end") - F.unix_micros("event_time") - 1).cast("string"), F.lit(" microseconds"))
+    merged = placed.groupBy("user_id", F.col("w.kind").alias("window_kind"), F.col("w.start").alias("start"), F.session_window("event_time", reach).alias("s")).agg(
+        F.min("event_time").alias("first"), F.max("w.end").alias("end"), F.count(F.lit(1)).alias("event_count"))
+    return merged.select("window_kind", "user_id", F.coalesce(F.timestamp_micros("start"), "first").alias("window_start"),
+                         F.timestamp_micros("end").alias("window_end"), "event_count")
+
+
+def start_user_window_counts_fan_out(events: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Each kind of count in its own folder ``window_kind=<kind>``, every window once, when it closes."""
+    return runner.start(user_window_fan_out_stream(events), checkpoint, path=output, partition_by=["window_kind"], trigger=trigger)
+
+
+def stream_user_window_fan_out(events: DataFrame) -> DataFrame:
+    """The counts that the live fan-out ends with, over stored events in order of arrival.
+
+    An event counts in each of its windows that was still open when it
+    arrived. All events of a fixed window are nearer to each other than a
+    session's gap, so the windows are summed up as sessions of their own.
+    """
+    rows = arrival_watermark(user_events_timed(events), "ingest_time", "event_time")
+    placed = rows.select("user_id", "event_time", "watermark", F.explode(_user_windows()).alias("w"))
+    kept = placed.where(~F.coalesce(F.col("w.end") <= F.unix_micros("watermark"), F.lit(False))).select("*", "w.*")
+    counted = session_summaries(kept, ["kind", "user_id", "start"], "event_time", window_jobs.SESSION_GAP, watermark="watermark")
+    length = F.when(F.col("kind") == "tumbling", F.lit(window_jobs.TUMBLING)).when(F.col("kind") == "sliding", F.lit(window_jobs.SLIDING_SIZE))
+    start = F.timestamp_micros("start")
+    return counted.select(F.col("kind").alias("window_kind"), "user_id", F.coalesce(start, "session_start").alias("window_start"),
+                          F.coalesce(start + length, F.col("session_last") + F.lit(window_jobs.SESSION_GAP)).alias("window_end"), "event_count")
+
+
+@job
+def stream_user_window_fan_out_query(spark: SparkSession, root: str) -> DataFrame:
+    """Tumbling, sliding and session counts per user that one stream of events keeps from one read."""
+    return stream_user_window_fan_out(read_table(spark, root, "user_events", ["user_id", "timestamp_millis", "ingest_time"]))
 
 
 def sensor_alert_counts_stream(messages: DataFrame, lateness: timedelta = timedelta(0)) -> DataFrame:
@@ -398,7 +440,7 @@ def sensor_alert_counts_stream(messages: DataFrame, lateness: timedelta = timede
     # after aggregating: a filter before it would be moved below the watermark, which would then only follow
     # alerts and leave windows open through quiet periods.
     timed = messages.withWatermark("publish_time", f"{int(lateness.total_seconds() * 1_000_000)} microseconds")
-    parsed = record_jobs.parse_temperatures(timed.where(F.col("topic") == "temperature"))
+    parsed = record_jobs.parse_temperatures(record_jobs.temperature_messages(timed))
     alert = F.col("good") & record_jobs.is_alert(F.col("temperature"))
     counted = windowed_aggregate(parsed, "sensor_id", "publish_time", timedelta(minutes=5),
                                  [F.count_if(alert).alias("alerts")])
@@ -500,19 +542,19 @@ def _stream_run(spark: SparkSession, name: str):
 
 
 def start_temperature_alerts(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Alert rows and lines, plus bad readings with their raw bytes, from one pass per batch."""
-    parsed = record_jobs.parse_temperatures(messages.where(F.col("topic") == "temperature"), keep=("message_id",))
-    writer = runner.multi_output_writer(output, {
-        "alerts": lambda b: b.where(F.col("good") & record_jobs.is_alert(F.col("temperature"))).select("message_id", "line"),
-        "bad": lambda b: b.where(~F.col("good")).select("message_id", "data"),
-    })
+    """Alerts (route ``alerts``) and bad readings with their raw bytes (route ``bad``), from one pass per batch."""
+    parsed = record_jobs.parse_temperatures(record_jobs.temperature_messages(messages), keep=("message_id",))
+    alert = F.col("good") & record_jobs.is_alert(F.col("temperature"))
+    route = F.when(~F.col("good"), "bad").when(alert, "alerts")
+    routed = parsed.select("message_id", F.when(alert, F.col("line")).alias("line"), F.when(~F.col("good"), F.col("data")).alias("data"), route.alias("route"))
+    return runner.start(routed, checkpoint, foreach_batch=runner.routed_writer(output, "route"), trigger=trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        writer(batch, batch_id)
-        alerts = batch.sparkSession.read.parquet(f"{output}/alerts/batch={batch_id}")
-        alerts.select("line").write.mode("overwrite").text(f"{output}/alert_lines/batch={batch_id}")
 
-    return runner.start(parsed, checkpoint, foreach_batch=write, trigger=trigger)
+def start_alert_lines(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every reading above 75 to text files, as the line that it came as."""
+    parsed = record_jobs.parse_temperatures(record_jobs.temperature_messages(messages), keep=("message_id",))
+    alerts = parsed.where(F.col("good") & record_jobs.is_alert(F.col("temperature")))
+    return runner.start(alerts.select("line"), checkpoint, fmt="text", path=output, trigger=trigger)
 
 
 @job
@@ -520,8 +562,11 @@ def stream_temperature_alerts_query(spark: SparkSession, root: str) -> DataFrame
     """Temperature readings above 75 as raw lines on a stream; bad readings set aside."""
     out, ckpt = _stream_run(spark, "temperature-alerts")
     source = runner.table_stream(spark, root, "sensor_messages", ["message_id", "topic", "data"])
-    start_temperature_alerts(source, out, ckpt, trigger={"availableNow": True}).awaitTermination()
-    return runner.read_batches(spark, f"{out}/alerts").select("message_id", "line")
+    started = [start_temperature_alerts(source, out, ckpt, trigger={"availableNow": True}),
+               start_alert_lines(source, f"{out}-lines", f"{ckpt}-lines", trigger={"availableNow": True})]
+    for query in started:
+        query.awaitTermination()
+    return runner.read_routes(spark, out).where("route = 'alerts'").select("message_id", "line")
 
 
 def relay_rows(messages: DataFrame) -> DataFrame:
@@ -531,12 +576,10 @@ def relay_rows(messages: DataFrame) -> DataFrame:
 
 
 def start_uppercase_relay(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upper-cased values to the output topic (envelope rows); undecodable records to quarantine."""
-    writer = runner.multi_output_writer(output, {
-        "topic": lambda b: b.where("valid").select("partition", "offset", F.col("upper").alias("value")),
-        "quarantine": lambda b: b.where(~F.col("valid")).select("partition", "offset", "value"),
-    })
-    return runner.start(relay_rows(messages), checkpoint, foreach_batch=writer, trigger=trigger)
+    """Upper-cased values (route ``relayed``) and undecodable ones as they came (route ``quarantine``), from one pass per batch."""
+    routed = relay_rows(messages).select("partition", "offset", F.when(F.col("valid"), F.col("upper")).otherwise(F.col("value")).alias("value"),
+                                         F.when(F.col("valid"), "relayed").otherwise("quarantine").alias("route"))
+    return runner.start(routed, checkpoint, foreach_batch=runner.routed_writer(output, "route"), trigger=trigger)
 
 
 @job
@@ -545,7 +588,7 @@ def stream_uppercase_relay_query(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "uppercase-relay")
     source = runner.table_stream(spark, root, "broker_messages", ["topic", "partition", "offset", "value"])
     start_uppercase_relay(source, out, ckpt, trigger={"availableNow": True}).awaitTermination()
-    return runner.read_batches(spark, f"{out}/topic").select("partition", "offset", "value")
+    return runner.read_routes(spark, out).where("route = 'relayed'").select("partition", "offset", "value")
 
 
 def decoded_payloads(messages: DataFrame) -> DataFrame:
@@ -554,11 +597,10 @@ def decoded_payloads(messages: DataFrame) -> DataFrame:
 
 
 def start_payload_decode(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    writer = runner.multi_output_writer(output, {
-        "decoded": lambda b: b.select("topic", "partition", "offset", "text", "valid"),
-        "quarantine": lambda b: b.where(~F.col("valid")).select("topic", "partition", "offset", "value"),
-    })
-    return runner.start(decoded_payloads(messages), checkpoint, foreach_batch=writer, trigger=trigger)
+    """Decoded messages (route ``decoded``) and, with their raw bytes, undecodable ones (route ``quarantine``)."""
+    routed = decoded_payloads(messages).withColumn("value", F.when(~F.col("valid"), F.col("value"))).withColumn(
+        "route", F.when(F.col("valid"), "decoded").otherwise("quarantine"))
+    return runner.start(routed, checkpoint, foreach_batch=runner.routed_writer(output, "route"), trigger=trigger)
 
 
 @job
@@ -567,29 +609,19 @@ def stream_payload_decode_query(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "payload-decode")
     source = runner.table_stream(spark, root, "broker_messages", ["topic", "partition", "offset", "value"])
     start_payload_decode(source, out, ckpt, trigger={"availableNow": True}).awaitTermination()
-    return runner.read_batches(spark, f"{out}/decoded").select("topic", "partition", "offset", "text", "valid")
-
-
-DEAD_LETTER_METRICS = "json_dead_letters"
+    return runner.read_routes(spark, out).select("topic", "partition", "offset", "text", "valid")
 
 
 def start_dead_letters(records: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Good records and dead letters from one pass per batch; the malformed count is a named
-    observation per batch (``observedMetrics`` of the progress) and is also written per batch."""
-    tagged = record_jobs.json_dead_letters(records).observe(
-        DEAD_LETTER_METRICS, counter(F.col("route") == "dead").alias("malformed_json_count"))
-    writer = runner.multi_output_writer(output, {
-        "good": lambda b: b.where(F.col("route") == "good"),
-        "dead": lambda b: b.where(F.col("route") == "dead"),
-        "metrics": lambda b: metrics_row(b, {"malformed_json_count": counter(F.col("route") == "dead")}),
-    })
-    return runner.start(tagged, checkpoint, foreach_batch=writer, trigger=trigger)
+    """Good records and dead letters by ``route``, and each batch's count of malformed ones, from one pass per batch."""
+    counters = {"malformed_json_count": counter(F.col("route") == "dead")}
+    return runner.start(record_jobs.json_dead_letters(records), checkpoint, trigger=trigger,
+                        foreach_batch=runner.routed_writer(output, "route", counters))
 
 
 def malformed_count(spark: SparkSession, output: str) -> DataFrame:
     """Running malformed count: the per-batch counts summed."""
-    return runner.read_batches(spark, f"{output}/metrics").agg(
-        F.coalesce(F.sum("malformed_json_count"), F.lit(0)).alias("malformed_json_count"))
+    return final_totals(spark, f"{output}/counters", ["malformed_json_count"])
 
 
 @job
@@ -598,9 +630,7 @@ def stream_dead_letters_query(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "dead-letters")
     source = runner.table_stream(spark, root, "raw_records", ["line_id", "body"])
     start_dead_letters(source, out, ckpt, trigger={"availableNow": True}).awaitTermination()
-    cols = ["line_id", "route", "id", "payload", "raw"]
-    return runner.read_batches(spark, f"{out}/good").select(*cols).unionByName(
-        runner.read_batches(spark, f"{out}/dead").select(*cols))
+    return runner.read_routes(spark, out).select("line_id", "route", "id", "payload", "raw")
 
 
 def start_order_enrich(orders: DataFrame, lookup: DataFrame, output: str, checkpoint: str,
@@ -622,11 +652,8 @@ def stream_order_enrich_query(spark: SparkSession, root: str) -> DataFrame:
 
 def start_order_counters(orders: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Orders passed through unchanged, and each batch's counters, from one pass per batch."""
-    writer = runner.multi_output_writer(output, {
-        "orders": lambda b: b,
-        "counters": lambda b: metrics_row(b, record_jobs.order_counter_columns()),
-    })
-    return runner.start(orders, checkpoint, foreach_batch=writer, trigger=trigger)
+    return runner.start(orders, checkpoint, trigger=trigger,
+                        foreach_batch=runner.routed_writer(output, counters=record_jobs.order_counter_columns()))
 
 
 def running_totals(spark: SparkSession, counters_path: str, columns: list[str]) -> DataFrame:
@@ -805,6 +832,19 @@ SELECT user_id, min(event_time) AS first_event, max(event_time) AS last_event, c
 FROM ({_duck_closing_sessions(_ARRIVED_USER_EVENTS, "user_id", "event_time", 600)}) GROUP BY user_id, sid
 """
 
+_WATERMARKED_EVENTS = _duck_watermarked(_USER_EVENTS_TIMED, "ingest_time", "event_time")
+
+STREAM_USER_WINDOW_FAN_OUT_SQL = f"""
+WITH e AS MATERIALIZED ({_WATERMARKED_EVENTS}),
+     w AS (SELECT 'tumbling' AS window_kind, user_id, watermark, {_duck_bucket("event_time", 300)} AS s, INTERVAL 300 SECOND AS size FROM e
+           UNION ALL SELECT 'sliding', user_id, watermark, {_duck_bucket("event_time", 300)} - k * INTERVAL 300 SECOND, INTERVAL 600 SECOND FROM e, range(2) r(k))
+SELECT window_kind, user_id, s AS window_start, s + size AS window_end, count(*) AS event_count
+FROM w WHERE watermark IS NULL OR s + size > watermark GROUP BY 1, 2, 3, 4
+UNION ALL
+SELECT 'session', user_id, min(event_time), max(event_time) + INTERVAL 1800 SECOND, count(*)
+FROM ({_duck_closing_sessions("SELECT * FROM e", "user_id", "event_time", 1800)}) GROUP BY user_id, sid
+"""
+
 _DUCK_FINITE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _DUCK_WS1 = DUCK_WHITE_SPACE
 

@@ -10,12 +10,13 @@ stopped query restarts where it left off.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riverbed.operators.metrics import observed
 from riverbed.sources.tables import table_path
 
 
@@ -92,26 +93,35 @@ def updates_and_lines_writer(path: str, lines_path: str | None,
     return write
 
 
-def multi_output_writer(path: str, outputs: dict[str, Callable[[DataFrame], DataFrame]],
-                        fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing several outputs from one pass over each batch.
+def routed_writer(path: str, route: str | None = None,
+                  counters: Mapping[str, Column] | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function writing every output of a batch in one pass, with named counters of its rows.
 
-    The batch is persisted while its outputs are written; each output goes
-    to ``<path>/<name>/batch=<id>`` with overwrite, so a replayed batch
-    replaces its earlier attempt.
+    Rows go to ``<path>/rows/batch=<id>``, those of each value of the column
+    ``route`` to a folder of their own; NULL routes are left out. The counters
+    are collected by the same pass and go to ``<path>/counters/batch=<id>``.
+    Both replace what an earlier attempt at the batch wrote, so no row is lost
+    or counted twice.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, select in outputs.items():
-                select(batch).write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{name}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        rows, observation = observed(batch, f"batch-{batch_id}", counters) if counters else (batch, None)
+        writer = (rows.where(F.col(route).isNotNull()) if route else rows).write.mode("overwrite")
+        (writer.partitionBy(route) if route else writer).parquet(f"{path.rstrip('/')}/rows/batch={batch_id}")
+        if observation:
+            totals = {name: int(observation.get.get(name) or 0) for name in counters}
+            schema = ", ".join(f"{name} long" for name in totals)
+            batch.sparkSession.createDataFrame([tuple(totals.values())], schema).coalesce(1).write.mode("overwrite").parquet(
+                f"{path.rstrip('/')}/counters/batch={batch_id}")
 
     return write
 
 
+def read_routes(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All rows of a ``routed_writer`` with their ``batch`` and route; a filter on the route reads only its folders."""
+    return read_batches(spark, f"{path.rstrip('/')}/rows", schema)
+
+
 def start(df: DataFrame, checkpoint: str, *, output_mode: str = "append",
           foreach_batch: Callable[[DataFrame, int], None] | None = None, fmt: str | None = None,
           path: str | None = None, trigger: dict | None = None, query_name: str | None = None,

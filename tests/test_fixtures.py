@@ -133,7 +133,8 @@ def test_json_dead_letters_cases(spark):
     # Invented for this test: one body for each way to be a record, or not to be one.
     bodies = ['{"id":"q-17","payload":"valve shut"}', '{"id":90,"payload":"pump idle"}', '{"id":"q-18", "pa', "gauge offline",
               "{}", "{'id':'1'}", '{"id":"1"} x', '{"id":{"a":1}}', '{"id":"1","id":"2"}', "null", "5", "[]",
-              '[{"id":"1"}]', '{id:"1"}', "", None]
+              '[{"id":"1"}]', '{id:"1"}', "", None, '{"id":1.50,"payload":[1, 2]} tail', "{'payload': {'b' : 1e3, 'id':2}, 'id': -0.0 }",
+              '{"x":{"id":7},"id":"8","id": true}', '{"id": 9.0, "id": "s: 1.0", "payload": null}', '{"\\u0069d": 2.00, "payload": "[1, 2]"}']
     df = spark.createDataFrame(list(enumerate(bodies)), "line_id long, body string")
     got = {r.line_id: (r.route, r.id, r.payload, r.raw) for r in records.json_dead_letters(df).collect()}
     assert got[0] == ("good", "q-17", "valve shut", None)
@@ -146,6 +147,9 @@ def test_json_dead_letters_cases(spark):
     assert got[8][:2] == ("good", "2")
     for i in (9, 10, 11, 12, 13, 14, 15):
         assert got[i][0] == "dead", (i, got[i])
+    # Values that are no strings come as they stand in the text.
+    assert [got[i][:3] for i in range(16, 21)] == [
+        ("good", "1.50", "[1, 2]"), ("good", "-0.0", "{'b' : 1e3, 'id':2}"), ("good", "true", None), ("good", "s: 1.0", None), ("good", "2.00", "[1, 2]")]
     good, dead, obs = records.dead_letter_outputs(df)
     assert good.count() + dead.count() == len(bodies)
     assert obs.get["malformed_json_count"] == 9

@@ -64,6 +64,7 @@ CASES = {
     "stream_word_count_per_minute": (streams.stream_word_count_per_minute_query, streams.STREAM_WORD_COUNT_PER_MINUTE_SQL),
     "stream_click_sessions": (streams.stream_click_sessions_query, streams.STREAM_CLICK_SESSIONS_SQL),
     "stream_inactivity_counts": (streams.stream_inactivity_counts_query, streams.STREAM_INACTIVITY_COUNTS_SQL),
+    "stream_user_window_fan_out": (streams.stream_user_window_fan_out_query, streams.STREAM_USER_WINDOW_FAN_OUT_SQL),
     "stream_sensor_mean": (streams.stream_sensor_mean_query, streams.STREAM_SENSOR_MEAN_SQL),
     "stream_message_rate": (streams.stream_message_rate_query, streams.STREAM_MESSAGE_RATE_SQL),
     "stream_temperature_alerts": (streams.stream_temperature_alerts_query, records.TEMPERATURE_ALERTS_SQL),

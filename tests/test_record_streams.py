@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from riverbed.plans import record_streams
+from riverbed.plans import record_streams, records
 from riverbed.streaming import runner
 
 T0 = datetime(2026, 3, 2, 8, tzinfo=timezone.utc)
@@ -49,3 +49,14 @@ def test_revenue_totals_are_corrected_by_late_lines(spark, scratch):
     out = fed(spark, scratch, batches, "event_time timestamp, line string", record_streams.start_category_revenue_per_hour)
     last = runner.latest_updates(spark, out, ["product_category", "window_start"]).select(F.hour("window_start"), "orders", "revenue")
     assert sorted(tuple(r) for r in last.collect()) == [(8, 2, 15.0), (9, 1, 1.0)]
+
+
+def test_invalid_events_are_set_aside(spark, scratch):
+    # Made-up lines: an event, a cut-off one, an empty one.
+    lines = ['{"event_type": "ORDER_COMPLETED", "product_category": "lamps", "order_total": 2}', '{"event_ty', ""]
+    out = fed(spark, scratch, [[(T0, x)] for x in lines], "event_time timestamp, line string", record_streams.start_invalid_events)
+    assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["", '{"event_ty']
+    stored = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    assert records.run_completed_order_totals(stored, f"{scratch}/orders") == 2
+    written = {(r.line_id, r.route, r.order_total, r.line) for r in spark.read.parquet(f"{scratch}/orders").collect()}
+    assert written == {(0, "orders", 2.0, None), (1, "invalid", None, '{"event_ty'), (2, "invalid", None, "")}

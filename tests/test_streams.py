@@ -85,7 +85,7 @@ def test_running_count_state_matches_replay_across_restart(spark, scratch):
     write_arrivals(spark, src, groups[5:], schema, start=5)
     stream = runner.folder_stream(spark, src, schema)
     streams.start_running_count(stream, out, ckpt, trigger={"availableNow": True}).awaitTermination()
-    got = sorted(tuple(r) for r in runner.read_batches(spark, out).select(*streams.RUNNING_COUNT_COLUMNS, "running_count").collect())
+    got = sorted(tuple(r) for r in runner.read_routes(spark, out).select(*streams.RUNNING_COUNT_COLUMNS, "running_count").collect())
     table = spark.createDataFrame([r for g in groups for r in g], schema)
     want = sorted(tuple(r) for r in streams.stream_running_count(table).collect())
     assert got == want
@@ -105,8 +105,7 @@ def test_dead_letters_stream_exactly_once_across_restart(spark, scratch):
     streams.start_dead_letters(runner.folder_stream(spark, src, schema), out, ckpt,
                                trigger={"availableNow": True}).awaitTermination()
     cols = ["line_id", "route", "id", "payload", "raw"]
-    got = runner.read_batches(spark, f"{out}/good").select(*cols).unionByName(
-        runner.read_batches(spark, f"{out}/dead").select(*cols))
+    got = runner.read_routes(spark, out).select(*cols)
     want = records.json_dead_letters(spark.createDataFrame([r for g in groups for r in g], schema))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert streams.malformed_count(spark, out).first()[0] == 4
@@ -123,7 +122,7 @@ def test_order_counters_stream_running_totals(spark, scratch):
     totals = [tuple(r)[1:] for r in streams.running_totals(spark, f"{out}/counters",
                                                             ["orders_processed", "large_orders"]).orderBy("batch").collect()]
     assert totals == [(2, 1), (3, 1), (5, 2)]
-    assert runner.read_batches(spark, f"{out}/orders").count() == 5
+    assert runner.read_routes(spark, out).count() == 5
 
 
 def test_click_sessions_stream_closes_sessions(spark, scratch):
@@ -452,19 +451,37 @@ def test_streaming_fan_out_writes_three_results(spark, scratch):
     # The last row only moves the watermark far ahead so every window closes.
     groups = [[(u, base_ms + s * 1000, at(i))] for i, (u, s) in enumerate(rows)] + [[("closer", base_ms + 10**8, at(9))]]
     write_arrivals(spark, src, groups, schema)
-    queries = streams.start_user_window_counts_fan_out(runner.folder_stream(spark, src, schema), out, ckpt,
-                                                       trigger={"availableNow": True})
-    for q in queries:
-        q.awaitTermination()
+    query = streams.start_user_window_counts_fan_out(runner.folder_stream(spark, src, schema), out, ckpt, trigger={"availableNow": True})
+    query.awaitTermination()
+    assert len(query.lastProgress["sources"]) == 1 and len(query.lastProgress["stateOperators"]) == 1
     table = spark.createDataFrame([r for g in groups[:-1] for r in g], schema)
     want = {k: sorted(map(tuple, window_jobs.user_window_counts_fan_out(table).where(f"window_kind = '{k}'")
                           .drop("window_kind").collect())) for k in ("tumbling", "sliding", "session")}
     for kind in want:
-        got = sorted(map(tuple, spark.read.parquet(f"{out}/{kind}").where("user_id <> 'closer'")
+        got = sorted(map(tuple, spark.read.parquet(out).where(f"window_kind = '{kind}' and user_id <> 'closer'")
                          .select("user_id", "window_start", "window_end", "event_count").collect()))
         assert got == want[kind], kind
 
 
+def test_live_fan_out_with_late_events_equals_replay(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    schema = "user_id string, timestamp_millis long, ingest_time timestamp"
+    base_ms = int(BASE.timestamp() * 1000)
+    # The events at 290 s and 100 s come after some of their windows have closed; the last row closes all.
+    events = [("a", 10, 0), ("b", 30, 0), ("a", 620, 1), ("a", 290, 2), ("b", 100, 3), ("a", 2419.999, 4), ("b", 2500, 5), ("a", 705, 6), (None, 2600, 6)]
+    groups = {}
+    for user, sec, arrival in [*events, ("closer", 100_000, 99)]:
+        groups.setdefault(arrival, []).append((user, base_ms + int(sec * 1000), at(50_000 + arrival)))
+    files = _fine_batches(groups)
+    write_arrivals(spark, src, files, schema)
+    streams.start_user_window_counts_fan_out(runner.folder_stream(spark, src, schema), out, ckpt, trigger={"availableNow": True}).awaitTermination()
+    columns = ["window_kind", "user_id", "window_start", "window_end", "event_count"]
+    live = spark.read.parquet(out).where("user_id is null or user_id <> 'closer'").select(*columns)
+    replay = streams.stream_user_window_fan_out(spark.createDataFrame([r for g in files for r in g], schema)).where("user_id is null or user_id <> 'closer'")
+    assert sorted(map(repr, live.collect())) == sorted(map(repr, replay.select(*columns).collect()))
+
+
 def test_live_sensor_alert_counts_equal_batch(spark, scratch):
     src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
     os.makedirs(src)
@@ -485,11 +502,11 @@ def test_live_sensor_alert_counts_equal_batch(spark, scratch):
 def test_live_sensor_alerts_with_late_messages_equal_replay(spark, scratch):
     src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
     os.makedirs(src)
-    schema = "message_id string, topic string, sensor_id string, data binary, publish_time timestamp, arrival_time timestamp"
+    schema = "message_id string, sensor_id string, data binary, publish_time timestamp, arrival_time timestamp"
     # Made-up readings in order of arrival: the third is late but counts, the sixth comes after its window closed, two are bad.
     readings = [("s1", b"t,80", 10), ("s1", b"t,90", 550), ("s1", b"t,81", 20), (None, b"t,x", 560), ("s2", b"t,99", 700),
                 ("s1", b"t,82", 30), ("s1", b"\xff,80", 710), ("s2", b"t,76", 590), ("closer", b"t,0", 100_000)]
-    msgs = [(str(k), "temperature", sensor, bytearray(data), at(sec), at(1000 + k)) for k, (sensor, data, sec) in enumerate(readings)]
+    msgs = [(str(k), sensor, bytearray(data), at(sec), at(1000 + k)) for k, (sensor, data, sec) in enumerate(readings)]
     # An empty micro-batch after each message lets the watermark catch up; the job stops and restarts in between.
     files = [group for m in msgs for group in ([m], [])]
     for start, part in ((0, files[:6]), (6, files[6:])):
