@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterable, Iterator
 
@@ -18,6 +19,14 @@ SLICE_BYTES = 1 << 20
 SLICE_ROWS = 512
 
 
+def release_memory() -> None:
+    """Give memory that is free in this process back to the system: Spark keeps its Python workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def free_name(taken: Iterable[str], wanted: str) -> str:
     """``wanted``, with underscores put before it while a column has that name (in any case)."""
     lower = {c.lower() for c in taken}
@@ -26,6 +35,16 @@ def free_name(taken: Iterable[str], wanted: str) -> str:
     return wanted
 
 
+def set_aside(df: DataFrame, names: Iterable[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns called ``names`` (in any case) under free names, and what turns these back."""
+    lower = {n.lower() for n in names}
+    held: dict[str, str] = {}
+    for column in df.columns:
+        if column.lower() in lower:
+            held[free_name([*df.columns, *held], f"own_{column}")] = column
+    return df.withColumnsRenamed({own: name for name, own in held.items()}), held
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = SLICE_BYTES,
                 most_rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``most_bytes`` of text; a single longer text stays whole."""

@@ -64,7 +64,9 @@ def unit(rows: np.ndarray) -> np.ndarray:
 
 
 def learn_languages(samples: dict[str, list[str]], centroids: int = CENTROIDS, rounds: int = 8) -> LanguageModel:
-    """Centroids of every language in ``samples`` (language to texts)."""
+    """Centroids of every language in ``samples`` (language to texts); without any, every text is ``und`` and rejected."""
+    if not any(samples.values()):
+        return LanguageModel([], np.zeros((1, BUCKETS), np.float32), np.ones(BUCKETS, np.float32), np.array([np.inf], np.float32))
     vectors = {lang: gram_vectors(pa.array(texts, pa.string())) for lang, texts in sorted(samples.items())}
     total = sum(map(len, vectors.values()))
     rarity = np.log1p(total / (1 + sum((v > 0).sum(axis=0) for v in vectors.values()))).astype(np.float32)

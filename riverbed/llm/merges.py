@@ -11,13 +11,17 @@ every word. Very long words use a heap as their agenda.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
 NO_PAIR = np.int32(2**31 - 1)
 # Words beyond this many symbols use the heap, whose cost grows as n log n.
 LONG_WORD = 192
+# What remembered words may take in one process, and what one takes beside its letters and ids.
+CACHE_BYTES, ENTRY_BYTES = 96 << 20, 200
+# Letters of new words encoded at once.
+BLOCK_LETTERS = 1 << 19
 
 
 class MergeTable:
@@ -167,26 +171,49 @@ def merge_words(table: MergeTable, symbols: np.ndarray, lengths: np.ndarray) ->
 
 
 class WordCache:
-    """Encoded words of one Python process, begun anew with the words in use when full.
+    """Encoded words of one Python process. When they fill ``limit`` bytes, those that came only once are forgotten.
 
     ``encode`` turns new words into their ids, end to end, and the number of
     ids of each. A word's ids are kept as the bytes of 32-bit integers, so
-    that a text's ids are one ``join``.
+    that a text's ids are one ``join``. Long words are not remembered: they
+    hardly ever come again.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = CACHE_BYTES):
         self.encode, self.limit = encode, limit
         self.known: dict[str, bytes] = {}
+        self.again: set[str] = set()  # words that were needed when they were known already
+        self.size = 0
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words in blocks, so that few or many new ones take the same memory."""
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        start = 0
+        while start < len(words):
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + BLOCK_LETTERS, side="right")))
+            block = words[start:stop]
+            flat, counts = self.encode(block)
+            data, places = flat.astype(np.int32).tobytes(), (np.cumsum(counts) * 4).tolist()
+            self.known.update(zip(block, map(data.__getitem__, map(slice, [0, *places[:-1]], places)), strict=True))
+            self.size += len(data) + sum(map(len, block)) + ENTRY_BYTES * len(block)
+            start = stop
+
+    def _forget(self, words: Iterable[str]) -> None:
+        for word in words:
+            self.size -= len(self.known.pop(word)) + len(word) + ENTRY_BYTES
 
     def ids(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The ids of each text, given as its list of words."""
         needed = set().union(*texts)
+        if self.size > self.limit:
+            self._forget([w for w in self.known if w not in needed and w not in self.again])
+            if self.size > self.limit * 3 // 4:
+                self._forget([w for w in self.known if w not in needed])
+            self.again = set()
         new = list(needed.difference(self.known))
-        if len(self.known) + len(new) > self.limit:
-            self.known = {w: self.known[w] for w in needed if w in self.known}
-        if new:
-            flat, counts = self.encode(new)
-            data, ends = flat.astype(np.int32).tobytes(), (np.cumsum(counts) * 4).tolist()
-            self.known.update(zip(new, map(data.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+        self.again |= needed.difference(new)
+        self._learn(new)
         get = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(get, words)), dtype=np.int32) for words in texts]
+        found = [np.frombuffer(b"".join(map(get, words)), dtype=np.int32) for words in texts]
+        self._forget([w for w in new if len(w) > LONG_WORD])
+        return found

@@ -6,10 +6,12 @@ rule: with the shingles of all sets in one fixed order, rare ones first, two
 linked sets share one of their first few shingles, and k of a prefix longer by
 k - 1.
 
-1. Count the shingles, to know the frequent ones.
-2. Index every set by the rare shingles of its prefix, one by one, and by the
-   pairs of frequent ones in the longer prefix; large sets have these one by
-   one too. Sets under one key may link.
+1. Count shingles, to know which are rare.
+2. Index every set by the rare shingles of its prefix, one by one, and by pairs
+   of the others in a longer prefix. All pairs would be too many for a large
+   set, so shingles are dealt to boxes by their hash: a prefix that shares more
+   shingles than there are boxes shares two of one box, and only pairs within
+   a box are keys. Sets under one key may link.
 3. Verify: sets that such keys connect meet in a task, which compares whole
    sets. Large groups are dealt to tasks as pairs of blocks. Tasks return a
    few links that connect what is connected, never all pairs.
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.llm.columns import checkpointed, small_side, text_bytes, text_slices
+from riverbed.llm.columns import checkpointed, free_name, release_memory, small_side, text_bytes, text_slices
 from riverbed.llm.components import connected
 from riverbed.llm.grams import BASE, MIX, mixed, word_hashes
 from riverbed.llm.merges import ramps
@@ -35,12 +37,11 @@ WORDS, PERCENT = 5, 80
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 # A shingle in more texts than this is frequent and comes last in the order.
 FREQUENT = 2
-# The most frequent ones that tasks get to know; the order is right whatever they know.
-KNOWN_FREQUENT = 1 << 20
-# Shingles are counted if their hash is in the lowest part of this many; prefixes rarely reach beyond.
+# Shingles are counted if their hash is in the lowest part of this many; the others count as frequent. Prefixes rarely reach them.
 COUNTED_PART = 4
-# Sets below this size pair their frequent shingles; for larger ones the pairs would outgrow the text.
-PAIRED_SIZE = 160
+# Tasks know the frequent shingles by a bitmap with at least this many bits for each, up to this many bytes in all. Where it
+# runs full, more shingles pass for frequent: sets have other keys then, and the links stay the same.
+BITS_PER_SHINGLE, BITMAP_BYTES = 16, 1 << 26
 # Text handled at once; its hashes then stay in the processor's cache.
 SLICE = 1 << 18
 # What one verifying task compares at once: sets, and shingles in all.
@@ -80,24 +81,50 @@ def set_numbers(sets: list[np.ndarray]) -> np.ndarray:
     return mixed(sums + np.fromiter(map(len, sets), np.uint64, len(sets)) * BASE).view(np.int64)
 
 
-def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set, one of which any linked set has too."""
+class FrequentShingles:
+    """A bitmap over the counted hashes; a shingle with its bit set, or not counted, is frequent."""
+
+    def __init__(self, bits: int, words: np.ndarray):
+        self.words, self.shift = words, np.uint64(64 - (COUNTED_PART.bit_length() - 1) - bits)
+        self.limit = np.uint64((1 << 64) // COUNTED_PART - 1)
+
+    def among(self, shingles: np.ndarray) -> np.ndarray:
+        place = np.minimum(shingles, self.limit) >> self.shift
+        return (shingles > self.limit) | ((self.words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0)
+
+
+def boxes(size: int, percent: int) -> int:
+    """Boxes for the frequent shingles of a set: a power of two about its prefix's length, 0 where linked sets may share only one shingle."""
+    shared = (percent * size + 99) // 100
+    most = min(size - shared + 1, shared - 1)
+    return 1 << (most.bit_length() - 1) if most > 0 else 0
+
+
+def prefix_keys(shingles: np.ndarray, last: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set, one of which any linked set has too; ``last`` marks its frequent shingles."""
     n = len(shingles)
     prefix = n - (percent * n + 99) // 100 + 1
-    last = np.zeros(n, dtype=bool)
-    if len(frequent):
-        last = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
     rare, common = shingles[~last], shingles[last]
     keys = [rare[:prefix]]
-    if len(rare) > prefix:
+    if len(rare) >= prefix:
         return keys[0]
-    left = common[: max(0, prefix + 1 - len(rare))]
-    # Linked sets differ in size by ``percent`` at most, so of two, both pair their shingles or both don't.
-    if n < PAIRED_SIZE:
-        one, two = np.triu_indices(len(left), 1)
-        keys.append(mixed(left[one] * MIX + left[two]))
-    if n * 100 >= PAIRED_SIZE * percent:
-        keys.append(left[: max(0, prefix - len(rare))])
+    # A linked set may be smaller and have fewer boxes; keys for its number of boxes are needed too.
+    count, most = boxes((percent * n + 99) // 100, percent), boxes(n, percent)
+    while count <= most:
+        left = common[: prefix + count - len(rare)]
+        if count:
+            box = left & np.uint64(count - 1)
+            order = np.argsort(box, kind="stable")
+            left, box = left[order], box[order]
+            salt = np.uint64(int(BASE) * count % (1 << 64))
+            for step in range(1, len(left)):
+                together = box[step:] == box[:-step]
+                if not together.any():
+                    break
+                keys.append(mixed(left[:-step][together] * MIX + left[step:][together] + salt))
+        else:
+            keys.append(left)
+        count = count * 2 or 1
     return np.concatenate(keys)
 
 
@@ -124,31 +151,43 @@ def link_tree(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _signed(texts: DataFrame, words: int) -> DataFrame:
-    """Key, set number and size of every text."""
+def _signed(df: DataFrame, text: str, words: int, node: str = "node", size: str = "n") -> DataFrame:
+    """``df`` with the set number and size of every text in place of the column ``text``."""
+    kept = df.drop(text)
+    schema = kept.select("*", F.lit(0).cast("long").alias(node), F.lit(0).cast("long").alias(size)).schema
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", SLICE):
-            sets = shingle_sets(batch.column(1), words)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(set_numbers(sets)), pa.array(list(map(len, sets)), pa.int64())], names=["key", "node", "n"])
+        for batch in text_slices(batches, text, SLICE):
+            sets = shingle_sets(batch.column(text), words)
+            columns = [batch.column(c) for c in schema.names[:-2]]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(set_numbers(sets)), pa.array(list(map(len, sets)), pa.int64())], names=schema.names)
+        release_memory()
 
-    return texts.mapInArrow(run, texts.select("key", F.lit(0).cast("long").alias("node"), F.lit(0).cast("long").alias("n")).schema)
+    return df.mapInArrow(run, schema)
 
 
-def _frequent(texts: DataFrame, words: int) -> np.ndarray:
-    """The shingles that most texts have, of those that are counted."""
+def _frequent(texts: DataFrame, words: int) -> FrequentShingles:
+    """The counted shingles that more than a few texts have."""
     limit = np.uint64((1 << 64) // COUNTED_PART - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE):
-            low = [s[: int(np.searchsorted(s, limit))] for s in shingle_sets(batch.column(0), words)]
+            low = [s[: int(np.searchsorted(s, limit, side="right"))] for s in shingle_sets(batch.column(0), words)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(low).view(np.int64))], names=["shingle"])
+        release_memory()
 
     counts = texts.select("text").mapInArrow(run, "shingle long").groupBy("shingle").agg(F.count("*").alias("times"))
-    known = counts.where(F.col("times") > FREQUENT).orderBy(F.desc("times"), "shingle").limit(KNOWN_FREQUENT).select("shingle")
-    return np.sort(known.toPandas()["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+    known = checkpointed(counts.where(F.col("times") > FREQUENT).select("shingle"))
+    bits = min(max(6, (known.count() * BITS_PER_SHINGLE).bit_length()), (BITMAP_BYTES * 8).bit_length() - 1)
+    place = F.shiftright("shingle", 64 - (COUNTED_PART.bit_length() - 1) - bits)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    table = known.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words_ = np.zeros(1 << (bits - 6), dtype=np.uint64)
+    words_[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    return FrequentShingles(bits, words_)
 
 
-def _may_link(texts: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
+def _may_link(texts: DataFrame, words: int, percent: int, frequent: FrequentShingles) -> DataFrame:
     """Edges (a, b) that connect all sets with a key in common and sizes that allow a link.
 
     In the order of size, each set under a key need only be compared in size
@@ -175,7 +214,7 @@ def _may_link(texts: DataFrame, words: int, percent: int, frequent: np.ndarray)
             sets = shingle_sets(batch.column(1), words)
             for shingles, node in zip(sets, set_numbers(sets), strict=True):
                 if len(shingles):
-                    keys.append(prefix_keys(shingles, frequent, percent))
+                    keys.append(prefix_keys(shingles, frequent.among(shingles), percent))
                     nodes.append(np.full(len(keys[-1]), node))
                     sizes.append(np.full(len(keys[-1]), len(shingles)))
                     held += len(keys[-1])
@@ -184,6 +223,7 @@ def _may_link(texts: DataFrame, words: int, percent: int, frequent: np.ndarray)
                 keys, nodes, sizes, held = [], [], [], 0
         if held:
             yield send()
+        release_memory()
 
     found = texts.mapInArrow(run, "key long, a long, b long, low long, high long")
     rising = Window.partitionBy("key").orderBy("low", "a")
@@ -214,20 +254,15 @@ def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
                 if own == node:  # other rows only share the text's key
                     held[node] = shingles
         yield from compare()
+        release_memory()
 
     return members.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a long, b long")
 
 
-def near_copies(df: DataFrame, key: str, text: str, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """For every row: ``key``, ``n_shingles`` and ``component_id``, the smallest key that links lead to.
-
-    Words are what white space (space, tab to carriage return) separates, A to
-    Z lower-cased. Texts with fewer words than a shingle are one shingle;
-    texts without words, and NULL, have none and link with nothing. NULL keys
-    count only where a component has no other.
-    """
+def _groups(df: DataFrame, key: str, text: str, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Key, set number (node) and size of every row; and for each set with copies or links its component and that one's smallest key."""
     texts = df.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    signed = checkpointed(_signed(texts, words))
+    signed = checkpointed(_signed(texts, "text", words))
     nodes = signed.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.count("*").alias("copies"))
 
     together = connected(_may_link(texts, words, percent, _frequent(texts, words)))
@@ -242,15 +277,50 @@ def near_copies(df: DataFrame, key: str, text: str, words: int = WORDS, percent:
 
     joined = nodes.join(links, "node", "left").where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))
     smallest = joined.groupBy("component").agg(F.min("key").alias("component_id"))
-    found = joined.join(smallest, "component").select("node", "component_id")
-    return signed.join(found, "node", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
+    return signed, joined.select("node", "component").join(smallest, "component")
+
 
+def near_copies(df: DataFrame, key: str, text: str, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """For every row: ``key``, ``n_shingles`` and ``component_id``, the smallest key that links lead to.
 
-def without_near_copies(df: DataFrame, key: str, text: str) -> DataFrame:
-    """One row of each group of linked texts, the one with the smallest key, with all its columns."""
-    found = near_copies(df, key, text)
-    gone = found.where(~F.col(f"`{key}`").eqNullSafe(F.col("component_id"))).select(F.col(f"`{key}`").alias("gone")).distinct()
-    return df.join(small_side(gone), F.col(f"`{key}`").eqNullSafe(F.col("gone")), "left_anti")
+    Words are what white space (space, tab to carriage return) separates, A to
+    Z lower-cased. Texts with fewer words than a shingle are one shingle;
+    texts without words, and NULL, have none and link with nothing. NULL keys
+    count only where a component has no other.
+    """
+    signed, groups = _groups(df, key, text, words, percent)
+    found = signed.join(groups, "node", "left")
+    return found.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
+
+
+def without_near_copies(df: DataFrame, key: str, text: str, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """One row of each group of linked texts, the one with the smallest key (NULL last), with all its columns.
+
+    Rows without links stay, whatever others share their key; texts without
+    words all stay.
+    """
+    signed, groups = _groups(df, key, text, words, percent)
+    first = F.struct(F.col("key").isNull().alias("unnamed"), "key", "node")
+    stays = signed.join(groups, "node").groupBy("component").agg(F.min(first).alias("stay"))
+    rows = signed.join(groups.join(stays, "component").select("node", "stay"), "node", "left")
+    pairs = rows.groupBy("key", "node").agg(F.first("stay").alias("stay"), F.count("*").alias("times"))
+    alone, stay = F.col("stay").isNull(), F.col("stay").eqNullSafe(first)
+    judged = checkpointed(pairs.select("key", "node", alone.alias("alone"), (alone | stay).alias("kept"), (alone | (stay & (F.col("times") == 1))).alias("whole")))
+
+    same = F.col(f"`{key}`").eqNullSafe(F.col("gone"))
+    gone = small_side(judged.where("not whole").select(F.col("key").alias("gone")).distinct())
+    rest = df.join(gone, same, "left_anti")
+    staying = judged.where("kept").join(gone, F.col("key").eqNullSafe(F.col("gone")), "left_semi")
+    if staying.isEmpty():
+        return rest
+    # Rows that share their key with one that goes: told apart by their set of shingles.
+    node, size, work, only = (free_name(df.columns, n) for n in ("node", "size", "content", "only"))
+    shared = df.join(small_side(staying.select(F.col("key").alias("gone")).distinct()), same, "left_semi")
+    shared = _signed(shared.withColumn(work, F.coalesce(F.col(f"`{text}`"), F.lit(""))), work, words, node, size)
+    marks = staying.select(F.col("key").alias("gone"), F.col("node").alias("own"), (~F.col("alone")).alias(only))
+    shared = shared.join(marks, same & (F.col(f"`{node}`") == F.col("own"))).select(*(F.col(f"`{c}`") for c in shared.columns), only)
+    single = shared.where(F.col(only)).dropDuplicates([key, node])
+    return rest.unionByName(shared.where(~F.col(only)).unionByName(single).select(*(F.col(f"`{c}`") for c in df.columns)))
 
 
 @job

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.columns import free_name, text_slices, tokenizer_file
+from riverbed.llm.columns import free_name, release_memory, text_slices, tokenizer_file
 from riverbed.llm.merges import ramps
 from riverbed.llm.sentencepieces import read_file
 from riverbed.llm.wordpieces import coder
@@ -149,6 +149,7 @@ def pack(df: DataFrame, key: str, text: str, definition: str, window: int = WIND
                     rows.append((keys[k], start, length, len(texts[k]), sequence, offset, texts[k][start: start + length].tobytes()))
                     offset += length
                 sequence += 1
+            release_memory()
             for lo in range(0, len(rows), 1000):
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[lo: lo + 1000], strict=True), arrow, strict=True)], names=schema.names)
 

@@ -112,9 +112,10 @@ def held_out(key: Column) -> Column:
 
 
 def quality_of(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """Train on the labelled documents (doc_id, text; doc_id, quality) that are not held out."""
-    known = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("string").alias("quality"))
-    samples = label_sample(known.dropDuplicates(["doc_id"]), "doc_id", "text", "quality", SAMPLE_PER_CLASS, documents.select("doc_id", "text"))
+    """Train on the labelled documents (doc_id, text; doc_id, quality) that are not held out; of several labels the lowest counts."""
+    known = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
+    known = known.groupBy("doc_id").agg(F.min("quality").cast("string").alias("quality"))
+    samples = label_sample(known, "doc_id", "text", "quality", SAMPLE_PER_CLASS, documents.select("doc_id", "text"))
     pairs = [(text, label == "1") for label, texts in sorted(samples.items()) for text in texts]
     return train([t for t, _ in pairs], np.array([g for _, g in pairs], dtype=bool))
 

@@ -16,8 +16,8 @@ from riverbed.llm.chats import rendered_chats, stray_turns
 from riverbed.llm.columns import tokenizer_file
 from riverbed.llm.exact_copies import exact_copies, golomb_decode, golomb_encode, without_copies
 from riverbed.llm.language_id import identify_languages, learn_languages
-from riverbed.llm.merges import _merge_long, _merge_rows
-from riverbed.llm.near_copies import near_copies, without_near_copies
+from riverbed.llm.merges import WordCache, _merge_long, _merge_rows
+from riverbed.llm.near_copies import near_copies, prefix_keys, without_near_copies
 from riverbed.llm.neighbours import nearest_neighbours
 from riverbed.llm.packing import pack
 from riverbed.llm.page_text import main_text, minimum_cut
@@ -123,6 +123,49 @@ def test_near_copies_equal_all_pairs(spark, size, percent):
         assert sorted(r.doc_id for r in without_near_copies(df, "doc_id", "text").collect()) == sorted(set(group))
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    rng = random.Random(21)
+    base, other, third = (words(rng, 60) for _ in range(3))
+    edited = f"{base} more"  # near copies, made for this test
+    rows = [(1, base, "a"), (2, edited, "b"), (2, other, "c"), (2, None, "d"), (2, "", "e"), (None, third, "f"), (None, f"{base} so", "g"), (5, third, "h"),
+            (7, "one two", "i"), (7, "one two", "i"), (7, "three", "j")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, node string")
+    kept = without_near_copies(df, "doc_id", "text")
+    assert kept.columns == df.columns
+    # Of the copies of the base only row a stays, of the third text row h, whose key is no NULL; one of the equal rows i.
+    assert sorted(r.node for r in kept.collect()) == ["a", "c", "d", "e", "h", "i", "j"]
+    assert without_near_copies(df.limit(0), "doc_id", "text").count() == 0
+
+
+def test_linked_sets_share_a_key_whatever_is_frequent():
+    rng = np.random.default_rng(6)
+    for percent in (50, 80, 85, 95):
+        for size in (1, 2, 3, 5, 8, 20, 75, 300, 1500):
+            for _ in range(12):
+                one = np.unique(rng.integers(0, 1 << 60, size).astype(np.uint64))
+                two = one[rng.permutation(len(one))[: max(1, int(np.ceil(len(one) * rng.uniform(percent / 100, 1))))]]
+                two = np.unique(np.append(two, rng.integers(0, 1 << 60, rng.integers(0, 1 + size // 10)).astype(np.uint64)))
+                both = len(np.intersect1d(one, two))
+                if 100 * both < percent * (len(one) + len(two) - both) or np.array_equal(one, two):
+                    continue
+                share = np.uint64(rng.integers(0, 11))
+                keys = [prefix_keys(s, s % np.uint64(10) < share, percent) for s in (one, two)]
+                assert len(np.intersect1d(*keys)), (percent, size, share)
+                assert max(map(len, keys)) <= 8 * size + 8
+
+
+def test_remembered_words_are_bounded_in_bytes():
+    def spell(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return np.array([ord(c) for w in new for c in w], dtype=np.int32), np.array(list(map(len, new)))
+
+    cache = WordCache(spell, limit=200_000)
+    for k in range(60):
+        texts = [["the", "z" * 5000, *(f"w{k}-{i}" for i in range(200))], [], ["the"]]
+        assert ["".join(map(chr, ids)) for ids in cache.ids(texts)] == ["".join(t) for t in texts]
+        assert cache.size < 300_000 and "z" * 5000 not in cache.known and "the" in cache.known
+    assert cache.size == sum(len(w) + len(ids) + 200 for w, ids in cache.known.items())
+
+
 def test_minimum_cut_is_the_cheapest():
     rng = random.Random(2)
     for _ in range(60):
