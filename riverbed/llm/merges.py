@@ -19,7 +19,7 @@ NO_PAIR = np.int32(2**31 - 1)
 # Words beyond this many symbols use the heap, whose cost grows as n log n.
 LONG_WORD = 192
 # What remembered words may take in one process, and what one takes beside its letters and ids.
-CACHE_BYTES, ENTRY_BYTES = 96 << 20, 200
+CACHE_BYTES, ENTRY_BYTES = 112 << 20, 200
 # Letters of new words encoded at once.
 BLOCK_LETTERS = 1 << 19
 
@@ -198,22 +198,24 @@ class WordCache:
             self.size += len(data) + sum(map(len, block)) + ENTRY_BYTES * len(block)
             start = stop
 
-    def _forget(self, words: Iterable[str]) -> None:
-        for word in words:
-            self.size -= len(self.known.pop(word)) + len(word) + ENTRY_BYTES
+    def _keep(self, words: set[str]) -> None:
+        self.known = {w: ids for w, ids in self.known.items() if w in words}
+        self.size = sum(map(len, self.known)) + sum(map(len, self.known.values())) + ENTRY_BYTES * len(self.known)
 
     def ids(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The ids of each text, given as its list of words."""
         needed = set().union(*texts)
         if self.size > self.limit:
-            self._forget([w for w in self.known if w not in needed and w not in self.again])
+            self._keep(self.again | needed)
             if self.size > self.limit * 3 // 4:
-                self._forget([w for w in self.known if w not in needed])
+                self._keep(needed)
             self.again = set()
         new = list(needed.difference(self.known))
         self.again |= needed.difference(new)
         self._learn(new)
         get = self.known.__getitem__
         found = [np.frombuffer(b"".join(map(get, words)), dtype=np.int32) for words in texts]
-        self._forget([w for w in new if len(w) > LONG_WORD])
+        for word in new:
+            if len(word) > LONG_WORD:
+                self.size -= len(self.known.pop(word)) + len(word) + ENTRY_BYTES
         return found
