@@ -20,7 +20,7 @@ from riverbed.llm.merges import WordCache, _merge_long, _merge_rows
 from riverbed.llm.near_copies import near_copies, prefix_keys, without_near_copies
 from riverbed.llm.neighbours import nearest_neighbours
 from riverbed.llm.packing import pack
-from riverbed.llm.page_text import main_text, minimum_cut
+from riverbed.llm.page_text import PLAIN_WEIGHTS, blocks_of, costs, extract_text, features, learn_weights, main_text, minimum_cut
 from riverbed.llm.quality import score_quality, train
 from riverbed.llm.sentencepieces import PieceCoder, encode_pieces
 from riverbed.llm.url_filter import judge_urls
@@ -208,6 +208,36 @@ def test_only_hidden_elements_are_unseen():
     assert main_text(page) == "One, two. Three."
 
 
+def test_elements_inside_lines_and_custom_elements():
+    assert main_text("<article><p>Before.</p><svg-icon></svg-icon><video-player></video-player><p>After.</p></article>") == "Before. After."
+    assert main_text("<article><p>one<img src=x>two <x-term>three</x-term>.</p></article>") == "onetwo three."
+    assert main_text("<cookie-banner>We use cookies.</cookie-banner><main><p>Text.</p></main>") == "Text."
+
+
+def test_pages_without_article_elements():
+    line = "The river rose again in the night and by morning the lower road was under water. "  # invented
+    menu, end = "<div><a href=/>Home</a> | <a href=/a>About us</a></div>", "<div>&copy; 2024 Example Company</div>"
+    assert main_text("<h1>Flood</h1><p>The road is closed.</p><p>Stay home.</p><p>Help is near.</p>") == "Flood The road is closed. Stay home. Help is near."
+    page = f"{menu}<div><h2>Flood</h2><div>{line}</div><div>Yes.</div><div>{line}</div></div>{end}"
+    assert main_text(page) == f"Flood {line}Yes. {line}".strip()
+    # By its own costs the short line would go; only the cut keeps it with its neighbours.
+    blocks = blocks_of(page)
+    alone = {b.text: costs(b, known, PLAIN_WEIGHTS) for b, known in zip(blocks, features(blocks), strict=True)}
+    assert alone["Yes."][0] < alone["Yes."][1]
+
+
+def test_marked_pages_teach_the_classifier(spark):
+    line = "words of an invented page " * 6
+    marked = f"<article><p>{line}</p><p>{line}</p></article><div>Buy this now, it is cheap today</div><footer>x</footer>"
+    df = spark.createDataFrame([(k, marked, "mine") for k in range(40)] + [(40, None, "mine"), (None, "", "mine")], "page_id long, html string, text string")
+    learned = learn_weights(df, "page_id", "html")
+    assert learned != PLAIN_WEIGHTS and learned[1] > 0
+    assert learn_weights(df.limit(0), "page_id", "html") == PLAIN_WEIGHTS == learn_weights(df.where("page_id = 40"), "page_id", "html")
+    got = extract_text(df, "html", learned=learned)
+    assert sorted(r.text for r in got.collect()) == ["", ""] + [f"{line}{line}".strip()] * 40
+    assert extract_text(df.limit(0), "html").count() == 0
+
+
 def test_nearest_neighbours_find_what_all_pairs_find(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 12)).round(3)
@@ -257,6 +287,32 @@ def test_chats_keep_the_longest(spark):
     assert got[4] == "<|im_start|>user\nyo<|im_end|>\n<|im_start|>unknown\n<|im_end|>\n"
 
 
+def test_chats_equal_a_plain_version(spark):
+    # Conversations invented for this test: many begin alike, some lack a turn number, log turns twice or count from far away.
+    rng, logged = random.Random(12), {}
+    for conv in range(150):
+        start = rng.choice([0, 0, 0, 995, -3])
+        said = {(start + k, rng.choice(["user", None]) if rng.random() < 0.1 else "user", rng.choice("ab") if k else "a") for k in range(rng.randint(1, 6))}
+        logged[conv] = said | ({(None, "system", "s")} if rng.random() < 0.3 else set())
+    logged[200] = {(k, "user", "long") for k in range(2500)}
+    logged[201] = {(k, "user", "long") for k in range(1200)}  # the beginning of the one before
+    rows = [(c, *turn) for c, said in logged.items() for turn in said for _ in range(rng.choice([1, 1, 2]))]
+    got = rendered_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+
+    def ordered(said):
+        return sorted(said, key=lambda t: (t[0] is not None, t[0] or 0))
+
+    turns = {c: ordered(said) for c, said in logged.items()}
+    expected = {c for c, own in turns.items() if not any(
+        other[: len(own)] == own and (len(other) > len(own) or d < c) for d, other in turns.items() if d != c)}
+    assert {r.conv_id for r in got} == expected and 201 not in expected
+    assert len([r for r in got if r.conv_id != 200]) == len(expected) - 1
+    for conv in expected:
+        text = "".join(r.text for r in sorted((r for r in got if r.conv_id == conv), key=lambda r: r.part))
+        assert text == "".join(f"<|im_start|>{role or 'unknown'}\n{text}<|im_end|>\n" for _, role, text in turns[conv])
+    assert [r.part for r in sorted((r for r in got if r.conv_id == 200), key=lambda r: r.part)] == [0, 1, 2]
+
+
 def test_turns_without_a_conversation_are_set_aside(spark):
     # Turns invented for this test.
     rows = [(None, 0, "user", "one"), (1, 0, "user", "hi"), (None, 1, "user", "two"), (None, 0, "user", "one")]
