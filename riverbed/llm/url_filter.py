@@ -3,11 +3,13 @@
 Rules name a host and the start of a path; the longest that fits decides. They
 also serve as labels for the rest. Paths become templates: segments with
 digits, and segments that vary as often as the URLs do, turn into wildcards.
-The templates of a host form a tree. Going down it, a branch whose share of
-blocked URLs does not differ from its parent's beyond chance is merged with
-the parent's; a branch that differs has its own share, smoothed by the
-parent's. A template with a share above one half is blocked. All of it is
-counting and joining on hosts and templates, so a host with a third of all
+The templates of a host form a tree. Branches of one parent with like shares of
+blocked URLs are merged. Going down the tree, a branch whose share does not
+differ from its parent's beyond chance takes that; one that differs has its
+own share, smoothed by the parent's. The tree of all hosts together is gone
+down first, so a host without any listed URL is judged by what like templates
+hold elsewhere. A template with a share above one half is blocked. All of it
+is counting and joining on hosts and templates, so a host with a third of all
 pages is a few rows once its templates are counted.
 """
 
@@ -27,6 +29,9 @@ RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block
 SMOOTHING = 4.0
 # A branch differs from its parent beyond this many standard errors.
 DIFFERS = 2.0
+# Branches of one parent are merged if their shares lie in the same of so many equal steps. Steps are those of the arcsine of
+# the share's root, on which chance weighs alike for every share.
+LIKE_STEPS = 4
 # A segment's position is variable if at least this share of a host's URLs have a segment of their own there.
 VARIABLE = 0.5
 
@@ -57,6 +62,33 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return found
 
 
+def template_shares(templates: DataFrame, tree: list[str], start: str) -> DataFrame:
+    """Each template's share of blocked URLs: columns of ``tree``, template, blocked_share.
+
+    ``templates`` has one row per tree and template: ``known`` listed URLs, the
+    ``blocked`` among them, and the share that the tree's root begins with in
+    column ``start``.
+    """
+    depths = F.explode(F.sequence(F.lit(1), F.size(F.split("template", "/"))))
+    branches = templates.select(*tree, "template", "blocked", "known", depths.alias("depth"))
+    branches = branches.withColumn("branch", F.expr("substring_index(template, '/', depth)"))
+    counts = branches.groupBy(*tree, "branch", "depth").agg(F.sum("blocked").alias("b"), F.sum("known").alias("n")).where("n > 0")
+    place = F.asin(F.sqrt((F.col("b") + 0.5) / (F.col("n") + 1))) / (F.pi() / 2)
+    counts = counts.withColumn("parent", F.expr("substring_index(branch, '/', depth - 1)")).withColumn("step", F.floor(place * LIKE_STEPS))
+    like = [*tree, "depth", "parent", "step"]
+    merged = counts.select(*like, "branch").join(counts.groupBy(*like).agg(F.sum("b").alias("b"), F.sum("n").alias("n")), like)
+
+    def down(share: Column, node: Column) -> Column:
+        error = F.sqrt(node["n"] * F.greatest(share * (1 - share), F.lit(0.01)))
+        own = (node["b"] + SMOOTHING * share) / (node["n"] + SMOOTHING)
+        return F.when(F.abs(node["b"] - node["n"] * share) > DIFFERS * error, own).otherwise(share)
+
+    on_path = branches.select(*tree, "template", "branch", "depth").join(merged.select(*tree, "branch", "depth", "b", "n"), [*tree, "branch", "depth"])
+    nodes = on_path.groupBy(*tree, "template").agg(F.sort_array(F.collect_list(F.struct("depth", "b", "n"))).alias("nodes"))
+    told = templates.select(*tree, "template", start).join(nodes, [*tree, "template"], "left")
+    return told.select(*tree, "template", F.when(F.col("nodes").isNull(), F.col(start)).otherwise(F.aggregate("nodes", F.col(start), down)).alias("blocked_share"))
+
+
 def judge_urls(pages: DataFrame, url: str, rules: Mapping[str, str] = RULES) -> DataFrame:
     """Add host, path, rule, verdict (``allow`` or ``block``), template and the template's share of blocked URLs.
 
@@ -85,20 +117,10 @@ def judge_urls(pages: DataFrame, url: str, rules: Mapping[str, str] = RULES) ->
         F.transform(F.split("shape", "/"), lambda s, i: F.when(F.array_contains("wild", i) & (s != ""), "*").otherwise(s)), "/")))
 
     templates = shapes.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("known").alias("known"))
-    segments = F.split("template", "/")
-    branches = templates.select("host", "template", "blocked", "known", F.explode(F.sequence(F.lit(1), F.size(segments))).alias("depth"))
-    branches = branches.withColumn("branch", F.array_join(F.slice(F.split("template", "/"), F.lit(1), F.col("depth")), "/"))
-    counts = branches.groupBy("host", "branch", "depth").agg(F.sum("blocked").alias("b"), F.sum("known").alias("n"))
     overall = templates.agg(F.coalesce(F.sum("blocked") / F.nullif(F.sum("known"), F.lit(0)), F.lit(0.0)).alias("overall"))
-    on_path = branches.select("host", "template", "branch", "depth").join(counts, ["host", "branch", "depth"])
-
-    def down(share: Column, node: Column) -> Column:
-        error = F.sqrt(node["n"] * F.greatest(share * (1 - share), F.lit(0.01)))
-        own = (node["b"] + SMOOTHING * share) / (node["n"] + SMOOTHING)
-        return F.when(F.abs(node["b"] - node["n"] * share) > DIFFERS * error, own).otherwise(share)
-
-    shares = on_path.groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct("depth", "b", "n"))).alias("nodes"))
-    shares = shares.join(F.broadcast(overall)).select("host", "template", F.aggregate("nodes", F.col("overall"), down).alias("blocked_share"))
+    anywhere = templates.groupBy("template").agg(F.sum("blocked").alias("blocked"), F.sum("known").alias("known")).join(F.broadcast(overall))
+    anywhere = template_shares(anywhere, [], "overall").withColumnRenamed("blocked_share", "elsewhere")
+    shares = template_shares(templates.join(anywhere, "template"), ["host"], "elsewhere")
     judged = shapes.select("host", "shape", "template").join(shares, ["host", "template"])
     return rows.join(judged, ["host", "shape"]).select(
         *(F.col(f"`{c}`") for c in rows.columns if c not in ("listed", "shape")),

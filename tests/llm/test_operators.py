@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 from itertools import combinations
 
@@ -278,6 +279,59 @@ def test_urls(spark):
     assert got[5][:3] == got[6][:3] == ("", "", None) and got[7][:3] == ("c.net", "", None) and got[8][2] is None
 
 
+def plain_shares(templates: dict[tuple[str, str], tuple[int, int]], start: dict[str, float]) -> dict[tuple[str, str], float]:
+    """Shares of blocked URLs by (host, template), one template at a time; values are (blocked, listed) URLs."""
+    counts: dict = {}
+    for (host, template), (blocked, listed) in templates.items():
+        parts = template.split("/")
+        for depth in range(1, len(parts) + 1):
+            b, n = counts.get((host, *parts[:depth]), (0, 0))
+            counts[(host, *parts[:depth])] = b + blocked, n + listed
+
+    def step(branch):
+        b, n = counts[branch]
+        return math.floor(math.asin(math.sqrt((b + 0.5) / (n + 1))) / (math.pi / 2) * 4)
+
+    shares = {}
+    for host, template in templates:
+        share, parts = start[template], template.split("/")
+        for depth in range(1, len(parts) + 1):
+            own = (host, *parts[:depth])
+            if not counts[own][1]:
+                continue
+            like = [counts[c] for c in counts if c[:-1] == own[:-1] and len(c) > 1 and counts[c][1] and step(c) == step(own)]
+            b, n = (sum(x) for x in zip(*like, strict=True))
+            if abs(b - n * share) > 2 * math.sqrt(n * max(share * (1 - share), 0.01)):
+                share = (b + 4 * share) / (n + 4)
+        shares[host, template] = share
+    return shares
+
+
+def test_url_templates_equal_a_plain_version(spark):
+    rng = random.Random(31)
+    urls = [f"http://{host}/{lang}/{kind}/{rng.randrange(1000)}" for host in ("a.com", "b.org", "example.org", "c.net", "d.net")
+            for lang in ("de", "fr", "es", "en") for kind in ("news", "shop", "tag") for _ in range(rng.randint(1, 9))]
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), "url").collect()
+    assert len(got) == len(urls) and {r.template for r in got} == {f"/{lang}/{kind}/*" for lang in ("de", "fr", "es", "en") for kind in ("news", "shop", "tag")}
+    own: dict = {}
+    for r in got:
+        blocked, listed = own.get((r.host, r.template), (0, 0))
+        own[r.host, r.template] = blocked + (r.rule is not None and r.verdict == "block"), listed + (r.rule is not None)
+    pooled: dict = {}
+    for (_, template), (blocked, listed) in own.items():
+        b, n = pooled.get(("", template), (0, 0))
+        pooled["", template] = b + blocked, n + listed
+    overall = sum(b for b, _ in own.values()) / sum(n for _, n in own.values())
+    elsewhere = {t: share for (_, t), share in plain_shares(pooled, {t: overall for _, t in pooled}).items()}
+    expected = plain_shares(own, elsewhere)
+    for r in got:
+        assert r.blocked_share == pytest.approx(expected[r.host, r.template])
+        assert r.rule or r.verdict == ("block" if r.blocked_share > 0.5 else "allow")
+    # Hosts without a listed URL are told apart by their templates.
+    assert len({r.blocked_share for r in got if r.host == "c.net"}) > 1
+    assert judge_urls(spark.createDataFrame([], "page_id int, url string"), "url").count() == 0
+
+
 def test_chats_keep_the_longest(spark):
     # Conversations invented for this test: 1 and 2 begin like 3; 5 equals 4; 6 logs a turn twice.
     said = {1: ["hi"], 2: ["hi", "hello"], 3: ["hi", "hello", "bye"], 4: ["yo", None], 5: ["yo", None], 6: ["solo", "solo"]}
