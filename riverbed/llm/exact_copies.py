@@ -28,6 +28,8 @@ from riverbed.sources.tables import read_table
 FINGERPRINT_BITS = 48  # chance equals only make a suspect, which the bytes clear
 BLOCK_ROWS = 1 << 19
 OWNER_ROWS = 1 << 21
+# Groups of copies with at least one in so many of all rows are large; there are no more of them than this.
+LARGE_GROUPS = 10_000
 
 
 def lower_ascii(text: Column) -> Column:
@@ -131,7 +133,8 @@ def exact_copies(df: DataFrame, key: str, text: str) -> DataFrame:
     one. A NULL key is smaller than any other.
     """
     hashed = checkpointed(_hashed(df, key, text))
-    owners = 1 + hashed.count() // OWNER_ROWS
+    n_rows = hashed.count()
+    owners = 1 + n_rows // OWNER_ROWS
     blocks = _blocks(hashed.select("fingerprint"), owners)
     bitmaps = blocks.select("block", "owner", "n", "width", "unary", "rest").groupBy("owner").applyInArrow(_shared_bitmaps, "block long, owner int, shared binary")
     marked = blocks.join(bitmaps, ["block", "owner"]).mapInArrow(_marked, "fingerprint long").distinct()
@@ -142,10 +145,17 @@ def exact_copies(df: DataFrame, key: str, text: str) -> DataFrame:
     texts = named.join(ids, F.col("doc_key").eqNullSafe(F.col("key")), "left_semi")
     equal = texts.groupBy("text").agg(F.count("*").alias("copies")).where("copies > 1").select(F.sha2("text", 256).alias("digest"), "copies")
     stays = suspects.groupBy("digest").agg(F.max(F.struct("key", "row")).alias("stay"))
-    groups = equal.join(stays, "digest")
+    groups = checkpointed(equal.join(stays, "digest").select(F.col("digest").alias("equal"), "copies", "stay"))
+
+    # Rows of large groups meet their group where they are, and are then dealt by row: no task gets a whole large group.
+    is_large = F.col("copies") >= max(2, -(-n_rows // LARGE_GROUPS))
+    large = F.broadcast(groups.where(is_large).select(F.col("equal").alias("large"), F.struct("copies", "stay").alias("of_large")))
+    dealt = hashed.join(large, F.col("digest") == F.col("large"), "left").withColumn("dealt_by", F.when(F.col("large").isNull(), F.col("digest")).otherwise(F.col("row").cast("string")))
+    found = dealt.join(groups.where(~is_large), F.col("dealt_by") == F.col("equal"), "left").select(
+        "key", "row", "digest", F.coalesce("of_large.copies", "copies").alias("copies"), F.coalesce("of_large.stay", "stay").alias("stay"))
 
     alone = F.col("copies").isNull()
-    return hashed.join(groups, "digest", "left").select(
+    return found.select(
         F.col("key").alias(key),
         F.when(alone, F.col("key")).otherwise(F.col("stay.key")).alias("keep_id"),
         F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),

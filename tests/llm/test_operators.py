@@ -95,6 +95,19 @@ def test_exact_copies(spark):
     assert exact_copies(df.limit(0), "doc_id", "text").count() == 0
 
 
+def test_large_and_small_groups_of_copies(spark, monkeypatch):
+    monkeypatch.setattr("riverbed.llm.exact_copies.LARGE_GROUPS", 10)  # so that groups from a tenth of the rows on are large
+    rng = random.Random(6)
+    texts = [rng.choice(["Hot", "hot", "HOT", *"abcdefghijklmnopqrstuvwxyz", *"ABCDEFG", f"own {k}"]) for k in range(400)]
+    texts += ["hot"] * 200
+    groups: dict[str, list[int]] = {}
+    for k, text in enumerate(texts):
+        groups.setdefault(text.lower(), []).append(k)
+    got = exact_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text").collect()
+    expected = {(k, own[-1], len(own), k == own[-1]) for own in groups.values() for k in own}
+    assert len(got) == len(texts) and {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in got} == expected
+
+
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
 def test_near_copies_equal_all_pairs(spark, size, percent):
     rng = random.Random(size)
