@@ -21,6 +21,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.llm.columns import checkpointed
 from riverbed.session import job
 from riverbed.sources.tables import read_table
 
@@ -116,10 +117,12 @@ def judge_urls(pages: DataFrame, url: str, rules: Mapping[str, str] = RULES) ->
     shapes = shapes.join(wild, "host", "left").withColumn("template", F.when(F.col("wild").isNull(), F.col("shape")).otherwise(F.array_join(
         F.transform(F.split("shape", "/"), lambda s, i: F.when(F.array_contains("wild", i) & (s != ""), "*").otherwise(s)), "/")))
 
+    # Counted once for all that follows.
+    shapes = checkpointed(shapes.select("host", "shape", "template", "blocked", "known"))
     templates = shapes.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("known").alias("known"))
     overall = templates.agg(F.coalesce(F.sum("blocked") / F.nullif(F.sum("known"), F.lit(0)), F.lit(0.0)).alias("overall"))
     anywhere = templates.groupBy("template").agg(F.sum("blocked").alias("blocked"), F.sum("known").alias("known")).join(F.broadcast(overall))
-    anywhere = template_shares(anywhere, [], "overall").withColumnRenamed("blocked_share", "elsewhere")
+    anywhere = checkpointed(template_shares(anywhere, [], "overall").withColumnRenamed("blocked_share", "elsewhere"))
     shares = template_shares(templates.join(anywhere, "template"), ["host"], "elsewhere")
     judged = shapes.select("host", "shape", "template").join(shares, ["host", "template"])
     return rows.join(judged, ["host", "shape"]).select(
