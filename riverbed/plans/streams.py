@@ -236,10 +236,13 @@ def stream_labelled_panes(events: DataFrame, early_delay: timedelta = PANE_EARLY
 
 def start_labelled_panes(events: DataFrame, output: str, checkpoint: str, early_delay: timedelta = PANE_EARLY_DELAY,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Labelled panes of per-user 5-minute counts on a live stream, one folder per batch."""
-    panes = labelled_panes_stream(user_events_timed(events), "user_id", "event_time", PANE_WINDOW, PANE_LATENESS,
-                                  early_delay)
-    return runner.start(panes, checkpoint, foreach_batch=runner.batch_writer(output), trigger=trigger)
+    """Labelled panes of per-user 5-minute counts on a live stream, one folder per batch.
+
+    Early panes fire once per micro-batch: every ``early_delay``, unless ``trigger`` says otherwise.
+    """
+    panes = labelled_panes_stream(user_events_timed(events), "user_id", "event_time", PANE_WINDOW, PANE_LATENESS)
+    cadence = {"processingTime": f"{early_delay // timedelta(milliseconds=1)} milliseconds"}
+    return runner.start(panes, checkpoint, foreach_batch=runner.batch_writer(output), trigger=trigger or cadence)
 
 
 @job

@@ -103,21 +103,19 @@ def labelled_panes(df: DataFrame, key: str, arrival: str, event_time: str, size:
     )
 
 
-def labelled_panes_stream(events: DataFrame, key: str, event_time: str, size: timedelta, lateness: timedelta,
-                          early_delay: timedelta) -> DataFrame:
+def labelled_panes_stream(events: DataFrame, key: str, event_time: str, size: timedelta, lateness: timedelta) -> DataFrame:
     """Labelled panes on a live stream, with custom state per (key, window).
 
-    State holds the running count, the next pane index, the rows not yet
-    reported and when the first of them arrived, and whether the on-time pane
-    has fired. Spark drops rows by their own event time, so its watermark
+    State holds the running count, the next pane index and whether the on-time
+    pane has fired. Spark drops rows by their own event time, so its watermark
     delay is set to ``lateness + size`` and the logical watermark is Spark's
     plus that delay. An event-time timeout wakes a window when the logical
     watermark reaches its end (ON_TIME) and again when it passes end +
-    lateness (state removed). Early panes fire on the first call after
-    ``early_delay`` of processing time; a quiet window's early pane is
-    replaced by its on-time pane.
+    lateness (state removed). Every micro-batch fires an early pane for each
+    open window it has rows of, so the query's processing-time trigger is the
+    cadence of early panes.
     """
-    size_ms, late_ms, delay_ms = (int(d.total_seconds() * 1000) for d in (size, lateness, early_delay))
+    size_ms, late_ms = (int(d.total_seconds() * 1000) for d in (size, lateness))
     spark_delay_ms = size_ms + late_ms
     start = F.timestamp_micros(F.unix_micros(event_time) - F.pmod(F.unix_micros(event_time), F.lit(size_ms * 1000)))
     rows = (events.where(F.col(event_time).isNotNull()).select(key, event_time)
@@ -129,7 +127,7 @@ def labelled_panes_stream(events: DataFrame, key: str, event_time: str, size: ti
         StructField("pane_index", IntegerType()), StructField("pane_timing", StringType()),
         StructField("event_count", LongType()),
     ])
-    state_schema = "count long, pane_index int, pending long, first_pending_ms long, closed boolean"
+    state_schema = "count long, pane_index int, closed boolean"
 
     def step(group_key, batches, state):
         key_value, window_start = group_key
@@ -137,7 +135,7 @@ def labelled_panes_stream(events: DataFrame, key: str, event_time: str, size: ti
         end_ms = start_ms + size_ms
         spark_wm = state.getCurrentWatermarkMs()
         logical_wm = spark_wm + spark_delay_ms if spark_wm > 0 else None
-        count, index, pending, first_ms, closed = state.get if state.exists else (0, 0, 0, -1, False)
+        count, index, closed = state.get if state.exists else (0, 0, False)
         out = []
 
         def emit(timing: str) -> None:
@@ -149,25 +147,17 @@ def labelled_panes_stream(events: DataFrame, key: str, event_time: str, size: ti
         if logical_wm is not None and logical_wm >= end_ms and not closed:
             if count > 0:
                 emit("ON_TIME")
-            closed, pending = True, 0
+            closed = True
         expired = logical_wm is not None and logical_wm >= end_ms + late_ms
         if not state.hasTimedOut and not expired:
             n = sum(len(b) for b in batches)
             if n:
                 count += n
-                if closed:
-                    emit("LATE")
-                else:
-                    if pending == 0:
-                        first_ms = state.getCurrentProcessingTimeMs()
-                    pending += n
-        if not closed and pending and state.getCurrentProcessingTimeMs() - first_ms >= delay_ms:
-            emit("EARLY")
-            pending = 0
+                emit("LATE" if closed else "EARLY")
         if expired:
             state.remove()
         else:
-            state.update((count, index, pending, first_ms, closed))
+            state.update((count, index, closed))
             # A timeout fires once Spark's watermark passes the timestamp, so one
             # millisecond earlier fires exactly when it reaches the target.
             target = (end_ms + late_ms if closed else end_ms) - spark_delay_ms - 1

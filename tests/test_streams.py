@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riverbed.plans import record_streams, records, streams
 from riverbed.plans import windows as window_jobs
+from riverbed.sources.arrivals import arrivals_stream, run_to_end
 from riverbed.streaming import runner
 from riverbed.streaming.panes import labelled_panes
 from riverbed.streaming.replay import arrival_watermark
@@ -201,15 +202,14 @@ def test_stateless_relays(spark):
 
 
 def test_live_labelled_panes_late_data_scenario(spark, scratch):
-    # One row per micro-batch: 300 s windows, 300 s lateness, zero early delay.
+    # One row per micro-batch: 300 s windows, 300 s lateness.
     src, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
     os.makedirs(src)
     schema = "user_id string, timestamp_millis long"
     base_ms = int(BASE.timestamp() * 1000)
     rows = [("a", 10), ("z", 400), ("a", 20), ("z", 700), ("a", 30), ("a", 40)]
     write_arrivals(spark, src, [[(k, base_ms + s * 1000)] for k, s in rows], schema)
-    streams.start_labelled_panes(runner.folder_stream(spark, src, schema), out, ckpt, early_delay=timedelta(0),
-                                 trigger={"availableNow": True}).awaitTermination()
+    streams.start_labelled_panes(runner.folder_stream(spark, src, schema), out, ckpt, trigger={"availableNow": True}).awaitTermination()
     got = [(r.pane_index, r.pane_timing, r.event_count) for r in runner.read_batches(spark, out)
            .where(f"user_id = 'a' AND window_start = '{BASE.strftime('%Y-%m-%d %H:%M:%S')}'").orderBy("pane_index").collect()]
     assert got == [(0, "EARLY", 1), (1, "ON_TIME", 1), (2, "LATE", 2)]
@@ -331,8 +331,7 @@ def test_live_panes_equal_replay_with_fine_batches(spark, scratch):
     for arrival in sorted(groups):
         files += [groups[arrival], []]
     write_arrivals(spark, src, files, schema)
-    streams.start_labelled_panes(runner.folder_stream(spark, src, schema), out, ckpt, early_delay=timedelta(0),
-                                 trigger={"availableNow": True}).awaitTermination()
+    streams.start_labelled_panes(runner.folder_stream(spark, src, schema), out, ckpt, trigger={"availableNow": True}).awaitTermination()
     cols = ["user_id", "window_start", "pane_index", "pane_timing", "event_count"]
     live = runner.read_batches(spark, out).select(*cols)
     table = spark.createDataFrame([r for g in files for r in g], schema)
@@ -341,6 +340,22 @@ def test_live_panes_equal_replay_with_fine_batches(spark, scratch):
     assert {r.pane_timing for r in replay.collect()} == {"EARLY", "ON_TIME", "LATE"}
 
 
+def test_early_panes_every_minute_equal_the_replay(spark, scratch):
+    # Micro-batches of one minute of arrival time, as a trigger of 60 s makes them.
+    base_ms = int(BASE.timestamp() * 1000)
+    events = [("a", 10, 0), ("a", 20, 30), ("a", 40, 70), ("z", 400, 130), ("a", 50, 190), ("z", 900, 250), ("a", 60, 310), ("z", 1300, 370), ("y", 1301, 430)]
+    table = spark.createDataFrame([(k, base_ms + s * 1000, BASE + timedelta(seconds=arrived, microseconds=1)) for k, s, arrived in events],
+                                  "user_id string, timestamp_millis long, ingest_time timestamp")
+    pq.write_table(table.toArrow(), os.path.join(scratch, "user_events.parquet"))
+    stored = arrivals_stream(spark, scratch, "user_events", ["user_id", "timestamp_millis"], "ingest_time", timedelta(seconds=60))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    run_to_end(streams.start_labelled_panes(stored, out, ckpt, early_delay=timedelta(0)))
+    cols = ["user_id", "window_start", "pane_index", "pane_timing", "event_count"]
+    live = sorted(map(tuple, runner.read_batches(spark, out).select(*cols).collect()))
+    assert [r[2:] for r in live if r[0] == "a"] == [(0, "EARLY", 2), (1, "EARLY", 3), (2, "ON_TIME", 3), (3, "LATE", 4)]
+    assert live == sorted(map(tuple, streams.stream_labelled_panes(table, early_delay=timedelta(seconds=60)).select(*cols).collect()))
+
+
 def test_table_stream_reads_file_or_folder_tables(spark, scratch):
     spark.createDataFrame([(1,), (2,)], "x long").write.parquet(os.path.join(scratch, "t.parquet"))
     pq.write_table(spark.createDataFrame([(3,)], "x long").toArrow(), os.path.join(scratch, "u.parquet"))
