@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.columns import hash_fold, label_sample, text_bytes, text_slices
+from riverbed.llm.columns import hash_fold, label_sample, release_memory, text_bytes, text_slices
 from riverbed.llm.grams import byte_grams
 from riverbed.session import job
 from riverbed.sources.tables import read_table
@@ -115,6 +115,7 @@ def identify_languages(df: DataFrame, text: str, model: LanguageModel, columns:
             columns = [batch.column(c) for c in kept]
             columns += [pa.array(names[np.where(lettered, best, len(names) - 1)], pa.string()), pa.array(np.where(lettered, score, 0.0)), pa.array(accepted)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        release_memory()
 
     return source.mapInArrow(run, schema)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.columns import hash_fold, label_sample, text_bytes, text_slices
+from riverbed.llm.columns import hash_fold, label_sample, release_memory, text_bytes, text_slices
 from riverbed.llm.grams import byte_grams, word_hashes
 from riverbed.session import job
 from riverbed.sources.tables import read_table
@@ -30,6 +30,8 @@ SAMPLE_PER_CLASS = 1500
 EPOCHS = 12
 REPEATED = np.uint64(0x5851F42D4C957F2D)  # stands for a word that follows itself
 LEARNING_RATE = 0.5
+# Text scored at once; numpy needs some hundred bytes for each.
+SLICE = 1 << 18
 
 
 @dataclass
@@ -96,12 +98,13 @@ def score_quality(df: DataFrame, text: str, model: QualityModel, columns: list[s
     schema = source.select(*(F.col(f"`{c}`") for c in kept), F.lit(0.0).alias("score")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, SLICE):
             buckets, owner = subwords(batch.column(text))
             total = np.bincount(owner, weights=model.odds[buckets], minlength=batch.num_rows)
             odds = total / np.maximum(np.bincount(owner, minlength=batch.num_rows), 1) + model.bias
             score = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(score)], names=schema.names)
+        release_memory()
 
     return source.mapInArrow(run, schema)
 
