@@ -25,17 +25,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and the number of words before each text and in all."""
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks of the bytes inside words, and of those that begin one."""
     inside = ~IS_SPACE[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
     starts[heads] = inside[heads]
-    begins = np.flatnonzero(starts)
-    before = np.append(0, np.cumsum(starts))[offsets]
+    return inside, starts
+
+
+def run_hashes(data: np.ndarray, inside: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the inside bytes from each beginning to the next."""
     if not len(begins):
-        return np.zeros(0, np.uint64), before
+        return np.zeros(0, np.uint64)
     place = np.arange(len(data))
     place[begins[0]:] -= np.repeat(begins, np.diff(np.append(begins, len(data))))
     powers = np.full(int(place.max()) + 1, BASE, dtype=np.uint64)
@@ -43,7 +46,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     powers = np.multiply.accumulate(powers)
     terms = BYTE_VALUES[data] * powers[place]
     terms[~inside] = 0
-    return mixed(np.add.reduceat(terms, begins)), before
+    return mixed(np.add.reduceat(terms, begins))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and the number of words before each text and in all."""
+    inside, starts = word_starts(data, offsets)
+    return run_hashes(data, inside, np.flatnonzero(starts)), np.append(0, np.cumsum(starts))[offsets]
 
 
 def byte_grams(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

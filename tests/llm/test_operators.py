@@ -25,6 +25,7 @@ from riverbed.llm.page_text import PLAIN_WEIGHTS, blocks_of, costs, extract_text
 from riverbed.llm.quality import score_quality, train
 from riverbed.llm.sentencepieces import PieceCoder, encode_pieces
 from riverbed.llm.url_filter import judge_urls
+from riverbed.llm.wordpieces import WordPieceCoder
 
 # Texts invented for these tests; some are deliberately odd.
 ODD = [None, "", " ", "a", "The  cat\n\nsat", " lead", "tail ", "é é ß 😀 日本", "x" * 700, "\n", "A\tb\rc", "▁ ▁x", "THE cat SAT", "don't 12²", "İ Σας"]
@@ -180,6 +181,24 @@ def test_remembered_words_are_bounded_in_bytes():
     assert cache.size == sum(len(w) + len(ids) + 200 for w, ids in cache.known.items())
 
 
+def test_hashed_words_equal_the_library_and_are_bounded(monkeypatch):
+    definition = open(tokenizer_file("word_bpe_49k.json")).read()
+    this, library, rng = WordPieceCoder(definition), Tokenizer.from_str(definition), random.Random(8)
+    this.words.most_words, this.words.most_ids = 500, 2000
+    # Letters and signs made up for this test: signs in runs, contractions, capitals, numbers and characters that compose.
+    letters = list("aeeinorst  \n\t,.,.;''#$(T'SÉİßªº½9\xa0")
+    for wide in ("", "e\u0301Σς\u0338=中한🙂"):
+        for _ in range(20):
+            texts = ["".join(rng.choices([*letters, *wide], k=rng.choice([0, 3, 60, 400]))) for _ in range(40)] + ["the end, the " + "ab" * 300]
+            wanted = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+            assert [ids.tolist() for ids in this.encode(texts)] == wanted
+            assert len(this.words.hashes) < 500 + sum(len(t) for t in texts) and len(this.words.places) == len(this.words.hashes)
+    this.encode(["the"])
+    assert len(this.words.hashes) <= 501 and len(this.words.ids) <= 2001
+    monkeypatch.setattr("riverbed.llm.wordpieces.PART_LETTERS", 100)
+    assert this.encode([" ".join(texts)])[0].tolist() == library.encode(" ".join(texts), add_special_tokens=False).ids
+
+
 def test_minimum_cut_is_the_cheapest():
     rng = random.Random(2)
     for _ in range(60):
