order_last_click: move each click's columns once, and order only busy users by day

Symptom: order_last_click wrote 159 MB and read 225 MB of shuffle for 0.03 GB of input, and broadcast 73 MB.
Evidence: Removing redeliveries moved every click's columns twice, as value and as order. Then all rows were also summed per user and day, although most users have about one row a day, and joined back to themselves.
Fix: A click's least order tuple is its value. Only users with very many rows, found by a small summary of frequent users, are split by day; what earlier days hand on travels with the rows instead of being joined.
Effect: at 1 GB of input CPU 513 -> 384 s, shuffle 1.61 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.31 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 579 -> 373 MB; at 6 GB of input CPU 1805 -> 1157 s, shuffle 10.51 -> 5.74 GB, spill 0.06 -> 0.00 GB, read 1.66 -> 1.84 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 1011 -> 373 MB; with hot keys, at 1 GB of input CPU 484 -> 381 s, shuffle 1.52 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.30 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 579 -> 386 MB.

@@ -96,7 +96,8 @@ def earliest_per_key(df: DataFrame, keys: str | Sequence[str], order: Sequence[s
     """The row with the smallest ``order`` tuple for each key."""
     keys = _cols(keys)
     columns = list(columns) if columns else [c for c in df.columns if c not in keys]
-    best = F.min_by(F.struct(*columns), F.struct(*order))
+    # The least order tuple holds all columns itself, so they are not moved a second time beside it.
+    best = F.min(F.struct(*order)) if set(columns) <= set(order) else F.min_by(F.struct(*columns), F.struct(*order))
     return df.groupBy(*keys).agg(best.alias("__best")).select(*keys, *[F.col("__best")[c].alias(c) for c in columns])
 
 
@@ -144,19 +145,34 @@ def running_count(df: DataFrame, keys: str | Sequence[str], order: Sequence[str]
     return copies.select(*[c for c in df.columns if c != name], (running.cast("bigint") if weight is None else running).alias(name))
 
 
+def busiest_keys(df: DataFrame, key: str, rows: int = 10_000) -> DataFrame:
+    """The keys that a job should spread over several tasks: those with more than about ``rows`` rows.
+
+    Every key with a five-hundredth of the rows is among them, and there are never
+    more than 1,000, so the result can be broadcast whatever the size of
+    ``df``. Counting takes one pass over the key column and moves one small
+    summary per task.
+    """
+    top = df.agg(F.call_function("approx_top_k", F.col(key), F.lit(1_000), F.lit(10_000)).alias("top"))
+    return top.select(F.inline("top")).where(F.col("item").isNotNull() & (F.col("count") > rows)).select(F.col("item").alias(key))
+
+
 def latest_so_far(df: DataFrame, keys: str | Sequence[str], order: Sequence[str], bucket: Column, value: Column,
                   name: str) -> DataFrame:
     """Attach the greatest non-NULL ``value`` among each row and the rows of its key before it in ``order``.
 
     ``value`` is usually a struct that starts with the ordering column, so
     the greatest one is the latest. As in ``running_count``, ``bucket`` must
-    be non-decreasing in ``order``: what earlier buckets hand on comes from
-    one row per key and bucket, so a hot key is spread over its buckets.
+    be non-decreasing in ``order``: what earlier buckets hand on comes as one
+    row per key and bucket, so a hot key is spread over its buckets. A key
+    whose rows all have a NULL ``bucket`` is put in order as a whole, which
+    moves fewer rows if it has few.
     """
-    d = df.withColumn("__k", key_struct(_cols(keys))).withColumn("__b", bucket).withColumn("__v", value)
-    before = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = d.groupBy("__k", "__b").agg(F.max("__v").alias("__latest")).select(
-        "__k", "__b", F.max("__latest").over(before).alias("__earlier"))
-    so_far = Window.partitionBy("__k", "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return d.join(handed_on, ["__k", "__b"]).withColumn(
-        name, F.coalesce(F.max("__v").over(so_far), F.col("__earlier"))).drop("__k", "__b", "__v", "__earlier")
+    keys = _cols(keys)
+    d = df.withColumn("__b", bucket).withColumn("__v", value)
+    before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = d.where(F.col("__b").isNotNull()).groupBy(*keys, "__b").agg(F.max("__v").alias("__latest")).select(
+        *keys, "__b", F.max("__latest").over(before).alias("__v"), F.lit(False).alias("__own")).where(F.col("__v").isNotNull())
+    rows = d.withColumn("__own", F.lit(True)).unionByName(handed_on, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, "__b").orderBy("__own", *order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn(name, F.max("__v").over(so_far)).where("__own").drop("__b", "__v", "__own")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.records import ISO_INSTANT_PATTERN
 from riverbed.functions.text import normalize_token, tokenize_whitespace
-from riverbed.operators.aggregate import latest_so_far
+from riverbed.operators.aggregate import busiest_keys, latest_so_far
 from riverbed.operators.routing import flat_map
 from riverbed.operators.windows import event_time_from_millis
 from riverbed.plans.keyed import FIRST_DELIVERY_PER_CLICK_SQL, first_delivery_per_click
@@ -46,7 +46,10 @@ def order_last_click(orders: DataFrame, clicks: DataFrame) -> DataFrame:
         "user_id", F.lit(None).cast("string").alias("nobody"), F.col("event_time").alias("at"), F.lit(0).alias("is_order"),
         F.lit(None).cast("string").alias("order_id"), "click_id", "url")
     click = F.when(F.col("is_order") == 0, F.struct("at", "click_id", "url"))
-    seen = latest_so_far(placed.unionByName(clicked), ["user_id", "nobody"], ["at", "is_order"], _day("at"), click, "click")
+    # Only users with very many rows are put in order day by day.
+    busy = busiest_keys(clicks.select("user_id").unionByName(orders.select("user_id")), "user_id").withColumn("busy", F.lit(True))
+    rows = placed.unionByName(clicked).join(F.broadcast(busy), "user_id", "left")
+    seen = latest_so_far(rows, ["user_id", "nobody"], ["at", "is_order"], F.when(F.col("busy"), _day("at")), click, "click")
     return seen.where(F.col("is_order") == 1).select(
         "order_id", "user_id", F.col("at").alias("created_at"), F.col("click.click_id").alias("click_id"),
         F.col("click.url").alias("url"), F.col("click.at").alias("clicked_at"))
