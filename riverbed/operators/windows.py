stream_user_window_fan_out: sum events up where they lie before moving them

Symptom: stream_user_window_fan_out wrote and read 104 MB of shuffle for 0.01 GB of input.
Evidence: Each event became four rows, one per window, before any of them moved: 54 MB to put them together by window and stretch of time, then 33 MB to put the sums together by window.
Fix: Events lie together by minute of arrival once their watermark is known. They are summed up there, per user and set of open windows, and the sums go straight to their user, where they are repeated per window. Looking for the next event of a session stops after one gap, so its work no longer grows with the square of a user's sums.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 367 -> 323 s, shuffle 1.16 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 386 -> 220 MB; at 6 GB of input CPU 1621 -> 812 s, shuffle 7.04 -> 1.86 GB, spill 2.52 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 66 -> 14 s, peak JVM execution memory of a task 1510 -> 975 MB; with hot keys, at 1 GB of input CPU 347 -> 366 s, shuffle 1.06 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 352 -> 220 MB.

@@ -19,8 +19,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.aggregate import key_struct
-
 MICROS_PER_SECOND = 1_000_000
 
 
@@ -94,20 +92,22 @@ def windowed_aggregate(df: DataFrame, keys: str | Sequence[str], ts: str, size:
     return out.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *rest)
 
 
-def session_start_of(segments: DataFrame, key: str, first: str, last: str, gap_us: int, name: str,
+def session_start_of(segments: DataFrame, keys: str | Sequence[str], first: str, last: str, gap_us: int, name: str,
                      linked_from: str | None = None) -> DataFrame:
     """Add the start of the session that each segment of a key belongs to.
 
     A segment sums up rows of one session: ``first`` and ``last`` are their
     times in microseconds. A segment opens a session if no row from it on
     reaches back to the rows before. Rows reach back from their own time or,
-    with ``linked_from``, from a later one; then segments may overlap.
+    with ``linked_from``, from a later one, but less than a gap later; then
+    segments may overlap. So only segments that begin within a gap can reach
+    back past this one.
     """
-    per_key = Window.partitionBy(key).orderBy(first)
+    per_key = Window.partitionBy(*_cols(keys)).orderBy(first)
     previous, nearest = F.lag(last).over(per_key), F.col(first)
     if linked_from:
         previous = F.max(last).over(per_key.rowsBetween(Window.unboundedPreceding, -1))
-        nearest = F.min(linked_from).over(per_key.rowsBetween(0, Window.unboundedFollowing))
+        nearest = F.min(linked_from).over(per_key.rangeBetween(0, gap_us))
     opens = F.when(previous.isNull() | (nearest - previous >= F.lit(gap_us)), F.col(first))
     return segments.withColumn("__open", opens).withColumn(
         name, F.max("__open").over(per_key.rowsBetween(Window.unboundedPreceding, 0))).drop("__open")
@@ -127,7 +127,8 @@ def _stretch(gap_us: int) -> Column:
 
 
 def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timedelta | int,
-                      collect: str | None = None, items: str = "items", watermark: str | None = None) -> DataFrame:
+                      collect: str | None = None, items: str = "items", watermark: str | None = None,
+                      together: str | None = None, each: str | None = None) -> DataFrame:
     """One row per gap-based session: keys, ``session_start`` (first event),
     ``session_last`` (last event), ``event_count`` and, with ``collect``, the
     collected values ordered by time, then value (duplicates kept).
@@ -150,15 +151,20 @@ def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: ti
     before both its own time and its watermark. Closed sessions lie before all
     rows still to come, so sessions never overlap: a new one opens where no
     link crosses.
+
+    ``together`` names a column whose equal rows are in one task already. Rows
+    are then summed up per value of it first, which moves none of them, and
+    the sums go straight to their key.
+
+    ``each`` names an array of structs, whose fields are further keys: a row
+    counts once for each element that is not NULL. Rows are summed up per
+    array, and only the sums are repeated.
     """
     keys = _cols(keys)
     gap_us = _micros(gap)
-    cols = [*keys, ts] + ([collect] if collect else []) + ([watermark] if watermark else [])
-    d = (
-        df.where(F.col(ts).isNotNull()).select(*cols)
-        .withColumn("__k", key_struct(keys))
-        .withColumn("__t", F.unix_micros(F.col(ts)))
-    )
+    apart = [c for c in (together, each) if c]
+    cols = [*keys, ts, *apart] + ([collect] if collect else []) + ([watermark] if watermark else [])
+    d = df.where(F.col(ts).isNotNull()).select(*cols).withColumn("__t", F.unix_micros(F.col(ts)))
     seg_aggs = [F.count(F.lit(1)).alias("__n"), F.min("__t").alias("__min"), F.max("__t").alias("__max")]
     if collect:
         seg_aggs.append(F.collect_list(F.struct(F.col(ts).alias("t"), F.col(collect).alias("v"))).alias("__items"))
@@ -167,14 +173,19 @@ def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: ti
         d = d.withColumn("__seen", F.greatest("__t", F.unix_micros(watermark)))
         seg_aggs.append(F.min("__seen").alias("__from"))
         stretch = _stretch(gap_us)
-    segments = d.groupBy("__k", stretch.alias("__b")).agg(*seg_aggs)
-    segments = session_start_of(segments, "__k", "__min", "__max", gap_us, "__start", "__from" if watermark else None)
+    segments = d.groupBy(*keys, *apart, stretch.alias("__b")).agg(*seg_aggs)
+    if each:
+        merged = {"__n": F.sum, "__min": F.min, "__max": F.max, "__from": F.min, "__items": lambda c: F.flatten(F.collect_list(c))}
+        segments = segments.repartition(*keys).groupBy(*keys, each, "__b").agg(*(f(c).alias(c) for c, f in merged.items() if c in segments.columns))
+        segments = segments.withColumn("__each", F.explode(each)).where(F.col("__each").isNotNull()).select("*", "__each.*")
+        keys = [*keys, *df.schema[each].dataType.elementType.names]
+    segments = session_start_of(segments, keys, "__min", "__max", gap_us, "__start", "__from" if watermark else None)
     final_aggs = [F.sum("__n").cast("bigint").alias("event_count"), F.max("__max").alias("__last")]
     if collect:
         final_aggs.append(F.flatten(F.collect_list("__items")).alias("__all"))
-    out = segments.groupBy("__k", "__start").agg(*final_aggs)
+    out = segments.groupBy(*keys, "__start").agg(*final_aggs)
     result = [
-        *[F.col("__k")[k].alias(k) for k in keys],
+        *keys,
         F.timestamp_micros("__start").alias("session_start"),
         F.timestamp_micros("__last").alias("session_last"),
         "event_count",

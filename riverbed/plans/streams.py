@@ -376,7 +376,7 @@ def start_inactivity_counts(events: DataFrame, output: str, checkpoint: str, tri
                         foreach_batch=runner.batch_writer(output), trigger=trigger)
 
 
-def _user_windows() -> Column:
+def _user_windows() -> list[Column]:
     """The windows of an event: kind, start and end in microseconds; a session reaches a gap ahead and has no fixed start."""
     us = F.unix_micros("event_time")
     size, slide_size, every, gap = (d // timedelta(microseconds=1) for d in (
@@ -386,9 +386,9 @@ def _user_windows() -> Column:
         return F.struct(F.lit(kind).alias("kind"), start.cast("bigint").alias("start"), end.cast("bigint").alias("end"))
 
     slide = us - F.pmod(us, F.lit(every))
-    return F.array(window("tumbling", us - F.pmod(us, F.lit(size)), us - F.pmod(us, F.lit(size)) + size),
-                   *(window("sliding", slide - k * every, slide - k * every + slide_size) for k in range(slide_size // every)),
-                   window("session", F.lit(None), us + gap))
+    return [window("tumbling", us - F.pmod(us, F.lit(size)), us - F.pmod(us, F.lit(size)) + size),
+            *(window("sliding", slide - k * every, slide - k * every + slide_size) for k in range(slide_size // every)),
+            window("session", F.lit(None), us + gap)]
 
 
 def user_window_fan_out_stream(events: DataFrame) -> DataFrame:
@@ -401,7 +401,7 @@ def user_window_fan_out_stream(events: DataFrame) -> DataFrame:
     which leaves windows that only touch apart.
     """
     timed = user_events_timed(events).withWatermark("event_time", "1 microsecond")
-    placed = timed.select("user_id", "event_time", F.explode(_user_windows()).alias("w"))
+    placed = timed.select("user_id", "event_time", F.explode(F.array(*_user_windows())).alias("w"))
     reach = F.concat((F.col("w.end") - F.unix_micros("event_time") - 1).cast("string"), F.lit(" microseconds"))
     merged = placed.groupBy("user_id", F.col("w.kind").alias("window_kind"), F.col("w.start").alias("start"), F.session_window("event_time", reach).alias("s")).agg(
         F.min("event_time").alias("first"), F.max("w.end").alias("end"), F.count(F.lit(1)).alias("event_count"))
@@ -421,10 +421,11 @@ def stream_user_window_fan_out(events: DataFrame) -> DataFrame:
     arrived. All events of a fixed window are nearer to each other than a
     session's gap, so the windows are summed up as sessions of their own.
     """
-    rows = arrival_watermark(user_events_timed(events), "ingest_time", "event_time")
-    placed = rows.select("user_id", "event_time", "watermark", F.explode(_user_windows()).alias("w"))
-    kept = placed.where(~F.coalesce(F.col("w.end") <= F.unix_micros("watermark"), F.lit(False))).select("*", "w.*")
-    counted = session_summaries(kept, ["kind", "user_id", "start"], "event_time", window_jobs.SESSION_GAP, watermark="watermark")
+    rows = arrival_watermark(user_events_timed(events), "ingest_time", "event_time", together="arrived")
+    still_open = [F.when(~F.coalesce(w["end"] <= F.unix_micros("watermark"), F.lit(False)), F.struct(w["kind"].alias("kind"), w["start"].alias("start")))
+                  for w in _user_windows()]
+    placed = rows.withColumn("windows", F.array(*still_open))
+    counted = session_summaries(placed, "user_id", "event_time", window_jobs.SESSION_GAP, watermark="watermark", together="arrived", each="windows")
     length = F.when(F.col("kind") == "tumbling", F.lit(window_jobs.TUMBLING)).when(F.col("kind") == "sliding", F.lit(window_jobs.SLIDING_SIZE))
     start = F.timestamp_micros("start")
     return counted.select(F.col("kind").alias("window_kind"), "user_id", F.coalesce(start, "session_start").alias("window_start"),

@@ -67,19 +67,22 @@ def arrival_marks(df: DataFrame, arrival: str, event_time: str, bucket: timedelt
 
 
 def arrival_watermark(df: DataFrame, arrival: str, event_time: str, name: str = "watermark",
-                      bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
+                      bucket: timedelta = DEFAULT_BUCKET, together: str | None = None) -> DataFrame:
     """Add the greatest ``event_time`` among rows that arrived strictly before each row.
 
     NULL for the first arrival group (no earlier rows) and while every earlier
     event time is NULL. The rows of each bucket are put in order by
     themselves, on top of what the marks say of earlier buckets. Where only
     late rows matter, ``split_late`` moves far fewer rows.
+
+    With ``together``, also add the bucket under this name. All rows of one
+    bucket are in one task, so sums per bucket move no rows.
     """
     marks = bounded_broadcast(bucket_marks(df, arrival, event_time, bucket).checkpoint())
-    placed = df.withColumn("__b", _bucket_of(arrival, bucket)).join(marks, "__b")
     earlier = Window.partitionBy("__b").orderBy(F.unix_micros(arrival)).rangeBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.max(event_time).over(earlier), F.col("__before"))
-    return placed.withColumn(name, seen).select(*df.columns, name)
+    placed = df.withColumn("__b", _bucket_of(arrival, bucket)).withColumn("__seen", F.max(event_time).over(earlier))
+    marked = placed.join(marks, "__b").withColumn(name, F.greatest("__seen", "__before"))
+    return marked.select(*df.columns, name, *([F.col("__b").alias(together)] if together else []))
 
 
 def split_late(df: DataFrame, arrival: str, event_time: str, closes_at: Column, bucket: timedelta = DEFAULT_BUCKET,
