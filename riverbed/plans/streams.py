@@ -171,8 +171,8 @@ def stream_click_sessions(clicks: DataFrame) -> DataFrame:
     that has closed before it arrived opens a new session.
     """
     rows = clicks.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    kept = kept_for_sessions(rows, "ingest_time", "event_time", window_jobs.SESSION_GAP)
-    return window_jobs.click_sessions(kept, watermark="watermark")
+    kept = kept_for_sessions(rows, "ingest_time", "event_time", window_jobs.SESSION_GAP, together="arrived")
+    return window_jobs.click_sessions(kept, watermark="watermark", together="arrived")
 
 
 @job

@@ -193,13 +193,13 @@ UNION ALL SELECT 'session' AS window_kind, * FROM ({USER_SESSION_COUNTS_SQL})
 # --- click sessions and inactivity bursts --------------------------------------------------
 
 
-def click_sessions(clicks: DataFrame, gap: timedelta = SESSION_GAP, watermark: str | None = None) -> DataFrame:
+def click_sessions(clicks: DataFrame, gap: timedelta = SESSION_GAP, watermark: str | None = None, together: str | None = None) -> DataFrame:
     """Per user and session: click count, first and last click time, URLs in time order.
 
-    With ``watermark``, sessions close as on a stream (see ``session_summaries``).
+    With ``watermark``, sessions close as on a stream (see ``session_summaries``, also for ``together``).
     """
     rows = clicks.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    sessions = session_summaries(rows, "user_id", "event_time", gap, collect="url", items="urls", watermark=watermark)
+    sessions = session_summaries(rows, "user_id", "event_time", gap, collect="url", items="urls", watermark=watermark, together=together)
     return sessions.select("user_id", "event_count", "session_start", F.col("session_last").alias("session_end"), "urls")
 
 

@@ -139,8 +139,11 @@ def split_late_windowed(df: DataFrame, arrival: str, event_time: str, size: time
 
 
 def kept_for_sessions(df: DataFrame, arrival: str, event_time: str, gap: timedelta | int,
-                      bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
-    """The rows that gap sessions on a stream keep, with their ``watermark``: event time + gap is beyond it."""
-    marked = arrival_watermark(df, arrival, event_time, bucket=bucket)
+                      bucket: timedelta = DEFAULT_BUCKET, together: str | None = None) -> DataFrame:
+    """The rows that gap sessions on a stream keep, with their ``watermark``: event time + gap is beyond it.
+
+    ``together`` is as in ``arrival_watermark``.
+    """
+    marked = arrival_watermark(df, arrival, event_time, bucket=bucket, together=together)
     closes = F.timestamp_micros(F.unix_micros(event_time) + F.lit(_micros(gap)))
     return marked.where(~is_late(closes, F.col("watermark")))
