stream_user_window_fan_out: sum events by two numbers instead of a list of windows

Symptom: Sums kept per set of open windows held more memory in a task: 262 MB of buffers on 6.6 million events, 176 MB when each event was repeated first.
Evidence: The list of windows was part of every group's key, twice in each task, and small partitions were joined before their sums were repeated.
Fix: Sums are kept per five-minute step of the event and of its watermark, which decide the open windows. Partitions in which sums are repeated stay as many as the session sets.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 367 -> 323 s, shuffle 1.16 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 386 -> 220 MB; at 6 GB of input CPU 1621 -> 812 s, shuffle 7.04 -> 1.86 GB, spill 2.52 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 66 -> 14 s, peak JVM execution memory of a task 1510 -> 975 MB; with hot keys, at 1 GB of input CPU 347 -> 366 s, shuffle 1.06 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 352 -> 220 MB.

@@ -128,7 +128,7 @@ def _stretch(gap_us: int) -> Column:
 
 def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: timedelta | int,
                       collect: str | None = None, items: str = "items", watermark: str | None = None,
-                      together: str | None = None, each: str | None = None) -> DataFrame:
+                      together: str | None = None, each: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
     """One row per gap-based session: keys, ``session_start`` (first event),
     ``session_last`` (last event), ``event_count`` and, with ``collect``, the
     collected values ordered by time, then value (duplicates kept).
@@ -156,13 +156,13 @@ def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: ti
     are then summed up per value of it first, which moves none of them, and
     the sums go straight to their key.
 
-    ``each`` names an array of structs, whose fields are further keys: a row
-    counts once for each element that is not NULL. Rows are summed up per
-    array, and only the sums are repeated.
+    ``each`` is an array of structs, made from the columns ``by``, whose fields
+    are further keys: a row counts once for each element that is not NULL.
+    Rows are summed up per value of ``by``, and only the sums are repeated.
     """
     keys = _cols(keys)
     gap_us = _micros(gap)
-    apart = [c for c in (together, each) if c]
+    apart = [*by, *([together] if together else [])]
     cols = [*keys, ts, *apart] + ([collect] if collect else []) + ([watermark] if watermark else [])
     d = df.where(F.col(ts).isNotNull()).select(*cols).withColumn("__t", F.unix_micros(F.col(ts)))
     seg_aggs = [F.count(F.lit(1)).alias("__n"), F.min("__t").alias("__min"), F.max("__t").alias("__max")]
@@ -174,11 +174,14 @@ def session_summaries(df: DataFrame, keys: str | Sequence[str], ts: str, gap: ti
         seg_aggs.append(F.min("__seen").alias("__from"))
         stretch = _stretch(gap_us)
     segments = d.groupBy(*keys, *apart, stretch.alias("__b")).agg(*seg_aggs)
-    if each:
+    if each is not None:
         merged = {"__n": F.sum, "__min": F.min, "__max": F.max, "__from": F.min, "__items": lambda c: F.flatten(F.collect_list(c))}
-        segments = segments.repartition(*keys).groupBy(*keys, each, "__b").agg(*(f(c).alias(c) for c, f in merged.items() if c in segments.columns))
-        segments = segments.withColumn("__each", F.explode(each)).where(F.col("__each").isNotNull()).select("*", "__each.*")
-        keys = [*keys, *df.schema[each].dataType.elementType.names]
+        # With a number, partitions are not joined for being small: each row becomes several in them.
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        segments = segments.repartition(parts, *keys).groupBy(*keys, *by, "__b").agg(*(f(c).alias(c) for c, f in merged.items() if c in segments.columns))
+        segments = segments.withColumn("__each", F.explode(each)).where(F.col("__each").isNotNull())
+        keys = [*keys, *segments.schema["__each"].dataType.names]
+        segments = segments.select("*", "__each.*")
     segments = session_start_of(segments, keys, "__min", "__max", gap_us, "__start", "__from" if watermark else None)
     final_aggs = [F.sum("__n").cast("bigint").alias("event_count"), F.max("__max").alias("__last")]
     if collect:

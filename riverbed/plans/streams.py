@@ -376,9 +376,8 @@ def start_inactivity_counts(events: DataFrame, output: str, checkpoint: str, tri
                         foreach_batch=runner.batch_writer(output), trigger=trigger)
 
 
-def _user_windows() -> list[Column]:
-    """The windows of an event: kind, start and end in microseconds; a session reaches a gap ahead and has no fixed start."""
-    us = F.unix_micros("event_time")
+def _user_windows(us: Column) -> list[Column]:
+    """The windows of an event at ``us``: kind, start and end in microseconds; a session reaches a gap ahead and has no fixed start."""
     size, slide_size, every, gap = (d // timedelta(microseconds=1) for d in (
         window_jobs.TUMBLING, window_jobs.SLIDING_SIZE, window_jobs.SLIDING_EVERY, window_jobs.SESSION_GAP))
 
@@ -401,7 +400,7 @@ def user_window_fan_out_stream(events: DataFrame) -> DataFrame:
     which leaves windows that only touch apart.
     """
     timed = user_events_timed(events).withWatermark("event_time", "1 microsecond")
-    placed = timed.select("user_id", "event_time", F.explode(F.array(*_user_windows())).alias("w"))
+    placed = timed.select("user_id", "event_time", F.explode(F.array(*_user_windows(F.unix_micros("event_time")))).alias("w"))
     reach = F.concat((F.col("w.end") - F.unix_micros("event_time") - 1).cast("string"), F.lit(" microseconds"))
     merged = placed.groupBy("user_id", F.col("w.kind").alias("window_kind"), F.col("w.start").alias("start"), F.session_window("event_time", reach).alias("s")).agg(
         F.min("event_time").alias("first"), F.max("w.end").alias("end"), F.count(F.lit(1)).alias("event_count"))
@@ -421,11 +420,14 @@ def stream_user_window_fan_out(events: DataFrame) -> DataFrame:
     arrived. All events of a fixed window are nearer to each other than a
     session's gap, so the windows are summed up as sessions of their own.
     """
-    rows = arrival_watermark(user_events_timed(events), "ingest_time", "event_time", together="arrived")
-    still_open = [F.when(~F.coalesce(w["end"] <= F.unix_micros("watermark"), F.lit(False)), F.struct(w["kind"].alias("kind"), w["start"].alias("start")))
-                  for w in _user_windows()]
-    placed = rows.withColumn("windows", F.array(*still_open))
-    counted = session_summaries(placed, "user_id", "event_time", window_jobs.SESSION_GAP, watermark="watermark", together="arrived", each="windows")
+    rows = kept_for_sessions(user_events_timed(events), "ingest_time", "event_time", window_jobs.SESSION_GAP, together="arrived")
+    # Fixed windows start and end with these steps, so events and watermarks of one step are alike to them.
+    step = window_jobs.SLIDING_EVERY // timedelta(microseconds=1)
+    placed = rows.withColumns({name: F.unix_micros(c) - F.pmod(F.unix_micros(c), F.lit(step)) for name, c in (("at", "event_time"), ("passed", "watermark"))})
+    closed = [F.coalesce(w["start"].isNotNull() & (w["end"] <= F.col("passed")), F.lit(False)) for w in _user_windows(F.col("at"))]
+    still_open = F.array(*(F.when(~c, F.struct(w["kind"].alias("kind"), w["start"].alias("start"))) for c, w in zip(closed, _user_windows(F.col("at")))))
+    counted = session_summaries(placed, "user_id", "event_time", window_jobs.SESSION_GAP, watermark="watermark", together="arrived",
+                                each=still_open, by=["at", "passed"])
     length = F.when(F.col("kind") == "tumbling", F.lit(window_jobs.TUMBLING)).when(F.col("kind") == "sliding", F.lit(window_jobs.SLIDING_SIZE))
     start = F.timestamp_micros("start")
     return counted.select(F.col("kind").alias("window_kind"), "user_id", F.coalesce(start, "session_start").alias("window_start"),
